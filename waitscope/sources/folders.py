@@ -1,0 +1,47 @@
+"""Output folders on any file system that Spark can reach."""
+
+import re
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+from waitscope.errors import UnsafeFolderError
+
+# What Spark leaves in an output folder: part files, hidden markers and partition folders.
+_SPARK_OUTPUT = re.compile(r"part-.*|_SUCCESS|_temporary|\..*\.crc|\.spark-staging-.*|\w+=.*")
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    file_system, location = resolve(spark, path)
+    return file_system.exists(location)
+
+
+def is_finished(spark: SparkSession, folder: str) -> bool:
+    """Whether a Spark job has committed its output to the folder."""
+    return exists(spark, f"{folder}/_SUCCESS")
+
+
+def replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
+    """A writer whose output takes the place of all earlier output in the folder.
+
+    It refuses a folder that holds anything Spark didn't write, so a mistyped target costs no files.
+    """
+    file_system, location = resolve(rows.sparkSession, folder)
+    if file_system.exists(location):
+        for entry in file_system.listStatus(location):
+            name = entry.getPath().getName()
+            if not _SPARK_OUTPUT.fullmatch(name):
+                raise UnsafeFolderError(f"{folder} holds {name}, which is not an earlier output")
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+
+
+def store(rows: DataFrame, folder: str) -> DataFrame:
+    """Write the rows as Parquet in place of earlier ones, and return them as stored."""
+    replacing(rows, folder).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def resolve(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop file system and path behind a location; PySpark has no listing API of its own."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
