@@ -1,11 +1,14 @@
 """Do procedures meet their wait targets?"""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waitscope.analyses.volumes import volume_tiles
 from waitscope.functions.measures import sum_or_zero, volume_totals, weighted_means, weighted_sums
-from waitscope.operators.joins import join_on, shared
+from waitscope.operators.joins import join_on
+from waitscope.operators.reuse import shared
 from waitscope.operators.selection import named_procedures, reportable_rows
 from waitscope.schema import AUTHORITY, PERIOD, PERIOD_COLUMNS, PROCEDURE, YEAR
 from waitscope.settings import DEFAULTS, Settings
@@ -40,13 +43,15 @@ def benchmark_compliance(fact: DataFrame, settings: Settings = DEFAULTS) -> Data
     return _with_verdicts(rated, settings).orderBy(PERIOD, PROCEDURE, F.asc_nulls_last(AUTHORITY))
 
 
-def compliance_rate(fact: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The share of high-volume procedure quarters that meet the targets, by authority and year."""
+def compliance_rate(
+    fact: DataFrame, settings: Settings = DEFAULTS, by: Sequence[str] = (AUTHORITY, "fiscal_year")
+) -> DataFrame:
+    """The share of high-volume procedure quarters that meet the targets, unrated ones left out."""
     flags = {"p50": "p50_compliant", "p90": "p90_compliant", "full": "fully_compliant"}
     in_breach = F.when(~F.col("fully_compliant"), F.col("total_waiting"))
     return (
         benchmark_compliance(fact, settings)
-        .groupBy(AUTHORITY, "fiscal_year")
+        .groupBy(*by)
         .agg(
             F.count("*").alias("group_count"),
             F.count("fully_compliant").alias("rated_count"),

@@ -1,5 +1,7 @@
 """The figures behind the dashboard, from the provincial headline down to each hospital."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,17 +18,14 @@ from waitscope.functions.measures import (
 from waitscope.functions.rounding import tenths
 from waitscope.operators.histograms import with_rank
 from waitscope.operators.levels import aggregate_levels
+from waitscope.operators.reuse import shared
 from waitscope.operators.selection import having, is_reportable
 from waitscope.schema import AUTHORITY, HOSPITAL_KEY, LABELS, PERIOD, PROCEDURE, SERIES, YEAR
 from waitscope.settings import DEFAULTS, Settings
 
-DRILL_DOWN_LEVELS = {
-    "province": (),
-    "authority": (AUTHORITY,),
-    "hospital": HOSPITAL_KEY,
-    "procedure": (PROCEDURE,),
-    "authority_procedure": (AUTHORITY, PROCEDURE),
-}
+# The drill-down levels. The fine ones come from the fact rows, the coarse ones from the fine ones.
+_FINE_LEVELS = {"hospital": HOSPITAL_KEY, "authority_procedure": (AUTHORITY, PROCEDURE)}
+_COARSE_LEVELS = {"authority": (AUTHORITY,), "procedure": (PROCEDURE,), "province": ()}
 
 
 def headline_kpis(fact: DataFrame) -> DataFrame:
@@ -55,9 +54,10 @@ def headline_kpis(fact: DataFrame) -> DataFrame:
     )
 
 
-def waiting_vs_completed(fact: DataFrame) -> DataFrame:
-    """Patients waiting against surgeries completed, by authority and by fiscal year."""
-    dimensions = (AUTHORITY, "fiscal_year")
+def waiting_vs_completed(
+    fact: DataFrame, dimensions: Sequence[str] = (AUTHORITY, "fiscal_year")
+) -> DataFrame:
+    """Patients waiting against surgeries completed, for every label of each dimension."""
     return aggregate_levels(
         fact,
         (),
@@ -82,23 +82,26 @@ def dashboard_rollups(fact: DataFrame, settings: Settings = DEFAULTS) -> DataFra
 
     Counts cover all rows, so each level adds up to the province; waits cover reportable rows.
     """
-    return aggregate_levels(
-        fact.withColumn("reportable", is_reportable(settings)),
+    fine = shared(
+        aggregate_levels(
+            fact.withColumn("reportable", is_reportable(settings)),
+            (PERIOD,),
+            _FINE_LEVELS,
+            F.count("*").alias("row_count"),
+            count_where(F.col("percentile_suppressed")).alias("suppressed_rows"),
+            *volume_totals(),
+            *weighted_sums(where=F.col("reportable")),
+        )
+    )
+    counts = ("row_count", "suppressed_rows", "total_waiting", "total_completed")
+    coarse = aggregate_levels(
+        fine.filter("level = 'authority_procedure'"),
         (PERIOD,),
-        DRILL_DOWN_LEVELS,
-        F.count("*").alias("row_count"),
-        count_where(F.col("percentile_suppressed")).alias("suppressed_rows"),
-        *volume_totals(),
-        *weighted_sums(where=F.col("reportable")),
-    ).select(
-        "level",
-        PERIOD,
-        *SERIES,
-        "row_count",
-        "suppressed_rows",
-        "total_waiting",
-        "total_completed",
-        *weighted_means(),
+        _COARSE_LEVELS,
+        *sums_of(*counts, *WEIGHTED_SUMS),
+    )
+    return fine.unionByName(coarse, allowMissingColumns=True).select(
+        "level", PERIOD, *SERIES, *counts, *weighted_means()
     )
 
 

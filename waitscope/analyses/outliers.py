@@ -52,6 +52,7 @@ def hospital_outliers(fact: DataFrame, settings: Settings = DEFAULTS) -> DataFra
 
     The flag tests the rounded z. A lone hospital, or one among equal peers, has no score.
     """
+    most_unusual_first = F.abs(F.coalesce("z_score_p50", F.lit(0.0))).desc()
     return (
         with_peer_scores(hospital_waits(fact, settings), settings)
         .select(
@@ -69,7 +70,8 @@ def hospital_outliers(fact: DataFrame, settings: Settings = DEFAULTS) -> DataFra
             "outlier_flag",
             "outlier_direction",
         )
-        .orderBy(PERIOD, PROCEDURE, F.abs(F.coalesce("z_score_p50", F.lit(0.0))).desc())
+        # Breaking ties lets the sort spread even a huge group of equal scores over many tasks.
+        .orderBy(PERIOD, PROCEDURE, most_unusual_first, *HOSPITAL_KEY)
     )
 
 

@@ -25,6 +25,12 @@ def backlog_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return recovery.backlog_recovery(current_fact(spark, data_dir))
 
 
+def recovery_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The backlog and completions of every quarter, read from the named view."""
+    views.register_views(current_fact(spark, data_dir))
+    return views.recovery_series(spark)
+
+
 def hospital_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hospital's peak backlog and the first quarter it was back at its own baseline."""
     return recovery.hospital_recovery(current_fact(spark, data_dir))

@@ -8,7 +8,7 @@ from waitscope.functions.fiscal import index_of_period, period_of_index, year_of
 from waitscope.functions.measures import sum_or_zero
 from waitscope.functions.text import fold_spelling
 from waitscope.operators.checkpoints import checkpoint
-from waitscope.operators.joins import shared
+from waitscope.operators.reuse import shared
 from waitscope.operators.selection import having, is_named_procedure, named_procedures
 from waitscope.schema import PERIOD, PROCEDURE, YEAR
 from waitscope.settings import DEFAULTS, Settings

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waitscope.functions.fiscal import index_of_period
+from waitscope.functions.fiscal import MAX_QUARTERS, index_of_period
 from waitscope.functions.measures import (
     PERCENTILE_COLUMNS,
     volume_totals,
@@ -33,9 +33,9 @@ def regional_wait_times(fact: DataFrame, settings: Settings = DEFAULTS) -> DataF
         rounded_ratio(F.sum(f"{p}_sum"), F.sum("weight")).alias(f"all_{p}")
         for p in PERCENTILE_COLUMNS
     ]
-    compared = with_group_figures(authorities, (YEAR, PERIOD), *provincial).withColumns(
-        {f"own_{p}": weighted_tenths(p) for p in PERCENTILE_COLUMNS}
-    )
+    compared = with_group_figures(
+        authorities, (YEAR, PERIOD), *provincial, max_groups=MAX_QUARTERS
+    ).withColumns({f"own_{p}": weighted_tenths(p) for p in PERCENTILE_COLUMNS})
     gaps = [
         ((F.col(f"own_{p}") - F.col(f"all_{p}")) / 10).alias(f"gap_vs_provincial_{p}_days")
         for p in PERCENTILE_COLUMNS

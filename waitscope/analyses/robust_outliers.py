@@ -12,7 +12,8 @@ from waitscope.functions.measures import outlier_direction
 from waitscope.functions.rounding import quotient
 from waitscope.operators.clipping import clipped_values
 from waitscope.operators.histograms import histogram, value_at
-from waitscope.operators.joins import join_on, shared
+from waitscope.operators.joins import join_on
+from waitscope.operators.reuse import shared
 from waitscope.operators.selection import having
 from waitscope.schema import LABELS, PERIOD, YEAR
 from waitscope.settings import DEFAULTS, Settings

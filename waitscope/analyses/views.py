@@ -11,7 +11,7 @@ from waitscope.analyses.recovery import backlog_recovery
 from waitscope.analyses.regional import regional_wait_times
 from waitscope.analyses.volumes import procedure_volume_trends
 from waitscope.operators.histograms import with_rank
-from waitscope.schema import COUNTS
+from waitscope.schema import AUTHORITY, COUNTS, PERIOD
 from waitscope.settings import DEFAULTS, Settings
 
 FACT_VIEW = "fact_surgical_waits"
@@ -47,6 +47,12 @@ def measure_views(spark: SparkSession) -> DataFrame:
     return reduce(DataFrame.union, map(measure, (FACT_VIEW, *ANALYSIS_VIEWS)))
 
 
+def recovery_series(spark: SparkSession) -> DataFrame:
+    """The provincial backlog and completions from the registered view, oldest quarter first."""
+    quarters = spark.table("view_covid_recovery").orderBy(PERIOD)
+    return quarters.select("fiscal_year", "quarter", *(f"total_{count}" for count in COUNTS))
+
+
 def regional_gap_ranking(spark: SparkSession, fiscal_year: str) -> DataFrame:
     """One year's authority quarters from the registered view, furthest above the province first."""
     gaps = spark.sql(
@@ -58,4 +64,5 @@ def regional_gap_ranking(spark: SparkSession, fiscal_year: str) -> DataFrame:
         args={"start": int(fiscal_year[:4]), "label": fiscal_year},
     )
     ranked = with_rank(gaps, ["fiscal_year"], -F.col("gap_vs_provincial_p50_days"), "gap_rank")
-    return ranked.select(*gaps.columns, "gap_rank").orderBy(F.asc_nulls_last("gap_rank"))
+    in_order = ranked.orderBy(F.asc_nulls_last("gap_rank"), AUTHORITY, "quarter")
+    return in_order.select(*gaps.columns, "gap_rank")

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waitscope.cases.registry import finished_cases, urgency
-from waitscope.operators.joins import join_on, shared
-from waitscope.operators.nesting import count_enclosing_spans, count_nested_pairs
+from waitscope.operators.nesting import count_nesting
 from waitscope.schema import SERIES
 
 _QUEUE = (*SERIES, "urgency")
@@ -17,14 +16,10 @@ def queue_overtaking(cases: DataFrame) -> DataFrame:
     One case overtakes another if it was listed later and closed earlier, so that its time on the
     list lies strictly inside the other's. Such pairs are counted exactly but never formed.
     """
-    spans = shared(
-        finished_cases(cases, *SERIES, urgency(), F.unix_date("listed_on").alias("start"))
-        .groupBy(*_QUEUE, "start", F.expr("start + wait_days").alias("end"))
-        .agg(F.count("*").alias("frequency"))
-    )
-    count, pairs = F.col("span_count"), F.coalesce("nested_pairs", F.lit(0))
-    queues = count_enclosing_spans(spans, _QUEUE)
-    return join_on(queues, count_nested_pairs(spans, _QUEUE), _QUEUE, "left").select(
+    dates = F.col("listed_on").alias("start"), F.col("closed_on").alias("end")
+    spans = finished_cases(cases, *SERIES, urgency(), *dates)
+    count, pairs = F.col("span_count"), F.col("nested_pairs")
+    return count_nesting(spans, _QUEUE, "case_id").select(
         *_QUEUE,
         count.alias("case_count"),
         pairs.alias("overtaking_pairs"),

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from waitscope.cases.registry import finished_cases, urgency
 from waitscope.functions.fiscal import index_of_date, period_of_index, year_of_date
 from waitscope.operators.histograms import histogram, percentiles
-from waitscope.operators.joins import join_on, shared
+from waitscope.operators.joins import join_on
+from waitscope.operators.reuse import shared
 from waitscope.schema import AUTHORITY, PERIOD, PROCEDURE, SERIES, YEAR
 from waitscope.settings import DEFAULTS, Settings
 

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 FIRST_MONTH = 4
 
+# Years have four digits, which bounds anything that has one row per quarter.
+MAX_QUARTERS = 40_000
+
 
 def period_key(year: Column, quarter_number: Column) -> Column:
     """The sortable key of a quarter: 2023 and 4 give 20234."""

@@ -1,26 +1,32 @@
 """Reading numbers from release text.
 
 A value is numeric if, trimmed, it is finite ASCII decimal text with an optional sign, fraction and
-exponent. Patterns decide that before any cast: Spark would read ``5d`` and ``NaN`` as numbers, and
-a failed ``try_cast`` costs an exception on each masked count, about a third of all counts.
+exponent. That is decided before casting: Spark would read ``5d`` and ``NaN`` as numbers, and a
+failed ``try_cast`` costs an exception on each masked count, about a third of all counts. The usual
+spellings and masks take short cuts, so only rare text meets the full pattern.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from waitscope.functions.text import strip_padded
+from waitscope.functions.text import has_ends_within, strip_padded
+
+_DECIMAL = r"(?U)^\s*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\s*+\z"
+_PLAIN_DECIMAL = r"^[0-9]{1,18}+\.?+[0-9]{0,18}+\z"
 
-_NUMERIC = r"(?U)\s*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\s*+\z"
 
-# The usual spellings, which can be cast as they stand.
-_PLAIN_COUNT = r"[0-9]{1,18}+\z"
-_PLAIN_DECIMAL = r"[0-9]{1,18}+\.?+[0-9]{0,18}+\z"
+def is_numeric(text: Column) -> Column:
+    """Whether the text is a number; false for null."""
+    return text.isNotNull() & _is_decimal(text) & (F.abs(_as_double(text)) < float("inf"))
 
 
 def parse_number(text: Column) -> Column:
     """The text as a double, or null if it isn't numeric."""
-    plain = text.rlike(f"^{_PLAIN_DECIMAL}")
-    return F.when(plain, text.cast("double")).when(_is_numeric(text), _as_double(text))
+    plain = text.rlike(_PLAIN_DECIMAL)
+    return F.when(plain, text.cast("double")).when(is_numeric(text), _as_double(text))
 
 
 def parse_percentile(text: Column) -> Column:
@@ -30,22 +36,18 @@ def parse_percentile(text: Column) -> Column:
 
 def parse_count(text: Column) -> Column:
     """The text as a long, or null if it isn't a whole number within 64 bits."""
-    plain = text.rlike(f"^{_PLAIN_COUNT}")
-    return F.when(plain, text.cast("long")).when(text.rlike(f"^{_NUMERIC}"), _as_whole(text))
+    plain = F.when(has_ends_within(text, "0", "9"), text.try_cast("long"))
+    return F.coalesce(plain, F.when(_is_decimal(text), _as_whole(text)))
 
 
 def is_bad_count(text: Column) -> Column:
-    """Whether the text is numeric but fractional or beyond 64 bits; never null."""
-    unusual = text.isNotNull() & text.rlike(f"^(?!{_PLAIN_COUNT}){_NUMERIC}")
-    return unusual & _as_whole(text).isNull() & _is_finite(text)
-
-
-def _is_numeric(text: Column) -> Column:
-    return text.rlike(f"^{_NUMERIC}") & _is_finite(text)
+    """Whether the text is numeric but fractional or beyond 64 bits; false for null."""
+    unusual = reduce(or_, map(text.contains, ".eE"), F.octet_length(text) > 18)
+    return unusual & is_numeric(text) & _as_whole(text).isNull()
 
 
-def _is_finite(text: Column) -> Column:
-    return F.abs(_as_double(text)) < float("inf")
+def _is_decimal(text: Column) -> Column:
+    return ~text.startswith("<") & text.rlike(_DECIMAL)
 
 
 def _as_double(text: Column) -> Column:
@@ -53,9 +55,9 @@ def _as_double(text: Column) -> Column:
 
 
 def _as_whole(text: Column) -> Column:
-    """Numeric text as a long, read through a decimal because a double has only 53 bits.
+    """Decimal text as a long, read through a decimal type because a double has only 53 bits.
 
-    Magnitudes below 1 never reach the decimal cast, which can't cope with huge negative exponents.
+    Magnitudes below 1 never reach that cast, which can't cope with huge negative exponents.
     """
     exact = strip_padded(text).try_cast("decimal(38,19)")
     zero = ~text.rlike("^[^eE]*[1-9]")

@@ -12,6 +12,13 @@ WHITE_SPACE = (
 )
 
 
+def has_ends_within(text: Column, low: str, high: str) -> Column:
+    """Whether the first and last character lie in an ASCII range; far cheaper than a pattern."""
+    last_byte = F.substring(text.cast("binary"), -1, 1)
+    ends_within = last_byte.between(F.lit(low.encode()), F.lit(high.encode()))
+    return (text >= low) & (text < chr(ord(high) + 1)) & ends_within
+
+
 def strip_padded(text: Column) -> Column:
     """Remove outer white space. Compact but slow, so meant for the few values that need it."""
     return F.btrim(text, F.lit(WHITE_SPACE))
@@ -19,9 +26,7 @@ def strip_padded(text: Column) -> Column:
 
 def strip(text: Column) -> Column:
     """Remove outer white space, passing text that has visible ASCII at both ends straight on."""
-    last_byte = F.substring(text.cast("binary"), -1, 1)
-    bare = text.between("!", "~") & last_byte.between(F.lit(b"!"), F.lit(b"~"))
-    return F.when(bare, text).otherwise(strip_padded(text))
+    return F.when(has_ends_within(text, "!", "~"), text).otherwise(strip_padded(text))
 
 
 def strips_to(text: Column, label: str) -> Column:

@@ -2,14 +2,14 @@
 
 The model is ln(P50) = hospital effect + cell effect, where a cell is a procedure in one quarter,
 fitted by least squares weighted by completions. Given the cell effects, a hospital's effect is just
-its mean remainder. So only the cells, which are few, are solved for, while the large table stays
-partitioned by hospital and is not shuffled again.
+its mean remainder. So only the cells, which are few, are solved for, while the large table of links
+between hospitals and cells stays partitioned by hospital and is not shuffled again.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waitscope.functions.measures import count_where, sums_of
+from waitscope.functions.measures import sums_of
 from waitscope.operators.checkpoints import checkpoint, checkpoint_with
 from waitscope.operators.joins import broadcast_if_small, with_group_figures
 from waitscope.operators.selection import having, named_procedures
@@ -18,6 +18,12 @@ from waitscope.settings import DEFAULTS, Settings
 
 _CELL = [PROCEDURE, PERIOD]
 
+# A hospital has at most one link per cell, which bounds this window.
+_HOSPITAL = f"(PARTITION BY {', '.join(HOSPITAL_KEY)})"
+
+# What conjugate gradients keep for each cell. Its probe, residual / weight, is its mean error.
+_STATE = ("weight", "residual", "effect", "direction", "response")
+
 
 def hospital_wait_effects(
     fact: DataFrame, settings: Settings = DEFAULTS, tolerance: float = 1e-11
@@ -27,46 +33,45 @@ def hospital_wait_effects(
     Only hospitals linked through shared cells can be compared, so factors are centred within each
     linked set. The fit ends when no cell's mean error exceeds ``tolerance``.
     """
-    links = (
+    links = checkpoint(
         having(named_procedures(fact, settings), *HOSPITAL_KEY)
         .filter((F.col(P50) > 0) & (F.col("completed") > 0))
         .groupBy(*HOSPITAL_KEY, *_CELL)
         .agg(
             F.count("*").alias("row_count"),
             F.sum("completed").alias("completed"),
-            _weighted_mean(F.log(P50)).alias("log_wait"),
+            _weighted_mean(f"ln({P50})").alias("log_wait"),
         )
-        .repartition(*HOSPITAL_KEY)
-        .sortWithinPartitions(*HOSPITAL_KEY)
-        .persist()
     )
+    links = links.repartition(*HOSPITAL_KEY).sortWithinPartitions(*HOSPITAL_KEY).persist()
     try:
+        cells, cell_count = _cell_effects(links, tolerance)
         hospitals = checkpoint(
-            links.join(_cell_effects(links, tolerance), _CELL)
+            links.join(broadcast_if_small(cells, cell_count), _CELL)
             .groupBy(*HOSPITAL_KEY)
             .agg(
                 *sums_of("row_count", "completed"),
-                _weighted_mean(F.col("log_wait") - F.col("effect")).alias("effect"),
+                _weighted_mean("log_wait - effect").alias("effect"),
                 F.min("linked_set").alias("linked_set"),
             )
         )
     finally:
         links.unpersist()
 
-    centre = _weighted_mean(F.col("effect")).alias("centre")
-    return with_group_figures(hospitals, ["linked_set"], centre).select(
+    centre = _weighted_mean("effect").alias("centre")
+    return with_group_figures(hospitals, ["linked_set"], centre, max_groups=cell_count).selectExpr(
         *HOSPITAL_KEY,
         "row_count",
-        F.col("completed").alias("total_completed"),
-        F.exp(F.col("effect") - F.col("centre")).alias("wait_factor"),
+        "completed AS total_completed",
+        "exp(effect - centre) AS wait_factor",
     )
 
 
-def _cell_effects(links: DataFrame, tolerance: float) -> DataFrame:
-    """Each cell's ``effect`` and ``linked_set``, by preconditioned conjugate gradients.
+def _cell_effects(links: DataFrame, tolerance: float) -> tuple[DataFrame, int]:
+    """Each cell's ``effect`` and ``linked_set``, by conjugate gradients, and the number of cells.
 
     In the form of Chronopoulos and Gear (1989) a step needs one product and one set of sums, which
-    is one Spark job. The same pass spreads the smallest cell number through each linked set.
+    is one pass over the links. The same pass spreads the smallest cell number through each set.
     """
     cells, counted = checkpoint_with(
         links.withColumn("excess", _excess_over_hospital("log_wait"))
@@ -76,66 +81,65 @@ def _cell_effects(links: DataFrame, tolerance: float) -> DataFrame:
         .withColumn("linked_set", F.monotonically_increasing_id()),
         cells=F.count("*"),
     )
-    probe = F.col("residual") / F.col("weight")
+    progress = {
+        "norm": F.expr("sum(residual / weight * residual)"),
+        "curvature": F.expr("sum(residual / weight * product)"),
+        "unfitted": F.count_if(F.expr("abs(residual / weight)") > tolerance),
+        "unsettled": F.count_if("unsettled"),
+    }
     previous_norm = step = None
     while True:
-        probes = cells.select(*_CELL, probe.alias("probe"), "linked_set")
-        cells, sums = checkpoint_with(
-            _with_product(cells, links.join(broadcast_if_small(probes, counted["cells"]), _CELL)),
-            norm=F.sum(probe * F.col("residual")),
-            curvature=F.sum(probe * F.col("product")),
-            unfitted=count_where(F.abs(probe) > tolerance),
-            relinked=count_where(F.col("relinked")),
-        )
-        if not sums["unfitted"]:
-            if not sums["relinked"]:
-                effects = cells.select(*_CELL, "effect", "linked_set")
-                return broadcast_if_small(effects, counted["cells"])
-            continue
-
-        norm, curvature, carry = sums["norm"], sums["curvature"], 0.0
-        if previous_norm is not None:
-            carry = norm / previous_norm
-            curvature -= carry * norm / step
-        previous_norm, step = norm, norm / curvature
-        direction = probe + F.col("direction") * carry
-        response = F.col("product") + F.col("response") * carry
-        cells = cells.withColumns(
-            {
-                "direction": direction,
-                "response": response,
-                "effect": F.col("effect") + direction * step,
-                "residual": F.col("residual") - response * step,
-            }
-        )
-
-
-def _with_product(cells: DataFrame, probed_links: DataFrame) -> DataFrame:
+        cells, sums = checkpoint_with(_with_product(cells, counted["cells"], links), **progress)
+        if sums["unfitted"]:
+            norm, curvature, carry = sums["norm"], sums["curvature"], 0.0
+            if previous_norm is not None:
+                carry = norm / previous_norm
+                curvature -= carry * norm / step
+            previous_norm, step = norm, norm / curvature
+            cells = _stepped(cells, carry, step)
+        elif not sums["unsettled"]:
+            return cells.select(*_CELL, "effect", "linked_set"), counted["cells"]
+
+
+def _with_product(cells: DataFrame, cell_count: int, links: DataFrame) -> DataFrame:
     """The cells with the normal equations applied to their probes, and their neighbours' sets."""
-    state = ("weight", "residual", "effect", "direction", "response")
-    contributions = probed_links.select(
+    probes = cells.selectExpr(*_CELL, "residual / weight AS probe", "linked_set")
+    contributions = links.join(broadcast_if_small(probes, cell_count), _CELL).select(
         *_CELL,
         _excess_over_hospital("probe").alias("product"),
-        F.min("linked_set").over(Window.partitionBy(*HOSPITAL_KEY)).alias("linked_set"),
+        F.expr(f"min(linked_set) OVER {_HOSPITAL} AS linked_set"),
     )
     return (
-        cells.select(*_CELL, *state, "linked_set")
+        cells.selectExpr(*_CELL, *_STATE, "linked_set")
         .unionByName(contributions, allowMissingColumns=True)
         .groupBy(*_CELL)
         .agg(
-            *sums_of(*state, "product"),
+            *sums_of(*_STATE, "product"),
+            F.expr("min(linked_set) < max(linked_set) AS unsettled"),
             F.min("linked_set").alias("linked_set"),
-            (F.min("linked_set") < F.max("linked_set")).alias("relinked"),
         )
     )
 
 
-def _excess_over_hospital(name: str) -> Column:
+def _stepped(cells: DataFrame, carry: float, step: float) -> DataFrame:
+    """Move the effects one step along the probes, carrying on some of the last direction."""
+    direction = F.expr("residual / weight") + F.col("direction") * carry
+    response = F.col("product") + F.col("response") * carry
+    return cells.withColumns(
+        {
+            "direction": direction,
+            "response": response,
+            "effect": F.col("effect") + direction * step,
+            "residual": F.col("residual") - response * step,
+        }
+    )
+
+
+def _excess_over_hospital(value: str) -> Column:
     """A link's completions times the distance of its value from the hospital's weighted mean."""
-    value, weight = F.col(name), F.col("completed")
-    hospital = Window.partitionBy(*HOSPITAL_KEY)
-    return weight * (value - F.sum(value * weight).over(hospital) / F.sum(weight).over(hospital))
+    mean = f"sum({value} * completed) OVER {_HOSPITAL} / sum(completed) OVER {_HOSPITAL}"
+    return F.expr(f"completed * ({value} - {mean})")
 
 
-def _weighted_mean(value: Column) -> Column:
-    return F.sum(value * F.col("completed")) / F.sum("completed")
+def _weighted_mean(value: str) -> Column:
+    return F.expr(f"sum(({value}) * completed) / sum(completed)")

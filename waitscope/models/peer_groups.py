@@ -37,7 +37,7 @@ def hospital_peer_groups(
 
 
 def _profiles(fact: DataFrame, settings: Settings) -> DataFrame:
-    """Each hospital's ``profile``: its share of completions for every procedure on the code list."""
+    """Each hospital's ``profile``: its share of completions for each procedure on the code list."""
     volumes, seen = checkpoint_with(
         having(named_procedures(fact, settings), *HOSPITAL_KEY)
         .filter((F.col(YEAR) == settings.volume_year) & (F.col("completed") > 0))

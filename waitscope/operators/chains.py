@@ -1,10 +1,10 @@
 """Following links from row to row to the end of each chain, by pointer doubling."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from waitscope.functions.measures import count_where
-from waitscope.operators.checkpoints import checkpoint_with
+from waitscope.operators.checkpoints import work_folder
+from waitscope.sources.folders import store
 
 
 def follow_links(links: DataFrame) -> DataFrame:
@@ -17,24 +17,27 @@ def follow_links(links: DataFrame) -> DataFrame:
     a chain of n links takes about log2(n) passes. When a pass closes nothing, only loops are left.
     Chains that converge on one node make a hot join key, which adaptive execution splits.
     """
-    chains = links.selectExpr("node", "target", "payload", "1L AS steps", "true AS open")
-    previously_open = None
+    open_chains = links.selectExpr("node", "target", "payload", "1L AS steps", "true AS open")
+    closed_chains = open_chains.limit(0)
     while True:
-        chains, seen = checkpoint_with(chains, open=count_where(F.col("open")))
-        if seen["open"] in (0, previously_open):
-            break
-        previously_open = seen["open"]
-        chains = _doubled(chains)
-    ended = ~F.col("open")
-    findings = ("target", "payload", "steps")
-    return chains.select("node", *(F.when(ended, F.col(name)).alias(name) for name in findings))
-
-
-def _doubled(chains: DataFrame) -> DataFrame:
-    extended = (
-        chains.filter("open")
-        .alias("near")
-        .join(chains.alias("far"), F.expr("near.target = far.node"), "left")
+        seen = Observation()
+        extended = _extended(open_chains, open_chains.union(closed_chains)).observe(
+            seen, F.expr("count_if(open) AS open"), F.expr("count_if(NOT open) AS closed")
+        )
+        # A checkpoint would keep the join's size estimate, which squares on every pass.
+        extended = store(extended, work_folder(links.sparkSession, "chains"))
+        open_chains = extended.filter("open")
+        closed_chains = closed_chains.union(extended.filter("NOT open"))
+        if not (seen.get["open"] and seen.get["closed"]):
+            loops = open_chains.select("node")
+            return closed_chains.drop("open").unionByName(loops, allowMissingColumns=True)
+
+
+def _extended(near: DataFrame, far: DataFrame) -> DataFrame:
+    """Each near chain followed by the far chain that starts at its target, if there is one."""
+    return (
+        near.alias("near")
+        .join(far.alias("far"), F.expr("near.target = far.node"), "left")
         .selectExpr(
             "near.node",
             "coalesce(far.target, near.target) AS target",
@@ -43,4 +46,3 @@ def _doubled(chains: DataFrame) -> DataFrame:
             "coalesce(far.open, false) AS open",
         )
     )
-    return chains.filter("NOT open").unionByName(extended)

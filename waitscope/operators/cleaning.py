@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from waitscope.errors import MissingColumnsError
 from waitscope.functions.fiscal import period_key
 from waitscope.functions.measures import count_where
-from waitscope.functions.numbers import is_bad_count, parse_count, parse_percentile
-from waitscope.functions.text import strip, strips_to
+from waitscope.functions.numbers import is_bad_count, is_numeric, parse_count, parse_percentile
+from waitscope.functions.text import strip, strip_padded, strips_to
+from waitscope.operators.reuse import sealed
 from waitscope.schema import (
     COUNTS,
     FACT_COLUMNS,
@@ -27,34 +28,42 @@ from waitscope.schema import (
 )
 from waitscope.settings import DEFAULTS, Settings
 
+QUARTERS = ("Q1", "Q2", "Q3", "Q4")
+
 
 class RowRules:
-    """Tests on the columns of a raw row. A subtotal row is never called invalid."""
+    """Tests on the columns of a raw row, none ever null. A subtotal row is never invalid."""
 
     def __init__(self, settings: Settings):
-        # Each fault is a reason, the column it concerns and its test, in order of precedence.
-        faults = [
-            ("bad_year", "fiscal_year", ~_matches("fiscal_year", r"(?U)^\s*[0-9]{4}")),
-            ("bad_quarter", "quarter", ~_matches("quarter", r"(?U)^\s*Q[1-4]\s*\z")),
-            *(("bad_count", name, is_bad_count(F.col(name))) for name in COUNTS),
-        ]
+        year, quarter = F.col("fiscal_year"), F.col("quarter")
+        known_quarter = quarter.isin(*QUARTERS) | strip_padded(quarter).isin(*QUARTERS)
+        faults = {
+            "fiscal_year": year.isNull() | ~year.rlike(r"(?U)^\s*[0-9]{4}"),
+            "quarter": quarter.isNull() | ~known_quarter,
+            **{name: is_bad_count(F.col(name)) for name in COUNTS},
+        }
         self.is_subtotal = reduce(
             or_, (strips_to(F.col(name), label) for name, label in settings.subtotal_labels.items())
         )
-        self.is_typable = ~reduce(or_, (test for _, _, test in faults))
-        self.is_fact = ~self.is_subtotal & self.is_typable
-        self.is_invalid = ~self.is_subtotal & ~self.is_typable
-        self.reason = F.coalesce(*(F.when(test, reason) for reason, _, test in faults))
+        self.has_period = ~faults["fiscal_year"] & ~faults["quarter"]
+        self.is_invalid = ~self.is_subtotal & reduce(or_, faults.values())
+
+        # For an invalid row: the kind of its first fault, and a message that quotes the value.
+        self.reason = (
+            F.when(faults["fiscal_year"], "bad_year")
+            .when(faults["quarter"], "bad_quarter")
+            .otherwise("bad_count")
+        )
         self.complaint = F.coalesce(
             *(
-                F.when(test, F.format_string(f"{reason}: {name} is '%s'", name))
-                for reason, name, test in faults
+                F.when(fault, F.format_string(f"invalid {name} '%s'", name))
+                for name, fault in faults.items()
             )
         )
 
 
 @lru_cache(maxsize=16)
-def row_rules(spark: SparkSession, settings: Settings = DEFAULTS) -> RowRules:
+def row_rules(spark: SparkSession, settings: Settings) -> RowRules:
     """The rules for these settings, built once per session as they take hundreds of JVM calls."""
     return RowRules(settings)
 
@@ -66,7 +75,7 @@ def clean(raw: DataFrame, settings: Settings = DEFAULTS, keep: Sequence[str] = (
     fail the job under ``settings.strict``. Repeated rows stay.
     """
     rules = row_rules(raw.sparkSession, settings)
-    wanted = rules.is_fact
+    wanted = ~rules.is_subtotal & rules.has_period
     if settings.strict:
         wanted = F.when(rules.is_invalid, F.raise_error(rules.complaint)).otherwise(wanted)
     return _typed(require_raw_columns(raw).filter(wanted), settings, keep)
@@ -75,7 +84,7 @@ def clean(raw: DataFrame, settings: Settings = DEFAULTS, keep: Sequence[str] = (
 def subtotal_rows(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The release's own subtotal rows, typed like fact rows, where they can be typed."""
     rules = row_rules(raw.sparkSession, settings)
-    return _typed(require_raw_columns(raw).filter(rules.is_subtotal & rules.is_typable), settings)
+    return _typed(require_raw_columns(raw).filter(rules.is_subtotal & rules.has_period), settings)
 
 
 def invalid_rows(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -94,43 +103,51 @@ def row_kind_counts(rules: RowRules) -> list[Column]:
 
 
 def require_raw_columns(raw: DataFrame) -> DataFrame:
-    """The release with lower-case column names; raises if one of the nine is missing."""
-    names = [name.lower() for name in raw.columns]
-    missing = [name for name in RAW_COLUMNS if name not in names]
+    """The release with its nine columns as text under lower-case names; raises if one is absent."""
+    types = {name.lower(): kind for name, kind in raw.dtypes}
+    missing = [name for name in RAW_COLUMNS if name not in types]
     if missing:
         raise MissingColumnsError(f"the release lacks the columns {', '.join(missing)}")
-    return raw if names == raw.columns else raw.toDF(*names)
-
-
-def _matches(name: str, pattern: str) -> Column:
-    return F.col(name).isNotNull() & F.col(name).rlike(pattern)
+    if list(types) != raw.columns:
+        raw = raw.toDF(*(name.lower() for name in raw.columns))
+    casts = {name: F.col(name).cast("string") for name in RAW_COLUMNS if types[name] != "string"}
+    return raw.withColumns(casts) if casts else raw
 
 
 def _typed(rows: DataFrame, settings: Settings, keep: Sequence[str] = ()) -> DataFrame:
-    for columns in _typing_steps(rows.sparkSession, settings):
-        rows = rows.withColumns(columns)
-    return rows.selectExpr(*FACT_COLUMNS, *keep)
+    """Type rows that have a valid period, leaving out those with a bad count."""
+    parsed, dated, flagged = _typing_steps(rows.sparkSession, settings)
+    # Unsealed, each later filter would get its own copy of the parsing, and the generated method
+    # would grow too long for the JVM to compile. Percentiles are still read only if needed.
+    return (
+        sealed(rows.withColumns(parsed), (*LABELS, *COUNTS, "bad_count"), (*PERCENTILES, *keep))
+        .filter("NOT bad_count")
+        .withColumns(dated)
+        .withColumns(flagged)
+        .selectExpr(*FACT_COLUMNS, *keep)
+    )
 
 
 @lru_cache(maxsize=16)
-def _typing_steps(spark: SparkSession, settings: Settings) -> list[dict[str, Column]]:
+def _typing_steps(spark: SparkSession, settings: Settings) -> tuple[dict[str, Column], ...]:
     """The columns to derive, step by step; cached per session like ``row_rules``."""
+    counts = {name: parse_count(F.col(name)) for name in COUNTS}
+    parsed = {
+        **{name: strip(F.col(name)) for name in LABELS},
+        **counts,
+        **{name: parse_percentile(F.col(name)) for name in PERCENTILES},
+        "bad_count": reduce(or_, (counts[n].isNull() & is_numeric(F.col(n)) for n in COUNTS)),
+    }
+    dated = {YEAR: _digits("fiscal_year", 1, 4), "quarter_number": _digits("quarter", 2, 1)}
     suppressed = F.col(P50).isNull()
-    return [
-        {
-            **{name: strip(F.col(name)) for name in LABELS},
-            **{name: parse_count(F.col(name)) for name in COUNTS},
-            **{name: parse_percentile(F.col(name)) for name in PERCENTILES},
-        },
-        {YEAR: _digits("fiscal_year", 1, 4), "quarter_number": _digits("quarter", 2, 1)},
-        {
-            "percentile_suppressed": suppressed,
-            "anomalous_percentile": suppressed & (F.coalesce("completed", F.lit(0)) > 0),
-            PERIOD: period_key(F.col(YEAR), F.col("quarter_number")),
-            "covid_flag": F.col(YEAR).isin(*settings.disrupted_years),
-            "provisional_flag": F.col("fiscal_year").eqNullSafe(settings.provisional_year),
-        },
-    ]
+    flagged = {
+        "percentile_suppressed": suppressed,
+        "anomalous_percentile": suppressed & (F.coalesce("completed", F.lit(0)) > 0),
+        PERIOD: period_key(F.col(YEAR), F.col("quarter_number")),
+        "covid_flag": F.col(YEAR).isin(*settings.disrupted_years),
+        "provisional_flag": F.col("fiscal_year").eqNullSafe(settings.provisional_year),
+    }
+    return parsed, dated, flagged
 
 
 def _digits(name: str, start: int, length: int) -> Column:

@@ -9,7 +9,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from waitscope.operators.joins import join_on, shared
+from waitscope.operators.joins import join_on
+from waitscope.operators.reuse import shared
 
 
 def histogram(

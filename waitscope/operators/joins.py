@@ -5,11 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from waitscope.operators.reuse import shared
 from waitscope.schema import PERIOD_COLUMNS
 
-# A few tens of megabytes, for the narrow frames that iterative jobs join on every pass.
+# A few tens of megabytes, for frames of a few labels and figures.
 BROADCAST_ROW_LIMIT = 200_000
 
+_SALTS = 1024
+
 
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -17,7 +20,8 @@ def join_on(
     """An inner, left, semi or anti equi-join in which a null label equals a null label.
 
     Period columns are never null and use plain equality, which lets a filter on them prune both
-    sides.
+    sides. A null-safe key gives each side a shuffle of its own, even straight after an aggregate,
+    and that is what adaptive execution needs in order to split a hot key.
     """
     twins = {key: f"_right_{key}" for key in keys}
     condition = " AND ".join(
@@ -26,27 +30,32 @@ def join_on(
     return left.join(right.withColumnsRenamed(twins), F.expr(condition), how).drop(*twins.values())
 
 
-def shared(summary: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """An aggregate that several branches of one plan can read for the price of one scan.
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str
+) -> DataFrame:
+    """Inner-join rows to a table with unique keys where adaptive execution is off, as in streams.
 
-    Spark reuses a shuffle only between identical subplans, and column pruning would give each
-    branch its own. Passing the columns through a one-row generator keeps them together, while the
-    plan stays lazy and caches nothing. Filters on ``keys`` still reach the scan.
+    A hot key's rows are spread by the hash of ``spread_by``. The table is asked once per key and
+    salt in use, so only its hot rows are replicated. ``rows`` is read twice.
     """
-    others = [name for name in summary.columns if name not in keys]
-    return summary.selectExpr(*keys, f"inline(array(struct({', '.join(others)})))")
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), _SALTS))
+    answers = join_on(salted.select(*keys, "_salt").distinct(), table, keys)
+    return join_on(salted, answers, [*keys, "_salt"]).drop("_salt")
 
 
-def with_group_figures(summary: DataFrame, keys: Sequence[str], *figures: Column) -> DataFrame:
+def with_group_figures(
+    summary: DataFrame, keys: Sequence[str], *figures: Column, max_groups: int | None = None
+) -> DataFrame:
     """Every row of an aggregate, with the ``figures`` aggregated over its group.
 
     A window would send each whole group to one task. Here the figures are combined map-side and
-    joined back, and adaptive execution broadcasts them if small or splits a hot group if not.
+    joined back. With a proven, small ``max_groups`` they are broadcast outright. Otherwise adaptive
+    execution measures them, and either broadcasts them or splits the hot groups.
     """
     rows = shared(summary, keys)
-    return join_on(rows, rows.groupBy(*keys).agg(*figures), keys)
+    return join_on(rows, broadcast_if_small(rows.groupBy(*keys).agg(*figures), max_groups), keys)
 
 
-def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
-    """Mark a frame of counted rows for broadcast; a larger one is left to a shuffle join."""
-    return F.broadcast(rows) if row_count <= BROADCAST_ROW_LIMIT else rows
+def broadcast_if_small(rows: DataFrame, max_rows: int | None) -> DataFrame:
+    """Mark a frame for broadcast if it is known to have few rows; if not, it may be shuffled."""
+    return F.broadcast(rows) if max_rows is not None and max_rows <= BROADCAST_ROW_LIMIT else rows

@@ -15,14 +15,13 @@ def aggregate_levels(
     """
     labels = list(dict.fromkeys(label for level in levels.values() for label in level))
 
-    def grouping_id(level: Sequence[str]) -> int:
-        return sum(1 << bit for bit, label in enumerate(reversed(labels)) if label not in level)
-
-    level_name = F.coalesce(
-        *(F.when(F.grouping_id() == grouping_id(level), name) for name, level in levels.items())
-    )
-    sets = [[*keys, *level] for level in levels.values()]
-    return rows.groupingSets(sets, *keys, *labels).agg(level_name.alias("level"), *figures)
+    def group_at(name: str) -> Column:
+        kept = (label if label in levels[name] else F.lit(None).alias(label) for label in labels)
+        return F.struct(F.lit(name).alias("level"), *kept)
+
+    placed = rows.withColumn("_group", F.explode(F.array(*map(group_at, levels))))
+    groups = (F.col(f"_group.{name}").alias(name) for name in ("level", *labels))
+    return placed.groupBy(*keys, *groups).agg(*figures)
 
 
 def aggregate_into_rows(rows: DataFrame, report: Sequence[Mapping[str, Column]]) -> DataFrame:

@@ -1,7 +1,6 @@
 """Counting spans of days that lie strictly inside one another, without forming the pairs.
 
-The input has one row per group and distinct span: the keys, whole-number ``start <= end``, and the
-``frequency`` of that span. No window below holds more than one row per day.
+No window below holds more than one row per day, however many spans a group has.
 """
 
 from collections.abc import Sequence
@@ -11,59 +10,70 @@ from pyspark.sql import functions as F
 
 from waitscope.functions.measures import sum_or_zero
 from waitscope.operators.joins import join_on
+from waitscope.operators.reuse import shared
 
-# Added to day numbers, which are 32-bit, so that none is negative.
-_DAY_OFFSET = 1 << 31
 
+def count_nesting(spans: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
+    """Count per group, among rows with a ``start``, an ``end`` and a unique ``row_id``.
 
-def count_nested_pairs(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per group, the ``nested_pairs`` in which one span starts later and ends earlier than another.
-
-    Halve the days again and again. Two different starts are separated for the first time at
-    exactly one *pivot*, with the outer span on its left and the inner one on its right. So each
-    span is sent to the few pivots above its start, and at each pivot a running total by end day
-    counts the right-hand spans that end before each left-hand one.
+    ``span_count`` counts the rows, ``nested_pairs`` the pairs in which one starts later and ends
+    earlier than the other, and ``enclosing_spans`` the rows that have another inside them.
     """
-    start, end, pivot = F.col("start"), F.col("end"), F.col("pivot")
-    sides = (
-        spans.withColumns({"start": start + _DAY_OFFSET, "end": end + _DAY_OFFSET})
-        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(31))))
-        .withColumn("pivot", F.expr("shiftleft(shiftright(start, bit) | 1, bit)"))
-        .filter((start >= pivot) | (end > pivot))
-        .groupBy(*keys, "pivot", "end")
-        .agg(
-            sum_or_zero(F.when(start < pivot, F.col("frequency"))).alias("outer"),
-            sum_or_zero(F.when(start >= pivot, F.col("frequency"))).alias("inner"),
+    placed = shared(_placed_by_start(spans, keys, row_id))
+    groups = placed.groupBy(*keys, "group_id").agg(
+        F.sum("frequency").alias("span_count"),
+        sum_or_zero(F.when(F.col("encloses"), F.col("frequency"))).alias("enclosing_spans"),
+    )
+    pairs = _nested_pairs(placed)
+    return groups.join(pairs, "group_id", "left").fillna(0, "nested_pairs").drop("group_id")
+
+
+def _placed_by_start(spans: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
+    """Each distinct span, the ``place`` of its start, and whether it encloses or is enclosed."""
+    distinct = shared(
+        spans.groupBy(*keys, "start", "end").agg(
+            F.count("*").alias("frequency"), F.min(row_id).alias(row_id)
         )
     )
-    ending_earlier = (
-        Window.partitionBy(*keys, "pivot").orderBy("end").rowsBetween(Window.unboundedPreceding, -1)
+    group = Window.partitionBy(*keys)
+    earlier = group.orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    later = group.orderBy(F.desc("start")).rowsBetween(Window.unboundedPreceding, -1)
+    starts = distinct.groupBy(*keys, "start").agg(
+        # The smallest row id is a short and exact stand-in for the group's labels.
+        F.min(F.min(row_id)).over(group).alias("group_id"),
+        F.count("*").over(group).alias("places"),
+        F.count("*").over(earlier).alias("place"),
+        F.max(F.max("end")).over(earlier).alias("last_earlier_end"),
+        F.min(F.min("end")).over(later).alias("first_later_end"),
     )
-    return (
-        sides.withColumn("pairs", F.col("outer") * F.sum("inner").over(ending_earlier))
-        .groupBy(*keys)
-        .agg(sum_or_zero("pairs").alias("nested_pairs"))
+    return join_on(distinct, starts, [*keys, "start"]).withColumns(
+        {"encloses": F.expr("first_later_end < end"), "enclosed": F.expr("last_earlier_end > end")}
     )
 
 
-def count_enclosing_spans(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per group, the ``span_count`` and the ``enclosing_spans`` that have another inside them."""
-    starting_later = (
-        Window.partitionBy(*keys)
-        .orderBy(F.desc("start"))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    earliest_later_ends = (
-        spans.groupBy(*keys, "start")
-        .agg(F.min("end").alias("first_end"))
-        .select(*keys, "start", F.min("first_end").over(starting_later).alias("later_end"))
-    )
-    encloses = F.col("later_end") < F.col("end")
-    return (
-        join_on(spans, earliest_later_ends, [*keys, "start"])
-        .groupBy(*keys)
+def _nested_pairs(placed: DataFrame) -> DataFrame:
+    """Count the pairs as a merge sort would, but on all of its levels at once.
+
+    Halve a group's places again and again. Two places are first separated at exactly one *pivot*,
+    with the outer span to its left and the inner one to its right. So each span goes to the few
+    pivots above its place, where a running total by end counts the inner spans for each outer one.
+    """
+    is_right = F.col("place") >= F.col("pivot")
+    sides = (
+        placed.withColumn("bit", F.explode(F.expr("sequence(0, int(log2(places)))")))
+        .withColumn("pivot", F.expr("shiftleft(shiftright(place, bit) | 1, bit)"))
+        .filter("pivot < places")
+        .filter(F.when(is_right, F.col("enclosed")).otherwise(F.col("encloses")))
+        .groupBy("group_id", "pivot", "end")
         .agg(
-            F.sum("frequency").alias("span_count"),
-            sum_or_zero(F.when(encloses, F.col("frequency"))).alias("enclosing_spans"),
+            F.sum(F.when(~is_right, F.col("frequency"))).alias("outer"),
+            F.sum(F.when(is_right, F.col("frequency"))).alias("inner"),
         )
     )
+    by_end = Window.partitionBy("group_id", "pivot").orderBy("end")
+    inner_so_far = F.sum("inner").over(by_end.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        sides.withColumn("pairs", F.col("outer") * inner_so_far)
+        .groupBy("group_id")
+        .agg(F.sum("pairs").alias("nested_pairs"))
+    )

@@ -39,8 +39,8 @@ def refresh_warehouse(
         reports[title] = store(rows, warehouse.report(title))
 
     prior_raw = spark.read.parquet(warehouse.release(prior_name))
+    report("schema_check", release_schema_check(require_raw_columns(raw)))
     raw = archive_release(raw, warehouse, name)
-    report("schema_check", release_schema_check(raw))
     report("category_drift", category_drift(prior_raw, raw))
     before = checkpoint(_period_totals(read_fact_if_any(spark, warehouse.fact), "before"))
 

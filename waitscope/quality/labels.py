@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waitscope.functions.text import fold_spelling, strip
-from waitscope.operators.joins import join_on, shared, with_group_figures
+from waitscope.operators.joins import join_on, with_group_figures
+from waitscope.operators.reuse import shared
 from waitscope.quality.raw_profile import text_counts
 from waitscope.schema import LABELS, SERIES
 

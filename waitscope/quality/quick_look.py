@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waitscope.functions.measures import sums_of
-from waitscope.operators.joins import join_on, shared
+from waitscope.operators.joins import join_on
+from waitscope.operators.reuse import shared
 from waitscope.operators.selection import having
 from waitscope.schema import AUTHORITY, COUNTS, HOSPITAL, MEASURES, PERIOD, PROCEDURE, SERIES, YEAR
 

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waitscope.functions.measures import count_where, sum_or_zero
-from waitscope.functions.numbers import parse_number
+from waitscope.functions.numbers import is_numeric, parse_number
 from waitscope.functions.rounding import percent, quotient, rounded_ratio, wide
-from waitscope.functions.text import is_blank, strip, strip_padded, strips_to
+from waitscope.functions.text import is_blank, strip, strips_to
 from waitscope.operators.cleaning import require_raw_columns, row_kind_counts, row_rules
 from waitscope.operators.histograms import value_at
 from waitscope.operators.joins import with_group_figures
@@ -142,12 +142,13 @@ def unparsed_value_profile(raw: DataFrame, columns: Sequence[str] = MEASURES) ->
     text = F.col("text")
     tokens = (
         text_counts(raw, columns)
-        .withColumn("token", F.when(parse_number(text).isNull(), strip_padded(text)))
+        .withColumn("token", F.when(~is_numeric(text), strip(text)))
         .groupBy("column_name", "token")
         .agg(F.sum("row_count").alias("row_count"))
     )
+    values = F.sum("row_count").alias("values")
     return (
-        with_group_figures(tokens, ["column_name"], F.sum("row_count").alias("values"))
+        with_group_figures(tokens, ["column_name"], values, max_groups=len(columns))
         .filter("token IS NOT NULL")
         .withColumn("share_pct", percent(F.col("row_count"), F.col("values")))
         .drop("values")

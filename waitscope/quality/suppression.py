@@ -1,5 +1,7 @@
 """What the publisher withholds to protect small groups, and how much that hides."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,12 +14,13 @@ from waitscope.schema import AUTHORITY, LABELS, P50, PERIOD, PROCEDURE
 from waitscope.settings import DEFAULTS, Settings
 
 
-def suppression_profile(fact: DataFrame) -> DataFrame:
-    """Where percentiles are suppressed, by year, authority and procedure, and at what case counts.
+def suppression_profile(
+    fact: DataFrame, dimensions: Sequence[str] = ("fiscal_year", AUTHORITY, PROCEDURE)
+) -> DataFrame:
+    """Where percentiles are suppressed, overall and by each dimension, and at what case counts.
 
     The median count among suppressed rows and the smallest among the others bracket the threshold.
     """
-    dimensions = ("fiscal_year", AUTHORITY, PROCEDURE)
     suppressed, completed = F.col("percentile_suppressed"), F.col("completed")
     # The median is taken over the frequencies of the counts, of which there are few.
     by_count = aggregate_levels(
@@ -44,10 +47,12 @@ def anomalous_rows(fact: DataFrame) -> DataFrame:
     """The rows that report completed surgeries but no median wait, in calendar order."""
     return (
         fact.filter("anomalous_percentile")
-        .select(*LABELS, "completed", P50)
-        # A sort samples its input first; the shuffle spares it a second scan of the whole table.
+        .select(*LABELS, "completed", P50, F.spark_partition_id().alias("split"))
+        # A sort samples its input first, so this shuffle spares it a second scan of the table.
         .hint("rebalance")
-        .orderBy(*LABELS)
+        # Copies of one row differ in their split, so the sort needn't send them all to one task.
+        .orderBy(*LABELS, "split")
+        .drop("split")
     )
 
 

@@ -1,15 +1,16 @@
 """Checks that the fact rows are whole, unique and consistent with the release they came from."""
 
 from functools import reduce
-from operator import add, or_
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waitscope.functions.measures import count_where, sum_or_zero, volume_totals
 from waitscope.operators.cleaning import clean, subtotal_rows
-from waitscope.operators.joins import join_on, shared
+from waitscope.operators.joins import join_on
 from waitscope.operators.levels import aggregate_into_rows
+from waitscope.operators.reuse import shared
 from waitscope.schema import LABELS, MEASURES, P50, P90, PERIOD, SERIES
 from waitscope.settings import DEFAULTS, Settings
 
@@ -101,7 +102,7 @@ def subtotal_reconciliation(raw: DataFrame, settings: Settings = DEFAULTS) -> Da
     # A level has one bit per label that it sums over. Details are added up only at the levels the
     # release uses, and take the subtotal labels, which no fact row holds.
     bits = [(1 << bit, *pair) for bit, pair in enumerate(settings.subtotal_labels.items())]
-    level = reduce(add, (F.when(F.col(name) == label, bit).otherwise(0) for bit, name, label in bits))
+    level = sum(F.when(F.col(name) == label, bit).otherwise(0) for bit, name, label in bits)
     details = (
         clean(raw, settings)
         .withColumn("levels", published.agg(F.collect_set(level)).scalar())

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from waitscope.operators.checkpoints import checkpoint, checkpoint_with
 from waitscope.operators.histograms import histogram, value_at
-from waitscope.operators.joins import broadcast_if_small
+from waitscope.operators.joins import broadcast_if_small, join_on
 from waitscope.operators.selection import having
 from waitscope.releases.comparison import stacked
 from waitscope.schema import AUTHORITY, COUNTS, HOSPITAL, HOSPITAL_KEY, P50, PERIOD, PROCEDURE
@@ -25,8 +25,7 @@ def renamed_hospitals(prior: DataFrame, new: DataFrame, min_shared: int = 5) ->
     old = entries.filter("NOT is_new").select(*_SAME_ENTRY, F.col(HOSPITAL).alias("old_name"))
     fresh = entries.filter("is_new").select(*_SAME_ENTRY, F.col(HOSPITAL).alias("new_name"))
     return (
-        _candidates(old, fresh, min_shared)
-        .join(old, _OLD_HOSPITAL)
+        join_on(old, _candidates(old, fresh, min_shared), _OLD_HOSPITAL)
         .join(fresh, [*_SAME_ENTRY, "new_name"], "semi")
         .groupBy(*_OLD_HOSPITAL, "new_name", "old_entries", "needed")
         .agg(F.count("*").alias("shared_entries"))
@@ -60,7 +59,7 @@ def _candidates(old: DataFrame, fresh: DataFrame, min_shared: int) -> DataFrame:
     from pairing them all with one another.
     """
     holders = fresh.groupBy(*_SAME_ENTRY).agg(F.count("*").alias("holders"))
-    rated = old.join(holders, _SAME_ENTRY, "left").fillna(0, "holders")
+    rated = join_on(old, holders, _SAME_ENTRY, "left").fillna(0, "holders")
     needed = F.greatest(F.ceil(F.col("group_size") / 2), F.lit(min_shared))
     cutoffs = (
         histogram(rated, _OLD_HOSPITAL, "holders")
@@ -69,7 +68,7 @@ def _candidates(old: DataFrame, fresh: DataFrame, min_shared: int) -> DataFrame:
         .agg(value_at("holders", F.col("group_size") - F.col("needed")).alias("cutoff"))
     )
     return (
-        rated.join(cutoffs, _OLD_HOSPITAL)
+        join_on(rated, cutoffs, _OLD_HOSPITAL)
         .filter("holders BETWEEN 1 AND cutoff")
         .join(fresh, _SAME_ENTRY)
         .select(*_OLD_HOSPITAL, "new_name", "old_entries", "needed")

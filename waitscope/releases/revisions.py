@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from waitscope.functions.measures import sum_or_zero
 from waitscope.operators.cleaning import clean, row_rules
-from waitscope.operators.joins import join_on, shared
+from waitscope.operators.joins import join_on
+from waitscope.operators.reuse import shared
 from waitscope.operators.sequences import in_sequence
 from waitscope.schema import FACT_COLUMNS, LABELS, MEASURES, PERIOD
 from waitscope.settings import DEFAULTS, Settings
@@ -34,7 +35,8 @@ def unusable_revisions(feed: DataFrame, settings: Settings = DEFAULTS) -> DataFr
         .when(rules.is_subtotal, "subtotal")
         .otherwise(rules.reason)
     )
-    return feed.filter(~(known_change & rules.is_fact)).distinct().withColumn("reason", reason)
+    unusable = ~known_change | rules.is_subtotal | rules.is_invalid
+    return feed.filter(unusable).distinct().withColumn("reason", reason)
 
 
 def latest_revisions(revisions: DataFrame) -> DataFrame:

@@ -10,6 +10,12 @@ RECOMMENDED_OPTIONS = {
     # Joins rely on adaptive execution to broadcast sides it has measured and to split hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Streams remember every message they have seen, which mustn't be limited by the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # Lets Spark drop a checkpoint of this run once nothing reads it any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A release packs about 200,000 rows into a megabyte, so even small files are worth splitting.
     "spark.sql.files.openCostInBytes": "512k",
     # Recording the Python call site of every column expression doubles the time to build a plan.

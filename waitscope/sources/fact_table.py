@@ -34,17 +34,12 @@ def write_fact(fact: DataFrame, folder: str) -> DataFrame:
     return read_fact(fact.sparkSession, folder)
 
 
-def replace_year(fact: DataFrame, folder: str, year: int) -> None:
-    """Replace one stored year by that year's rows of ``fact``, even if there are none."""
-    year_folder = f"{folder}/{YEAR}={year:d}"
-    replacing(fact.filter(F.col(YEAR) == year).drop(YEAR), year_folder).parquet(year_folder)
-
-
 def rewrite_years(fact: DataFrame, folder: str, years: Collection[int]) -> None:
     """Replace the given years by their rows of ``fact``, which may be derived from the table.
 
     Spark writes the new files aside and swaps them in only when every task has succeeded, so a
-    retried task still finds the old ones.
+    retried task still finds the old ones. It swaps only years that have rows, so the others are
+    then emptied.
     """
     written = Observation()
     (
@@ -56,4 +51,5 @@ def rewrite_years(fact: DataFrame, folder: str, years: Collection[int]) -> None:
         .parquet(folder)
     )
     for emptied in set(years) - set(written.get["years"]):
-        replace_year(fact.limit(0), folder, emptied)
+        year_folder = f"{folder}/{YEAR}={emptied:d}"
+        replacing(fact.drop(YEAR).limit(0), year_folder).parquet(year_folder)

@@ -20,6 +20,9 @@ CSV_GLOB = "*.[cC][sS][vV]"
 # Up to this size one task cuts a file, with no shuffle. A larger file is spread over many tasks.
 WHOLE_FILE_BYTES = 32 << 20
 
+# Only a stray quote makes a record this long. Its lines are then taken as records one by one.
+_LONGEST_RECORD_BYTES = 1 << 20
+
 # RFC 4180: a line feed ends a record, and a comma a field, unless it stands between quotes.
 _RECORD = r'(?:[^"\n]++|"[^"]*+"?)++'
 _FIELD = r'((?:[^",]++|"[^"]*+"?)*+),'
@@ -34,10 +37,11 @@ def read_release_csvs(
     the wrong number of fields are set aside in ``<reports>/malformed_records``.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", CSV_GLOB).load(folder)
-    is_large = F.col("length") > whole_file_bytes
+    is_large = F.col("_metadata.file_size") > whole_file_bytes
     records = _records_of_whole_files(files.filter(~is_large))
-    if not files.filter(is_large).isEmpty():
-        records = records.unionByName(_records_of_split_files(spark, folder, whole_file_bytes))
+    if large_files := files.filter(is_large).count():
+        lines = spark.read.text(folder, lineSep="\n", pathGlobFilter=CSV_GLOB).filter(is_large)
+        records = records.unionByName(_records_of_split_files(lines, large_files))
     records = checkpoint(records.withColumn("fields", _fields(F.col("record"))).drop("record"))
 
     skipped = records.filter("is_header AND missing_columns != ''")
@@ -65,44 +69,48 @@ def _records_of_whole_files(files: DataFrame) -> DataFrame:
     )
 
 
-def _records_of_split_files(spark: SparkSession, folder: str, above_bytes: int) -> DataFrame:
-    """The same for the large files, which are read line by line.
+def _records_of_split_files(lines: DataFrame, file_count: int) -> DataFrame:
+    """The same for large files, which are read as lines."""
+    records = _joined_lines(lines).filter(~F.col("record").isin("", "\r"))
+    first = F.min(F.struct("position", "record")).alias("first")
+    return (
+        with_group_figures(records, ["path"], first, max_groups=file_count)
+        .transform(_with_layout, F.col("first.record"))
+        .withColumn("is_header", F.col("position") == F.col("first.position"))
+        .drop("first", "position")
+    )
+
+
+def _joined_lines(lines: DataFrame) -> DataFrame:
+    """The ``path``, ``position`` and ``record`` of the records that the lines make up.
 
     A line starts inside a quoted field if an odd number of quotes precede it in its file. The few
     lines that start or end inside one are joined up again; all others are records already.
     """
-    lines = (
-        spark.read.text(folder, lineSep="\n", pathGlobFilter=CSV_GLOB)
-        .filter(F.col("_metadata.file_size") > above_bytes)
-        .selectExpr(
-            "_metadata.file_path AS path",
-            "struct(_metadata.file_block_start, monotonically_increasing_id()) AS position",
-            "value AS record",
-        )
+    lines = lines.selectExpr(
+        "_metadata.file_path AS path",
+        "struct(_metadata.file_block_start, monotonically_increasing_id()) AS position",
+        "value AS record",
     )
     quotes = F.length("record") - F.length(F.replace("record", F.lit('"')))
-    lines = in_sequence(lines, ["path"], ["position"], quotes).select(
+    marked = in_sequence(lines, ["path"], ["position"], quotes).select(
         *lines.columns,
         (F.col("below") % 2 == 0).alias("opens_record"),
         ((F.col("below") + quotes) % 2 == 0).alias("closes_record"),
     )
     is_whole, opens = F.expr("opens_record AND closes_record"), F.col("opens_record").cast("int")
-    in_order = F.sort_array(F.collect_list(F.struct("position", "record")))["record"]
-    rejoined = (
-        in_sequence(lines.filter(~is_whole), ["path"], ["position"], opens)
-        .groupBy("path", F.col("below") + opens)
-        .agg(F.min("position").alias("position"), F.array_join(in_order, "\n").alias("record"))
+    pieces = with_group_figures(
+        in_sequence(marked.filter(~is_whole), ["path"], ["position"], opens).withColumn(
+            "number", F.col("below") + opens
+        ),
+        ["path", "number"],
+        (F.sum(F.octet_length("record") + 1) > _LONGEST_RECORD_BYTES).alias("runaway"),
     )
-
-    columns = ("path", "position", "record")
-    records = lines.filter(is_whole).select(*columns).union(rejoined.select(*columns))
-    first = F.min(F.struct("position", "record")).alias("first")
-    return (
-        with_group_figures(records.filter(~F.col("record").isin("", "\r")), ["path"], first)
-        .transform(_with_layout, F.col("first.record"))
-        .withColumn("is_header", F.col("position") == F.col("first.position"))
-        .drop("first", "position")
+    in_order = F.sort_array(F.collect_list(F.struct("position", "record")))["record"]
+    joined = pieces.groupBy("path", "number", F.when(F.col("runaway"), F.col("position"))).agg(
+        F.min("position").alias("position"), F.array_join(in_order, "\n").alias("record")
     )
+    return marked.filter(is_whole).select(*lines.columns).union(joined.select(*lines.columns))
 
 
 def _with_layout(rows: DataFrame, header: Column) -> DataFrame:

@@ -11,6 +11,11 @@ from pathlib import Path
 _PACKAGE = Path(__file__).parent
 
 
+def has_statement(name: str) -> bool:
+    """Whether SQL can state the query. Models, sketches and file readers have no statement."""
+    return any(_PACKAGE.glob(f"*/sql/{name}.sql"))
+
+
 def statement(name: str) -> str:
     """The self-contained SQL of one of the package's statements."""
     (path,) = _PACKAGE.glob(f"*/sql/{name}.sql")

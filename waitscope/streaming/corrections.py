@@ -7,8 +7,8 @@ from pyspark.sql.types import StructType
 
 from waitscope.functions.measures import count_where
 from waitscope.functions.text import strip
-from waitscope.operators.checkpoints import checkpoint_with
-from waitscope.operators.joins import join_on
+from waitscope.operators.checkpoints import checkpoint, checkpoint_with
+from waitscope.operators.joins import salted_lookup
 from waitscope.releases.revisions import IS_UPSERT, latest_revisions, usable_revisions
 from waitscope.schema import (
     AUTHORITY,
@@ -125,27 +125,28 @@ def stream_breach_alerts(
 ) -> list[StreamingQuery]:
     """Append to ``breach_alerts`` each upsert that puts a ``published`` wait over its target.
 
-    Only upserts over a target reach the join, and the state holds only those that have alerted.
+    Only upserts over a target are remembered against redelivery, and only they reach the join.
+    Each batch writes a folder of its own, so a replay replaces its alerts rather than repeats them.
     """
     was_over, is_over = _over_target("published", settings), _over_target("revised", settings)
     suspects = (
         usable_revisions(feed.filter(IS_UPSERT), settings)
-        .withColumnsRenamed({P50: "revised_p50", P90: "revised_p90"})
+        .selectExpr("revision_id", "issued_at", *LABELS, f"{P50} revised_p50", f"{P90} revised_p90")
         .filter(is_over["p50"] | is_over["p90"])
-    )
-    alerts = (
-        join_on(suspects, published, LABELS)
-        .select(
-            "revision_id",
-            "issued_at",
-            *LABELS,
-            *(f"{side}_{p}" for p in is_over for side in ("published", "revised")),
-            *((is_over[p] & ~was_over[p]).eqNullSafe(True).alias(f"{p}_breach") for p in is_over),
-        )
-        .filter("p50_breach OR p90_breach")
         .dropDuplicates(["revision_id"])
     )
-    return [target.append("breach_alerts", alerts)]
+    waits = [f"{side}_{p}" for p in is_over for side in ("published", "revised")]
+    breaches = [(is_over[p] & ~was_over[p]).eqNullSafe(True).alias(f"{p}_breach") for p in is_over]
+
+    def write_alerts(batch: DataFrame, number: int) -> None:
+        alerts = (
+            salted_lookup(checkpoint(batch), published, LABELS, spread_by="revision_id")
+            .select("revision_id", "issued_at", *LABELS, *waits, *breaches)
+            .filter("p50_breach OR p90_breach")
+        )
+        store(alerts, f"{target.table('breach_alerts')}/batch={number}")
+
+    return [target.for_each_batch("breach_alerts", suspects, write_alerts)]
 
 
 def _over_target(side: str, settings: Settings) -> dict[str, Column]:
