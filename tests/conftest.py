@@ -15,12 +15,10 @@ def spark() -> Iterator[SparkSession]:
     session = get_session(
         {
             "spark.master": "local[*]",
+            "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
-            # A long run on the default heap can't keep the plans of thousands of queries.
             "spark.sql.ui.retainedExecutions": "5",
-            "spark.ui.retainedJobs": "20",
-            "spark.ui.retainedStages": "20",
         }
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -48,7 +48,7 @@ def test_cleaning_needs_no_shuffle_and_no_python(spark, odd_tables, final_plan):
 def test_an_analysis_scans_the_release_once(spark, odd_tables, final_plan, name):
     plan = final_plan(run_report(name, current_fact(spark, odd_tables), DEFAULTS))
     assert plan.count("FileScan") == 1
-    assert not re.search("Cartesian|NestedLoop|Python", plan)
+    assert not re.search("Cartesian|NestedLoop|Python|SinglePartition", plan)
 
 
 @pytest.mark.parametrize("analysis", ANALYSIS_VIEWS.values())

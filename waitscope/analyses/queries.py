@@ -14,9 +14,9 @@ from waitscope.analyses import (
     views,
     volumes,
 )
+from waitscope.folders import store
 from waitscope.operators.checkpoints import work_folder
 from waitscope.sources.fact_table import write_fact
-from waitscope.sources.folders import store
 from waitscope.sources.tables import current_fact, read_table
 
 

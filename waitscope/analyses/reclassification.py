@@ -21,33 +21,21 @@ def late_starting_procedures(fact: DataFrame, settings: Settings = DEFAULTS) ->
     """
     quarterly = shared(_quarterly_waiting(fact))
     residual = F.sum(F.when(~is_named_procedure(settings), F.col("waiting")))
-    # One row per quarter, so the calendar bounds this window.
-    calendar = Window.orderBy("index")
-    quarters = (
-        quarterly.groupBy("index")
-        .agg(residual.alias("residual_waiting_after"))
-        .withColumns(
-            {
-                "quarters_late": F.col("index") - F.min("index").over(calendar),
-                "residual_waiting_before": F.max("residual_waiting_after").over(
-                    calendar.rangeBetween(-1, -1)
-                ),
-            }
-        )
-    )
+    quarters = quarterly.groupBy("index").agg(residual.alias("residual"))
     return (
         named_procedures(quarterly, settings)
         .groupBy(PROCEDURE)
         .agg(F.min("index").alias("index"), F.min_by("waiting", "index").alias("first_waiting"))
-        .join(quarters.filter("quarters_late > 0"), "index")
+        .join(_with_quarter_before(quarters), "index")
         .select(
             PROCEDURE,
             period_of_index(F.col("index")).alias("first_period"),
-            "quarters_late",
+            (F.col("index") - quarterly.agg(F.min("index")).scalar()).alias("quarters_late"),
             "first_waiting",
-            "residual_waiting_before",
-            "residual_waiting_after",
+            F.col("before.residual").alias("residual_waiting_before"),
+            F.col("residual").alias("residual_waiting_after"),
         )
+        .filter("quarters_late > 0")
     )
 
 
@@ -60,7 +48,8 @@ def reclassification_adjusted_trends(fact: DataFrame, settings: Settings = DEFAU
     the residual untouched is new activity and is not restated, nor is a respelling of an old name.
 
     One row per procedure (the residual included) and year, with the reported, reclassified and
-    adjusted waiting, and the growth over ``trend_years`` before and after adjustment.
+    adjusted waiting, the growth over ``trend_years`` before and after adjustment, and the
+    ``first_period`` in which the procedure was reported. Figures before that are estimates.
     """
     same_spelling = Window.partitionBy(fold_spelling(F.col(PROCEDURE)))
     is_debut = (
@@ -80,11 +69,13 @@ def reclassification_adjusted_trends(fact: DataFrame, settings: Settings = DEFAU
     )
     transfers = _carried_back(quarterly, settings).select("index", F.inline(both_sides))
     reported, moved = F.col("reported_waiting"), F.col("reclassified_waiting")
+    first_report = F.min(F.when(F.col("moved").isNull(), period_of_index(F.col("index"))))
     span = f"{settings.trend_years}yr"
     return (
         quarterly.unionByName(transfers, allowMissingColumns=True)
         .groupBy(PROCEDURE, year_of_index(F.col("index")).alias(YEAR))
         .agg(
+            F.min(first_report).over(Window.partitionBy(PROCEDURE)).alias("first_period"),
             F.sum("waiting").alias("reported_waiting"),
             sum_or_zero("moved").alias("reclassified_waiting"),
         )
@@ -108,6 +99,12 @@ def _quarterly_waiting(fact: DataFrame) -> DataFrame:
     )
 
 
+def _with_quarter_before(quarters: DataFrame) -> DataFrame:
+    """Each quarter's row with the previous quarter's as the struct ``before``, null if absent."""
+    shifted = quarters.selectExpr("index + 1 AS index", "struct(*) AS before")
+    return quarters.join(shifted, "index", "left")
+
+
 def _residual_losses(quarterly: DataFrame, settings: Settings) -> DataFrame:
     """Per quarter: the ``residual``, the size of its ``debuts`` and the ``lost_share`` they took.
 
@@ -120,19 +117,17 @@ def _residual_losses(quarterly: DataFrame, settings: Settings) -> DataFrame:
         sum_or_zero(F.when(debut & (waiting > 0), waiting)).alias("debuts"),
         F.sum(F.when(named & ~debut, waiting)).alias("established"),
     )
-    # One row per quarter, so the calendar bounds this window.
-    quarter_before = Window.orderBy("index").rangeBetween(-1, -1)
-    growth = F.try_divide("established", F.max("established").over(quarter_before))
-    expected = F.max("residual").over(quarter_before) * F.coalesce(growth, F.lit(1.0))
+    expected = F.expr("before.residual * coalesce(try_divide(established, before.established), 1)")
     lost = F.least(F.greatest(expected - F.col("residual"), F.lit(0.0)), "debuts")
-    return quarters.withColumn("lost", lost).selectExpr(
-        "index", "residual", "debuts", "coalesce(try_divide(lost, residual + lost), 0) lost_share"
+    lost_share = F.coalesce(F.try_divide(lost, F.col("residual") + lost), F.lit(0.0))
+    return _with_quarter_before(quarters).select(
+        "index", "residual", "debuts", lost_share.alias("lost_share")
     )
 
 
 def _carried_back(quarterly: DataFrame, settings: Settings) -> DataFrame:
     """The cases ``moved`` from the residual to each newly named procedure, per earlier quarter."""
-    quarters = _residual_losses(quarterly, settings)
+    quarters = checkpoint(_residual_losses(quarterly, settings))
     first_index = quarterly.agg(F.min("index")).scalar()
     debuts = (
         quarterly.filter("is_debut AND waiting > 0")

@@ -1,12 +1,21 @@
 """Is the backlog back to where it stood before the disruption?"""
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waitscope.functions.measures import volume_totals
 from waitscope.functions.rounding import rounded_percent, rounded_ratio, wide
+from waitscope.operators.joins import with_overall_figures
 from waitscope.operators.selection import having, named_procedures
-from waitscope.schema import AUTHORITY, HOSPITAL_KEY, PERIOD, PERIOD_COLUMNS, PROCEDURE, YEAR
+from waitscope.schema import (
+    AUTHORITY,
+    COUNTS,
+    HOSPITAL_KEY,
+    PERIOD,
+    PERIOD_COLUMNS,
+    PROCEDURE,
+    YEAR,
+)
 from waitscope.settings import DEFAULTS, Settings
 
 
@@ -16,31 +25,32 @@ def backlog_recovery(fact: DataFrame, settings: Settings = DEFAULTS) -> DataFram
     All fact rows count. The two baseline columns are named after the baseline year, and are null
     if the table lacks it.
     """
-    # One row per quarter is left after the aggregate, so the calendar bounds this window.
-    all_quarters = Window.partitionBy()
-    waiting_sum, waiting_quarters = _baseline("total_waiting", all_quarters, settings)
-    completed_sum, completed_quarters = _baseline("total_completed", all_quarters, settings)
+    quarters = with_overall_figures(
+        fact.groupBy(*PERIOD_COLUMNS).agg(*volume_totals()),
+        # A baseline's sum and count are kept apart, so that its mean stays exact.
+        *(
+            aggregate(_in_baseline(f"total_{count}", settings)).alias(f"{count}_{part}")
+            for count in COUNTS
+            for part, aggregate in (("sum", F.sum), ("quarters", F.count))
+        ),
+    )
     suffix = f"{settings.baseline_year}_{(settings.baseline_year + 1) % 100:02d}"
+    baselines = [
+        rounded_ratio(wide(F.col(f"{count}_sum")), F.col(f"{count}_quarters"))
+        .cast("double")
+        .alias(f"baseline_avg_{count}_{suffix}")
+        for count in COUNTS
+    ]
     waiting, completed = wide(F.col("total_waiting")), F.col("total_completed")
-
-    return (
-        fact.groupBy(*PERIOD_COLUMNS)
-        .agg(*volume_totals())
-        .select(
-            "*",
-            rounded_percent(completed, waiting + completed).alias("completion_rate_pct"),
-            rounded_ratio(waiting_sum, waiting_quarters)
-            .cast("double")
-            .alias(f"baseline_avg_waiting_{suffix}"),
-            rounded_ratio(completed_sum, completed_quarters)
-            .cast("double")
-            .alias(f"baseline_avg_completed_{suffix}"),
-            rounded_percent(waiting * waiting_quarters - waiting_sum, waiting_sum).alias(
-                "waiting_vs_baseline_pct"
-            ),
-        )
-        .orderBy(PERIOD, "fiscal_year")
-    )
+    excess = waiting * F.col("waiting_quarters") - F.col("waiting_sum")
+    return quarters.select(
+        *PERIOD_COLUMNS,
+        "total_waiting",
+        "total_completed",
+        rounded_percent(completed, waiting + completed).alias("completion_rate_pct"),
+        *baselines,
+        rounded_percent(excess, F.col("waiting_sum")).alias("waiting_vs_baseline_pct"),
+    ).orderBy(PERIOD, "fiscal_year")
 
 
 def hospital_recovery(fact: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -49,7 +59,7 @@ def hospital_recovery(fact: DataFrame, settings: Settings = DEFAULTS) -> DataFra
     Hospitals without a baseline year are left out. A missing quarter is skipped, not read as 0.
     """
     own_quarters = Window.partitionBy(*HOSPITAL_KEY)
-    baseline_sum, baseline_quarters = _baseline("waiting", own_quarters, settings)
+    baseline = _in_baseline("waiting", settings)
     since_disruption = F.col(YEAR) >= settings.disruption_start
     highest_then_earliest = F.struct("waiting", (-F.col(PERIOD)).alias("negated_period"))
 
@@ -60,8 +70,8 @@ def hospital_recovery(fact: DataFrame, settings: Settings = DEFAULTS) -> DataFra
         .agg(F.sum("waiting").alias("waiting"))
         .withColumns(
             {
-                "baseline_sum": baseline_sum,
-                "baseline_quarters": baseline_quarters,
+                "baseline_sum": F.sum(baseline).over(own_quarters),
+                "baseline_quarters": F.count(baseline).over(own_quarters),
                 "peak": F.max(F.when(since_disruption, highest_then_earliest)).over(own_quarters),
             }
         )
@@ -105,7 +115,7 @@ def disruption_shortfall(fact: DataFrame, settings: Settings = DEFAULTS) -> Data
     in_baseline = F.col(YEAR) == settings.baseline_year
     since_disruption = F.col(YEAR) >= settings.disruption_start
     same_season = Window.partitionBy(*keys, "quarter_number")
-    baseline_completed, _ = _baseline("total_completed", same_season, settings)
+    baseline_completed = F.max(_in_baseline("total_completed", settings)).over(same_season)
     cumulative = F.sum("shortfall").over(Window.partitionBy(*keys).orderBy(PERIOD))
 
     return (
@@ -123,7 +133,6 @@ def disruption_shortfall(fact: DataFrame, settings: Settings = DEFAULTS) -> Data
     )
 
 
-def _baseline(total: str, quarters: WindowSpec, settings: Settings) -> tuple[Column, Column]:
-    """The sum and number of the baseline year's totals, kept apart so the mean stays exact."""
-    in_baseline = F.when(F.col(YEAR) == settings.baseline_year, F.col(total))
-    return F.sum(in_baseline).over(quarters), F.count(in_baseline).over(quarters)
+def _in_baseline(total: str, settings: Settings) -> Column:
+    """The total on rows of the baseline year, and null on the others."""
+    return F.when(F.col(YEAR) == settings.baseline_year, F.col(total))

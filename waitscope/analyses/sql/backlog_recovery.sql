@@ -1,3 +1,4 @@
+-- Each quarter's backlog, completion rate and distance from the baseline year.
 WITH quarters AS (
     SELECT
         fiscal_year, fiscal_year_start, quarter, quarter_number, period_sort_key,

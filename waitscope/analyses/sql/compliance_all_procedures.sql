@@ -1,3 +1,4 @@
+-- Every named procedure against the wait targets, per authority and quarter.
 WITH means AS (
     SELECT
         procedure_group, health_authority, fiscal_year, fiscal_year_start, quarter, quarter_number,

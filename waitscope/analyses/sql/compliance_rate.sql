@@ -1,3 +1,4 @@
+-- The share of high-volume procedure quarters that meet the targets.
 SELECT
     health_authority, fiscal_year,
     count(*) AS group_count, count(fully_compliant) AS rated_count,

@@ -1,3 +1,4 @@
+-- The drill-down extract of every subtotal level.
 WITH levelled AS (
     SELECT
         *,

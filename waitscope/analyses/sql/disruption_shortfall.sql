@@ -1,3 +1,4 @@
+-- Surgeries lost since the disruption began, and whether they have been made up.
 WITH totals AS (
     SELECT health_authority, procedure_group, quarter_number, period_sort_key, sum(completed)::BIGINT AS total
     FROM $named_rows

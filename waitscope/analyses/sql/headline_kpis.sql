@@ -1,3 +1,4 @@
+-- The dashboard's headline totals and waits.
 SELECT
     sum(waiting)::BIGINT AS total_waiting, sum(completed)::BIGINT AS total_completed,
     avg(percentile_comp_50th) AS mean_p50, avg(percentile_comp_90th) AS mean_p90,

@@ -1,3 +1,4 @@
+-- Every year's waiting-volume quartiles of the procedures.
 WITH tiles AS (
     SELECT
         fiscal_year_start, procedure_group, sum(waiting)::BIGINT AS total_waiting,

@@ -1,3 +1,4 @@
+-- Each hospital's median wait scored against its peers.
 WITH hospitals AS (
     SELECT
         hospital_name, health_authority, procedure_group, fiscal_year, fiscal_year_start, quarter,

@@ -1,3 +1,4 @@
+-- Each hospital's peak backlog and the first quarter it was back at its own baseline.
 WITH totals AS (
     SELECT health_authority, hospital_name, period_sort_key AS period, sum(waiting)::BIGINT AS total
     FROM $fact_rows

@@ -1,3 +1,4 @@
+-- One line per hospital and year for its managers.
 WITH years AS (
     SELECT
         health_authority, hospital_name, fiscal_year_start,

@@ -1,3 +1,4 @@
+-- Procedures that first appear mid-series, beside the residual group at that time.
 WITH totals AS (
     SELECT procedure_group, period_sort_key, quarter_index, sum(waiting)::BIGINT AS total
     FROM $fact_rows GROUP BY ALL

@@ -1,3 +1,4 @@
+-- Each authority's median wait against the wait expected from its mix of procedures.
 WITH benchmarked AS (
     SELECT *, sum(percentile_comp_50th * completed) OVER cell / sum(completed) OVER cell AS benchmark
     FROM $reportable_rows

@@ -1,3 +1,4 @@
+-- How many small and large lists are flagged at 1.5, 2 and 3 standard deviations.
 SELECT
     fiscal_year_start,
     CASE WHEN total_waiting > 20 THEN 'large' WHEN total_waiting <= 20 THEN 'small' ELSE 'unknown' END

@@ -1,3 +1,4 @@
+-- Backlog and surgeries per 100,000 residents, by authority and year.
 WITH years AS (
     SELECT
         health_authority, fiscal_year_start,

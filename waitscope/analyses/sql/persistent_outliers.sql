@@ -1,3 +1,4 @@
+-- Hospitals that stay high outliers for a year or more.
 WITH high AS (
     SELECT health_authority, hospital_name, procedure_group, period_sort_key,
            fiscal_year_start * 4 + quarter_number AS t, max(z_score_p50) AS z

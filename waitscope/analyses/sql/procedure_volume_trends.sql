@@ -1,3 +1,4 @@
+-- Procedures ranked by yearly waiting volume, each against itself five years earlier.
 WITH years AS (
     SELECT
         procedure_group, min(fiscal_year) AS fiscal_year, fiscal_year_start,

@@ -1,3 +1,4 @@
+-- Hospitals judged by interquartile range and percentile rank.
 WITH ranked AS (
     SELECT
         *,

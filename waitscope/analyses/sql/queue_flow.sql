@@ -1,3 +1,4 @@
+-- Net demand on every list, and the time it would take to clear.
 WITH totals AS (
     SELECT health_authority, hospital_name, procedure_group, period_sort_key, quarter_index,
            sum(waiting)::BIGINT AS waiting, sum(completed)::BIGINT AS completed

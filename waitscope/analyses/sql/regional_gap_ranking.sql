@@ -1,3 +1,4 @@
+-- The authorities furthest above the provincial median in 2023/24.
 SELECT
     health_authority, fiscal_year, quarter, weighted_avg_p50, gap_vs_provincial_p50_days,
     CASE WHEN gap_vs_provincial_p50_days IS NOT NULL

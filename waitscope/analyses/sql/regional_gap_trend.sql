@@ -1,3 +1,4 @@
+-- Whether each authority's gap to the provincial median is widening or narrowing.
 WITH gaps AS (
     SELECT health_authority, round(gap_vs_provincial_p50_days * 10)::HUGEINT AS gap,
            fiscal_year_start * 4 + quarter_number AS t

@@ -1,3 +1,4 @@
+-- Each authority's weighted waits against the province, per quarter.
 WITH reportable AS $reportable_rows, province AS (
     SELECT
         period_sort_key,

@@ -1,3 +1,4 @@
+-- Each hospital's five longest wait lists in every year.
 WITH lists AS (
     SELECT health_authority, hospital_name, fiscal_year_start, procedure_group,
            sum(waiting)::BIGINT AS annual_waiting

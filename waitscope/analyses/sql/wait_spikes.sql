@@ -1,3 +1,4 @@
+-- Quarters in which a median wait jumped against its own preceding year.
 WITH medians AS (
     SELECT health_authority, hospital_name, procedure_group, period_sort_key, covid_flag, quarter_index,
            round(sum(p50_tenths * completed) / nullif(sum(completed), 0)) AS x

@@ -1,3 +1,4 @@
+-- Patients waiting against surgeries completed, by authority and by year.
 SELECT
     dimension, label,
     sum(waiting)::BIGINT AS total_waiting, sum(completed)::BIGINT AS total_completed,

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waitscope.cases.registry import finished_cases
-from waitscope.functions.fiscal import year_of_date
+from waitscope.functions.fiscal import MAX_YEARS, year_of_date
 from waitscope.functions.measures import count_where, sum_or_zero
 from waitscope.operators.joins import join_on, with_group_figures
 from waitscope.operators.selection import having
@@ -46,9 +46,8 @@ def age_standardised_rates(cases: DataFrame, population: DataFrame) -> DataFrame
             for band, label in enumerate(AGE_BANDS)
         )
     )
-    with_standard = with_group_figures(
-        residents, (YEAR,), *(F.sum(f"own_{band}").alias(f"standard_{band}") for band in bands)
-    )
+    standard = (F.sum(f"own_{band}").alias(f"standard_{band}") for band in bands)
+    with_standard = with_group_figures(residents, (YEAR,), *standard, max_groups=MAX_YEARS)
 
     own = [F.col(f"own_{band}") for band in bands]
     standard_total = reduce(add, (F.col(f"standard_{band}") for band in bands))

@@ -12,9 +12,9 @@ from waitscope.cases import (
     still_waiting,
     transfers,
 )
+from waitscope.folders import store
 from waitscope.operators.checkpoints import work_folder
 from waitscope.schema import RAW_COLUMNS
-from waitscope.sources.folders import store
 from waitscope.sources.tables import read_table
 
 

@@ -1,3 +1,4 @@
+-- Authorities' surgery rates after removing differences in age.
 WITH people AS (
     SELECT health_authority, fiscal_year_start, age_band, sum(residents) AS residents
     FROM area_population

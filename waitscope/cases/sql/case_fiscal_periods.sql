@@ -1,3 +1,4 @@
+-- Each case's place in the fiscal calendar, and its wait in days.
 SELECT
     case_id,
     printf('%04d/%02d', listed_year, (listed_year + 1) % 100) AS listed_fiscal_year,

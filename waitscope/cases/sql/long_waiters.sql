@@ -1,3 +1,4 @@
+-- How long the patients still on the list at each quarter end have waited.
 SELECT
     health_authority, hospital_name, quarter_end,
     count(*) AS open_cases,

@@ -1,3 +1,4 @@
+-- How often each queue treats later arrivals first.
 WITH cases AS (
     SELECT case_id, listed_on, closed_on,
            struct_pack(health_authority, hospital_name, procedure_group, urgency) AS queue

@@ -1,3 +1,4 @@
+-- The release compiled from case records.
 WITH events AS (
     SELECT health_authority, hospital_name, procedure_group, quarter_end AS day, NULL AS wait_days
     FROM $open_cases

@@ -1,3 +1,4 @@
+-- How far withholding small groups moves each authority's weighted median wait.
 WITH cells AS (
     SELECT health_authority, closed_year, count(*) AS n, quantile_disc(wait_days, 0.5) AS p50
     FROM $finished_cases

@@ -1,3 +1,4 @@
+-- Transferred patients' whole waits, counted from their first listing.
 WITH RECURSIVE cases AS $dated_cases, reached AS (
     SELECT
         case_id, if(prior_case_id IS NULL, 'complete', 'broken') AS status,

@@ -1,3 +1,4 @@
+-- True regional wait percentiles, and the error of the weighted-mean shortcut.
 WITH cases AS (
     SELECT *, if(count(*) OVER cell >= 5, quantile_disc(wait_days, [0.5, 0.9]) OVER cell, NULL) AS shown
     FROM $finished_cases

@@ -1,3 +1,4 @@
+-- Each hospital's waits split by urgency.
 WITH cases AS (
     SELECT
         *,

@@ -1,3 +1,4 @@
+-- The chance of still waiting at the target days, counting those not yet treated.
 WITH spells AS (
     SELECT
         procedure_group, listed_year,

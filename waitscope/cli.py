@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from waitscope.catalog import FACT_REPORTS, run_report, table_queries
 from waitscope.errors import WaitscopeError
+from waitscope.folders import store
 from waitscope.plans.build import build_from_workbooks, publish_release
 from waitscope.plans.corrections import merge_revisions, reload_year
 from waitscope.plans.refresh import archive_release, refresh_warehouse
@@ -20,7 +21,6 @@ from waitscope.schema import RAW_COLUMNS, RAW_SCHEMA, REVISION_SCHEMA, YEAR
 from waitscope.session import get_session
 from waitscope.settings import DEFAULTS, Settings
 from waitscope.sources.fact_table import read_fact
-from waitscope.sources.folders import store
 from waitscope.sources.manifest import files_in_folder, source_manifest
 from waitscope.sources.release_csv import read_release_csvs
 from waitscope.sources.workbooks import read_workbooks

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 FIRST_MONTH = 4
 
-# Years have four digits, which bounds anything that has one row per quarter.
-MAX_QUARTERS = 40_000
+# Years have four digits, which bounds anything that has one row per year or quarter.
+MAX_YEARS = 10_000
+MAX_QUARTERS = 4 * MAX_YEARS
 
 
 def period_key(year: Column, quarter_number: Column) -> Column:

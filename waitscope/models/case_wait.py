@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from waitscope.cases.registry import finished_cases, urgency
 from waitscope.operators.checkpoints import checkpoint_with
-from waitscope.operators.histograms import histogram, percentiles
 from waitscope.operators.joins import broadcast_if_small, join_on
 from waitscope.schema import HOSPITAL_KEY, PROCEDURE, SERIES
 
@@ -55,12 +54,12 @@ def predict_case_wait(cases: DataFrame, first_day: date, last_day: date) -> Data
         effects = broadcast_if_small(effects, seen["rows"])
         cells, listed = (_with_effect(rows, effects, factor) for rows in (cells, listed))
 
-    # The histogram has one row per distinct number of days.
-    waits = histogram(finished_cases(training), (), "wait_days")
+    # This aggregate keeps one count per distinct number of days, and combines them map-side.
+    median = F.expr("int(percentile_disc(0.5) WITHIN GROUP (ORDER BY wait_days))")
     return listed.select(
         "case_id",
         F.expr("if(estimate < 0, 0D, expm1(estimate))").alias("predicted_days"),
-        waits.agg(*percentiles("wait_days", {"median": 50})).scalar().alias("baseline_days"),
+        finished_cases(training).agg(median).scalar().alias("baseline_days"),
         F.col("wait_days").alias("actual_days"),
     )
 

@@ -90,11 +90,12 @@ def _cell_effects(links: DataFrame, tolerance: float) -> tuple[DataFrame, int]:
     previous_norm = step = None
     while True:
         cells, sums = checkpoint_with(_with_product(cells, counted["cells"], links), **progress)
-        if sums["unfitted"]:
-            norm, curvature, carry = sums["norm"], sums["curvature"], 0.0
-            if previous_norm is not None:
-                carry = norm / previous_norm
-                curvature -= carry * norm / step
+        norm, curvature, carry = sums["norm"], sums["curvature"], 0.0
+        if previous_norm is not None:
+            carry = norm / previous_norm
+            curvature -= carry * norm / step
+        # Without curvature only rounding error is left, and no step could improve the fit.
+        if sums["unfitted"] and curvature > 0:
             previous_norm, step = norm, norm / curvature
             cells = _stepped(cells, carry, step)
         elif not sums["unsettled"]:

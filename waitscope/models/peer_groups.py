@@ -1,18 +1,22 @@
 """Grouping hospitals by the mix of procedures they perform."""
 
-from itertools import count
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waitscope.operators.checkpoints import checkpoint_with
+from waitscope.errors import WaitscopeError
+from waitscope.operators.checkpoints import checkpoint, checkpoint_with
 from waitscope.operators.selection import having, named_procedures
 from waitscope.schema import HOSPITAL_KEY, PROCEDURE, YEAR
 from waitscope.settings import DEFAULTS, Settings
 
+# Profiles and centres have one entry per procedure. Code lists hold about a hundred.
+MAX_PROCEDURES = 20_000
+
+_MAX_STARTS = 20
+
 
 def hospital_peer_groups(
     fact: DataFrame, settings: Settings = DEFAULTS, groups: int = 5
@@ -38,15 +42,17 @@ def hospital_peer_groups(
 
 def _profiles(fact: DataFrame, settings: Settings) -> DataFrame:
     """Each hospital's ``profile``: its share of completions for each procedure on the code list."""
-    volumes, seen = checkpoint_with(
+    volumes = checkpoint(
         having(named_procedures(fact, settings), *HOSPITAL_KEY)
         .filter((F.col(YEAR) == settings.volume_year) & (F.col("completed") > 0))
         .groupBy(*HOSPITAL_KEY, PROCEDURE)
-        .agg(F.sum("completed").alias("completed")),
-        procedures=F.collect_set(PROCEDURE),
+        .agg(F.sum("completed").alias("completed"))
     )
+    procedures = volumes.select(PROCEDURE).distinct().take(MAX_PROCEDURES + 1)
+    if len(procedures) > MAX_PROCEDURES:
+        raise WaitscopeError(f"can't build profiles over more than {MAX_PROCEDURES} procedures")
     profile = F.transform(
-        F.lit(sorted(seen["procedures"])).cast("array<string>"),
+        F.lit(sorted(found[PROCEDURE] for found in procedures)).cast("array<string>"),
         lambda name: F.coalesce(F.try_element_at("mix", name), F.lit(0)) / F.col("total_completed"),
     )
     return (
@@ -69,7 +75,8 @@ def _with_peer_group(hospitals: DataFrame, groups: int) -> DataFrame:
 
     k_means = KMeans(k=groups, weightCol="count", predictionCol="peer_group", maxIter=100, tol=1e-3)
     # An unlucky start can leave a group empty, and is then drawn again.
-    for seed in count():
+    for seed in range(_MAX_STARTS):
         model = k_means.setSeed(seed).fit(distinct.select(features, "count"))
         if sum(size > 0 for size in model.summary.clusterSizes) == groups:
             return model.transform(hospitals.select("*", features))
+    raise WaitscopeError(f"the hospitals are too alike to be split into {groups} groups")

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from waitscope.folders import store
 from waitscope.operators.checkpoints import work_folder
-from waitscope.sources.folders import store
 
 
 def follow_links(links: DataFrame) -> DataFrame:

@@ -3,9 +3,10 @@
 Every step works on one row at a time, so cleaning needs no shuffle and applies to streams too.
 """
 
-from collections.abc import Sequence
-from functools import lru_cache, reduce
+from collections.abc import Callable, Sequence
+from functools import lru_cache, reduce, wraps
 from operator import or_
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,8 @@ from waitscope.settings import DEFAULTS, Settings
 
 QUARTERS = ("Q1", "Q2", "Q3", "Q4")
 
+Built = TypeVar("Built")
+
 
 class RowRules:
     """Tests on the columns of a raw row, none ever null. A subtotal row is never invalid."""
@@ -62,9 +65,15 @@ class RowRules:
         )
 
 
-@lru_cache(maxsize=16)
-def row_rules(spark: SparkSession, settings: Settings) -> RowRules:
-    """The rules for these settings, built once per session as they take hundreds of JVM calls."""
+def _built_once(build: Callable[[Settings], Built]) -> Callable[[Settings], Built]:
+    """Cache expressions that take hundreds of JVM calls, for as long as the Spark context lives."""
+    cached = lru_cache(maxsize=16)(lambda _context, settings: build(settings))
+    return wraps(build)(lambda settings: cached(SparkSession.active().sparkContext, settings))
+
+
+@_built_once
+def row_rules(settings: Settings) -> RowRules:
+    """The rules for these settings."""
     return RowRules(settings)
 
 
@@ -74,7 +83,7 @@ def clean(raw: DataFrame, settings: Settings = DEFAULTS, keep: Sequence[str] = (
     Subtotal rows are dropped, since they would double-count. Invalid rows are dropped too, or
     fail the job under ``settings.strict``. Repeated rows stay.
     """
-    rules = row_rules(raw.sparkSession, settings)
+    rules = row_rules(settings)
     wanted = ~rules.is_subtotal & rules.has_period
     if settings.strict:
         wanted = F.when(rules.is_invalid, F.raise_error(rules.complaint)).otherwise(wanted)
@@ -83,13 +92,13 @@ def clean(raw: DataFrame, settings: Settings = DEFAULTS, keep: Sequence[str] = (
 
 def subtotal_rows(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The release's own subtotal rows, typed like fact rows, where they can be typed."""
-    rules = row_rules(raw.sparkSession, settings)
+    rules = row_rules(settings)
     return _typed(require_raw_columns(raw).filter(rules.is_subtotal & rules.has_period), settings)
 
 
 def invalid_rows(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The raw rows whose year, quarter or counts can't be typed, unchanged, with a ``reason``."""
-    rules = row_rules(raw.sparkSession, settings)
+    rules = row_rules(settings)
     return require_raw_columns(raw).filter(rules.is_invalid).withColumn("reason", rules.reason)
 
 
@@ -116,11 +125,11 @@ def require_raw_columns(raw: DataFrame) -> DataFrame:
 
 def _typed(rows: DataFrame, settings: Settings, keep: Sequence[str] = ()) -> DataFrame:
     """Type rows that have a valid period, leaving out those with a bad count."""
-    parsed, dated, flagged = _typing_steps(rows.sparkSession, settings)
-    # Unsealed, each later filter would get its own copy of the parsing, and the generated method
-    # would grow too long for the JVM to compile. Percentiles are still read only if needed.
+    parsed, dated, flagged = _typing_steps(settings)
+    # Unless the counts are sealed, each later filter gets its own copy of their parsing, and the
+    # generated method grows too long for the JVM to compile.
     return (
-        sealed(rows.withColumns(parsed), (*LABELS, *COUNTS, "bad_count"), (*PERCENTILES, *keep))
+        sealed(rows.withColumns(parsed), (*COUNTS, "bad_count"), (*LABELS, *PERCENTILES, *keep))
         .filter("NOT bad_count")
         .withColumns(dated)
         .withColumns(flagged)
@@ -128,9 +137,9 @@ def _typed(rows: DataFrame, settings: Settings, keep: Sequence[str] = ()) -> Dat
     )
 
 
-@lru_cache(maxsize=16)
-def _typing_steps(spark: SparkSession, settings: Settings) -> tuple[dict[str, Column], ...]:
-    """The columns to derive, step by step; cached per session like ``row_rules``."""
+@_built_once
+def _typing_steps(settings: Settings) -> tuple[dict[str, Column], ...]:
+    """The columns to derive, step by step."""
     counts = {name: parse_count(F.col(name)) for name in COUNTS}
     parsed = {
         **{name: strip(F.col(name)) for name in LABELS},

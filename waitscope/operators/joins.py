@@ -56,6 +56,13 @@ def with_group_figures(
     return join_on(rows, broadcast_if_small(rows.groupBy(*keys).agg(*figures), max_groups), keys)
 
 
+def with_overall_figures(summary: DataFrame, *figures: Column) -> DataFrame:
+    """Every row of an aggregate, with the ``figures`` aggregated over all of its rows."""
+    rows = shared(summary)
+    overall = rows.agg(F.struct(*figures)).scalar()
+    return rows.withColumn("_overall", overall).select(*summary.columns, "_overall.*")
+
+
 def broadcast_if_small(rows: DataFrame, max_rows: int | None) -> DataFrame:
     """Mark a frame for broadcast if it is known to have few rows; if not, it may be shuffled."""
     return F.broadcast(rows) if max_rows is not None and max_rows <= BROADCAST_ROW_LIMIT else rows

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from waitscope.errors import IncompleteLoadError
+from waitscope.folders import store
 from waitscope.operators.checkpoints import checkpoint
 from waitscope.operators.cleaning import clean
 from waitscope.plans.warehouse import Warehouse
 from waitscope.settings import DEFAULTS, Settings
 from waitscope.sources.fact_table import write_fact
-from waitscope.sources.folders import store
 from waitscope.sources.interchange import read_export, write_export
 from waitscope.sources.quarantine import quarantine_invalid_rows
 from waitscope.sources.workbooks import Workbooks, decode_workbooks, workbook_files
@@ -59,7 +59,7 @@ def build_from_workbooks(
         log.warning("refused %d workbooks; see %s", refused, warehouse.report("workbook_load_log"))
     quarantine_invalid_rows(workbooks.rows(), warehouse.quarantine, settings)
 
-    clean_rows = _export(clean(workbooks.accepted_rows(verdicts), settings), warehouse)
+    clean_rows = _export(workbooks.accepted_fact(verdicts, settings), warehouse)
     return _load(read_export(spark, warehouse.export), raw_rows, clean_rows, warehouse, settings)
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from waitscope.folders import store
 from waitscope.operators.checkpoints import checkpoint_with
 from waitscope.operators.cleaning import clean
 from waitscope.plans.warehouse import Warehouse
@@ -16,7 +17,6 @@ from waitscope.releases.revisions import (
 from waitscope.schema import FACT_SCHEMA, YEAR
 from waitscope.settings import DEFAULTS, Settings
 from waitscope.sources.fact_table import read_fact, rewrite_years
-from waitscope.sources.folders import store
 
 # Files written before any merge lack the last column, which then reads as null.
 REVISED_FACT_SCHEMA = StructType([*FACT_SCHEMA, StructField("revision_id", LongType())])

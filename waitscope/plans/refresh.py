@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waitscope.folders import store
 from waitscope.operators.checkpoints import checkpoint
 from waitscope.operators.cleaning import clean, require_raw_columns
 from waitscope.plans.build import publish_release
@@ -13,7 +14,6 @@ from waitscope.releases.comparison import category_drift, compare_releases
 from waitscope.schema import COUNTS, PERIOD
 from waitscope.settings import DEFAULTS, Settings
 from waitscope.sources.fact_table import read_fact, read_fact_if_any
-from waitscope.sources.folders import store
 
 
 def archive_release(raw: DataFrame, warehouse: Warehouse, name: str) -> DataFrame:

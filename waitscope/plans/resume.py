@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waitscope.errors import IncompleteLoadError
+from waitscope.folders import is_finished
 from waitscope.functions.measures import count_where, volume_totals
 from waitscope.functions.rounding import wide
 from waitscope.operators.checkpoints import checkpoint, checkpoint_with
@@ -13,7 +14,6 @@ from waitscope.plans.warehouse import Warehouse
 from waitscope.schema import RAW_COLUMNS, YEAR
 from waitscope.settings import DEFAULTS, Settings
 from waitscope.sources.fact_table import read_fact, write_fact
-from waitscope.sources.folders import is_finished
 from waitscope.sources.interchange import read_export
 
 log = logging.getLogger(__name__)

@@ -1,3 +1,4 @@
+-- The size and totals of the fact table and each view.
 WITH objects (object_name, column_count) AS (
     VALUES ('fact_surgical_waits', 16), ('view_covid_recovery', 13), ('view_regional_wait_times', 20),
            ('view_procedure_volume_trends', 12), ('view_benchmark_compliance', 18),

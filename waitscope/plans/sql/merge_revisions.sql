@@ -1,3 +1,4 @@
+-- The fact rows after the correction feed is merged into them.
 WITH winners AS $latest_revisions
 SELECT *, NULL::BIGINT AS revision_id
 FROM $clean_release AS fact

@@ -1,3 +1,4 @@
+-- Each quarter's rows and totals before and after the refresh.
 WITH old_table AS (
     SELECT period_sort_key, count(*) AS n, sum(waiting)::BIGINT AS waiting, sum(completed)::BIGINT AS completed
     FROM $prior_fact_rows GROUP BY ALL

@@ -1,3 +1,4 @@
+-- The totals of the prior release once its provisional year is reloaded.
 SELECT health_authority, period_sort_key, count(*) AS row_count,
        sum(waiting)::BIGINT AS total_waiting, sum(completed)::BIGINT AS total_completed
 FROM (

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from waitscope.folders import store
 from waitscope.operators.checkpoints import work_folder
 from waitscope.quality import continuity, labels, quick_look, raw_profile, suppression, validation
 from waitscope.sources.fact_table import write_fact
-from waitscope.sources.folders import store
 from waitscope.sources.tables import current_fact, current_release
 
 

@@ -32,7 +32,7 @@ def stage_counts(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One row that accounts for every raw row as a subtotal, an invalid row or a clean row."""
     return (
         require_raw_columns(raw)
-        .agg(*row_kind_counts(row_rules(raw.sparkSession, settings)))
+        .agg(*row_kind_counts(row_rules(settings)))
         .withColumn("clean_rows", F.expr("raw_rows - subtotal_rows - invalid_rows"))
     )
 
@@ -92,7 +92,7 @@ def null_profile(raw: DataFrame, columns: Sequence[str] = RAW_COLUMNS) -> DataFr
 def subtotal_label_counts(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The rows under each subtotal label and under any, with the waiting they'd double-count."""
     labels = settings.subtotal_labels
-    subtotals = raw.filter(row_rules(raw.sparkSession, settings).is_subtotal).select(
+    subtotals = raw.filter(row_rules(settings).is_subtotal).select(
         *(strips_to(F.col(name), label).alias(name) for name, label in labels.items()),
         F.lit(True).alias("any"),
         parse_number(F.col("waiting")).alias("waiting"),

@@ -1,3 +1,4 @@
+-- The number of distinct values in each label column, with the first ten.
 SELECT
     column_name,
     row_number() OVER (PARTITION BY column_name ORDER BY text)::INTEGER AS sample_rank,

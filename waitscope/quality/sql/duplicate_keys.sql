@@ -1,3 +1,4 @@
+-- Keys that occur more than once, as exact repeats or as conflicts.
 SELECT
     fiscal_year, quarter, health_authority, hospital_name, procedure_group,
     count(*) AS row_count,

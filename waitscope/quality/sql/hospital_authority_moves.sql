@@ -1,3 +1,4 @@
+-- Hospitals that moved to another authority.
 WITH kept AS (
     SELECT hospital_name, period_sort_key, any_value(health_authority) AS authority
     FROM $fact_rows

@@ -1,3 +1,4 @@
+-- The shape, missing percentiles, anomalies, idle rows and years of the raw release.
 SELECT
     count(*) AS row_count,
     9 AS column_count,

@@ -1,3 +1,4 @@
+-- Labels that differ only in case or spacing.
 SELECT
     column_name, label AS spelling, row_count,
     count(*) OVER variants AS spelling_count,

@@ -1,3 +1,4 @@
+-- Bounds on each authority's true backlog, given that small counts are masked.
 SELECT
     health_authority, period_sort_key,
     coalesce(sum(waiting), 0)::BIGINT AS reported_waiting,

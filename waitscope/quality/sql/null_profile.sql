@@ -1,3 +1,4 @@
+-- The nulls and blanks in each raw column.
 WITH names AS (
     SELECT column_name FROM (DESCRIBE wait_release)
 ), cells AS (

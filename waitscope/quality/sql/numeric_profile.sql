@@ -1,3 +1,4 @@
+-- The count, range, mean, exact median and negatives of each raw measure.
 SELECT
     column_name,
     count(number) AS numeric_count, min(number) AS min_value, max(number) AS max_value,

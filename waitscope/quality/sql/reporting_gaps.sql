@@ -1,3 +1,4 @@
+-- Runs of quarters missing inside a hospital's series for a procedure.
 SELECT
     health_authority, hospital_name, procedure_group,
     period_sort_key AS last_period_before,

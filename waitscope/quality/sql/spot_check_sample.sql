@@ -1,3 +1,4 @@
+-- A repeatable sample of the latest quarter's figures from every authority.
 WITH fact AS $fact_rows, candidates AS (
     SELECT
         health_authority, hospital_name, procedure_group, period_sort_key,

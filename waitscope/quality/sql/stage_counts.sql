@@ -1,3 +1,4 @@
+-- How many raw rows cleaning drops as subtotals, sets aside and keeps.
 SELECT
     count(*) AS raw_rows,
     count(*) FILTER (is_subtotal) AS subtotal_rows,

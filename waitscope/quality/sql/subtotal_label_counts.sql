@@ -1,3 +1,4 @@
+-- The subtotal rows under each label, and the waiting they would double-count.
 WITH labels (column_name, subtotal_label) AS (
     VALUES ('health_authority', 'All Health Authorities'), ('hospital_name', 'All Facilities'),
            ('procedure_group', 'All Procedures'), ('any', NULL)

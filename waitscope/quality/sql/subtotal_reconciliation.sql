@@ -1,3 +1,4 @@
+-- The release's own subtotals against the sums of its detail rows.
 WITH typed AS $typed_release, published AS (
     SELECT period_sort_key, health_authority, hospital_name, procedure_group,
            coalesce(sum(waiting), 0)::BIGINT AS published_waiting, count(*) - count(waiting) AS published_unknown

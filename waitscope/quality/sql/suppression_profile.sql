@@ -1,3 +1,4 @@
+-- Where percentiles are suppressed, by year, authority and procedure.
 SELECT
     dimension, label,
     count(*) AS row_count,

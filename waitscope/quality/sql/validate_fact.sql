@@ -1,3 +1,4 @@
+-- The post-load checks on the fact table.
 WITH fact AS (
     SELECT *, [fiscal_year, quarter, health_authority, hospital_name, procedure_group] AS labels
     FROM $fact_rows

@@ -6,14 +6,14 @@ labels as equal, and merges a much-repeated key map-side.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waitscope.analyses.compliance import compliance_all_procedures
 from waitscope.functions.fiscal import index_of_period
 from waitscope.functions.measures import count_where, sum_or_zero
 from waitscope.functions.rounding import percent
-from waitscope.operators.joins import join_on
+from waitscope.operators.joins import join_on, with_overall_figures
 from waitscope.operators.levels import aggregate_into_rows
 from waitscope.quality.labels import label_counts
 from waitscope.schema import AUTHORITY, LABELS, P50, P90, PERIOD, PROCEDURE, SERIES
@@ -67,7 +67,9 @@ def compare_releases(
     )
     new_quarters = count_where(F.col("prior_rows") == 0)
 
-    def metric(name: str, template: str, least: Column | float | None, most: Column | float | None):
+    def metric(
+        name: str, template: str, least: Column | float | None, most: Column | float | None
+    ) -> dict[str, Column]:
         return {
             "metric": F.lit(name),
             "prior_value": F.expr(template.format(side="prior")).cast("double"),
@@ -147,10 +149,9 @@ def restatement_by_period(prior: DataFrame, new: DataFrame) -> DataFrame:
         )
         .filter("shared_keys + removed_keys > 0")
     )
-    return periods.select(
+    return with_overall_figures(periods, F.max(index).alias("latest")).select(
         PERIOD,
-        # One row per quarter, so the calendar bounds this window.
-        (F.max(index).over(Window.partitionBy()) - index).alias("age_quarters"),
+        (F.col("latest") - index).alias("age_quarters"),
         "shared_keys",
         "revised_keys",
         "added_keys",

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from waitscope.folders import store
 from waitscope.operators.checkpoints import work_folder
 from waitscope.releases import comparison, renames, revisions
-from waitscope.sources.folders import store
 from waitscope.sources.tables import (
     current_fact,
     current_release,

@@ -17,7 +17,8 @@ IS_UPSERT = "change_type = 'upsert'"
 # Of two revisions of a key, the later in this order wins. Arrival plays no part.
 ISSUE_ORDER = ("issued_at", "revision_id")
 
-_MICROSECONDS_PER_DAY = 86_400_000_000
+# Times are compared in microseconds, so that the session's time zone plays no part.
+MICROSECONDS_PER_DAY = 86_400_000_000
 
 
 def usable_revisions(feed: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -28,7 +29,7 @@ def usable_revisions(feed: DataFrame, settings: Settings = DEFAULTS) -> DataFram
 
 def unusable_revisions(feed: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The other messages, once each and unchanged, with a ``reason``."""
-    rules = row_rules(feed.sparkSession, settings)
+    rules = row_rules(settings)
     known_change = F.coalesce(F.col("change_type").isin(*CHANGE_TYPES), F.lit(False))
     reason = (
         F.when(~known_change, "bad_change_type")
@@ -87,7 +88,7 @@ def backlog_as_of(fact: DataFrame, feed: DataFrame, settings: Settings = DEFAULT
     and a running total over the days adds those changes to the published backlog.
     """
     utc_day = F.date_from_unix_date(
-        F.floor(F.unix_micros("issued_at") / _MICROSECONDS_PER_DAY).cast("int")
+        F.floor(F.unix_micros("issued_at") / MICROSECONDS_PER_DAY).cast("int")
     )
     standing = F.coalesce(F.when(F.expr(IS_UPSERT), F.col("waiting")), F.lit(0))
     daily = shared(

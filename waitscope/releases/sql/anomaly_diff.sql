@@ -1,3 +1,4 @@
+-- Anomalous rows that are new, gone or altered since the prior release.
 WITH new_keys AS (
     SELECT struct_pack(fiscal_year, quarter, health_authority, hospital_name, procedure_group) AS key,
            count(*) AS n, sum(completed)::BIGINT AS new_completed

@@ -1,3 +1,4 @@
+-- Each quarter's total backlog at the end of every day of corrections.
 WITH revisions AS (
     SELECT *, make_timestamp(epoch_us(issued_at))::DATE AS issued_on FROM $usable_revisions
 ), published AS $key_figures, days AS (

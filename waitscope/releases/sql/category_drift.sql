@@ -1,3 +1,4 @@
+-- Authorities, hospitals and procedures that appeared or vanished.
 WITH new_labels AS $label_counts, old_labels AS (
     WITH wait_release AS (SELECT * FROM prior_release) SELECT * FROM $label_counts
 ), drift AS (

@@ -1,3 +1,4 @@
+-- The four run-to-run metrics of both releases, against their expected ranges.
 WITH both_releases AS (
     SELECT *, false AS is_new FROM $prior_fact_rows UNION ALL SELECT *, true FROM $fact_rows
 ), marked AS (

@@ -1,3 +1,4 @@
+-- Published target verdicts that the new release overturns.
 SELECT
     procedure_group, now.health_authority, fiscal_year, quarter,
     was.weighted_avg_p50 AS prior_p50, now.weighted_avg_p50 AS new_p50,

@@ -1,3 +1,4 @@
+-- Every key added, removed or revised, with old and new figures.
 SELECT
     unnest(key), change,
     was.waiting AS prior_waiting, now.waiting AS new_waiting,

@@ -1,3 +1,4 @@
+-- Vanished and new hospitals that share their published history.
 WITH old_rows AS $prior_fact_rows, new_rows AS $fact_rows, vanished AS (
     SELECT *, count(*) OVER (PARTITION BY health_authority, old_name) AS old_entries
     FROM (

@@ -1,3 +1,4 @@
+-- How much each past quarter was revised.
 SELECT
     period_sort_key,
     max(quarter_index) OVER () - quarter_index AS age_quarters,

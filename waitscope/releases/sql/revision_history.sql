@@ -1,3 +1,4 @@
+-- Every corrected version of a figure with the span in which it was valid.
 SELECT
     revision_id, fiscal_year, quarter, health_authority, hospital_name, procedure_group,
     waiting, completed, percentile_comp_50th, percentile_comp_90th,

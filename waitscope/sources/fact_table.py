@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from waitscope.folders import exists, replacing
 from waitscope.schema import FACT_SCHEMA, YEAR
-from waitscope.sources.folders import exists, replacing
 
 
 def read_fact(spark: SparkSession, folder: str, schema: StructType = FACT_SCHEMA) -> DataFrame:
@@ -42,14 +42,7 @@ def rewrite_years(fact: DataFrame, folder: str, years: Collection[int]) -> None:
     then emptied.
     """
     written = Observation()
-    (
-        fact.filter(F.col(YEAR).isin(*years))
-        .observe(written, F.collect_set(YEAR).alias("years"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(YEAR)
-        .parquet(folder)
-    )
-    for emptied in set(years) - set(written.get["years"]):
-        year_folder = f"{folder}/{YEAR}={emptied:d}"
-        replacing(fact.drop(YEAR).limit(0), year_folder).parquet(year_folder)
+    rows = fact.filter(F.col(YEAR).isin(*years)).observe(written, F.collect_set(YEAR).alias(YEAR))
+    replacing(rows, folder, partitions="dynamic").partitionBy(YEAR).parquet(folder)
+    for emptied in set(years) - set(written.get[YEAR]):
+        fact.drop(YEAR).limit(0).write.mode("overwrite").parquet(f"{folder}/{YEAR}={emptied:d}")

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from waitscope.folders import replacing
 from waitscope.schema import FACT_SCHEMA
-from waitscope.sources.folders import replacing
 
 _DIALECT = {
     "header": True,

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 
 from waitscope.errors import InvalidRowsError
+from waitscope.folders import store
 from waitscope.operators.cleaning import invalid_rows, row_rules
 from waitscope.settings import DEFAULTS, Settings
-from waitscope.sources.folders import store
 
 
 def quarantine_invalid_rows(
@@ -17,7 +17,7 @@ def quarantine_invalid_rows(
     """
     rejected = store(invalid_rows(raw, settings), folder)
     if settings.strict:
-        example = rejected.select(row_rules(raw.sparkSession, settings).complaint).first()
+        example = rejected.select(row_rules(settings).complaint).first()
         if example is not None:
             raise InvalidRowsError(f"{example[0]}; all invalid rows are in {folder}")
     return rejected

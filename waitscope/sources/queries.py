@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waitscope.folders import store
 from waitscope.operators.checkpoints import checkpoint, work_folder
 from waitscope.sources import manifest
-from waitscope.sources.folders import store
 from waitscope.sources.quarantine import quarantine_invalid_rows
 from waitscope.sources.tables import current_fact, current_release, read_table
 from waitscope.sources.workbooks import Workbooks, decode_workbooks

@@ -8,11 +8,11 @@ built-in functions, and each file is read by its own header.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waitscope.folders import store
 from waitscope.operators.checkpoints import checkpoint
 from waitscope.operators.joins import with_group_figures
 from waitscope.operators.sequences import in_sequence
 from waitscope.schema import RAW_COLUMNS, RELEASE_HEADERS
-from waitscope.sources.folders import store
 from waitscope.sources.headers import missing_headers
 
 CSV_GLOB = "*.[cC][sS][vV]"

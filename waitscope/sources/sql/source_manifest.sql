@@ -1,3 +1,4 @@
+-- The time, size and SHA-256 of every uploaded file, with exact copies marked.
 WITH files AS (
     SELECT 'xlsx' AS file_kind, workbook_id AS file_id, file_name, modified_at, content
     FROM release_workbooks

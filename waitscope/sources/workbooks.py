@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
+from waitscope.folders import store
 from waitscope.operators.checkpoints import checkpoint
-from waitscope.operators.cleaning import row_kind_counts, row_rules
-from waitscope.schema import RAW_COLUMNS, RAW_SCHEMA, RELEASE_HEADERS
+from waitscope.operators.cleaning import clean, row_kind_counts, row_rules
+from waitscope.schema import RAW_COLUMNS, RAW_SCHEMA, RELEASE_HEADERS, YEAR
 from waitscope.settings import DEFAULTS, Settings
-from waitscope.sources.folders import store
 from waitscope.sources.headers import header_findings, missing_headers
 from waitscope.sources.xlsx import decode_batches
 
@@ -42,7 +42,7 @@ def read_workbooks(spark: SparkSession, folder: str, reports: str) -> DataFrame:
 
 
 def workbook_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``path`` and ``content`` of every workbook in a folder, or of one named file."""
+    """The ``path`` and ``content`` of a folder's workbooks. Spark passes over empty files."""
     return spark.read.format("binaryFile").option("pathGlobFilter", WORKBOOK_GLOB).load(folder)
 
 
@@ -84,7 +84,7 @@ class Workbooks:
 
         One invalid row refuses the whole file, so a facility's return is never half loaded.
         """
-        rules = row_rules(self.records.sparkSession, settings)
+        rules = row_rules(settings)
         counted = self.rows().groupBy("path").agg(*row_kind_counts(rules))
         decoded = F.col("status").isNull()
         verdict = F.when(F.col("invalid_rows") > 0, "invalid_rows").otherwise("loaded")
@@ -102,9 +102,14 @@ class Workbooks:
             .withColumn("loaded_rows", F.expr("if(status = 'loaded', raw_rows - subtotal_rows, 0)"))
         )
 
-    def accepted_rows(self, load_log: DataFrame) -> DataFrame:
-        """The raw rows of the workbooks that the log doesn't refuse."""
-        return self.rows().join(load_log.filter("status != 'loaded'"), "path", "anti")
+    def accepted_fact(self, load_log: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+        """The fact rows of the workbooks that the log doesn't refuse.
+
+        Files differ widely in size and each spans many years, so the rows are regrouped by year
+        into even partitions, ready to be written.
+        """
+        accepted = self.rows().join(load_log.filter("status != 'loaded'"), "path", "anti")
+        return clean(accepted, settings).hint("rebalance", YEAR)
 
     def _files(self) -> DataFrame:
         damaged, missing = F.col("damage").isNotNull(), missing_headers(F.col("headers"))

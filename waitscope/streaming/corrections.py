@@ -5,11 +5,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from waitscope.folders import exists, is_finished, replacing, store
 from waitscope.functions.measures import count_where
 from waitscope.functions.text import strip
 from waitscope.operators.checkpoints import checkpoint, checkpoint_with
 from waitscope.operators.joins import salted_lookup
-from waitscope.releases.revisions import IS_UPSERT, latest_revisions, usable_revisions
+from waitscope.releases.revisions import (
+    IS_UPSERT,
+    MICROSECONDS_PER_DAY,
+    latest_revisions,
+    usable_revisions,
+)
 from waitscope.schema import (
     AUTHORITY,
     FACT_SCHEMA,
@@ -22,7 +28,6 @@ from waitscope.schema import (
 )
 from waitscope.settings import DEFAULTS, Settings
 from waitscope.sources.fact_table import read_fact_if_any, rewrite_years
-from waitscope.sources.folders import exists, is_finished, replacing, store
 from waitscope.streaming.running import StreamTarget
 
 _LATEST_SCHEMA = StructType(
@@ -81,7 +86,7 @@ def stream_revision_activity(
     A message is late if it arrives more than 24 hours after its issue. Each counts once however
     long after it is redelivered, so the state keeps every ``revision_id``.
     """
-    is_late = F.expr("received_at - issued_at > INTERVAL 24 HOURS")
+    is_late = F.unix_micros("received_at") - F.unix_micros("issued_at") > MICROSECONDS_PER_DAY
     is_final_year = strip(F.col("fiscal_year")) != settings.provisional_year
     activity = (
         feed.select(

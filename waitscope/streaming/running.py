@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from waitscope.sources.folders import replacing
+from waitscope.folders import replacing
 
 
 def landing_stream(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

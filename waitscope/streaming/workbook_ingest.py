@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from waitscope.folders import exists, store
 from waitscope.operators.checkpoints import checkpoint
-from waitscope.operators.cleaning import clean
 from waitscope.settings import DEFAULTS, Settings
 from waitscope.sources.fact_table import write_fact
-from waitscope.sources.folders import exists, store
 from waitscope.sources.workbooks import WORKBOOK_GLOB, Workbooks, decode_workbooks
 from waitscope.streaming.running import StreamTarget
 
@@ -61,5 +60,5 @@ def ingest_workbooks(
         ),
         f"{ledger}/batch={number}",
     )
-    fact = clean(workbooks.accepted_rows(verdicts), settings)
+    fact = workbooks.accepted_fact(verdicts, settings)
     write_fact(fact, f"{target.table('fact')}/batch={number}")
