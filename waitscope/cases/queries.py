@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from waitscope.cases import (
     access,
+    checks,
     overtaking,
     percentiles,
     registry,
@@ -23,6 +24,11 @@ def case_fiscal_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.case_fiscal_periods(_cases(spark, data_dir))
 
 
+def registry_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hospital's repeated, incomplete, impossible and stale case records."""
+    return checks.registry_faults(_cases(spark, data_dir))
+
+
 def release_from_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the release compiled from case records, and return it as a raw release is read."""
     compiled = release.release_from_cases(_cases(spark, data_dir))

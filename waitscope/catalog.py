@@ -54,6 +54,7 @@ FACT_REPORTS = {
         dashboard.dashboard_rollups,
         dashboard.hospital_scorecard,
         suppression.suppression_profile,
+        suppression.wait_coverage,
         suppression.anomalous_rows,
         validation.duplicate_keys,
         continuity.reporting_gaps,

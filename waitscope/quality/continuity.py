@@ -11,16 +11,14 @@ from waitscope.schema import AUTHORITY, HOSPITAL, PERIOD, SERIES
 def reporting_gaps(fact: DataFrame) -> DataFrame:
     """Each run of quarters missing between two reports of one hospital and procedure."""
     before, after = F.col("last_period_before"), F.col("first_period_after")
-    own_quarters = Window.partitionBy(*SERIES).orderBy(PERIOD)
     return (
         having(fact, *SERIES)
-        .select(*SERIES, PERIOD)
-        .distinct()
-        .select(
-            *SERIES,
-            F.lag(PERIOD).over(own_quarters).alias("last_period_before"),
-            F.col(PERIOD).alias("first_period_after"),
-        )
+        .groupBy(*SERIES)
+        # The calendar bounds the set, and it is built map-side, so one shuffle is enough.
+        .agg(F.sort_array(F.collect_set(PERIOD)).alias("periods"))
+        .select("*", F.posexplode("periods").alias("place", "last_period_before"))
+        .withColumn("first_period_after", F.get("periods", F.col("place") + 1))
+        .drop("periods", "place")
         .withColumn("missing_quarters", index_of_period(after) - index_of_period(before) - 1)
         .filter("missing_quarters > 0")
     )

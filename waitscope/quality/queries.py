@@ -61,6 +61,11 @@ def suppression_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return suppression.suppression_profile(current_fact(spark, data_dir))
 
 
+def wait_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each authority's yearly volume the wait analyses can see."""
+    return suppression.wait_coverage(current_fact(spark, data_dir))
+
+
 def anomalous_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows that report completed surgeries but no median wait."""
     return suppression.anomalous_rows(current_fact(spark, data_dir))

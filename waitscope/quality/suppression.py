@@ -10,7 +10,8 @@ from waitscope.functions.rounding import percent
 from waitscope.functions.text import strips_to
 from waitscope.operators.cleaning import clean
 from waitscope.operators.levels import aggregate_levels
-from waitscope.schema import AUTHORITY, LABELS, P50, PERIOD, PROCEDURE
+from waitscope.operators.selection import is_named_procedure
+from waitscope.schema import AUTHORITY, LABELS, P50, PERIOD, PROCEDURE, YEAR
 from waitscope.settings import DEFAULTS, Settings
 
 
@@ -43,6 +44,28 @@ def suppression_profile(
     )
 
 
+def wait_coverage(fact: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """How much of each authority's yearly waiting stands behind its published waits.
+
+    Wait analyses leave out procedures without a name of their own and suppressed rows. That is why
+    their totals fall short of the backlog, and the lower the coverage, the less a mean says.
+    """
+    named = F.coalesce(is_named_procedure(settings), F.lit(False))
+    suppressed, waiting = F.col("percentile_suppressed"), F.col("waiting")
+    parts = {"unnamed": ~named, "suppressed": named & suppressed, "covered": named & ~suppressed}
+    return (
+        fact.groupBy(AUTHORITY, YEAR)
+        .agg(
+            sum_or_zero(waiting).alias("total_waiting"),
+            *(
+                sum_or_zero(F.when(test, waiting)).alias(f"{part}_waiting")
+                for part, test in parts.items()
+            ),
+        )
+        .withColumn("covered_pct", percent(F.col("covered_waiting"), F.col("total_waiting")))
+    )
+
+
 def anomalous_rows(fact: DataFrame) -> DataFrame:
     """The rows that report completed surgeries but no median wait, in calendar order."""
     return (
