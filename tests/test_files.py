@@ -11,7 +11,7 @@ from tests.compare import assert_same_rows
 from tests.plain_readers import csv_rows
 from waitscope.errors import UnsafeFolderError
 from waitscope.schema import FACT_COLUMNS, HOSPITAL, RAW_COLUMNS, RELEASE_HEADERS
-from waitscope.sources import release_csv
+from waitscope.sources import csv_lines
 from waitscope.sources.interchange import read_export, write_export
 from waitscope.sources.manifest import files_in_folder, source_manifest
 from waitscope.sources.release_csv import WHOLE_FILE_BYTES, read_release_csvs
@@ -54,7 +54,7 @@ def test_csv_files_read_the_same_whole_or_split(spark, tmp_path, options, whole_
     assert_same_rows(values(rows, *RAW_COLUMNS), expected)
 
     malformed = spark.read.parquet(str(tmp_path / "reports/malformed_records"))
-    assert sorted(map(len, values(malformed, "fields"))) == [8, 10]
+    assert sorted(values(malformed, "record")) == [PLAIN[:-4], f"{PLAIN},extra"]
     ((path, missing),) = spark.read.parquet(str(tmp_path / "reports/skipped_csvs")).collect()
     assert path.endswith("renamed.csv") and missing == HEADER
 
@@ -66,8 +66,8 @@ def test_broken_quoting_stays_within_its_file(spark, tmp_path):
 
 
 def test_a_stray_quote_does_not_gather_a_large_file_in_one_record(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(release_csv, "_LONGEST_RECORD_BYTES", 200)
-    text = "\n".join([HEADER, '2023/24,"Q1', *[PLAIN] * 20])
+    monkeypatch.setattr(csv_lines, "LONGEST_RECORD_LINES", 10)
+    text = "\n".join([HEADER, '2023/24,"Q1', *[PLAIN] * 20, '2023/24,Q1"'])
     assert read_folder(spark, tmp_path, {"stray": text}, 0).count() == 20
 
 

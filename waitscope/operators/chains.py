@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from waitscope.folders import store
-from waitscope.operators.checkpoints import work_folder
+from waitscope.operators.checkpoints import work_table
 
 
 def follow_links(links: DataFrame) -> DataFrame:
@@ -25,7 +24,7 @@ def follow_links(links: DataFrame) -> DataFrame:
             seen, F.expr("count_if(open) AS open"), F.expr("count_if(NOT open) AS closed")
         )
         # A checkpoint would keep the join's size estimate, which squares on every pass.
-        extended = store(extended, work_folder(links.sparkSession, "chains"))
+        extended = work_table(extended)
         open_chains = extended.filter("open")
         closed_chains = closed_chains.union(extended.filter("NOT open"))
         if not (seen.get["open"] and seen.get["closed"]):

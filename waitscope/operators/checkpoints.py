@@ -7,6 +7,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from waitscope.errors import UnsafeFolderError
+from waitscope.folders import store
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -27,6 +28,11 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def work_table(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet, so that later reads can skip columns and rows."""
+    return store(rows, work_folder(rows.sparkSession, "table"))
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows now, store them in the shared folder and cut their lineage."""
     shared_root(rows.sparkSession)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from waitscope.errors import IncompleteLoadError
 from waitscope.folders import store
-from waitscope.operators.checkpoints import checkpoint
+from waitscope.operators.checkpoints import work_table
 from waitscope.operators.cleaning import clean
 from waitscope.plans.warehouse import Warehouse
 from waitscope.settings import DEFAULTS, Settings
@@ -50,7 +50,7 @@ def build_from_workbooks(
     A workbook that is unreadable, lacks a header or holds an invalid row is refused whole, and the
     others still load. The ``workbook_load_log`` report gives every file's verdict.
     """
-    workbooks = Workbooks(checkpoint(decode_workbooks(workbook_files(spark, source))))
+    workbooks = Workbooks(work_table(decode_workbooks(workbook_files(spark, source))))
     verdicts = store(workbooks.load_log(settings), warehouse.report("workbook_load_log"))
     refused, raw_rows = verdicts.selectExpr(
         "count_if(status != 'loaded')", "coalesce(sum(raw_rows), 0)"

@@ -1,0 +1,82 @@
+"""Finding the records of CSV files that many tasks read line by line.
+
+A task can't tell whether its first line starts inside a quoted field. But only a line with an odd
+number of quotes can open or close a record of several lines. Those few lines are paired off in file
+order, the lines between each pair are joined up, and every other line is a record already.
+"""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from waitscope.operators.checkpoints import checkpoint_with, work_table
+from waitscope.operators.joins import broadcast_if_small
+from waitscope.operators.sequences import in_sequence
+
+# Only a stray quote makes a record this long. Its lines are then taken as records one by one.
+LONGEST_RECORD_LINES = 10_000
+
+_LINE = ["path", "number"]
+
+
+def records_from_lines(text: DataFrame) -> DataFrame:
+    """The ``path``, ``record`` and ``is_header`` of the non-empty records in a text source."""
+    lines = _numbered(text)
+    joined, seen = checkpoint_with(_lines_to_join(lines), lines=F.count("*"))
+    joined = broadcast_if_small(joined, seen["lines"])
+
+    in_order = F.sort_array(F.collect_list(F.struct("number", "line")))["line"]
+    long_records = (
+        lines.join(joined, _LINE)
+        .groupBy("path", "opened_at")
+        .agg(F.array_join(in_order, "\n").alias("record"), F.max("is_header").alias("is_header"))
+        .drop("opened_at")
+    )
+    single_lines = lines.filter("NOT is_empty").join(joined, _LINE, "anti")
+    return single_lines.selectExpr("path", "line AS record", "is_header").union(long_records)
+
+
+def _numbered(text: DataFrame) -> DataFrame:
+    """Each line with its ``number`` in its file, from the sizes of the blocks before its own."""
+    line = F.col("value")
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    # Ids run without gaps inside a block. They are stored, as another scan may split differently.
+    lines = work_table(
+        text.select(
+            F.col("_metadata.file_path").alias("path"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("id"),
+            line.alias("line"),
+            line.isin("", "\r").alias("is_empty"),
+            (quotes % 2 == 1).alias("odd_quotes"),
+        )
+    )
+    in_file = Window.partitionBy("path")
+    lines_before = F.sum("size").over(in_file.orderBy("block")) - F.col("size")
+    blocks, seen = checkpoint_with(
+        lines.groupBy("path", "block")
+        .agg(
+            F.count("*").alias("size"),
+            F.min("id").alias("first_id"),
+            F.min(F.when(~F.col("is_empty"), F.col("id"))).alias("first_filled_id"),
+        )
+        .withColumn("shift", lines_before - F.col("first_id"))
+        .withColumn("header_number", F.min(F.expr("first_filled_id + shift")).over(in_file)),
+        blocks=F.count("*"),
+    )
+    return (
+        lines.join(broadcast_if_small(blocks, seen["blocks"]), ["path", "block"])
+        .withColumn("number", F.col("id") + F.col("shift"))
+        .withColumn("is_header", F.col("number") == F.col("header_number"))
+    )
+
+
+def _lines_to_join(lines: DataFrame) -> DataFrame:
+    """The lines of the records that have several, with the line each record ``opened_at``."""
+    return (
+        in_sequence(lines.filter("odd_quotes").select(_LINE), ["path"], ["number"], F.lit(1))
+        .filter("below % 2 = 0")
+        .filter(F.expr("following.number - number") < LONGEST_RECORD_LINES)
+        .selectExpr(
+            "path", "number AS opened_at", "explode(sequence(number, following.number)) AS number"
+        )
+    )

@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waitscope.folders import store
-from waitscope.operators.checkpoints import checkpoint
-from waitscope.operators.joins import with_group_figures
-from waitscope.operators.sequences import in_sequence
+from waitscope.operators.checkpoints import work_table
+from waitscope.operators.joins import broadcast_if_small
 from waitscope.schema import RAW_COLUMNS, RELEASE_HEADERS
+from waitscope.sources.csv_lines import records_from_lines
 from waitscope.sources.headers import missing_headers
 
 CSV_GLOB = "*.[cC][sS][vV]"
@@ -20,9 +20,6 @@ CSV_GLOB = "*.[cC][sS][vV]"
 # Up to this size one task cuts a file, with no shuffle. A larger file is spread over many tasks.
 WHOLE_FILE_BYTES = 32 << 20
 
-# Only a stray quote makes a record this long. Its lines are then taken as records one by one.
-_LONGEST_RECORD_BYTES = 1 << 20
-
 # RFC 4180: a line feed ends a record, and a comma a field, unless it stands between quotes.
 _RECORD = r'(?:[^"\n]++|"[^"]*+"?)++'
 _FIELD = r'((?:[^",]++|"[^"]*+"?)*+),'
@@ -42,18 +39,23 @@ def read_release_csvs(
     if large_files := files.filter(is_large).count():
         lines = spark.read.text(folder, lineSep="\n", pathGlobFilter=CSV_GLOB).filter(is_large)
         records = records.unionByName(_records_of_split_files(lines, large_files))
-    records = checkpoint(records.withColumn("fields", _fields(F.col("record"))).drop("record"))
-
-    skipped = records.filter("is_header AND missing_columns != ''")
-    store(skipped.select("path", "missing_columns"), f"{reports}/skipped_csvs")
 
-    data = records.filter("NOT is_header AND missing_columns = ''")
-    fits = F.size("fields") == F.col("header_fields")
-    malformed = data.filter(~fits).select("path", "header_fields", "fields")
+    parsed = work_table(
+        records.filter("is_header OR missing_columns = ''")
+        .withColumn("fields", _fields(F.col("record")))
+        .selectExpr(
+            "path",
+            "is_header",
+            "missing_columns",
+            "if(size(fields) = header_fields, NULL, record) AS misfit",
+            *(f"nullif(get(fields, places[{i}]), '') {name}" for i, name in enumerate(RAW_COLUMNS)),
+        )
+    )
+    skipped = parsed.filter("missing_columns != ''").select("path", "missing_columns")
+    store(skipped, f"{reports}/skipped_csvs")
+    malformed = parsed.filter("misfit IS NOT NULL").selectExpr("path", "misfit AS record")
     store(malformed, f"{reports}/malformed_records")
-
-    values = (f"nullif(get(fields, places[{i}]), '') {name}" for i, name in enumerate(RAW_COLUMNS))
-    return data.filter(fits).selectExpr("path", *values)
+    return parsed.filter("NOT is_header AND misfit IS NULL").select("path", *RAW_COLUMNS)
 
 
 def _records_of_whole_files(files: DataFrame) -> DataFrame:
@@ -71,46 +73,9 @@ def _records_of_whole_files(files: DataFrame) -> DataFrame:
 
 def _records_of_split_files(lines: DataFrame, file_count: int) -> DataFrame:
     """The same for large files, which are read as lines."""
-    records = _joined_lines(lines).filter(~F.col("record").isin("", "\r"))
-    first = F.min(F.struct("position", "record")).alias("first")
-    return (
-        with_group_figures(records, ["path"], first, max_groups=file_count)
-        .transform(_with_layout, F.col("first.record"))
-        .withColumn("is_header", F.col("position") == F.col("first.position"))
-        .drop("first", "position")
-    )
-
-
-def _joined_lines(lines: DataFrame) -> DataFrame:
-    """The ``path``, ``position`` and ``record`` of the records that the lines make up.
-
-    A line starts inside a quoted field if an odd number of quotes precede it in its file. The few
-    lines that start or end inside one are joined up again; all others are records already.
-    """
-    lines = lines.selectExpr(
-        "_metadata.file_path AS path",
-        "struct(_metadata.file_block_start, monotonically_increasing_id()) AS position",
-        "value AS record",
-    )
-    quotes = F.length("record") - F.length(F.replace("record", F.lit('"')))
-    marked = in_sequence(lines, ["path"], ["position"], quotes).select(
-        *lines.columns,
-        (F.col("below") % 2 == 0).alias("opens_record"),
-        ((F.col("below") + quotes) % 2 == 0).alias("closes_record"),
-    )
-    is_whole, opens = F.expr("opens_record AND closes_record"), F.col("opens_record").cast("int")
-    pieces = with_group_figures(
-        in_sequence(marked.filter(~is_whole), ["path"], ["position"], opens).withColumn(
-            "number", F.col("below") + opens
-        ),
-        ["path", "number"],
-        (F.sum(F.octet_length("record") + 1) > _LONGEST_RECORD_BYTES).alias("runaway"),
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("position", "record")))["record"]
-    joined = pieces.groupBy("path", "number", F.when(F.col("runaway"), F.col("position"))).agg(
-        F.min("position").alias("position"), F.array_join(in_order, "\n").alias("record")
-    )
-    return marked.filter(is_whole).select(*lines.columns).union(joined.select(*lines.columns))
+    records = records_from_lines(lines)
+    layouts = _with_layout(records.filter("is_header"), F.col("record")).drop("record", "is_header")
+    return records.join(broadcast_if_small(layouts, file_count), "path")
 
 
 def _with_layout(rows: DataFrame, header: Column) -> DataFrame:
@@ -127,8 +92,11 @@ def _with_layout(rows: DataFrame, header: Column) -> DataFrame:
 
 def _fields(record: Column) -> Column:
     """The unquoted fields of a record, which may still end in the CR of a CRLF."""
-    terminated = F.concat(F.regexp_replace(record, r"\r\z", ""), F.lit(","))
-    return F.transform(F.regexp_extract_all(terminated, F.lit(_FIELD)), _unquoted)
+    text = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
+    as_written = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_FIELD))
+    return F.when(record.contains('"'), F.transform(as_written, _unquoted)).otherwise(
+        F.split(text, ",")
+    )
 
 
 def _unquoted(field: Column) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
 from waitscope.folders import store
-from waitscope.operators.checkpoints import checkpoint
+from waitscope.operators.checkpoints import work_table
 from waitscope.operators.cleaning import clean, row_kind_counts, row_rules
 from waitscope.schema import RAW_COLUMNS, RAW_SCHEMA, RELEASE_HEADERS, YEAR
 from waitscope.settings import DEFAULTS, Settings
@@ -36,7 +36,7 @@ def read_workbooks(spark: SparkSession, folder: str, reports: str) -> DataFrame:
 
     Files that give no rows don't stop the job; they are listed in ``<reports>/skipped_workbooks``.
     """
-    workbooks = Workbooks(checkpoint(decode_workbooks(workbook_files(spark, folder))))
+    workbooks = Workbooks(work_table(decode_workbooks(workbook_files(spark, folder))))
     store(workbooks.skipped(), f"{reports}/skipped_workbooks")
     return workbooks.rows()
 
@@ -56,7 +56,7 @@ def decode_workbooks(files: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Workbooks:
-    """Decoded workbooks. Checkpoint the records first if more than one result is needed."""
+    """Decoded workbooks. Store the records first if more than one result is needed."""
 
     records: DataFrame
 
