@@ -36,6 +36,24 @@ def test_publish_refresh_correct_and_query(spark, tmp_path, capsys):
     assert values(spark.read.parquet(str(output)), "total_waiting") == [50]
 
 
+def test_fingerprint_build_reload_and_repair(spark, tmp_path):
+    uploads, output = tmp_path / "uploads", tmp_path / "output"
+    uploads.mkdir()
+    (uploads / "a.xlsx").write_bytes(workbook([row(2023), row(2024)]))
+    pq.write_table(pa.Table.from_pylist([row(2024, waiting=7)], RAW), tmp_path / "new.parquet")
+    at = ("--warehouse", tmp_path / "warehouse")
+
+    def stored(column: str, *words) -> list:
+        assert run(*words, "--output", output) == 0
+        return sorted(values(spark.read.parquet(str(output)), column))
+
+    assert stored("file_name", "manifest", uploads) == ["a.xlsx"]
+    assert run("build", uploads, *at) == 0
+    reload = ("reload-year", tmp_path / "new.parquet", 2024, "--format=parquet")
+    assert stored("total_waiting", *reload, *at) == [7, 10]
+    assert stored("total_waiting", "resume", *at) == [10, 10]
+
+
 def test_a_stream_stops_once_it_has_caught_up(spark, tmp_path):
     (tmp_path / "in").mkdir()
     pq.write_table(pa.Table.from_pylist([row()], RAW), tmp_path / "in/0.parquet")

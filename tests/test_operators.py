@@ -2,12 +2,14 @@
 
 import random
 from collections import defaultdict
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import values
+from waitscope.errors import UnsafeFolderError
 from waitscope.operators.chains import follow_links
 from waitscope.operators.checkpoints import shared_root, work_folder
 from waitscope.operators.histograms import histogram, percentiles, with_rank
@@ -98,6 +100,20 @@ def test_links_are_followed_through_long_chains_forks_and_loops(spark):
     }
 
 
+def session_without_checkpoint_folder(master: str) -> Mock:
+    session = Mock(**{"conf.get.return_value": None, "sparkContext.master": master})
+    session.sparkContext.getCheckpointDir.return_value = None
+    return session
+
+
+def test_only_a_local_session_may_fall_back_on_a_temporary_folder():
+    local = session_without_checkpoint_folder("local[2]")
+    root = shared_root(local)
+    local.sparkContext.setCheckpointDir.assert_called_once_with(root)
+    with pytest.raises(UnsafeFolderError, match="spark.checkpoint.dir"):
+        shared_root(session_without_checkpoint_folder("yarn"))
+
+
 def test_work_folders_are_distinct_and_lie_in_the_shared_folder(spark):
     folders = {work_folder(spark, "trial") for _ in range(2)}
     assert len(folders) == 2

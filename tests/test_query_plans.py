@@ -9,6 +9,7 @@ from waitscope import DEFAULTS, clean
 from waitscope.analyses.outliers import hospital_outliers
 from waitscope.analyses.views import ANALYSIS_VIEWS, register_views
 from waitscope.catalog import run_report
+from waitscope.quality.queries import category_coverage, spot_check_sample
 from waitscope.schema import HOSPITAL, P50, RAW_COLUMNS, YEAR
 from waitscope.sources.fact_table import write_fact
 from waitscope.sources.tables import current_fact
@@ -59,6 +60,11 @@ def test_generated_code_is_short_enough_to_compile(spark, odd_tables, options, c
     assert max(map(int, sizes)) < LONGEST_COMPILED_METHOD
 
 
+@pytest.mark.parametrize("query", [category_coverage, spot_check_sample])
+def test_the_top_few_are_picked_before_the_shuffle(spark, odd_tables, final_plan, query):
+    assert re.search(r"WindowGroupLimit .*Partial", final_plan(query(spark, odd_tables)))
+
+
 def test_a_view_reads_only_the_columns_it_needs(stored, options, final_plan):
     options({"spark.sql.maxMetadataStringLength": "1000"})
     plan = final_plan(ANALYSIS_VIEWS["view_covid_recovery"](stored))

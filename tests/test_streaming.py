@@ -6,14 +6,16 @@ from functools import partial
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.builders import FEED_START, RAW, REVISIONS, fact, frame, revision, row, values, workbook
+from waitscope import Settings
 from waitscope.releases.revisions import usable_revisions
 from waitscope.schema import HOSPITAL, RAW_SCHEMA, REVISION_SCHEMA, YEAR
 from waitscope.sources.fact_table import read_fact, write_fact
 from waitscope.sources.workbooks import workbook_files
 from waitscope.streaming import corrections, release_rows, workbook_ingest
-from waitscope.streaming.running import StreamTarget, landing_stream
+from waitscope.streaming.running import StreamTarget, landing_stream, wait_for
 
 
 @pytest.fixture
@@ -37,8 +39,7 @@ def deliver(spark, landing, target):
             columns, schema = (REVISIONS, REVISION_SCHEMA) if is_feed else (RAW, RAW_SCHEMA)
             name = f"{len(list(landing.iterdir()))}.parquet"
             pq.write_table(pa.Table.from_pylist(rows, columns), landing / name)
-            for query in job(landing_stream(spark, str(landing), schema), target):
-                query.awaitTermination()
+            wait_for(job(landing_stream(spark, str(landing), schema), target))
 
     return run
 
@@ -53,6 +54,15 @@ def test_every_streamed_row_is_stored_once_per_occurrence(spark, deliver, target
     assert values(spark.read.parquet(target.table("quarantine")), "reason") == ["bad_quarter"]
 
 
+def test_a_polling_job_stops_as_a_whole_when_one_of_its_queries_fails(spark, landing, target):
+    pq.write_table(pa.Table.from_pylist([row(quarter="Q5")], RAW), landing / "0.parquet")
+    rows = landing_stream(spark, str(landing), RAW_SCHEMA)
+    polling = StreamTarget(target.root, interval="1 second")
+    with pytest.raises(StreamingQueryException, match="invalid quarter"):
+        wait_for(release_rows.stream_clean_release(rows, polling, Settings(strict=True)))
+    assert not spark.streams.active
+
+
 def test_running_waits_survive_a_restart(spark, deliver, target):
     def summary() -> list:
         stored = spark.read.parquet(target.table("regional_waits"))
@@ -123,8 +133,7 @@ def test_identical_workbooks_load_once_across_batches_and_replays(spark, landing
         for place, content in enumerate(contents):
             (landing / f"{number}/upload ({place}).xlsx").write_bytes(content)
         files = workbook_ingest.landing_workbooks(spark, str(landing))
-        for query in workbook_ingest.stream_workbook_ingest(files, target):
-            query.awaitTermination()
+        wait_for(workbook_ingest.stream_workbook_ingest(files, target))
     workbook_ingest.ingest_workbooks(workbook_files(spark, str(landing / "1")), 1, target)
 
     assert sorted(values(read_fact(spark, target.table("fact")), HOSPITAL)) == ["A", "A", "B"]

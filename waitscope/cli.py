@@ -25,7 +25,7 @@ from waitscope.sources.manifest import files_in_folder, source_manifest
 from waitscope.sources.release_csv import read_release_csvs
 from waitscope.sources.workbooks import read_workbooks
 from waitscope.streaming import corrections, release_rows, workbook_ingest
-from waitscope.streaming.running import StreamTarget, landing_stream
+from waitscope.streaming.running import StreamTarget, landing_stream, wait_for
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
@@ -125,8 +125,7 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     else:
         job, schema = _ROW_STREAMS[args.job]
         arrivals = landing_stream(spark, args.landing, schema)
-    for query in job(arrivals, target, args.settings):
-        query.awaitTermination()
+    wait_for(job(arrivals, target, args.settings))
 
 
 def _alerts(spark: SparkSession, args: Namespace) -> None:
@@ -135,8 +134,7 @@ def _alerts(spark: SparkSession, args: Namespace) -> None:
     met = corrections.waits_within_target(read_fact(spark, args.warehouse.fact), args.settings)
     published = store(met, target.table("published_waits"))
     feed = landing_stream(spark, args.landing, REVISION_SCHEMA)
-    for query in corrections.stream_breach_alerts(feed, target, published, args.settings):
-        query.awaitTermination()
+    wait_for(corrections.stream_breach_alerts(feed, target, published, args.settings))
 
 
 def _read_release(spark: SparkSession, args: Namespace) -> DataFrame:

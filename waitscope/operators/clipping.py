@@ -6,6 +6,7 @@ from collections import deque
 from collections.abc import Iterable, Iterator, Sequence
 from fractions import Fraction
 
+import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 # Tasks carry this module's code with them, so executors needn't have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_REMOVALS = "array<struct<value:bigint,sweep:int,group_size:bigint,mean:double,deviation:double>>"
+
 
 def clipped_values(rows: DataFrame, keys: Sequence[str], value: str, limit: float) -> DataFrame:
     """The whole-number values that clipping at ``limit`` standard deviations removes, per group.
@@ -21,18 +24,22 @@ def clipped_values(rows: DataFrame, keys: Sequence[str], value: str, limit: floa
     ``deviation`` at the start of that sweep. Spark reduces each group to its histogram, which the
     grid of values bounds; all the sweeps then run on that, instead of costing a job each.
     """
-    removal = f"struct<{value}:bigint,sweep:int,group_size:bigint,mean:double,deviation:double>"
-    clip = F.udf(lambda bins: list(_sweeps(bins, limit)), f"array<{removal}>", useArrow=True)
+
+    @F.pandas_udf(_REMOVALS)
+    def clip(histograms: pd.Series) -> pd.Series:
+        return histograms.map(lambda bins: list(_sweeps(bins, limit)))
+
     return (
         rows.groupBy(*keys, value)
         .count()
         .groupBy(*keys)
         .agg(F.collect_list(F.array(value, "count")).alias("bins"))
         .select(*keys, F.inline(clip("bins")))
+        .withColumnRenamed("value", value)
     )
 
 
-def _sweeps(bins: Iterable[Sequence[int]], limit: float) -> Iterator[tuple]:
+def _sweeps(bins: Iterable[Sequence[int]], limit: float) -> Iterator[dict]:
     """Peel outliers off both ends of one histogram, in exact arithmetic."""
     left = deque(sorted((int(value), int(count)) for value, count in bins))
     size, total, squares = (sum(count * value**p for value, count in left) for p in range(3))
@@ -48,7 +55,8 @@ def _sweeps(bins: Iterable[Sequence[int]], limit: float) -> Iterator[tuple]:
                 removed.append(pop())
         if not removed:
             return
-        statistics = (size, total / size, math.sqrt(spread / (size * (size - 1))))
+        deviation = math.sqrt(spread / (size * (size - 1)))
+        at_start = {"group_size": size, "mean": total / size, "deviation": deviation}
         for value, count in removed:
-            yield (value, sweep, *statistics)
+            yield {"value": value, "sweep": sweep, **at_start}
             size, total, squares = size - count, total - count * value, squares - count * value**2

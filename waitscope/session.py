@@ -4,26 +4,35 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-RECOMMENDED_OPTIONS = {
+# Options that can only be set when the session starts.
+STARTUP_OPTIONS = {
     "spark.ui.enabled": "false",
+    # Lets Spark drop a checkpoint of this run once nothing reads it any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every column expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Options that give way to any value from the cluster or from ``spark-submit``.
+SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    # Joins rely on adaptive execution to broadcast sides it has measured and to split hot keys.
-    "spark.sql.adaptive.enabled": "true",
+    # Splitting a hot join key is worth an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Streams remember every message they have seen, which mustn't be limited by the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    # Lets Spark drop a checkpoint of this run once nothing reads it any more.
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A release packs about 200,000 rows into a megabyte, so even small files are worth splitting.
     "spark.sql.files.openCostInBytes": "512k",
-    # Recording the Python call site of every column expression doubles the time to build a plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def get_session(options: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and shuffle width are left to ``spark-submit``."""
-    chosen = {**RECOMMENDED_OPTIONS, **(options or {})}
-    return SparkSession.builder.appName("waitscope").config(map=chosen).getOrCreate()
+    chosen = {**STARTUP_OPTIONS, **(options or {})}
+    spark = SparkSession.builder.appName("waitscope").config(map=chosen).getOrCreate()
+    configured = spark.sparkContext.getConf()
+    for key, value in SQL_DEFAULTS.items():
+        if key not in chosen and not configured.contains(key):
+            spark.conf.set(key, value)
+    return spark

@@ -1,6 +1,6 @@
 """Opening a landing folder as a stream, and running a stream into a stored table."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +10,24 @@ from pyspark.sql.types import StructType
 from waitscope.folders import replacing
 
 
-def landing_stream(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """The rows of the Parquet files that land anywhere under a folder, with a declared schema."""
-    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(folder)
+def landing_stream(spark: SparkSession, folder: str, schema: StructType, **options) -> DataFrame:
+    """The rows of the Parquet files that land anywhere under a folder, with a declared schema.
+
+    ``options`` go to Spark's file source; ``maxBytesPerTrigger`` cuts a backlog into batches.
+    """
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, **options)
+    return reader.parquet(folder)
+
+
+def wait_for(queries: Sequence[StreamingQuery]) -> None:
+    """Block until all of a job's queries have ended. If one fails, stop the rest and raise."""
+    running = list(queries)
+    try:
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
+    finally:
+        for query in queries:
+            query.stop()
 
 
 @dataclass(frozen=True)
