@@ -25,11 +25,23 @@ def final_plan(capsys):
     def run(result: DataFrame) -> str:
         result.collect()
         result.explain()
-        return capsys.readouterr().out.partition("== Initial Plan ==")[0]
+        # The characters to trim are printed as they are, line feed included.
+        return without_initial_plans(capsys.readouterr().out.replace("\t\n", ""))
 
     return run
 
 
+def without_initial_plans(tree: str) -> str:
+    """Drop the first drafts, which Spark prints for the query and for each of its subqueries."""
+    kept, draft_depth = [], None
+    for line in tree.split("\n"):
+        depth = len(line) - len(line.lstrip(" :+-"))
+        if draft_depth is None or depth < draft_depth:
+            draft_depth = depth if "== Initial Plan ==" in line else None
+            kept.append(line)
+    return "\n".join(kept)
+
+
 @pytest.fixture(scope="module")
 def stored(spark, odd_tables, tmp_path_factory) -> DataFrame:
     return write_fact(current_fact(spark, odd_tables), str(tmp_path_factory.mktemp("fact")))
@@ -49,7 +61,10 @@ def test_cleaning_needs_no_shuffle_and_no_python(spark, odd_tables, final_plan):
 def test_an_analysis_scans_the_release_once(spark, odd_tables, final_plan, name):
     plan = final_plan(run_report(name, current_fact(spark, odd_tables), DEFAULTS))
     assert plan.count("FileScan") == 1
-    assert not re.search("Cartesian|NestedLoop|Python|SinglePartition", plan)
+    assert not re.search("Cartesian|NestedLoop|Python", plan)
+    # Only the partial results of an overall aggregate may be sent to a single task.
+    gathered = re.findall(r"Exchange SinglePartition.*\n(.*)", plan)
+    assert all("HashAggregate(keys=[]" in source for source in gathered)
 
 
 @pytest.mark.parametrize("analysis", ANALYSIS_VIEWS.values())

@@ -17,6 +17,7 @@ from waitscope.schema import HOSPITAL_KEY, P50, PERIOD, PROCEDURE
 from waitscope.settings import DEFAULTS, Settings
 
 _CELL = [PROCEDURE, PERIOD]
+_LINKS_PER_TASK = 2_000_000
 
 # A hospital has at most one link per cell, which bounds this window.
 _HOSPITAL = f"(PARTITION BY {', '.join(HOSPITAL_KEY)})"
@@ -33,7 +34,7 @@ def hospital_wait_effects(
     Only hospitals linked through shared cells can be compared, so factors are centred within each
     linked set. The fit ends when no cell's mean error exceeds ``tolerance``.
     """
-    links = checkpoint(
+    links, seen = checkpoint_with(
         having(named_procedures(fact, settings), *HOSPITAL_KEY)
         .filter((F.col(P50) > 0) & (F.col("completed") > 0))
         .groupBy(*HOSPITAL_KEY, *_CELL)
@@ -41,9 +42,12 @@ def hospital_wait_effects(
             F.count("*").alias("row_count"),
             F.sum("completed").alias("completed"),
             _weighted_mean(f"ln({P50})").alias("log_wait"),
-        )
+        ),
+        links=F.count("*"),
     )
-    links = links.repartition(*HOSPITAL_KEY).sortWithinPartitions(*HOSPITAL_KEY).persist()
+    # Spark doesn't resize a cached table's partitions, and every pass pays for each of them.
+    tasks = max(seen["links"] // _LINKS_PER_TASK, fact.sparkSession.sparkContext.defaultParallelism)
+    links = links.repartition(tasks, *HOSPITAL_KEY).sortWithinPartitions(*HOSPITAL_KEY).persist()
     try:
         cells, cell_count = _cell_effects(links, tolerance)
         hospitals = checkpoint(

@@ -52,13 +52,11 @@ def workbook_load_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def _decoded_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Workbooks kept in a table have no path, so their id stands in for it.
 
-    Decoding a file costs far more than moving it, so the files are first spread over all cores.
+    Decoding a file costs far more than moving it, so the files are first spread over the cores.
     """
     uploads = read_table(spark, data_dir, "release_workbooks")
     files = uploads.withColumn("path", F.col("workbook_id").cast("string"))
-    cores = spark.sparkContext.defaultParallelism
-    tasks = max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return decode_workbooks(files.repartition(tasks, "path"))
+    return decode_workbooks(files.hint("rebalance", "path"))
 
 
 def _by_workbook_id(report: DataFrame) -> DataFrame:

@@ -9,6 +9,8 @@ from pyspark.sql.types import StructType
 
 from waitscope.folders import replacing
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def landing_stream(spark: SparkSession, folder: str, schema: StructType, **options) -> DataFrame:
     """The rows of the Parquet files that land anywhere under a folder, with a declared schema.
@@ -35,10 +37,13 @@ class StreamTarget:
     """The shared folder that holds a job's tables and progress, and how often the job runs.
 
     With an ``interval`` such as ``"5 minutes"`` it keeps polling; without, it stops once caught up.
+    Every batch pays for each partition of the job's state, and their number is fixed at its first
+    start, so ``shuffle_partitions`` can be set apart from the session's, which suits full loads.
     """
 
     root: str
     interval: str | None = None
+    shuffle_partitions: int | None = None
 
     def table(self, name: str) -> str:
         """The folder of one of the job's tables."""
@@ -47,7 +52,7 @@ class StreamTarget:
     def append(self, name: str, rows: DataFrame, *partition_by: str) -> StreamingQuery:
         """Append to a table, whose commit log makes each batch appear exactly once."""
         writer = rows.writeStream.format("parquet").option("path", self.table(name))
-        return self._start(name, writer.partitionBy(*partition_by))
+        return self._start(rows.sparkSession, name, writer.partitionBy(*partition_by))
 
     def keep_current(self, name: str, summary: DataFrame) -> StreamingQuery:
         """Rewrite a table from an aggregate's state after every batch; a replay is harmless."""
@@ -55,15 +60,21 @@ class StreamTarget:
         writer = summary.writeStream.outputMode("complete").foreachBatch(
             lambda rows, _: replacing(rows, folder).parquet(folder)
         )
-        return self._start(name, writer)
+        return self._start(summary.sparkSession, name, writer)
 
     def for_each_batch(
         self, name: str, rows: DataFrame, write: Callable[[DataFrame, int], None]
     ) -> StreamingQuery:
         """Hand each batch and its number to ``write``, which may see one again after a crash."""
-        return self._start(name, rows.writeStream.foreachBatch(write))
+        return self._start(rows.sparkSession, name, rows.writeStream.foreachBatch(write))
 
-    def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
+    def _start(self, spark: SparkSession, name: str, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         progress = f"{self.root}/progress/{name}"
-        return writer.option("checkpointLocation", progress).trigger(**trigger).start()
+        # A query copies the session's options as it starts, so they can be put back at once.
+        usual_partitions = spark.conf.get(_SHUFFLE_PARTITIONS)
+        spark.conf.set(_SHUFFLE_PARTITIONS, self.shuffle_partitions or usual_partitions)
+        try:
+            return writer.option("checkpointLocation", progress).trigger(**trigger).start()
+        finally:
+            spark.conf.set(_SHUFFLE_PARTITIONS, usual_partitions)
