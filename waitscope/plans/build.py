@@ -10,6 +10,7 @@ from waitscope.errors import IncompleteLoadError
 from waitscope.folders import store
 from waitscope.operators.checkpoints import work_table
 from waitscope.operators.cleaning import clean
+from waitscope.plans.background import background_steps
 from waitscope.plans.warehouse import Warehouse
 from waitscope.settings import DEFAULTS, Settings
 from waitscope.sources.fact_table import write_fact
@@ -37,9 +38,14 @@ def publish_release(
     A missing column, or an invalid row under ``settings.strict``, stops the job before either is
     touched. The export is finished first, so ``resume_load`` can repair an interrupted load.
     """
-    quarantine_invalid_rows(raw, warehouse.quarantine, settings)
     fact = clean(raw, settings)
-    return _load(fact, raw.count(), _export(fact, warehouse), warehouse, settings)
+    with background_steps(raw.sparkSession) as start:
+        raw_rows = start(raw.count)
+        quarantine = start(quarantine_invalid_rows, raw, warehouse.quarantine, settings)
+        if settings.strict:
+            quarantine.result()
+        clean_rows = _export(fact, warehouse)
+    return _load(fact, raw_rows.result(), clean_rows, warehouse, settings)
 
 
 def build_from_workbooks(

@@ -1,11 +1,14 @@
 """The quarterly update: a new release replaces the published one in full."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waitscope.folders import store
 from waitscope.operators.checkpoints import checkpoint
 from waitscope.operators.cleaning import clean, require_raw_columns
+from waitscope.plans.background import background_steps
 from waitscope.plans.build import publish_release
 from waitscope.plans.warehouse import Warehouse
 from waitscope.quality.raw_profile import release_schema_check
@@ -32,25 +35,28 @@ def refresh_warehouse(
     """
     if name == prior_name:
         raise ValueError(f"the new release needs a name other than {prior_name!r}")
-    spark = raw.sparkSession
+    spark, raw = raw.sparkSession, require_raw_columns(raw)
+    prior_raw = spark.read.parquet(warehouse.release(prior_name))
     reports = {}
+    with background_steps(spark) as start:
 
-    def report(title: str, rows: DataFrame) -> None:
-        reports[title] = store(rows, warehouse.report(title))
+        def report(title: str, rows: DataFrame) -> None:
+            reports[title] = start(store, rows, warehouse.report(title))
 
-    prior_raw = spark.read.parquet(warehouse.release(prior_name))
-    report("schema_check", release_schema_check(require_raw_columns(raw)))
-    raw = archive_release(raw, warehouse, name)
-    report("category_drift", category_drift(prior_raw, raw))
-    before = checkpoint(_period_totals(read_fact_if_any(spark, warehouse.fact), "before"))
-
-    counts = publish_release(raw, warehouse, settings)
-
-    fact = read_fact(spark, warehouse.fact)
-    report("release_metrics", compare_releases(clean(prior_raw, settings), fact))
-    report("validation", validate_fact(fact, counts.clean_rows, settings))
-    report("period_changes", _before_and_after(before, _period_totals(fact, "after")))
-    return reports
+        report("schema_check", release_schema_check(raw))
+        report("category_drift", category_drift(prior_raw, raw))
+        archived = start(archive_release, raw, warehouse, name)
+        before = checkpoint(_period_totals(read_fact_if_any(spark, warehouse.fact), "before"))
+        reports["schema_check"].result()
+
+        counts = publish_release(archived.result(), warehouse, settings)
+
+        fact = read_fact(spark, warehouse.fact)
+        prior_fact = clean(prior_raw, replace(settings, strict=False))
+        report("release_metrics", compare_releases(prior_fact, fact))
+        report("validation", validate_fact(fact, counts.clean_rows, settings))
+        report("period_changes", _before_and_after(before, _period_totals(fact, "after")))
+    return {title: stored.result() for title, stored in reports.items()}
 
 
 def _period_totals(fact: DataFrame, moment: str) -> DataFrame:
