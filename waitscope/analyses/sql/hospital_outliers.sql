@@ -25,9 +25,10 @@ SELECT
     round(sqrt(spread / nullif(n * (n - 1), 0))) / 10 AS provincial_std_p50,
     round(mean_y) / 10 AS provincial_avg_p90,
     n AS reporting_hospital_count,
-    round(1000 * (n * x - s) / nullif(s, 0)) / 10 AS deviation_from_avg_pct,
+    -- Adding 0.0 clears the sign of a negative value that rounds to zero.
+    round(1000 * (n * x - s) / nullif(s, 0)) / 10 + 0.0 AS deviation_from_avg_pct,
     sign(n * x - s) * round(sqrt(10000 * (n * x - s) * (n * x - s) * (n - 1) / nullif(n * spread, 0))) / 100
-        AS z_score_p50,
+        + 0.0 AS z_score_p50,
     abs(z_score_p50) > 2 AS outlier_flag,
     ['low', 'within_range', 'high'][2 + sign(z_score_p50) * outlier_flag::INTEGER] AS outlier_direction
 FROM compared

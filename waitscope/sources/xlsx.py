@@ -10,6 +10,7 @@ import re
 import sys
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
+from lzma import LZMAError
 from xml.etree import ElementTree
 from zipfile import BadZipFile, ZipFile
 
@@ -23,6 +24,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _DAMAGE = (
     BadZipFile,
     zlib.error,
+    LZMAError,
     EOFError,
     OSError,
     RuntimeError,
