@@ -7,7 +7,7 @@ from tests.builders import fact, frame, row, values
 from waitscope import Settings, clean
 from waitscope.errors import InvalidRowsError, MissingColumnsError
 from waitscope.functions.text import WHITE_SPACE
-from waitscope.operators.cleaning import invalid_rows
+from waitscope.operators.cleaning import invalid_rows, subtotal_rows
 from waitscope.quality.raw_profile import release_schema_check, stage_counts
 from waitscope.schema import FACT_SCHEMA, HOSPITAL, P50, RAW_COLUMNS, RELEASE_HEADERS
 from waitscope.sources.quarantine import quarantine_invalid_rows
@@ -101,8 +101,15 @@ def test_strict_cleaning_names_the_bad_value(spark, tmp_path):
         clean(raw, strict).collect()
     with pytest.raises(InvalidRowsError, match="invalid quarter 'Q5'"):
         quarantine_invalid_rows(raw, str(tmp_path), strict)
-    harmless = frame(spark, [row(), row(quarter="Q5", hospital="All Facilities")])
+    with pytest.raises(SparkRuntimeException, match="invalid completed '5.5'"):
+        clean(frame(spark, [row(completed="5.5")]), strict).count()
+    subtotals = [
+        row(hospital="All Facilities", quarter="Q5"),
+        row(hospital="All Facilities", waiting="5.5"),
+    ]
+    harmless = frame(spark, [row(), *subtotals])
     assert clean(harmless, strict).count() == 1
+    assert subtotal_rows(harmless, strict).isEmpty()
 
 
 def test_upper_case_and_typed_columns_are_accepted(spark):

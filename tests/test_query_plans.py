@@ -5,10 +5,13 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
-from waitscope import DEFAULTS, clean
+from tests.builders import frame, row
+from waitscope import DEFAULTS, Settings, clean
 from waitscope.analyses.outliers import hospital_outliers
+from waitscope.analyses.series import wait_spikes
 from waitscope.analyses.views import ANALYSIS_VIEWS, register_views
 from waitscope.catalog import run_report
+from waitscope.folders import store
 from waitscope.quality.queries import category_coverage, spot_check_sample
 from waitscope.schema import HOSPITAL, P50, RAW_COLUMNS, YEAR
 from waitscope.sources.fact_table import write_fact
@@ -67,10 +70,12 @@ def test_an_analysis_scans_the_release_once(spark, odd_tables, final_plan, name)
     assert all("HashAggregate(keys=[]" in source for source in gathered)
 
 
-@pytest.mark.parametrize("analysis", ANALYSIS_VIEWS.values())
-def test_generated_code_is_short_enough_to_compile(spark, odd_tables, options, capsys, analysis):
+@pytest.mark.parametrize("strict", [False, True])
+@pytest.mark.parametrize("analysis", [*ANALYSIS_VIEWS.values(), wait_spikes])
+def test_generated_code_can_be_compiled(spark, tmp_path, options, capsys, analysis, strict):
     options({"spark.sql.adaptive.enabled": "false"})
-    analysis(current_fact(spark, odd_tables)).explain("codegen")
+    raw = store(frame(spark, [row(procedure=number) for number in range(4)]), str(tmp_path))
+    analysis(clean(raw, Settings(strict=strict))).explain("codegen")
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
     assert max(map(int, sizes)) < LONGEST_COMPILED_METHOD
 

@@ -4,6 +4,7 @@ Every step works on one row at a time, so cleaning needs no shuffle and applies
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from functools import lru_cache, reduce, wraps
 from operator import or_
 from typing import TypeVar
@@ -40,15 +41,15 @@ class RowRules:
     def __init__(self, settings: Settings):
         year, quarter = F.col("fiscal_year"), F.col("quarter")
         known_quarter = quarter.isin(*QUARTERS) | strip_padded(quarter).isin(*QUARTERS)
-        faults = {
+        period_faults = {
             "fiscal_year": year.isNull() | ~year.rlike(r"(?U)^\s*[0-9]{4}"),
             "quarter": quarter.isNull() | ~known_quarter,
-            **{name: is_bad_count(F.col(name)) for name in COUNTS},
         }
+        faults = period_faults | {name: is_bad_count(F.col(name)) for name in COUNTS}
         self.is_subtotal = reduce(
             or_, (strips_to(F.col(name), label) for name, label in settings.subtotal_labels.items())
         )
-        self.has_period = ~faults["fiscal_year"] & ~faults["quarter"]
+        self.has_period = ~_drop_or_fail(period_faults, settings)
         self.is_invalid = ~self.is_subtotal & reduce(or_, faults.values())
 
         # For an invalid row: the kind of its first fault, and a message that quotes the value.
@@ -57,12 +58,7 @@ class RowRules:
             .when(faults["quarter"], "bad_quarter")
             .otherwise("bad_count")
         )
-        self.complaint = F.coalesce(
-            *(
-                F.when(fault, F.format_string(f"invalid {name} '%s'", name))
-                for name, fault in faults.items()
-            )
-        )
+        self.complaint = _complaint(faults)
 
 
 def _built_once(build: Callable[[Settings], Built]) -> Callable[[Settings], Built]:
@@ -84,16 +80,16 @@ def clean(raw: DataFrame, settings: Settings = DEFAULTS, keep: Sequence[str] = (
     fail the job under ``settings.strict``. Repeated rows stay.
     """
     rules = row_rules(settings)
-    wanted = ~rules.is_subtotal & rules.has_period
-    if settings.strict:
-        wanted = F.when(rules.is_invalid, F.raise_error(rules.complaint)).otherwise(wanted)
-    return _typed(require_raw_columns(raw).filter(wanted), settings, keep)
+    details = require_raw_columns(raw).filter(~rules.is_subtotal & rules.has_period)
+    return _typed(details, settings, keep)
 
 
 def subtotal_rows(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The release's own subtotal rows, typed like fact rows, where they can be typed."""
-    rules = row_rules(settings)
-    return _typed(require_raw_columns(raw).filter(rules.is_subtotal & rules.has_period), settings)
+    lenient = replace(settings, strict=False)
+    rules = row_rules(lenient)
+    subtotals = require_raw_columns(raw).filter(rules.is_subtotal & rules.has_period)
+    return _typed(subtotals, lenient)
 
 
 def invalid_rows(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -123,8 +119,24 @@ def require_raw_columns(raw: DataFrame) -> DataFrame:
     return raw.withColumns(casts) if casts else raw
 
 
+def _complaint(faults: dict[str, Column]) -> Column:
+    """For a row with a fault, a message that quotes the value of the first column at fault."""
+    messages = {name: F.format_string(f"invalid {name} '%s'", name) for name in faults}
+    *earlier, last = faults
+    return F.coalesce(*(F.when(faults[name], messages[name]) for name in earlier), messages[last])
+
+
+def _drop_or_fail(faults: dict[str, Column], settings: Settings) -> Column:
+    """Whether a row is to be dropped for a fault. A strict job fails on it instead."""
+    at_fault = reduce(or_, faults.values())
+    if not settings.strict:
+        return at_fault
+    # Unlike CASE WHEN, AND lets Spark share the tests' subexpressions with the other columns.
+    return at_fault & F.raise_error(_complaint(faults)).cast("boolean")
+
+
 def _typed(rows: DataFrame, settings: Settings, keep: Sequence[str] = ()) -> DataFrame:
-    """Type rows that have a valid period, leaving out those with a bad count."""
+    """Type rows that have a valid period, and drop or fail on those with a bad count."""
     parsed, dated, flagged = _typing_steps(settings)
     # Unless the counts are sealed, each later filter gets its own copy of their parsing, and the
     # generated method grows too long for the JVM to compile.
@@ -141,11 +153,12 @@ def _typed(rows: DataFrame, settings: Settings, keep: Sequence[str] = ()) -> Dat
 def _typing_steps(settings: Settings) -> tuple[dict[str, Column], ...]:
     """The columns to derive, step by step."""
     counts = {name: parse_count(F.col(name)) for name in COUNTS}
+    count_faults = {name: counts[name].isNull() & is_numeric(F.col(name)) for name in COUNTS}
     parsed = {
         **{name: strip(F.col(name)) for name in LABELS},
         **counts,
         **{name: parse_percentile(F.col(name)) for name in PERCENTILES},
-        "bad_count": reduce(or_, (counts[n].isNull() & is_numeric(F.col(n)) for n in COUNTS)),
+        "bad_count": _drop_or_fail(count_faults, settings),
     }
     dated = {YEAR: _digits("fiscal_year", 1, 4), "quarter_number": _digits("quarter", 2, 1)}
     suppressed = F.col(P50).isNull()
