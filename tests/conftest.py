@@ -14,7 +14,8 @@ from waitscope.session import get_session
 def spark() -> Iterator[SparkSession]:
     session = get_session(
         {
-            "spark.master": "local[*]",
+            # As on a cluster, a failed task is tried again.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
