@@ -58,7 +58,8 @@ def test_a_stream_stops_once_it_has_caught_up(spark, tmp_path):
     (tmp_path / "in").mkdir()
     pq.write_table(pa.Table.from_pylist([row()], RAW), tmp_path / "in/0.parquet")
     folders = ("--landing", tmp_path / "in", "--target", tmp_path / "out")
-    assert run("stream", "clean-release", *folders) == 0
+    assert run("stream", "clean-release", *folders, "--partitions", 2) == 0
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
     assert spark.read.parquet(str(tmp_path / "out/fact")).count() == 1
 
 

@@ -6,7 +6,12 @@ import pytest
 
 from tests.builders import REVISIONS, fact, frame, revision, row, values, workbook
 from waitscope import Settings
-from waitscope.errors import IncompleteLoadError, InvalidRowsError, MissingColumnsError
+from waitscope.errors import (
+    IncompleteLoadError,
+    InvalidRowsError,
+    MissingColumnsError,
+    UnsafeFolderError,
+)
 from waitscope.plans import build
 from waitscope.plans.build import LoadCounts, build_from_workbooks, publish_release
 from waitscope.plans.corrections import merge_revisions, reload_year
@@ -82,6 +87,8 @@ def test_a_refresh_replaces_everything_and_reports_on_it(spark, warehouse, optio
     with pytest.raises(MissingColumnsError):
         refresh_warehouse(new.drop("quarter"), warehouse, "new", "old")
     assert not Path(warehouse.release("new")).exists()
+    with pytest.raises(UnsafeFolderError):
+        refresh_warehouse(new, warehouse, "old", "old")
 
     reports = refresh_warehouse(new, warehouse, "new", "old")
     assert values(spark.table("view_covid_recovery"), YEAR) == [2023, 2025]

@@ -118,7 +118,7 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Start or resume a streaming job on the files that land in a folder."""
-    target = StreamTarget(args.target, args.interval)
+    target = StreamTarget(args.target, args.interval, args.partitions)
     if args.job == "workbooks":
         job = workbook_ingest.stream_workbook_ingest
         arrivals = workbook_ingest.landing_workbooks(spark, args.landing)
@@ -130,7 +130,7 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 def _alerts(spark: SparkSession, args: Namespace) -> None:
     """Watch landing corrections for breaches of targets that the warehouse's figures meet."""
-    target = StreamTarget(args.target, args.interval)
+    target = StreamTarget(args.target, args.interval, args.partitions)
     met = corrections.waits_within_target(read_fact(spark, args.warehouse.fact), args.settings)
     published = store(met, target.table("published_waits"))
     feed = landing_stream(spark, args.landing, REVISION_SCHEMA)
@@ -157,6 +157,7 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--landing", required=True, help="folder in which files arrive")
     stream.add_argument("--target", required=True, help="folder for the job's tables and progress")
     stream.add_argument("--interval", help="poll this often, e.g. '5 minutes', instead of stopping")
+    stream.add_argument("--partitions", type=int, help="of the job's state; fixed at first start")
 
     parser = ArgumentParser(prog="waitscope", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)

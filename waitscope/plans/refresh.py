@@ -5,6 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waitscope.errors import UnsafeFolderError
 from waitscope.folders import store
 from waitscope.operators.checkpoints import checkpoint
 from waitscope.operators.cleaning import clean, require_raw_columns
@@ -34,7 +35,7 @@ def refresh_warehouse(
     and returned by name.
     """
     if name == prior_name:
-        raise ValueError(f"the new release needs a name other than {prior_name!r}")
+        raise UnsafeFolderError(f"the new release needs a name other than {prior_name!r}")
     spark, raw = raw.sparkSession, require_raw_columns(raw)
     prior_raw = spark.read.parquet(warehouse.release(prior_name))
     reports = {}
