@@ -31,16 +31,16 @@ def join_on(
 
 
 def salted_lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
-    """Inner-join rows to a table with unique keys where adaptive execution is off, as in streams.
+    """Join rows to a table with unique keys, splitting hot keys without adaptive execution's help.
 
     A hot key's rows are spread by the hash of ``spread_by``. The table is asked once per key and
     salt in use, so only its hot rows are replicated. ``rows`` is read twice.
     """
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), _SALTS))
     answers = join_on(salted.select(*keys, "_salt").distinct(), table, keys)
-    return join_on(salted, answers, [*keys, "_salt"]).drop("_salt")
+    return join_on(salted, answers, [*keys, "_salt"], how).drop("_salt")
 
 
 def with_group_figures(
