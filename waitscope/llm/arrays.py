@@ -86,15 +86,3 @@ def mix(keys: np.ndarray) -> np.ndarray:
     keys = (keys ^ (keys >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     keys = (keys ^ (keys >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
     return keys ^ (keys >> np.uint64(31))
-
-
-def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
-    """Which of so many equal ranges each 64-bit key is in. Sorted keys give sorted shards."""
-    return ((keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
-
-
-def shard_slices(sorted_keys: np.ndarray, shards: int) -> list[tuple[int, slice]]:
-    """Each shard that has any of the sorted keys, with the slice of them that it has."""
-    shard = shard_of(sorted_keys, shards)
-    starts, lengths = runs(shard)
-    return list(zip(shard[starts].tolist(), map(slice, starts, starts + lengths)))

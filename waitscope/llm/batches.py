@@ -2,9 +2,12 @@
 
 import math
 import pickle
+import sys
 import uuid
-from collections.abc import Callable, Iterator, Mapping
-from typing import Any
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from itertools import groupby
+from operator import itemgetter
+from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
@@ -16,6 +19,8 @@ from pyspark.sql.types import StructType
 _BATCH_OPTION = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 4 << 20
 
+T = TypeVar("T")
+
 
 def whole_text(column: str = "text") -> Column:
     """A text column as the operators read it: null is empty, and malformed UTF-8 is U+FFFD."""
@@ -82,6 +87,50 @@ def map_groups(
     return rows.groupBy(*keys).applyInArrow(converted, ddl)
 
 
+def stream_groups(
+    rows: DataFrame,
+    keys: list[str],
+    order: str,
+    convert: Callable[[Iterator[dict]], Iterable[dict]],
+    ddl: str,
+) -> DataFrame:
+    """The rows that ``convert`` makes from each group, which it reads row by row in ``order``."""
+
+    def converted(records: Iterator[dict]) -> Iterator[dict]:
+        for _, group in groupby(records, itemgetter(*keys)):
+            yield from convert(group)
+
+    return stream_rows(rows.repartition(*keys).sortWithinPartitions(*keys, order), converted, ddl)
+
+
+def stream_rows(
+    rows: DataFrame, convert: Callable[[Iterator[dict]], Iterable[dict]], ddl: str
+) -> DataFrame:
+    """The rows that ``convert`` makes from a task's rows, for records too unlike for array code."""
+    limit_batches(rows.sparkSession)
+    schema = arrow_schema(ddl)
+
+    def converted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results = convert(record for batch in batches for record in batch.to_pylist())
+        for group in filling(iter(results), _rough_size, BATCH_BYTES):
+            yield pa.RecordBatch.from_pylist(list(group), schema)
+
+    return rows.mapInArrow(converted, ddl)
+
+
+def filling(items: Iterator[T], size: Callable[[T], int], limit: int) -> Iterator[Iterator[T]]:
+    """Consecutive lazy groups of items, each ending with the item that takes it to the limit."""
+
+    def until_full(first: T) -> Iterator[T]:
+        yield first
+        filled = size(first)
+        while filled < limit and (item := next(items, None)) is not None:
+            yield item
+            filled += size(item)
+
+    return map(until_full, items)
+
+
 def share(spark: SparkSession, value: Any) -> Broadcast:
     """Broadcast an object together with its class, which executors may be unable to import."""
     return spark.sparkContext.broadcast(_WithCode(value))
@@ -99,9 +148,8 @@ def in_blocks(rows: DataFrame, size: Column, block_size: int) -> Iterator[pa.Tab
         yield rows.filter(F.pmod(F.xxhash64(*rows.columns), blocks) == block).toArrow()
 
 
-def text_bytes(documents: DataFrame) -> int:
-    """The size of all texts together."""
-    return documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+def _rough_size(record: dict) -> int:
+    return sum(map(sys.getsizeof, record.values()))
 
 
 class _WithCode:

@@ -7,8 +7,6 @@ The folder may be on any file system that both Spark and Arrow can reach.
 """
 
 import uuid
-from collections.abc import Callable, Iterator
-from typing import TypeVar
 
 import pyarrow as pa
 from pyarrow import fs
@@ -17,8 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from waitscope.folders import resolve
 
-Item = TypeVar("Item")
-
 
 def full_path(spark: SparkSession, folder: str) -> str:
     """The path with its file system spelled out, so that it means the same on every executor."""
@@ -39,21 +35,6 @@ def open_file(path: str) -> pa.NativeFile:
     return file_system.open_input_file(location)
 
 
-def filefuls(
-    items: Iterator[Item], size: Callable[[Item], int], file_size: int
-) -> Iterator[Iterator[Item]]:
-    """Consecutive lazy groups of items, each ending with the item that fills a file."""
-
-    def until_full(first: Item) -> Iterator[Item]:
-        yield first
-        filled = size(first)
-        while filled < file_size and (item := next(items, None)) is not None:
-            yield item
-            filled += size(item)
-
-    return map(until_full, items)
-
-
 def write_manifest(files: DataFrame, folder: str) -> DataFrame:
     """Run the writing tasks and return the stored manifest. A finished folder is refused."""
     files.write.parquet(f"{folder}/manifest")

@@ -12,15 +12,12 @@ import pyarrow.compute as pc
 
 from waitscope.llm.arrays import Ragged
 
-CACHE_BYTES = 48 << 20
-
 
 def _byte_set(members: bytes) -> np.ndarray:
     return np.isin(np.arange(256), list(members))
 
 
 _BREAKS = _byte_set(b" \n")
-_STOPS = _byte_set(b",.")
 _LETTERS = _byte_set(b"abcdefghijklmnopqrstuvwxyz")
 # The last bytes, in UTF-8, of all white space characters.
 _SPACE_ENDS = _byte_set(bytes(c.encode()[-1] for c in map(chr, range(0x3001)) if c.isspace()))
@@ -33,7 +30,7 @@ def cut_into_pieces(texts: pa.Array) -> tuple[Ragged, pa.Array]:
     comma or full stop that follows a small ASCII letter.
     """
     data, offsets = Ragged.of_bytes(texts)
-    places = np.flatnonzero((_BREAKS | _STOPS)[data])
+    places = np.flatnonzero(np.logical_or.reduce([data == byte for byte in b" \n,."]))
     before, lead = data.take(places - 1, mode="clip"), data.take(places - 2, mode="clip")
     after_solid = ~_SPACE_ENDS[before] | ((lead >= 0xC3) & (lead <= 0xDF))
     is_cut = np.zeros(len(data) + 1, bool)
@@ -56,8 +53,10 @@ class PieceEncoder:
     The memory is bounded: when it is full, the half that was used least lately is forgotten.
     """
 
-    def __init__(self, encode_pieces: Callable[[list[str]], pa.Array]) -> None:
-        self._encode_pieces = encode_pieces
+    def __init__(
+        self, encode_pieces: Callable[[list[str]], pa.Array], memory_bytes: int = 48 << 20
+    ) -> None:
+        self._encode_pieces, self._memory_bytes = encode_pieces, memory_bytes
         self._pieces = pa.array([], pa.large_string())
         self._ids = pa.array([], pa.list_(pa.int32()))
         self._idle_batches = np.zeros(0, np.int32)
@@ -75,11 +74,12 @@ class PieceEncoder:
         entries[entries < 0] = len(self._pieces) + np.arange(len(new))
 
         self._pieces = pa.concat_arrays([self._pieces, new])
-        self._ids = pa.concat_arrays([self._ids, self._encode_pieces(new.to_pylist())])
+        new_ids = self._encode_pieces(new.to_numpy(zero_copy_only=False).tolist())
+        self._ids = pa.concat_arrays([self._ids, new_ids])
         self._idle_batches = np.pad(self._idle_batches + 1, (0, len(new)))
         self._idle_batches[known] = 0
         ids = self._ids.take(entries)
-        if self._pieces.nbytes + self._ids.nbytes > CACHE_BYTES:
+        if self._pieces.nbytes + self._ids.nbytes > self._memory_bytes:
             kept = np.argsort(self._idle_batches, kind="stable")[: len(self._pieces) // 2]
             self._pieces, self._ids = self._pieces.take(kept), self._ids.take(kept)
             self._idle_batches = self._idle_batches[kept]

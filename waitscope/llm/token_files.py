@@ -5,20 +5,17 @@ into files of the format in ``seekable``. A reader asks the manifest which files
 wants, and decompresses only their frames.
 """
 
-import json
-from collections.abc import Callable, Iterator
-from pathlib import Path
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from waitscope.llm import files
 from waitscope.llm.arrays import Ragged
-from waitscope.llm.batches import arrow_schema, limit_batches, share, whole_text
-from waitscope.llm.pieces import PieceEncoder, is_one_piece
+from waitscope.llm.batches import arrow_schema, filling, limit_batches, share, whole_text
+from waitscope.llm.files import deal_files, full_path, new_file, open_file, read_manifest, write_manifest
+from waitscope.llm.library_tokenizer import batch_encoder, load_tokenizer
 from waitscope.llm.seekable import TokenFileReader, TokenFileWriter
 from waitscope.operators.sequences import in_sequence
 
@@ -28,20 +25,6 @@ _DOCUMENTS = "doc_id long, start long, ids array<int>"
 # What a document adds to a file's index and manifest row, in tokens.
 _TOKENS_PER_ENTRY = 64
 
-# A pre-split into contractions, letters, single digits and other signs, which drops white space.
-_WORD_SPLIT = {
-    "type": "Split",
-    "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
-    "behavior": "Removed",
-    "invert": True,
-}
-# Normalizers that do the same to a piece of a text whatever stands beside it.
-_LOCAL_NORMALIZERS = [
-    {"type": "NFC"},
-    {"type": "Lowercase"},
-    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
-]
-
 
 def write_token_files(
     documents: DataFrame,
@@ -60,12 +43,12 @@ def write_token_files(
     an empty manifest. A folder that was written before is refused.
     """
     spark = documents.sparkSession
-    tokenizer = _load(tokenizer_path)
+    tokenizer = load_tokenizer(tokenizer_path)
     if not 0 <= end_id < 1 << 31:
         raise ValueError("end_id must be a non-negative 32-bit integer")
     width = 2 if max(end_id, *tokenizer.get_vocab().values()) < 1 << 16 else 4
-    encoder = share(spark, _encoder(tokenizer))
-    target, schema = files.full_path(spark, folder), arrow_schema(_MANIFEST)
+    encoder = share(spark, batch_encoder(tokenizer))
+    target, schema = full_path(spark, folder), arrow_schema(_MANIFEST)
 
     def encoded(batch: pa.RecordBatch) -> tuple[pa.Array, Ragged]:
         ids, offsets = encoder.value(batch["text"])
@@ -73,8 +56,8 @@ def write_token_files(
         return batch["doc_id"], ended
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, group in enumerate(files.filefuls(map(encoded, batches), _weight, file_tokens)):
-            name, sink = files.new_file(target, ".tokens.zst")
+        for number, group in enumerate(filling(map(encoded, batches), _weight, file_tokens)):
+            name, sink = new_file(target, ".tokens.zst")
             entry = {"file": name, "number": number, "n_tokens": 0, "doc_ids": []}
             with sink:
                 writer = TokenFileWriter(sink, width, frame_tokens)
@@ -92,7 +75,7 @@ def write_token_files(
         .sortWithinPartitions("doc_id", F.xxhash64("text"))
     )
     written = ordered.mapInArrow(write, _MANIFEST).withColumn("part", F.spark_partition_id())
-    return files.write_manifest(written, target)
+    return write_manifest(written, target)
 
 
 def read_token_files(
@@ -104,8 +87,8 @@ def read_token_files(
     not stored gives no row, and one that is wanted twice gives its document once. A frame that is
     read and does not match its checksum fails the job.
     """
-    source, schema = files.full_path(spark, folder), arrow_schema(_DOCUMENTS)
-    manifest = files.read_manifest(spark, source)
+    source, schema = full_path(spark, folder), arrow_schema(_DOCUMENTS)
+    manifest = read_manifest(spark, source)
     sizes = manifest.select(F.lit(0).alias("corpus"), "part", "number", "file", "n_tokens")
     starts = in_sequence(sizes, ["corpus"], ["part", "number"], F.col("n_tokens"))
     if wanted is None:
@@ -121,7 +104,7 @@ def read_token_files(
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for request in (row for batch in batches for row in batch.to_pylist()):
-            with files.open_file(f"{source}/{request['file']}") as stream:
+            with open_file(f"{source}/{request['file']}") as stream:
                 reader = TokenFileReader(stream)
                 places = np.array(request["places"] or range(len(reader.doc_ids)))
                 for inside, tokens in reader.read(places):
@@ -129,44 +112,9 @@ def read_token_files(
                     columns = [reader.doc_ids[inside], start, tokens.to_lists()]
                     yield pa.RecordBatch.from_arrays(columns, schema=schema)
 
-    return files.deal_files(requests.select("file", "below", "places")).mapInArrow(read, _DOCUMENTS)
+    return deal_files(requests.select("file", "below", "places")).mapInArrow(read, _DOCUMENTS)
 
 
 def _weight(batch: tuple[pa.Array, Ragged]) -> int:
     doc_ids, tokens = batch
     return len(tokens.values) + _TOKENS_PER_ENTRY * len(doc_ids)
-
-
-def _load(path: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_str(Path(path).read_text(encoding="utf-8"))
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
-
-
-def _encoder(tokenizer: Tokenizer) -> Callable[[pa.Array], Ragged]:
-    """Encodes piece by piece if that is known to give the same tokens, and else text by text."""
-
-    def encode(texts: list[str]) -> pa.Array:
-        encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
-
-    if _splits_at_every_cut(json.loads(tokenizer.to_str())):
-        return PieceEncoder(encode)
-    return lambda texts: Ragged.of_lists(encode(texts.to_pylist()))
-
-
-def _splits_at_every_cut(config: dict) -> bool:
-    normalizer, splitter = config["normalizer"], config["pre_tokenizer"] or {}
-    normalizers = normalizer.get("normalizers", [normalizer]) if normalizer else []
-    first_split, *later_splits = splitter.get("pretokenizers", [splitter])
-    return (
-        all(step in _LOCAL_NORMALIZERS for step in normalizers)
-        and first_split == _WORD_SPLIT
-        and all(step["type"] == "ByteLevel" for step in later_splits)
-        and not config["model"].get("dropout")
-        and all(
-            is_one_piece(token["content"]) and not token["single_word"]
-            for token in config["added_tokens"]
-        )
-    )

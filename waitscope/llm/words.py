@@ -5,29 +5,22 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from waitscope.llm.arrays import Ragged, mix
+from waitscope.llm.arrays import Ragged, changes, mix, offsets_of, ranges
 
 
 def split_words(texts: pa.Array) -> tuple[Ragged, pa.Array]:
     """Each text's words, as positions in the batch's vocabulary, and that vocabulary."""
-    data, offsets = Ragged.of_bytes(texts)
-    solid = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
-    joined = np.zeros(len(data) + 1, bool)
-    joined[1:-1] = solid[1:] & solid[:-1]
-    joined[offsets] = False
-    opens = solid & ~joined[:-1]
-
-    letters = data[solid]
-    words = Ragged(letters, np.append(np.flatnonzero(opens[solid]), len(letters)))
-    coded = words.to_binaries().dictionary_encode()
-    first_words = np.searchsorted(np.flatnonzero(opens), offsets)
-    return Ragged(coded.indices.to_numpy(), first_words), coded.dictionary.view(pa.large_string())
+    trimmed = pc.ascii_trim_whitespace(texts)
+    words = pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))
+    coded = words.flatten().dictionary_encode()
+    counts = words.value_lengths().fill_null(0).to_numpy()
+    return Ragged(coded.indices.to_numpy(), offsets_of(counts)), coded.dictionary
 
 
 def fingerprints(texts: pa.Array) -> Ragged:
     """A 64-bit hash for each word of each text, with A to Z in lower case."""
     words, vocabulary = split_words(pc.ascii_lower(texts))
-    spellings = vocabulary.view(pa.large_binary()).to_numpy(zero_copy_only=False)
+    spellings = vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
     return Ragged(hashes[words.values], words.offsets)
 
@@ -35,3 +28,22 @@ def fingerprints(texts: pa.Array) -> Ragged:
 def followed_by(ngrams: np.ndarray, words: np.ndarray) -> np.ndarray:
     """The fingerprints of n-grams made one word longer."""
     return mix(ngrams * np.uint64(0x9E3779B97F4A7C15) + words)
+
+
+def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The fingerprint and the text's number for each distinct shingle of each text, in that order.
+
+    A shingle is ``size`` consecutive words, or all the words of a text that has fewer.
+    """
+    words = fingerprints(texts)
+    numbers = np.arange(len(texts), dtype=np.int32)
+    shingles = padded = np.insert(words.values, np.repeat(words.offsets[1:], size - 1), 0)
+    for ahead in range(1, size):
+        shingles = followed_by(shingles[:-1], padded[ahead:])
+    counts = np.maximum(words.lengths - size + 1, words.lengths > 0)
+    shingles = shingles[ranges(words.offsets[:-1] + numbers * (size - 1), counts)]
+
+    order = np.argsort(shingles, kind="stable")
+    shingles, rows = shingles[order], np.repeat(numbers, counts)[order]
+    distinct = changes(shingles) | changes(rows)
+    return shingles[distinct], rows[distinct]
