@@ -115,9 +115,9 @@ def _forward(weights: Weights, windows: np.ndarray, record: Callable[[_Step], No
         scores[position] += forwards
         scores[-1 - position] += backwards
 
-    scores -= scores.max(axis=1, keepdims=True)
+    scores -= scores.max(axis=1, keepdims=True, initial=-np.inf)
     np.exp(scores, out=scores)
-    scores *= present[:, 0] / scores.sum(axis=1, keepdims=True)
+    scores *= present[:, 0] / np.maximum(scores.sum(axis=1, keepdims=True), 1)
     return scores
 
 
