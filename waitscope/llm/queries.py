@@ -10,11 +10,15 @@ from waitscope.llm.arrays import Ragged
 from waitscope.llm.batches import with_computed
 from waitscope.llm.bpe import ByteBpe, decode_ids, encode_texts
 from waitscope.llm.decontamination import find_leaks
+from waitscope.llm.jaccard_join import jaccard_join
 from waitscope.llm.language_id import fit_language_model, identify_language
+from waitscope.llm.line_dedup import remove_repeated_blocks
+from waitscope.llm.lm_scoring import fit_ngram_model, score_texts
 from waitscope.llm.repetition import judge_repetition
 from waitscope.llm.tables import held_out, read_corpus, tokenizer_file
 from waitscope.llm.token_files import read_token_files, write_token_files
 from waitscope.llm.url_filter import ALLOW, BLOCK, judge_urls
+from waitscope.llm.warc import read_warc, resolve_revisits, write_warc
 from waitscope.operators.checkpoints import work_folder
 from waitscope.sources.tables import read_table
 
@@ -28,6 +32,21 @@ URL_RULES = (
 )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with an n-gram model that has not seen a seventh of them."""
+    documents = read_corpus(spark, data_dir)
+    model = fit_ngram_model(documents.filter(~held_out(7)))
+    return score_texts(documents, model).select(
+        "doc_id",
+        held_out(7).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.totals.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say of every document whether it holds a benchmark item, and which it is closest to."""
     judged = find_leaks(read_corpus(spark, data_dir), read_table(spark, data_dir, "benchmark"))
@@ -85,6 +104,25 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
+def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to web archives, and read back what kind of record and payload each has."""
+    archives = write_warc(read_table(spark, data_dir, "pages"), work_folder(spark, "archives"))
+    found = resolve_revisits(read_warc(archives)).filter("NOT record_type <=> 'warcinfo'")
+    return found.select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "n_segments", "fault"
+    )
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document's text without the blocks of lines that an earlier document has."""
+    return remove_repeated_blocks(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count every document's exact and near copies, and name the group that they form."""
+    return jaccard_join(read_corpus(spark, data_dir)).drop("n_rows")
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language with a model that has not seen a quarter of them."""
     model = fit_language_model(read_table(spark, data_dir, "documents").filter(~held_out(4)))
