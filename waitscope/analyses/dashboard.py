@@ -14,6 +14,7 @@ from waitscope.functions.measures import (
     volume_totals,
     weighted_means,
     weighted_sums,
+    weighted_total,
 )
 from waitscope.functions.rounding import tenths
 from waitscope.operators.histograms import with_rank
@@ -39,7 +40,7 @@ def headline_kpis(fact: DataFrame) -> DataFrame:
         ),
     )
     weighted = {
-        f"weighted_{name}": F.try_divide(F.col(f"{name}_sum").cast("double"), "weight") / 10
+        f"weighted_{name}": F.try_divide(weighted_total(name), "weight") / 10
         for name in PERCENTILE_COLUMNS
     }
     return totals.withColumns(weighted).select(

@@ -20,8 +20,9 @@ from waitscope.functions.measures import (
     weighted_tenths,
 )
 from waitscope.functions.rounding import (
+    all_exact,
+    exact,
     percent,
-    rounded_percent,
     rounded_ratio,
     rounded_root,
     wide,
@@ -162,32 +163,40 @@ def with_peer_scores(waits: DataFrame, settings: Settings = DEFAULTS) -> DataFra
 
     With n peers whose medians sum to S and whose squares sum to Q, the ``spread`` nQ - S^2 and a
     row's ``offset`` nx - S are whole numbers, from which every figure follows exactly.
+    A group with a wait too long for that has a ``rough`` mean and deviation instead.
     """
     p50, p90 = F.col("p50_tenths"), F.col("p90_tenths")
-    peer_p90 = F.when(p50.isNotNull(), p90)
-    count, total = F.count(p50), F.sum(p50)
-    spread = count * F.sum(wide(p50) * p50) - wide(total) * total
+    whole, count, total = exact(p50), F.count(p50), F.sum(exact(p50))
+    spread = count * F.sum(wide(whole) * whole) - wide(total) * total
+    moments = F.struct(F.avg(p50).alias("mean"), F.stddev(p50).alias("deviation"))
     compared = with_group_figures(
         waits,
         PEER_GROUP,
         F.when(count > 0, count).alias("reporting_hospital_count"),
-        total.alias("peer_total"),
+        _exact_sum(p50).alias("peer_total"),
         spread.alias("spread"),
-        (rounded_ratio(total, count) / 10).alias("provincial_avg_p50"),
-        (rounded_root([spread], [count, count - 1]) / 10).alias("provincial_std_p50"),
-        (rounded_ratio(F.sum(peer_p90), F.count(peer_p90)) / 10).alias("provincial_avg_p90"),
+        F.when(~all_exact(p50), moments).alias("rough"),
+        _mean_days(p50).alias("provincial_avg_p50"),
+        _mean_days(F.when(p50.isNotNull(), p90)).alias("provincial_avg_p90"),
     )
 
+    def rough(unit: str, scale: int) -> Column:
+        return F.rint(F.try_divide(p50 - F.col("rough.mean"), f"rough.{unit}") * scale)
+
     peers, offset, z = F.col("reporting_hospital_count"), F.col("offset"), F.col("z_score_p50")
-    hundredths = rounded_root([offset, offset, (peers - 1) * 10_000], [peers, F.col("spread")])
+    deviation = rounded_root([F.col("spread")], [peers, peers - 1])
+    per_mille = rounded_ratio(wide(offset) * 1000, F.col("peer_total"))
+    size = rounded_root([offset, offset, (peers - 1) * 10_000], [peers, F.col("spread")])
+    hundredths = F.signum(offset).cast("long") * size
     return (
-        compared.withColumn("offset", peers * p50 - F.col("peer_total"))
+        compared.withColumn("offset", peers * whole - F.col("peer_total"))
         .withColumns(
             {
                 "hospital_p50": p50 / 10,
                 "hospital_p90": p90 / 10,
-                "deviation_from_avg_pct": rounded_percent(offset, F.col("peer_total")),
-                "z_score_p50": F.signum(offset).cast("long") * hundredths / 100,
+                "provincial_std_p50": F.coalesce(F.rint("rough.deviation"), deviation) / 10,
+                "deviation_from_avg_pct": F.coalesce(per_mille, rough("mean", 1000)) / 10,
+                "z_score_p50": F.coalesce(hundredths, rough("deviation", 100)) / 100,
             }
         )
         .withColumns(
@@ -199,3 +208,13 @@ def with_peer_scores(waits: DataFrame, settings: Settings = DEFAULTS) -> DataFra
             }
         )
     )
+
+
+def _exact_sum(waits: Column) -> Column:
+    """Aggregate: the sum of whole tenths; null if any of them is too large for exact arithmetic."""
+    return F.when(all_exact(waits), F.sum(exact(waits)))
+
+
+def _mean_days(waits: Column) -> Column:
+    """Aggregate: the plain mean of whole tenths, in days at one decimal."""
+    return F.coalesce(rounded_ratio(_exact_sum(waits), F.count(waits)), F.rint(F.avg(waits))) / 10

@@ -9,11 +9,12 @@ from waitscope.functions.measures import (
     volume_totals,
     weighted_sums,
     weighted_tenths,
+    weighted_total,
 )
-from waitscope.functions.rounding import rounded_ratio, tenths, wide
+from waitscope.functions.rounding import all_exact, exact, rounded_ratio, tenths, wide
 from waitscope.operators.joins import join_on, with_group_figures
 from waitscope.operators.selection import having, reportable_rows
-from waitscope.schema import AUTHORITY, P50, PERIOD, PERIOD_COLUMNS, PROCEDURE, YEAR
+from waitscope.schema import AUTHORITY, PERIOD, PERIOD_COLUMNS, PROCEDURE, YEAR
 from waitscope.settings import DEFAULTS, Settings
 
 DAYS_PER_WEEK = 7
@@ -29,10 +30,7 @@ def regional_wait_times(fact: DataFrame, settings: Settings = DEFAULTS) -> DataF
         .groupBy(AUTHORITY, *PERIOD_COLUMNS)
         .agg(*volume_totals(), *weighted_sums())
     )
-    provincial = [
-        rounded_ratio(F.sum(f"{p}_sum"), F.sum("weight")).alias(f"all_{p}")
-        for p in PERCENTILE_COLUMNS
-    ]
+    provincial = [weighted_tenths(p, F.sum).alias(f"all_{p}") for p in PERCENTILE_COLUMNS]
     compared = with_group_figures(
         authorities, (YEAR, PERIOD), *provincial, max_groups=MAX_QUARTERS
     ).withColumns({f"own_{p}": weighted_tenths(p) for p in PERCENTILE_COLUMNS})
@@ -66,17 +64,21 @@ def regional_gap_trend(fact: DataFrame, settings: Settings = DEFAULTS) -> DataFr
             wide(index_of_period(F.col(PERIOD))).alias("time"),
         )
     )
-    count, time, distance = F.count("*"), F.col("time"), F.abs("gap")
+    gap = F.col("gap")
+    count, time, distance = F.count("*"), F.col("time"), F.abs(exact(gap))
     covariance = count * F.sum(time * distance) - F.sum(time) * F.sum(distance)
     variance = count * F.sum(time * time) - F.sum(time) * F.sum(time)
+    # A tenth of a day per quarter is 400 thousandths of a day per year.
+    fit = F.when(all_exact(gap), rounded_ratio(covariance * 400, variance))
+    rough_fit = F.rint(F.regr_slope(F.abs(gap), time) * 400)
+    mean = F.when(all_exact(gap), rounded_ratio(F.sum(exact(gap)) * 100, count))
     slope = F.col("slope_days_per_year")
     return (
         gaps.groupBy(AUTHORITY)
         .agg(
             count.alias("quarter_count"),
-            (rounded_ratio(F.sum("gap") * 100, count) / 1000).alias("mean_gap_days"),
-            # A tenth of a day per quarter is 400 thousandths of a day per year.
-            (rounded_ratio(covariance * 400, variance) / 1000).alias("slope_days_per_year"),
+            (mean.otherwise(F.rint(F.avg(gap) * 100)) / 1000).alias("mean_gap_days"),
+            (fit.otherwise(rough_fit) / 1000).alias("slope_days_per_year"),
         )
         .withColumn(
             "trend",
@@ -97,10 +99,9 @@ def mix_adjusted_waits(fact: DataFrame, settings: Settings = DEFAULTS) -> DataFr
         reportable_rows(fact, settings)
         .filter("completed > 0")
         .groupBy(AUTHORITY, *cell)
-        .agg(
-            F.sum("completed").alias("completed"),
-            F.sum(wide(F.col("completed")) * tenths(F.col(P50))).cast("double").alias("waited"),
-        )
+        .agg(*weighted_sums())
+        .withColumns({"completed": F.col("weight"), "waited": weighted_total("p50")})
+        .select(AUTHORITY, *cell, "completed", "waited")
     )
     return (
         with_group_figures(cells, cell, mean_wait.alias("benchmark"))
@@ -148,8 +149,8 @@ def _days_and_weeks(source: str, prefix: str) -> list[Column]:
     """Both percentiles in days and then in weeks, from their columns of whole tenths."""
     means = {f"{prefix}_{p}": F.col(f"{source}_{p}") for p in PERCENTILE_COLUMNS}
     days = [(mean / 10).alias(name) for name, mean in means.items()]
+    # A whole number divided by 7 is never on a tie, so floating point rounds it rightly.
     weeks = [
-        (rounded_ratio(mean, DAYS_PER_WEEK) / 10).alias(f"{name}_weeks")
-        for name, mean in means.items()
+        (F.round(mean / DAYS_PER_WEEK) / 10).alias(f"{name}_weeks") for name, mean in means.items()
     ]
     return days + weeks

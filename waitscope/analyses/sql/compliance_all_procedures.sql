@@ -13,5 +13,6 @@ SELECT
     *, 182 AS p50_threshold_days, 364 AS p90_threshold_days,
     weighted_avg_p50 <= p50_threshold_days AS p50_compliant,
     weighted_avg_p90 <= p90_threshold_days AS p90_compliant,
-    p50_compliant::INTEGER + p90_compliant::INTEGER = 2 AS fully_compliant
+    CASE WHEN p50_compliant IS NOT NULL AND p90_compliant IS NOT NULL
+         THEN p50_compliant AND p90_compliant END AS fully_compliant
 FROM means

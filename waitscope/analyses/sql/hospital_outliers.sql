@@ -30,5 +30,6 @@ SELECT
     sign(n * x - s) * round(sqrt(10000 * (n * x - s) * (n * x - s) * (n - 1) / nullif(n * spread, 0))) / 100
         + 0.0 AS z_score_p50,
     abs(z_score_p50) > 2 AS outlier_flag,
-    ['low', 'within_range', 'high'][2 + sign(z_score_p50) * outlier_flag::INTEGER] AS outlier_direction
+    CASE WHEN z_score_p50 > 2 THEN 'high' WHEN z_score_p50 < -2 THEN 'low'
+         WHEN z_score_p50 IS NOT NULL THEN 'within_range' END AS outlier_direction
 FROM compared

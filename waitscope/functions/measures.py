@@ -1,15 +1,17 @@
 """Aggregates and verdicts over the four measures of a fact row."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from waitscope.functions.rounding import rounded_ratio, tenths, wide
+from waitscope.functions.rounding import EXACT_TENTHS, exact, rounded_ratio, tenths, wide
 from waitscope.schema import P50, P90
 
 PERCENTILE_COLUMNS = {"p50": P50, "p90": P90}
 
 # What ``weighted_sums`` produces. The sums add up, so coarser means come from finer groups.
-WEIGHTED_SUMS = ("weight", "p50_sum", "p90_sum")
+WEIGHTED_SUMS = ("weight", "p50_sum", "p50_huge", "p90_sum", "p90_huge")
 
 
 def sum_or_zero(values: Column | str) -> Column:
@@ -36,21 +38,31 @@ def weighted_sums(where: Column | None = None) -> list[Column]:
     """Exact aggregates from which ``weighted_tenths`` derives the completed-weighted waits.
 
     A row that lacks a percentile still adds its weight. ``where`` limits the rows that count.
+    Waits too long for the exact sum go into a floating-point one, which is otherwise null.
     """
     weight = F.col("completed") if where is None else F.when(where, F.col("completed"))
-    wide_weight = wide(weight)
-    return [
-        F.sum(weight).alias("weight"),
-        *(
-            F.sum(wide_weight * tenths(F.col(column))).alias(f"{name}_sum")
-            for name, column in PERCENTILE_COLUMNS.items()
-        ),
-    ]
+    sums = [F.sum(weight).alias("weight")]
+    for name, column in PERCENTILE_COLUMNS.items():
+        wait = tenths(F.col(column))
+        sums.append(F.sum(wide(weight) * exact(wait)).alias(f"{name}_sum"))
+        sums.append(F.sum(F.when(F.abs(wait) >= EXACT_TENTHS, weight * wait)).alias(f"{name}_huge"))
+    return sums
+
 
+def weighted_total(percentile: str) -> Column:
+    """All the weighted tenths of ``"p50"`` or ``"p90"`` as a double; null without values."""
+    ordinary, huge = F.col(f"{percentile}_sum").cast("double"), F.col(f"{percentile}_huge")
+    return F.coalesce(ordinary + huge, ordinary, huge)
 
-def weighted_tenths(percentile: str) -> Column:
-    """The weighted mean of ``"p50"`` or ``"p90"`` in whole tenths; null without weight."""
-    return rounded_ratio(F.col(f"{percentile}_sum"), F.col("weight"))
+
+def weighted_tenths(percentile: str, part: Callable[[str], Column] = F.col) -> Column:
+    """The weighted mean of ``"p50"`` or ``"p90"`` in whole tenths; null without weight.
+
+    With ``part=F.sum`` it is the aggregate mean of several rows of weighted sums.
+    """
+    ordinary, huge, weight = part(f"{percentile}_sum"), part(f"{percentile}_huge"), part("weight")
+    rough = F.rint(F.try_divide(huge + F.zeroifnull(ordinary.cast("double")), weight))
+    return F.when(huge.isNull(), rounded_ratio(ordinary, weight)).otherwise(rough)
 
 
 def weighted_means() -> list[Column]:

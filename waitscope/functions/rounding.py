@@ -2,7 +2,8 @@
 
 Waits have one decimal, so their means often fall exactly on a rounding tie, where floating point
 would let the order of the rows decide. Figures are therefore held as whole tenths, summed exactly
-and rounded once, halves away from zero.
+and rounded once, halves away from zero. A wait of millions of years is a valid number too, and
+could overflow those sums, so figures that include one are worked out in floating point instead.
 """
 
 from collections.abc import Sequence
@@ -12,10 +13,23 @@ from operator import mul
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Smaller numbers of tenths take part in exact sums and products.
+EXACT_TENTHS = 10**10
+
 
 def tenths(days: Column) -> Column:
-    """A one-decimal double as a whole number of tenths."""
-    return F.rint(days * 10).cast("long")
+    """A one-decimal double as a whole number of tenths, which is still a double."""
+    return F.rint(days * 10)
+
+
+def exact(whole_tenths: Column) -> Column:
+    """Whole tenths as a long; null if they are too many for exact arithmetic."""
+    return F.when(F.abs(whole_tenths) < EXACT_TENTHS, whole_tenths).cast("long")
+
+
+def all_exact(whole_tenths: Column) -> Column:
+    """Aggregate: whether no value is too large for ``exact``. Null without values."""
+    return F.max(F.abs(whole_tenths)) < EXACT_TENTHS
 
 
 def wide(whole: Column) -> Column:
@@ -58,12 +72,12 @@ def rounded_root(above: Sequence[Column], below: Sequence[Column]) -> Column:
     def rough(factors: Sequence[Column]) -> Column:
         return reduce(mul, (factor.cast("double") for factor in factors))
 
-    def exact(*factors: Column) -> Column:
+    def product(*factors: Column) -> Column:
         return reduce(F.try_multiply, factors[1:], wide(factors[0]))
 
     root = F.sqrt(F.try_divide(rough(above), rough(below)))
     floor = F.floor(root)
     excess = root - floor - 0.5
     twice_tie = floor * 2 + 1
-    reaches_tie = exact(*above, F.lit(4)) >= exact(*below, twice_tie, twice_tie)
+    reaches_tie = product(*above, F.lit(4)) >= product(*below, twice_tie, twice_tie)
     return floor + F.coalesce(F.when(F.abs(excess) < 1e-6, reaches_tie), excess >= 0).cast("long")

@@ -1,9 +1,9 @@
 """Sigma clipping: remove values far from their group's mean, and repeat until none is left."""
 
-import math
 import sys
 from collections import deque
 from collections.abc import Iterable, Iterator, Sequence
+from decimal import Decimal
 from fractions import Fraction
 
 import pandas as pd
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 # Tasks carry this module's code with them, so executors needn't have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_REMOVALS = "array<struct<value:bigint,sweep:int,group_size:bigint,mean:double,deviation:double>>"
+_REMOVALS = "array<struct<value:double,sweep:int,group_size:bigint,mean:double,deviation:double>>"
 
 
 def clipped_values(rows: DataFrame, keys: Sequence[str], value: str, limit: float) -> DataFrame:
@@ -30,7 +30,8 @@ def clipped_values(rows: DataFrame, keys: Sequence[str], value: str, limit: floa
         return histograms.map(lambda bins: list(_sweeps(bins, limit)))
 
     return (
-        rows.groupBy(*keys, value)
+        rows.filter(F.abs(value) <= sys.float_info.max)
+        .groupBy(*keys, value)
         .count()
         .groupBy(*keys)
         .agg(F.collect_list(F.array(value, "count")).alias("bins"))
@@ -55,8 +56,8 @@ def _sweeps(bins: Iterable[Sequence[int]], limit: float) -> Iterator[dict]:
                 removed.append(pop())
         if not removed:
             return
-        deviation = math.sqrt(spread / (size * (size - 1)))
+        deviation = float((Decimal(spread) / (size * (size - 1))).sqrt())
         at_start = {"group_size": size, "mean": total / size, "deviation": deviation}
         for value, count in removed:
-            yield {"value": value, "sweep": sweep, **at_start}
+            yield {"value": float(value), "sweep": sweep, **at_start}
             size, total, squares = size - count, total - count * value, squares - count * value**2
