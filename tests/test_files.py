@@ -2,7 +2,9 @@
 
 import csv
 import hashlib
+import io
 import os
+import random
 
 import pytest
 
@@ -11,10 +13,9 @@ from tests.compare import assert_same_rows
 from tests.plain_readers import csv_rows
 from waitscope.errors import UnsafeFolderError
 from waitscope.schema import FACT_COLUMNS, HOSPITAL, RAW_COLUMNS, RELEASE_HEADERS
-from waitscope.sources import csv_lines
 from waitscope.sources.interchange import read_export, write_export
-from waitscope.sources.manifest import files_in_folder, source_manifest
-from waitscope.sources.release_csv import WHOLE_FILE_BYTES, read_release_csvs
+from waitscope.sources.manifest import folder_manifest
+from waitscope.sources.release_csv import BLOCK_BYTES, read_release_csvs
 
 HEADER = ",".join(RELEASE_HEADERS)
 PLAIN = "2023/24,Q1,North,General,Hip,10,10,50,100"
@@ -36,39 +37,66 @@ TEXTS = {
 AWKWARD_LABELS = ['a,"b"', "it's", "back\\", '\\"', "x\ny", "x\r\ny", "x\ry", "ə", "", None, "null"]
 
 
-def read_folder(spark, tmp_path, texts, whole_file_bytes):
+def read_folder(spark, tmp_path, texts, block_bytes):
     source = tmp_path / "csv"
     source.mkdir()
     for name, text in texts.items():
         (source / f"{name}.csv").write_bytes(text.encode())
-    return read_release_csvs(spark, str(source), str(tmp_path / "reports"), whole_file_bytes)
+    return read_release_csvs(spark, str(source), str(tmp_path / "reports"), block_bytes)
 
 
-@pytest.mark.parametrize("whole_file_bytes", [WHOLE_FILE_BYTES, 400, 0])
-def test_csv_files_read_the_same_whole_or_split(spark, tmp_path, options, whole_file_bytes):
-    options({"spark.sql.files.maxPartitionBytes": "256"})
-    options({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    rows = read_folder(spark, tmp_path, TEXTS, whole_file_bytes)
+def skipped(spark, tmp_path) -> dict[str, str]:
+    report = spark.read.parquet(str(tmp_path / "reports/skipped_csvs"))
+    return {os.path.basename(path): reason for path, reason in values(report, "path", "reason")}
+
+
+@pytest.mark.parametrize("block_bytes", [BLOCK_BYTES, 256, 1])
+def test_csv_files_read_the_same_whole_or_split(spark, tmp_path, block_bytes):
+    rows = read_folder(spark, tmp_path, TEXTS, block_bytes)
     expected = [record for text in TEXTS.values() for record in csv_rows(text)]
     assert len(expected) == 45
     assert_same_rows(values(rows, *RAW_COLUMNS), expected)
 
     malformed = spark.read.parquet(str(tmp_path / "reports/malformed_records"))
     assert sorted(values(malformed, "record")) == [PLAIN[:-4], f"{PLAIN},extra"]
-    ((path, missing),) = spark.read.parquet(str(tmp_path / "reports/skipped_csvs")).collect()
-    assert path.endswith("renamed.csv") and missing == HEADER
-
-
-def test_broken_quoting_stays_within_its_file(spark, tmp_path):
-    texts = {"a": f'{HEADER}\n2023/24,"Q1\n{PLAIN}', "b": f"{HEADER}\n{PLAIN}"}
-    paths = values(read_folder(spark, tmp_path, texts, WHOLE_FILE_BYTES), "path")
-    assert [os.path.basename(path) for path in paths] == ["b.csv"]
-
-
-def test_a_stray_quote_does_not_gather_a_large_file_in_one_record(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(csv_lines, "LONGEST_RECORD_LINES", 10)
-    text = "\n".join([HEADER, '2023/24,"Q1', *[PLAIN] * 20, '2023/24,Q1"'])
-    assert read_folder(spark, tmp_path, {"stray": text}, 0).count() == 20
+    assert skipped(spark, tmp_path) == {"renamed.csv": f"missing {HEADER}"}
+
+
+def test_random_fields_survive_every_cut(spark, tmp_path):
+    chance, text = random.Random(0), io.StringIO()
+    records = [
+        ["".join(chance.choices('",\r\né', k=chance.randint(1, 4))) for _ in RAW_COLUMNS]
+        for _ in range(300)
+    ]
+    csv.writer(text).writerows([RELEASE_HEADERS, *records])
+    rows = read_folder(spark, tmp_path, {"random": text.getvalue()}, 7)
+    assert_same_rows(values(rows, *RAW_COLUMNS), records)
+
+
+@pytest.mark.parametrize("block_bytes", [BLOCK_BYTES, 50])
+def test_every_file_is_read_or_reported_whatever_its_name(spark, tmp_path, block_bytes):
+    texts = {
+        "unclosed": f'{HEADER}\n2023/24,"Q1\n{PLAIN}',
+        "strays": "\n".join([HEADER, '5" nail', *[PLAIN] * 50, '6" nail']),
+        "blank": "\n\r\n\n",
+        "empty": "",
+        "_underscore": f"{HEADER}\n{PLAIN}",
+        ".dot": f"{HEADER}\n{PLAIN}",
+    }
+    paths = values(read_folder(spark, tmp_path, texts, block_bytes), "path")
+    assert sorted(map(os.path.basename, paths)) == [".dot.csv", "_underscore.csv"]
+    assert skipped(spark, tmp_path) == {
+        **dict.fromkeys(["unclosed.csv", "strays.csv"], "broken quoting"),
+        **dict.fromkeys(["blank.csv", "empty.csv"], "no records"),
+    }
+
+
+@pytest.mark.parametrize("block_bytes", [BLOCK_BYTES, 10_000])
+def test_a_record_of_very_many_lines_is_one_row(spark, tmp_path, block_bytes):
+    name = "\n".join([PLAIN] * 30_000)
+    text = "\n".join([HEADER, PLAIN.replace("General", f'"{name}"'), PLAIN])
+    rows = read_folder(spark, tmp_path, {"long": text}, block_bytes)
+    assert sorted(values(rows, HOSPITAL)) == [name, "General"]
 
 
 def test_the_export_loses_nothing_and_replaces_an_earlier_one(spark, tmp_path):
@@ -105,6 +133,13 @@ def test_the_manifest_of_a_folder_points_copies_at_the_earliest_file(spark, tmp_
     for name, content, moment in (("a.csv", b"x", 200), ("b.csv", b"x", 100), ("c.xlsx", b"x", 50)):
         (tmp_path / name).write_bytes(content)
         os.utime(tmp_path / name, (moment, moment))
-    manifest = source_manifest(files_in_folder(spark, str(tmp_path))).orderBy("file_name")
+    manifest = folder_manifest(spark, str(tmp_path)).orderBy("file_name")
     assert values(manifest, "copy_of") == [f"file:{tmp_path}/b.csv", None, None]
     assert set(values(manifest, "size_bytes", "sha256")) == {(1, hashlib.sha256(b"x").hexdigest())}
+
+
+def test_the_manifest_has_empty_files_and_those_with_odd_names(spark, tmp_path):
+    sizes = {"empty.xlsx": 0, "_x.xlsx": 1, ".y 100%.csv": 2}
+    for name, size in sizes.items():
+        (tmp_path / name).write_bytes(b"x" * size)
+    assert dict(values(folder_manifest(spark, str(tmp_path)), "file_name", "size_bytes")) == sizes

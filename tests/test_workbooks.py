@@ -19,6 +19,8 @@ FILES = {
     "cut_off": workbook([row()])[:400],
     "broken_sheet": workbook_from_xml(sheet_xml([RELEASE_HEADERS, ["2023/24"]]) + "<row"),
     "text": b"Upload failed",
+    "empty": b"",
+    "_underscore": workbook([row(hospital="Under")]),
 }
 
 
@@ -66,12 +68,13 @@ def test_the_leftmost_of_a_repeated_header_counts(spark, tmp_path):
 def test_faulty_workbooks_are_reported_and_the_others_read(spark, folder, tmp_path):
     found = read_workbooks(spark, folder, str(tmp_path / "reports"))
     expected = [row(), row(hospital="All Facilities"), row(), row(quarter="Q5"), row()]
+    expected.append(row(hospital="Under"))
     assert_same_rows(values(found, *RAW_COLUMNS), [tuple(raw.values()) for raw in expected])
 
     skipped = by_name(spark.read.parquet(str(tmp_path / "reports/skipped_workbooks")))
     assert skipped.pop("renamed") == ("bad_header", "missing HOSPITAL_NAME")
     assert {name: status for name, (status, _) in skipped.items()} == dict.fromkeys(
-        ("cut_off", "broken_sheet", "text"), "unreadable"
+        ("cut_off", "broken_sheet", "text", "empty"), "unreadable"
     )
 
 

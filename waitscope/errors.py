@@ -9,6 +9,14 @@ class MissingColumnsError(WaitscopeError):
     """A raw release lacks one of its nine columns."""
 
 
+class MissingFilesError(WaitscopeError):
+    """Files that a job needs are not there."""
+
+
+class BadFilesError(WaitscopeError):
+    """Some of a release's files can't be loaded, so the release would not be whole."""
+
+
 class InvalidRowsError(WaitscopeError):
     """A strict load met a row that can't be typed."""
 

@@ -16,6 +16,35 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """The path with its file system spelled out, so that it means the same on every executor."""
+    return resolve(spark, path)[1].toString()
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of a folder's entries; none if there is no such folder."""
+    file_system, location = resolve(spark, folder)
+    entries = file_system.listStatus(location) if file_system.exists(location) else ()
+    return [entry.getPath().getName() for entry in entries]
+
+
+def numbers_in(spark: SparkSession, folder: str) -> list[int]:
+    """The numbers after which entries of a folder are named, in ascending order."""
+    return sorted(int(name) for name in names_in(spark, folder) if name.isdecimal())
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder, unless it exists."""
+    file_system, location = resolve(spark, folder)
+    file_system.mkdirs(location)
+
+
+def create_mark(spark: SparkSession, path: str) -> None:
+    """Create an empty file, unless it exists. Readers see either no file or all of it."""
+    file_system, location = resolve(spark, path)
+    file_system.createNewFile(location)
+
+
 def claim(spark: SparkSession, folder: str) -> None:
     """Raise unless the folder is new, empty or an earlier output of this library.
 

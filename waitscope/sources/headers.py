@@ -1,32 +1,44 @@
 """Comparing the headers of a file with the nine that a release must have."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waitscope.schema import RELEASE_HEADERS
 
 
-def missing_headers(headers: Column) -> Column:
-    """The expected names absent from an array of headers, joined by commas; empty if none."""
-    return F.array_join(F.array_except(_expected(), headers), ",")
-
-
-def header_findings(headers: Column) -> list[Column]:
+def header_findings(headers: Column, expected: Column | None = None) -> list[Column]:
     """Columns ``missing_columns``, ``added_columns``, ``reordered`` and ``matches``.
 
-    Names are compared exactly. Null headers don't match, and leave the other findings null.
+    Names are compared exactly, by default with those of a release. Null headers don't match, and
+    leave the other findings null.
     """
-    expected = _expected()
+    expected = _release_headers() if expected is None else expected
     added = F.filter(headers, lambda name: ~F.array_contains(expected, name))
     # An intersection keeps the order of its first argument.
     reordered = F.array_intersect(headers, expected) != F.array_intersect(expected, headers)
     return [
-        missing_headers(headers).alias("missing_columns"),
+        _missing(headers, expected).alias("missing_columns"),
         F.array_join(added, ",").alias("added_columns"),
         reordered.alias("reordered"),
         headers.eqNullSafe(expected).alias("matches"),
     ]
 
 
-def _expected() -> Column:
+def with_file_status(files: DataFrame) -> DataFrame:
+    """From ``damage`` and ``headers``, a ``status`` and ``reason``; null for a readable file."""
+    damaged, missing = F.col("damage").isNotNull(), _missing(F.col("headers"), _release_headers())
+    lack = F.when(missing != "", F.concat(F.lit("missing "), missing))
+    return files.withColumns(
+        {
+            "status": F.when(damaged, "unreadable").when(missing != "", "bad_header"),
+            "reason": F.coalesce("damage", lack),
+        }
+    )
+
+
+def _missing(headers: Column, expected: Column) -> Column:
+    return F.array_join(F.array_except(expected, headers), ",")
+
+
+def _release_headers() -> Column:
     return F.lit(list(RELEASE_HEADERS))

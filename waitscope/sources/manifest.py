@@ -1,10 +1,23 @@
 """The record of which files were received: time, size and SHA-256, with exact copies marked."""
 
+import hashlib
+import shutil
+import sys
+
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waitscope.folders import full_path
 from waitscope.operators.checkpoints import checkpoint
 from waitscope.operators.joins import with_group_figures
+from waitscope.sources.file_access import create_file, deal_out, list_files, open_file
+
+# Tasks carry this module's code with them, so executors needn't have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_FINGERPRINT = ("file_kind", "file_id", "file_name", "modified_at", "size_bytes", "sha256")
 
 
 def source_manifest(files: DataFrame) -> DataFrame:
@@ -14,29 +27,53 @@ def source_manifest(files: DataFrame) -> DataFrame:
     hashed once, and never shuffled.
     """
     content = F.col("content").cast("binary")
-    fingerprints = checkpoint(
-        files.select(
-            "file_kind",
-            "file_id",
-            "file_name",
-            "modified_at",
-            F.length(content).cast("long").alias("size_bytes"),
-            F.sha2(content, 256).alias("sha256"),
-        )
-    )
+    measures = {"size_bytes": F.length(content).cast("long"), "sha256": F.sha2(content, 256)}
+    return _with_copies_marked(files.withColumns(measures))
+
+
+def folder_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """The same for all the files in a folder, whatever their names and sizes, with paths as ids."""
+
+    @F.arrow_udf("string")
+    def sha256(paths: pa.Array) -> pa.Array:
+        return pa.array(map(_sha256, paths.to_pylist()), pa.string())
+
+    described = {
+        "file_kind": F.lower(F.regexp_extract("path", r"\.([^./]+)$", 1)),
+        "file_id": F.col("path"),
+        "file_name": F.substring_index("path", "/", -1),
+        "sha256": sha256("path"),
+    }
+    return _with_copies_marked(deal_out(spark, list_files(spark, folder)).withColumns(described))
+
+
+def keep_files(spark: SparkSession, source: str, archive: str) -> None:
+    """Copy a folder's files into another. A retried task writes the same bytes again."""
+    archive = full_path(spark, archive)
+
+    @F.arrow_udf("string")
+    def copy(paths: pa.Array) -> pa.Array:
+        return pa.array([_copy(path, archive) for path in paths.to_pylist()], pa.string())
+
+    copies = deal_out(spark, list_files(spark, source)).select(copy("path"))
+    copies.write.format("noop").mode("append").save()
+
+
+def _with_copies_marked(files: DataFrame) -> DataFrame:
+    fingerprints = checkpoint(files.select(*_FINGERPRINT))
     earliest = F.min(F.struct("modified_at", "file_id"))["file_id"].alias("original")
     return with_group_figures(fingerprints, ("file_kind", "sha256"), earliest).select(
-        *fingerprints.columns, F.nullif("original", "file_id").alias("copy_of")
+        *_FINGERPRINT, F.nullif("original", "file_id").alias("copy_of")
     )
 
 
-def files_in_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder's non-empty files as ``source_manifest`` takes them, identified by their paths."""
-    files = spark.read.format("binaryFile").load(folder)
-    return files.select(
-        F.lower(F.regexp_extract("path", r"\.([^./]+)$", 1)).alias("file_kind"),
-        F.col("path").alias("file_id"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("modificationTime").alias("modified_at"),
-        "content",
-    )
+def _sha256(path: str) -> str:
+    with open_file(path) as file:
+        return hashlib.file_digest(file, "sha256").hexdigest()
+
+
+def _copy(path: str, folder: str) -> str:
+    target = f"{folder}/{path.rpartition('/')[2]}"
+    with open_file(path) as original, create_file(target) as copy:
+        shutil.copyfileobj(original, copy, 1 << 22)
+    return target

@@ -1,101 +1,124 @@
 """Reading raw releases sent as CSV, whose headers drift and whose records can be malformed.
 
 Spark's CSV reader applies one header to all files, can't tell a short record from empty fields, and
-gives a file with quoted line breaks to a single task. So records and fields are cut here with
-built-in functions, and each file is read by its own header.
+gives a file with quoted line breaks to a single task. So files are cut into blocks, which find
+their own records (``csv_blocks``), and each record's fields are cut by its file's own header. Only
+a row per block is ever shuffled, and files and records of every size are read in this one way.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from dataclasses import dataclass
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from waitscope.folders import store
-from waitscope.operators.checkpoints import work_table
-from waitscope.operators.joins import broadcast_if_small
+from waitscope.operators.checkpoints import checkpoint, work_table
 from waitscope.schema import RAW_COLUMNS, RELEASE_HEADERS
-from waitscope.sources.csv_lines import records_from_lines
-from waitscope.sources.headers import missing_headers
+from waitscope.sources.csv_blocks import count_quotes, read_headers, read_records
+from waitscope.sources.file_access import list_files, tasks_for
+from waitscope.sources.headers import with_file_status
+
+BLOCK_BYTES = 64 << 20
+
+# RFC 4180: a comma ends a field unless it stands between quotes.
+_FIELD = r'((?:[^",]++|"[^"]*+")*+),'
+
+_BLOCKS = "path string, start long, end long, quotes long, sound array<boolean>"
+_RECORDS = "path string, layout struct<width: int, places: array<int>>, record binary"
+
 
-CSV_GLOB = "*.[cC][sS][vV]"
+@dataclass(frozen=True)
+class ReleaseCsvs:
+    """Parsed CSV files: one row about each of the ``files``, and their ``records``."""
 
-# Up to this size one task cuts a file, with no shuffle. A larger file is spread over many tasks.
-WHOLE_FILE_BYTES = 32 << 20
+    files: DataFrame
+    records: DataFrame
 
-# RFC 4180: a line feed ends a record, and a comma a field, unless it stands between quotes.
-_RECORD = r'(?:[^"\n]++|"[^"]*+"?)++'
-_FIELD = r'((?:[^",]++|"[^"]*+"?)*+),'
+    def rows(self) -> DataFrame:
+        """The raw rows, with the ``path`` of each; empty fields are null."""
+        return self.records.filter("misfit IS NULL").select("path", *RAW_COLUMNS)
+
+    def malformed(self) -> DataFrame:
+        """The records with more or fewer fields than their file's header."""
+        return self.records.filter("misfit IS NOT NULL").selectExpr("path", "misfit AS record")
+
+    def skipped(self) -> DataFrame:
+        """The files that give no rows, with a ``status`` and the ``reason`` behind it."""
+        return self.files.filter("status IS NOT NULL").select("path", "status", "reason")
 
 
 def read_release_csvs(
-    spark: SparkSession, folder: str, reports: str, whole_file_bytes: int = WHOLE_FILE_BYTES
+    spark: SparkSession, folder: str, reports: str, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """The raw rows of a folder's UTF-8 CSV files, with the ``path`` of each; empty fields are null.
 
-    Files whose header lacks a column are listed in ``<reports>/skipped_csvs``, and records with
-    the wrong number of fields are set aside in ``<reports>/malformed_records``.
+    Files that are empty, have broken quoting or lack a column are listed in
+    ``<reports>/skipped_csvs``. Records with the wrong number of fields are set aside in
+    ``<reports>/malformed_records``.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", CSV_GLOB).load(folder)
-    is_large = F.col("_metadata.file_size") > whole_file_bytes
-    records = _records_of_whole_files(files.filter(~is_large))
-    if large_files := files.filter(is_large).count():
-        lines = spark.read.text(folder, lineSep="\n", pathGlobFilter=CSV_GLOB).filter(is_large)
-        records = records.unionByName(_records_of_split_files(lines, large_files))
-
-    parsed = work_table(
-        records.filter("is_header OR missing_columns = ''")
+    parsed = parse_csvs(spark, list_files(spark, folder, ".csv"), block_bytes)
+    store(parsed.skipped(), f"{reports}/skipped_csvs")
+    store(parsed.malformed(), f"{reports}/malformed_records")
+    return parsed.rows()
+
+
+def parse_csvs(
+    spark: SparkSession, listing: pa.Table, block_bytes: int = BLOCK_BYTES
+) -> ReleaseCsvs:
+    """Parse the listed files. ``block_bytes`` sets the work of one task and never the result."""
+    tasks = tasks_for(spark, listing)
+    blocks = _checked_blocks(spark.createDataFrame(listing), block_bytes, tasks)
+    files = _described_files(blocks, tasks)
+
+    places = [(F.array_position("headers", name) - 1).cast("int") for name in RELEASE_HEADERS]
+    layout = F.struct(F.size("headers").alias("width"), F.array(*places).alias("places"))
+    values = [
+        f"nullif(get(fields, layout.places[{i}]), '') {name}" for i, name in enumerate(RAW_COLUMNS)
+    ]
+    records = (
+        blocks.join(files.filter("status IS NULL").select("path", layout.alias("layout")), "path")
+        .repartition(tasks)
+        .mapInArrow(read_records, _RECORDS)
+        .withColumn("record", F.make_valid_utf8(F.col("record").cast("string")))
         .withColumn("fields", _fields(F.col("record")))
-        .selectExpr(
-            "path",
-            "is_header",
-            "missing_columns",
-            "if(size(fields) = header_fields, NULL, record) AS misfit",
-            *(f"nullif(get(fields, places[{i}]), '') {name}" for i, name in enumerate(RAW_COLUMNS)),
-        )
+        .selectExpr("path", "if(size(fields) = layout.width, NULL, record) AS misfit", *values)
     )
-    skipped = parsed.filter("missing_columns != ''").select("path", "missing_columns")
-    store(skipped, f"{reports}/skipped_csvs")
-    malformed = parsed.filter("misfit IS NOT NULL").selectExpr("path", "misfit AS record")
-    store(malformed, f"{reports}/malformed_records")
-    return parsed.filter("NOT is_header AND misfit IS NULL").select("path", *RAW_COLUMNS)
-
-
-def _records_of_whole_files(files: DataFrame) -> DataFrame:
-    """Every ``record`` of the files, with ``is_header`` and the layout of its file."""
-    text = F.regexp_replace(F.col("content").cast("string"), "^\N{BYTE ORDER MARK}", "")
-    records = F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD), 0), "\r")
-    return (
-        files.select(F.col("_metadata.file_path").alias("path"), records.alias("records"))
-        .transform(_with_layout, F.coalesce(F.get("records", 0), F.lit("")))
-        .select("*", F.posexplode_outer("records").alias("position", "record"))
-        .withColumn("is_header", F.coalesce("position", F.lit(0)) == 0)
-        .drop("records", "position")
+    return ReleaseCsvs(files, work_table(records))
+
+
+def _checked_blocks(files: DataFrame, block_bytes: int, tasks: int) -> DataFrame:
+    """Each block's ``quotes``, whether it starts ``in_quotes``, and whether they are ``sound``."""
+    starts = F.sequence(F.lit(0), F.greatest(F.col("size_bytes") - 1, F.lit(0)), F.lit(block_bytes))
+    so_far = F.sum("quotes").over(Window.partitionBy("path").orderBy("start"))
+    return checkpoint(
+        files.withColumn("start", F.explode(starts))
+        .select("path", "start", F.least(F.col("start") + block_bytes, "size_bytes").alias("end"))
+        .repartition(tasks)
+        .mapInArrow(count_quotes, _BLOCKS)
+        .withColumn("in_quotes", (so_far - F.col("quotes")) % 2 == 1)
+        .withColumn("sound", F.expr("sound[int(in_quotes)]"))
     )
 
 
-def _records_of_split_files(lines: DataFrame, file_count: int) -> DataFrame:
-    """The same for large files, which are read as lines."""
-    records = records_from_lines(lines)
-    layouts = _with_layout(records.filter("is_header"), F.col("record")).drop("record", "is_header")
-    return records.join(broadcast_if_small(layouts, file_count), "path")
-
-
-def _with_layout(rows: DataFrame, header: Column) -> DataFrame:
-    """Add what the header says: its size, the columns it lacks and the ``places`` of the nine."""
-    names = F.col("names")
-    places = [(F.array_position(names, name) - 1).cast("int") for name in RELEASE_HEADERS]
-    layout = {
-        "header_fields": F.size(names),
-        "missing_columns": missing_headers(names),
-        "places": F.array(*places),
-    }
-    return rows.withColumn("names", _fields(header)).withColumns(layout).drop("names")
+def _described_files(blocks: DataFrame, tasks: int) -> DataFrame:
+    damage = F.when(~F.col("sound"), "broken quoting").when(F.col("header").isNull(), "no records")
+    headers = _fields(F.make_valid_utf8(F.col("header").cast("string")))
+    return checkpoint(
+        blocks.groupBy("path")
+        .agg(F.expr("every(sound) AND sum(quotes) % 2 = 0 AS sound"))
+        .repartition(tasks)
+        .mapInArrow(read_headers, "path string, sound boolean, header binary")
+        .select("path", damage.alias("damage"), headers.alias("headers"))
+        .transform(with_file_status)
+    )
 
 
 def _fields(record: Column) -> Column:
-    """The unquoted fields of a record, which may still end in the CR of a CRLF."""
-    text = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
-    as_written = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_FIELD))
+    """The unquoted fields of a record."""
+    as_written = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD))
     return F.when(record.contains('"'), F.transform(as_written, _unquoted)).otherwise(
-        F.split(text, ",")
+        F.split(record, ",")
     )
 
 

@@ -13,15 +13,15 @@ from waitscope.operators.checkpoints import work_table
 from waitscope.operators.cleaning import clean, row_kind_counts, row_rules
 from waitscope.schema import RAW_COLUMNS, RAW_SCHEMA, RELEASE_HEADERS, YEAR
 from waitscope.settings import DEFAULTS, Settings
-from waitscope.sources.headers import header_findings, missing_headers
+from waitscope.sources.file_access import deal_out, list_files
+from waitscope.sources.headers import header_findings, with_file_status
 from waitscope.sources.xlsx import decode_batches
 
-WORKBOOK_GLOB = "*.[xX][lL][sS][xX]"
-
 # A record without a sheet row describes its file; the others are the file's rows.
 _RECORD_SCHEMA = StructType(
     [
         StructField("path", StringType()),
+        StructField("sha256", StringType()),
         StructField("damage", StringType()),
         StructField("headers", ArrayType(StringType())),
         StructField("row_count", LongType()),
@@ -42,16 +42,17 @@ def read_workbooks(spark: SparkSession, folder: str, reports: str) -> DataFrame:
 
 
 def workbook_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``path`` and ``content`` of a folder's workbooks. Spark passes over empty files."""
-    return spark.read.format("binaryFile").option("pathGlobFilter", WORKBOOK_GLOB).load(folder)
+    """The ``path`` of every workbook in a folder, whatever its name or size."""
+    return deal_out(spark, list_files(spark, folder, ".xlsx"))
 
 
 def decode_workbooks(files: DataFrame) -> DataFrame:
-    """Decode ``path, content`` rows on the executors, into the records behind ``Workbooks``."""
+    """Decode each row's ``content``, or else the file at its ``path``, for ``Workbooks``."""
     decode = partial(
         decode_batches, headers=RELEASE_HEADERS, schema=to_arrow_schema(_RECORD_SCHEMA)
     )
-    return files.select("path", "content").mapInArrow(decode, _RECORD_SCHEMA)
+    given = [name for name in ("path", "content") if name in files.columns]
+    return files.select(given).mapInArrow(decode, _RECORD_SCHEMA)
 
 
 @dataclass(frozen=True)
@@ -60,6 +61,11 @@ class Workbooks:
 
     records: DataFrame
 
+    @property
+    def files(self) -> DataFrame:
+        """A row about each workbook, with a ``status`` and ``reason`` if it gives no rows."""
+        return with_file_status(self.records.filter("sheet_row IS NULL"))
+
     def rows(self) -> DataFrame:
         """The raw rows of every readable workbook with all nine headers, and where each stood."""
         rows = self.records.filter("sheet_row IS NOT NULL")
@@ -67,11 +73,11 @@ class Workbooks:
 
     def skipped(self) -> DataFrame:
         """The workbooks that give no rows, with a ``status`` and the ``reason`` behind it."""
-        return self._files().filter("status IS NOT NULL").select("path", "status", "reason")
+        return self.files.filter("status IS NOT NULL").select("path", "status", "reason")
 
     def schema_check(self) -> DataFrame:
         """Each workbook's size, and the columns it lacks, adds or reorders."""
-        return self._files().select(
+        return self.files.select(
             "path",
             F.col("damage").isNull().alias("readable"),
             F.array_size("headers").alias("column_count"),
@@ -89,7 +95,7 @@ class Workbooks:
         decoded = F.col("status").isNull()
         verdict = F.when(F.col("invalid_rows") > 0, "invalid_rows").otherwise("loaded")
         return (
-            self._files()
+            self.files
             .join(counted, "path", "left")
             .select(
                 "path",
@@ -110,12 +116,3 @@ class Workbooks:
         """
         accepted = self.rows().join(load_log.filter("status != 'loaded'"), "path", "anti")
         return clean(accepted, settings).hint("rebalance", YEAR)
-
-    def _files(self) -> DataFrame:
-        damaged, missing = F.col("damage").isNotNull(), missing_headers(F.col("headers"))
-        return self.records.filter("sheet_row IS NULL").withColumns(
-            {
-                "status": F.when(damaged, "unreadable").when(missing != "", "bad_header"),
-                "reason": F.coalesce("damage", F.concat(F.lit("missing "), missing)),
-            }
-        )

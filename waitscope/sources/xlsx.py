@@ -4,6 +4,7 @@ Spark has no reader for the format. A file can't be split, but the format limits
 million rows, which bounds the work of one task.
 """
 
+import hashlib
 import io
 import posixpath
 import re
@@ -17,6 +18,8 @@ from zipfile import BadZipFile, ZipFile
 import pyarrow as pa
 from pyspark import cloudpickle
 
+from waitscope.sources.file_access import open_file
+
 # Tasks carry this module's code with them, so executors needn't have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -42,35 +45,57 @@ _BATCH_ROWS = 10_000
 def decode_batches(
     files: Iterable[pa.RecordBatch], headers: Sequence[str], schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
-    """Turn batches of ``path, content`` into batches of the records of ``_decode``."""
-    records = []
+    """Turn batches of ``path``, with or without ``content``, into records of files and rows."""
+    held, size = [], 0
     for batch in files:
-        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            for record in _decode(content.as_py(), headers):
-                records.append({"path": path, **record})
-                if len(records) == _BATCH_ROWS:
-                    yield pa.RecordBatch.from_pylist(records, schema)
-                    records = []
-    if records:
-        yield pa.RecordBatch.from_pylist(records, schema)
-
-
-def _decode(content: bytes, wanted: Sequence[str]) -> Iterator[dict]:
-    """One record about the file, then one per row if all the wanted headers are present."""
+        for place, path in enumerate(batch["path"].to_pylist()):
+            if "content" in batch.schema.names:
+                content = batch["content"][place].as_py()
+            else:
+                with open_file(path) as file:
+                    content = file.read()
+            for records in _decode(path, content, headers, schema):
+                held.append(records)
+                if (size := size + len(records)) >= _BATCH_ROWS:
+                    yield pa.concat_batches(held)
+                    held, size = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _decode(
+    path: str, content: bytes, wanted: Sequence[str], schema: pa.Schema
+) -> list[pa.RecordBatch]:
+    """One record about the file, then one per row if all the wanted headers are present.
+
+    Damage anywhere withdraws every row, so rows are held, in columnar form, until the sheet ends.
+    """
+    about = {"path": path, "sha256": hashlib.sha256(content).hexdigest()}
+    header, columns, row_count, rows, batches = [], None, 0, [], []
     try:
-        rows = dict(_first_sheet(content))
+        for number, cells in _first_sheet(content):
+            if number == 1:
+                header = sorted(cells.items())
+                leftmost = {text: column for column, text in reversed(header)}
+                columns = [leftmost.get(name) for name in wanted]
+                continue
+            row_count += 1
+            if columns and all(columns) and any(values := [cells.get(at) for at in columns]):
+                rows.append((path, number, *values))
+            if len(rows) == _BATCH_ROWS:
+                batches.append(_as_batch(rows, wanted, schema))
+                rows = []
+        batches.append(_as_batch(rows, wanted, schema))
+        about |= {"headers": [text for _, text in header], "row_count": row_count}
     except _DAMAGE as error:
-        yield {"damage": f"{type(error).__name__}: {error}"}
-        return
-    header = sorted(rows.pop(1, {}).items())
-    yield {"headers": [text for _, text in header], "row_count": len(rows)}
-
-    leftmost = {text: column for column, text in reversed(header)}
-    if all(name in leftmost for name in wanted):
-        for number, cells in rows.items():
-            values = {name.lower(): cells.get(leftmost[name]) for name in wanted}
-            if any(values.values()):
-                yield {"sheet_row": number, **values}
+        about["damage"], batches = f"{type(error).__name__}: {error}", []
+    return [pa.RecordBatch.from_pylist([about], schema), *batches]
+
+
+def _as_batch(rows: list[tuple], wanted: Sequence[str], schema: pa.Schema) -> pa.RecordBatch:
+    columns = dict(zip(("path", "sheet_row", *map(str.lower, wanted)), zip(*rows)))
+    arrays = [columns.get(field.name, pa.nulls(len(rows), field.type)) for field in schema]
+    return pa.RecordBatch.from_arrays(arrays, schema=schema)
 
 
 def _first_sheet(content: bytes) -> Iterator[tuple[int, dict[int, str]]]:
