@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from waitscope.analyses.volumes import volume_tiles
 from waitscope.functions.measures import sum_or_zero, volume_totals, weighted_means, weighted_sums
 from waitscope.operators.joins import join_on
-from waitscope.operators.reuse import shared
+from waitscope.operators.reuse import sealed
 from waitscope.operators.selection import named_procedures, reportable_rows
 from waitscope.schema import AUTHORITY, PERIOD, PERIOD_COLUMNS, PROCEDURE, YEAR
 from waitscope.settings import DEFAULTS, Settings
 
 _GROUP = (PROCEDURE, AUTHORITY, *PERIOD_COLUMNS)
+_SHORT_HASH_BITS = 10
 
 
 def compliance_all_procedures(fact: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -27,20 +28,19 @@ def benchmark_compliance(fact: DataFrame, settings: Settings = DEFAULTS) -> Data
 
     High-volume means the top tile by waiting in ``volume_year``, and applies to all years.
     Suppressed rows count towards that volume but not towards the waits.
+
+    The cohort comes from a scan of that one year. Its short hashes, of which there is a fixed
+    number, drop the other procedures' rows in the scan, without a shuffle or an unmeasured
+    broadcast. The exact join then has only aggregated rows to check.
     """
-    groups = shared(
-        named_procedures(fact, settings)
-        .groupBy(*_GROUP, "percentile_suppressed")
-        .agg(*volume_totals(), *weighted_sums())
-    )
-    volume_year = groups.filter(F.col(YEAR) == settings.volume_year)
-    cohort = (
-        volume_tiles(volume_year.withColumnRenamed("total_waiting", "waiting"), settings)
-        .filter("high_volume")
-        .select(PROCEDURE)
-    )
-    rated = join_on(groups.filter("NOT percentile_suppressed"), cohort, [PROCEDURE], "semi")
-    return _with_verdicts(rated, settings).orderBy(PERIOD, PROCEDURE, F.asc_nulls_last(AUTHORITY))
+    volume_year = named_procedures(fact, settings).filter(F.col(YEAR) == settings.volume_year)
+    cohort = volume_tiles(volume_year, settings).filter("high_volume").select(PROCEDURE)
+    short_hash = F.shiftright(F.hash(PROCEDURE), 32 - _SHORT_HASH_BITS)
+    likely = F.array_contains(cohort.agg(F.collect_set(short_hash)).scalar(), F.col("short_hash"))
+    hashed = sealed(fact.withColumn("short_hash", short_hash), ["short_hash"], fact.columns)
+    rated = compliance_all_procedures(hashed.filter(likely), settings)
+    in_cohort = join_on(rated, cohort, [PROCEDURE], "semi")
+    return in_cohort.orderBy(PERIOD, PROCEDURE, F.asc_nulls_last(AUTHORITY))
 
 
 def compliance_rate(

@@ -1,8 +1,9 @@
 """The fact table and the five analyses as named views, for analysts who write SQL."""
 
+from collections.abc import Collection
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waitscope.analyses.compliance import benchmark_compliance
@@ -11,7 +12,7 @@ from waitscope.analyses.recovery import backlog_recovery
 from waitscope.analyses.regional import regional_wait_times
 from waitscope.analyses.volumes import procedure_volume_trends
 from waitscope.operators.histograms import with_rank
-from waitscope.schema import AUTHORITY, COUNTS, PERIOD
+from waitscope.schema import AUTHORITY, COUNTS, PERIOD, YEAR
 from waitscope.settings import DEFAULTS, Settings
 
 FACT_VIEW = "fact_surgical_waits"
@@ -24,11 +25,18 @@ ANALYSIS_VIEWS = {
 }
 
 
-def register_views(fact: DataFrame, settings: Settings = DEFAULTS) -> None:
-    """Create or replace the six views in the session. They are computed when read."""
-    fact.createOrReplaceTempView(FACT_VIEW)
-    for name, analysis in ANALYSIS_VIEWS.items():
-        analysis(fact, settings).createOrReplaceTempView(name)
+def register_views(
+    fact: DataFrame, settings: Settings = DEFAULTS, years: Collection[int] = ()
+) -> None:
+    """Create or replace the six views in the session. They are computed when read.
+
+    With ``years`` they hold only the rows of those fiscal years. The regional, compliance and
+    outlier views then skip the other years' files, as they do under a filter on
+    ``fiscal_year_start``.
+    """
+    views = {name: analysis(fact, settings) for name, analysis in ANALYSIS_VIEWS.items()}
+    for name, rows in {FACT_VIEW: fact, **views}.items():
+        (rows.filter(F.col(YEAR).isin(*years)) if years else rows).createOrReplaceTempView(name)
 
 
 def measure_views(spark: SparkSession) -> DataFrame:
@@ -36,12 +44,28 @@ def measure_views(spark: SparkSession) -> DataFrame:
 
     def measure(name: str) -> DataFrame:
         view = spark.table(name)
-        prefix = next(p for p in ("", "total_", "annual_") if f"{p}waiting" in view.columns)
         return view.agg(
             F.lit(name).alias("object_name"),
             F.count("*").alias("row_count"),
             F.lit(len(view.columns)).alias("column_count"),
-            *(F.sum(prefix + count).alias(f"total_{count}") for count in COUNTS),
+            *_volume_sums(view),
+        )
+
+    return reduce(DataFrame.union, map(measure, (FACT_VIEW, *ANALYSIS_VIEWS)))
+
+
+def yearly_contents(spark: SparkSession, database: str) -> DataFrame:
+    """The rows, flagged rows and totals per year of the six objects in a catalog's database."""
+
+    def measure(name: str) -> DataFrame:
+        view = spark.sql("SELECT * FROM IDENTIFIER(:name)", args={"name": f"{database}.{name}"})
+        return view.groupBy(F.lit(name).alias("object_name"), YEAR).agg(
+            F.count("*").alias("row_count"),
+            *(
+                F.count_if(F.col(f"{kind}_flag").cast("boolean")).alias(f"{kind}_rows")
+                for kind in ("covid", "provisional")
+            ),
+            *_volume_sums(view),
         )
 
     return reduce(DataFrame.union, map(measure, (FACT_VIEW, *ANALYSIS_VIEWS)))
@@ -66,3 +90,8 @@ def regional_gap_ranking(spark: SparkSession, fiscal_year: str) -> DataFrame:
     ranked = with_rank(gaps, ["fiscal_year"], -F.col("gap_vs_provincial_p50_days"), "gap_rank")
     in_order = ranked.orderBy(F.asc_nulls_last("gap_rank"), AUTHORITY, "quarter")
     return in_order.select(*gaps.columns, "gap_rank")
+
+
+def _volume_sums(view: DataFrame) -> list[Column]:
+    prefix = next(p for p in ("", "total_", "annual_") if f"{p}waiting" in view.columns)
+    return [F.sum(prefix + count).alias(f"total_{count}") for count in COUNTS]
