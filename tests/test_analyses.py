@@ -1,5 +1,6 @@
 """Examples worked out by hand, which guard against a misreading shared with the SQL statements."""
 
+import random
 import statistics
 from collections import defaultdict
 from fractions import Fraction
@@ -12,11 +13,12 @@ from waitscope import Settings
 from waitscope.analyses import queries
 from waitscope.analyses.compliance import benchmark_compliance, compliance_all_procedures
 from waitscope.analyses.outliers import hospital_outliers
-from waitscope.analyses.reclassification import reclassification_adjusted_trends
+from waitscope.analyses.reclassification import debut_origins, reclassification_adjusted_trends
 from waitscope.analyses.recovery import backlog_recovery
 from waitscope.analyses.regional import regional_wait_times
 from waitscope.analyses.robust_outliers import clipped_outliers
 from waitscope.analyses.volumes import procedure_volume_trends
+from waitscope.catalog import run_report
 from waitscope.quality.queries import anomalous_rows
 from waitscope.schema import HOSPITAL, LABELS, PERIOD, PROCEDURE, YEAR
 from waitscope.statements import statement
@@ -60,6 +62,33 @@ def test_weighted_means_stay_exact_with_enormous_counts(spark):
     assert values(regional_wait_times(fact(spark, rows)), "weighted_avg_p50") == [10.1, 10.0]
 
 
+def test_a_wait_too_long_for_exact_sums_still_gives_figures(spark):
+    rows = fact(spark, [row(hospital=n, p50=p50) for n, p50 in enumerate(["1e18", *[10] * 9])])
+    assert values(regional_wait_times(rows), "weighted_avg_p50") == [pytest.approx(1e17)]
+    verdicts = values(compliance_all_procedures(rows), "p50_compliant", "p90_compliant")
+    assert verdicts == [(False, True)]
+    scored = values(hospital_outliers(rows), "deviation_from_avg_pct", "z_score_p50")
+    assert scored == [(900.0, 2.85)] + [(-100.0, -0.32)] * 9
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        *("regional_gap_trend", "mix_adjusted_waits", "headline_kpis", "dashboard_rollups"),
+        *("hospital_outliers", "hospital_scorecard", "quartile_outliers", "clipped_outliers"),
+        *("wait_spikes", "boundary_adjusted_trends", "hospital_wait_effects"),
+    ],
+)
+def test_no_finite_wait_stops_an_analysis(spark, name):
+    waits = ["1e18", "-1e18", "1e9", "1e40", "1e200", "1.7e308"]
+    rows = [
+        row(2010 + year, authority=place % 2, hospital=place, p50=wait, p90=wait, completed=10**15)
+        for year, extreme in enumerate(waits)
+        for place, wait in enumerate([extreme, *range(1, 13)])
+    ]
+    run_report(name, fact(spark, rows), Settings()).collect()
+
+
 def test_trends_look_back_by_year_and_not_by_position(spark):
     waiting = {2015: 200, 2016: 0, 2020: 250, 2021: 40, 2022: 10}
     result = procedure_volume_trends(fact(spark, [row(y, waiting=w) for y, w in waiting.items()]))
@@ -173,6 +202,39 @@ def test_other_debuts_are_not_restated(spark, reported):
     assert adjusted(spark, reported) == unchanged
 
 
+def quarterly(spark, waiting: dict[str, list[float | None]]):
+    """Fact rows for lists given quarter by quarter from 2010."""
+    rows = [
+        row(2010 + index // 4, f"Q{index % 4 + 1}", procedure=procedure, waiting=round(count))
+        for procedure, counts in waiting.items()
+        for index, count in enumerate(counts)
+        if count is not None
+    ]
+    return fact(spark, rows)
+
+
+def test_debuts_in_successive_quarters_take_nothing_from_a_level_residual(spark):
+    waiting = {RESIDUAL: [100] * 4, "Hip": [60] * 4, "Eye": [None] + [40] * 3}
+    rows = quarterly(spark, waiting | {"Ear": [None, None, 40, 40]})
+    assert set(values(reclassification_adjusted_trends(rows), "reclassified_waiting")) == {0}
+
+
+def test_a_lasting_move_is_told_from_noise_and_from_a_passing_dip(spark):
+    chance = random.Random(0)
+
+    def noisy(level: float, start: int = 0) -> list[float | None]:
+        seasons = (1 + 0.1 * (index % 4) for index in range(start, 60))
+        return [None] * start + [level * season * chance.gauss(1, 0.02) for season in seasons]
+
+    waiting = {"Hip": noisy(9000), "Moved": noisy(3000, 20), "In a dip": noisy(2000, 40)}
+    waiting |= {f"New {start}": noisy(500, start) for start in (3, 9, 14, 27, 33, 47, 52, 58)}
+    course = [1] * 20 + [0.7] * 20 + [0.5] * 2 + [0.7] * 18
+    waiting[RESIDUAL] = [count * share for count, share in zip(noisy(10_000), course)]
+    moved = dict(values(debut_origins(quarterly(spark, waiting)), PROCEDURE, "moved_waiting"))
+    assert moved.pop("Moved") == pytest.approx(3000, rel=0.15)
+    assert set(moved.values()) == {0}
+
+
 def test_restating_keeps_every_yearly_total(spark, sample_tables):
     result = queries.reclassification_adjusted_trends(spark, sample_tables)
     totals = result.groupBy(YEAR).sum("reported_waiting", "adjusted_waiting").collect()

@@ -13,7 +13,7 @@ from waitscope.analyses.views import ANALYSIS_VIEWS, register_views
 from waitscope.catalog import run_report
 from waitscope.folders import store
 from waitscope.quality.queries import category_coverage, spot_check_sample
-from waitscope.schema import HOSPITAL, P50, RAW_COLUMNS, YEAR
+from waitscope.schema import HOSPITAL, P50, PROCEDURE, RAW_COLUMNS, YEAR
 from waitscope.sources.fact_table import write_fact
 from waitscope.sources.tables import current_fact
 
@@ -57,7 +57,8 @@ def test_cleaning_needs_no_shuffle_and_no_python(spark, odd_tables, final_plan):
 @pytest.mark.parametrize(
     "name",
     [
-        *(analysis.__name__ for analysis in ANALYSIS_VIEWS.values()),
+        *("backlog_recovery", "regional_wait_times", "procedure_volume_trends"),
+        *("hospital_outliers", "compliance_all_procedures", "boundary_adjusted_trends"),
         *("mix_adjusted_waits", "quartile_outliers", "hospital_scorecard", "dashboard_rollups"),
     ],
 )
@@ -102,6 +103,30 @@ def test_a_filter_on_the_year_reads_only_its_folder(spark, stored, options, fina
     assert "Not(EqualTo(procedure_group,All Other Procedures))" in scan
 
 
+def test_a_year_scope_prunes_a_query_by_the_years_label(spark, stored, options, final_plan):
+    options({"spark.sql.maxMetadataStringLength": "1000"})
+    register_views(stored, years=[2023])
+    plan = final_plan(spark.sql("FROM view_regional_wait_times |> WHERE fiscal_year = '2023/24'"))
+    (scan,) = re.findall("FileScan.*", plan)
+    assert re.search(r"PartitionFilters: \[[^]]*= 2023", scan)
+
+
+def test_compliance_reads_one_year_for_its_cohort_and_filters_its_scan(
+    spark, stored, options, capsys
+):
+    options({"spark.sql.maxMetadataStringLength": "1000"})
+    register_views(stored)
+    view = spark.table("view_benchmark_compliance")
+    view.filter(f"{YEAR} = 2024 AND {PROCEDURE} = 'Hip'").explain()
+    plan = capsys.readouterr().out
+    (body,) = (scan for scan in re.findall("FileScan.*", plan) if P50 in scan)
+    assert re.search(r"PartitionFilters: \[[^]]*= 2024", body)
+    assert "EqualTo(procedure_group,Hip)" in body
+    assert re.search(r"partial_sum.*\n(?:.*Project.*\n)?.*Filter .*array_contains\(Subquery", plan)
+    for scan in re.findall("FileScan.*", plan):
+        assert scan == body or re.search(r"PartitionFilters: \[[^]]*= 2023", scan)
+
+
 def test_a_hot_peer_group_is_split_when_its_figures_cannot_be_broadcast(spark, options, final_plan):
     options(
         {

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from waitscope.analyses import (
+    boundaries,
     compliance,
     dashboard,
     outliers,
@@ -16,6 +17,7 @@ from waitscope.analyses import (
 )
 from waitscope.folders import store
 from waitscope.operators.checkpoints import work_folder
+from waitscope.operators.cleaning import clean
 from waitscope.sources.fact_table import write_fact
 from waitscope.sources.tables import current_fact, read_table
 
@@ -62,6 +64,11 @@ def mix_adjusted_waits(spark: SparkSession, data_dir: str) -> DataFrame:
     return regional.mix_adjusted_waits(current_fact(spark, data_dir))
 
 
+def boundary_adjusted_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each authority's history as reported, and as restated on today's boundaries."""
+    return boundaries.boundary_adjusted_trends(current_fact(spark, data_dir))
+
+
 def per_capita_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backlog and surgeries per 100,000 residents, by authority and year."""
     population = read_table(spark, data_dir, "area_population")
@@ -93,6 +100,17 @@ def reclassification_adjusted_trends(spark: SparkSession, data_dir: str) -> Data
     return reclassification.reclassification_adjusted_trends(current_fact(spark, data_dir))
 
 
+def regrouped_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same restated trends for the programme whose procedure list grew over the years."""
+    fact = clean(read_table(spark, data_dir, "regrouped_release"))
+    return reclassification.reclassification_adjusted_trends(fact)
+
+
+def regrouped_debuts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each of that programme's new procedures came out of the residual group."""
+    return reclassification.debut_origins(clean(read_table(spark, data_dir, "regrouped_release")))
+
+
 def benchmark_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
     """High-volume procedures against the wait targets, per authority and quarter."""
     return compliance.benchmark_compliance(current_fact(spark, data_dir))

@@ -1,10 +1,10 @@
 """Procedures that get a name of their own mid-series, after years inside the residual group."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waitscope.analyses.volumes import growth_pct, years_earlier
-from waitscope.functions.fiscal import index_of_period, period_of_index, year_of_index
+from waitscope.functions.fiscal import MAX_QUARTERS, index_of_period, period_of_index, year_of_index
 from waitscope.functions.measures import sum_or_zero
 from waitscope.functions.text import fold_spelling
 from waitscope.operators.checkpoints import checkpoint
@@ -13,6 +13,13 @@ from waitscope.operators.selection import having, is_named_procedure, named_proc
 from waitscope.schema import PERIOD, PROCEDURE, YEAR
 from waitscope.settings import DEFAULTS, Settings
 
+# A fall of the residual group counts if it is this many standard deviations of its usual steps,
+# and if half of it is still there over the quarters on either side.
+_DEVIATIONS = 3
+_QUARTERS_AROUND = 8
+# A normal distribution's standard deviation, in median absolute deviations.
+_DEVIATION_PER_MEDIAN = 1.4826
+
 
 def late_starting_procedures(fact: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Procedures that first appear after the table's first quarter.
@@ -39,28 +46,42 @@ def late_starting_procedures(fact: DataFrame, settings: Settings = DEFAULTS) ->
     )
 
 
+def debut_origins(fact: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """How much of each late starter's first list left the residual group, and how much is new.
+
+    Cases have moved only if the residual group falls in that quarter, against the procedures that
+    were there before and after, by more than it usually varies, and stays down. No more move than
+    it lost or than the debuts hold, and debuts of one quarter share the loss by size. A fall in the
+    table's last quarter is taken to last. A respelling of an old name is no debut.
+    """
+    quarterly = _with_debuts(fact, settings)
+    moved = F.round(F.expr("lost * waiting / debuts")).cast("long")
+    return (
+        quarterly.filter("is_debut AND waiting > 0")
+        .filter(F.col("index") > quarterly.agg(F.min("index")).scalar())
+        .join(_residual_losses(quarterly, settings), "index")
+        .select(
+            PROCEDURE,
+            period_of_index(F.col("index")).alias("first_period"),
+            F.col("waiting").alias("first_waiting"),
+            moved.alias("moved_waiting"),
+            (F.col("waiting") - moved).alias("new_waiting"),
+        )
+    )
+
+
 def reclassification_adjusted_trends(fact: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Yearly waiting per procedure, restated as if today's names had always been in use.
 
-    When a procedure makes its debut, as many of its cases as the residual group lost that quarter
-    are taken to have moved. Their share of the old residual group is carried back over all earlier
-    quarters and taken off the residual, so each year's total stays as reported. A debut that leaves
-    the residual untouched is new activity and is not restated, nor is a respelling of an old name.
+    The cases that ``debut_origins`` finds to have moved are carried back over all earlier quarters,
+    as a share of the old residual group, and taken off that group. So each year's total stays as
+    reported, and new activity is not restated.
 
     One row per procedure (the residual included) and year, with the reported, reclassified and
     adjusted waiting, the growth over ``trend_years`` before and after adjustment, and the
     ``first_period`` in which the procedure was reported. Figures before that are estimates.
     """
-    same_spelling = Window.partitionBy(fold_spelling(F.col(PROCEDURE)))
-    is_debut = (
-        is_named_procedure(settings)
-        & (F.col(PROCEDURE) != "")
-        & (F.col("index") == F.min("index").over(same_spelling))
-    )
-    quarterly = checkpoint(
-        _quarterly_waiting(having(fact, PROCEDURE)).withColumn("is_debut", is_debut)
-    )
-
+    quarterly = _with_debuts(fact, settings)
     both_sides = F.array(
         F.struct(PROCEDURE, "moved"),
         F.struct(
@@ -105,23 +126,54 @@ def _with_quarter_before(quarters: DataFrame) -> DataFrame:
     return quarters.join(shifted, "index", "left")
 
 
+def _with_debuts(fact: DataFrame, settings: Settings) -> DataFrame:
+    """Each procedure's quarters, with ``is_debut`` and the ``waiting_before`` them."""
+    same_spelling = Window.partitionBy(fold_spelling(F.col(PROCEDURE)))
+    quarter_before = Window.partitionBy(PROCEDURE).orderBy("index").rangeBetween(-1, -1)
+    is_debut = (
+        is_named_procedure(settings)
+        & (F.col(PROCEDURE) != "")
+        & (F.col("index") == F.min("index").over(same_spelling))
+    )
+    history = {"is_debut": is_debut, "waiting_before": F.max("waiting").over(quarter_before)}
+    return checkpoint(_quarterly_waiting(having(fact, PROCEDURE)).withColumns(history))
+
+
 def _residual_losses(quarterly: DataFrame, settings: Settings) -> DataFrame:
-    """Per quarter: the ``residual``, the size of its ``debuts`` and the ``lost_share`` they took.
+    """Per quarter: the ``residual``, its ``debuts``, and the cases and the share ``lost`` to them.
 
-    The residual is expected to move in step with the established procedures, so that a seasonal
-    dip isn't mistaken for reclassification.
+    The residual is expected to move in step with the procedures present in both quarters, so that a
+    seasonal dip isn't mistaken for reclassification. Its ``step`` is the log of how far it strays.
     """
-    named, debut, waiting = is_named_procedure(settings), F.col("is_debut"), F.col("waiting")
+    named, waiting, before = is_named_procedure(settings), F.col("waiting"), F.col("waiting_before")
+    in_both = named & (waiting > 0) & (before > 0)
+    trend = F.coalesce(F.sum(F.when(in_both, waiting)) / F.sum(F.when(in_both, before)), F.lit(1.0))
     quarters = quarterly.groupBy("index").agg(
         sum_or_zero(F.when(~named & (waiting > 0), waiting)).alias("residual"),
-        sum_or_zero(F.when(debut & (waiting > 0), waiting)).alias("debuts"),
-        F.sum(F.when(named & ~debut, waiting)).alias("established"),
+        sum_or_zero(F.when(F.col("is_debut") & (waiting > 0), waiting)).alias("debuts"),
+        (F.max(F.when(~named & (before > 0), before)) * trend).alias("expected"),
     )
-    expected = F.expr("before.residual * coalesce(try_divide(established, before.established), 1)")
-    lost = F.least(F.greatest(expected - F.col("residual"), F.lit(0.0)), "debuts")
-    lost_share = F.coalesce(F.try_divide(lost, F.col("residual") + lost), F.lit(0.0))
-    return _with_quarter_before(quarters).select(
-        "index", "residual", "debuts", lost_share.alias("lost_share")
+
+    # These windows hold one row per quarter.
+    calendar = Window.partitionBy(F.col("index").isNull()).orderBy("index")
+
+    def median(value: Column, first: int, last: int) -> Column:
+        return F.percentile(value, 0.5).over(calendar.rowsBetween(first, last))
+
+    step, level, has_debut = F.col("step"), F.col("level"), F.col("debuts") > 0
+    usual = median(F.when(~has_debut, F.abs(step)), -MAX_QUARTERS, MAX_QUARTERS)
+    stands_out = -step > _DEVIATIONS * _DEVIATION_PER_MEDIAN * F.zeroifnull(usual)
+    # The residual's course without its falls at debuts, so that one can't vouch for another.
+    course = F.sum(F.when(~has_debut | (step > 0), F.zeroifnull(step)).otherwise(0)).over(calendar)
+    rebound = median(level, 1, _QUARTERS_AROUND) - median(level, -_QUARTERS_AROUND, -1)
+    lasts = F.zeroifnull(rebound) < -step / 2
+    loss = F.least(F.col("expected") - F.col("residual"), "debuts")
+    return (
+        quarters.withColumn("step", F.log1p("residual") - F.log1p("expected"))
+        .withColumn("level", course)
+        .withColumn("lost", F.when(stands_out & lasts, loss).otherwise(0.0))
+        .withColumn("lost_share", F.expr("zeroifnull(try_divide(lost, residual + lost))"))
+        .select("index", "residual", "debuts", "lost", "lost_share")
     )
 
 

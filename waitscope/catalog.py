@@ -7,6 +7,7 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from waitscope.analyses import (
+    boundaries,
     compliance,
     dashboard,
     outliers,
@@ -33,10 +34,12 @@ FACT_REPORTS = {
         regional.regional_wait_times,
         regional.regional_gap_trend,
         regional.mix_adjusted_waits,
+        boundaries.boundary_adjusted_trends,
         volumes.procedure_volume_trends,
         volumes.high_volume_procedures,
         volumes.top_procedures_by_hospital,
         reclassification.late_starting_procedures,
+        reclassification.debut_origins,
         reclassification.reclassification_adjusted_trends,
         compliance.benchmark_compliance,
         compliance.compliance_all_procedures,
