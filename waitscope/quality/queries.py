@@ -5,9 +5,18 @@ from pyspark.sql import functions as F
 
 from waitscope.folders import store
 from waitscope.operators.checkpoints import work_folder
-from waitscope.quality import continuity, labels, quick_look, raw_profile, suppression, validation
+from waitscope.plans.background import background_steps
+from waitscope.quality import (
+    continuity,
+    labels,
+    profiles,
+    quick_look,
+    raw_profile,
+    suppression,
+    validation,
+)
 from waitscope.sources.fact_table import write_fact
-from waitscope.sources.tables import current_fact, current_release
+from waitscope.sources.tables import current_fact, current_release, prior_release
 
 
 def release_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +35,17 @@ def inspect_release(spark: SparkSession, data_dir: str) -> DataFrame:
     return store(profile, work_folder(spark, "profile"))
 
 
+def profile_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store both releases' profiles, and compare the new one with the prior one as stored."""
+    folder = work_folder(spark, "profiles")
+    with background_steps(spark) as start:
+        start(profiles.store_profile, prior_release(spark, data_dir), f"{folder}/prior")
+        new = profiles.store_profile(current_release(spark, data_dir), f"{folder}/current")
+    baseline = profiles.read_profile(spark, f"{folder}/prior")
+    store(profiles.column_drift(baseline, new), f"{folder}/column_drift")
+    return profiles.profile_drift(baseline, new)
+
+
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nulls and blanks in each raw column."""
     return raw_profile.null_profile(current_release(spark, data_dir))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waitscope.functions.measures import count_where, sum_or_zero
@@ -85,8 +85,12 @@ def null_profile(raw: DataFrame, columns: Sequence[str] = RAW_COLUMNS) -> DataFr
             for name in columns
         ],
     )
-    basis_points = rounded_ratio(wide(F.col("null_count")) * 10_000, F.col("row_count"))
-    return counts.withColumn("null_rate_pct", basis_points / 100)
+    return counts.withColumn("null_rate_pct", null_rate_pct(F.col("row_count")))
+
+
+def null_rate_pct(rows: Column) -> Column:
+    """The column ``null_count`` as a percentage of the rows, at two decimals."""
+    return rounded_ratio(wide(F.col("null_count")) * 10_000, rows) / 100
 
 
 def subtotal_label_counts(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -112,19 +116,24 @@ def subtotal_label_counts(raw: DataFrame, settings: Settings = DEFAULTS) -> Data
 
 
 def numeric_profile(raw: DataFrame, columns: Sequence[str] = MEASURES) -> DataFrame:
-    """The count, range, mean, exact median and negatives of each measure's numeric values.
+    """The count, range, mean, exact median and negatives of each measure's numeric values."""
+    return numeric_statistics(text_counts(raw, columns), columns)
+
+
+def numeric_statistics(texts: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The ``numeric_profile`` of some columns, from their ``text_counts``.
 
     Unrounded values can all differ, so the median comes from a running count over range blocks.
     """
     value, rows = F.col("value"), F.col("row_count")
-    numbers = text_counts(raw, columns).withColumn("value", parse_number(F.col("text")))
+    measures = texts.filter(F.col("column_name").isin(*columns))
+    numbers = measures.withColumn("value", parse_number(F.col("text")))
     placed = in_sequence(having(numbers, "value").drop("text"), ["column_name"], ["value"], rows)
     lower_middle, upper_middle = (
         value_at("value", quotient(F.col("group_size") - back, 2)) for back in (1, 0)
     )
-    names = raw.sparkSession.range(1).select(F.explode(F.lit(list(columns))).alias("column_name"))
     return (
-        placed.unionByName(names, allowMissingColumns=True)
+        placed.unionByName(column_names(texts.sparkSession, columns), allowMissingColumns=True)
         .groupBy("column_name")
         .agg(
             sum_or_zero(rows).alias("numeric_count"),
@@ -162,3 +171,8 @@ def text_counts(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     cells = raw.unpivot([], list(columns), "column_name", "text")
     return having(cells, "text").groupBy("column_name", "text").agg(F.count("*").alias("row_count"))
+
+
+def column_names(spark: SparkSession, columns: Sequence[str]) -> DataFrame:
+    """A ``column_name`` row per column, which gives even an empty column its line in a profile."""
+    return spark.range(1).select(F.explode(F.lit(list(columns))).alias("column_name"))
