@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import REVISIONS, fact, frame, revision, row, values, workbook
 from waitscope import Settings
@@ -58,9 +59,47 @@ def test_a_refused_release_leaves_the_table_alone(spark, warehouse):
 
 
 def test_a_table_that_lost_rows_fails_the_load(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(build, "write_fact", lambda rows, folder: write_fact(rows.limit(1), folder))
+    def losing_a_year(rows, folder):
+        return write_fact(rows.filter(F.col(YEAR) != 2024), folder)
+
+    monkeypatch.setattr(build, "write_fact", losing_a_year)
     with pytest.raises(IncompleteLoadError):
         publish_release(frame(spark, RELEASE), warehouse)
+    with pytest.raises(IncompleteLoadError):
+        resume_load(spark, warehouse)
+    assert not files_of(warehouse)
+
+
+def failing_halfway(write):
+    """The same writer, whose tasks die of a made-up failure when they reach the last year."""
+    dies = F.when(F.col(YEAR) == 2024, F.raise_error("disk on fire")).otherwise(F.col("waiting"))
+    return lambda rows, folder: write(rows.withColumn("waiting", dies), folder)
+
+
+@pytest.mark.parametrize("step", ["write_fact", "write_export"])
+def test_a_write_that_fails_halfway_leaves_the_old_release(spark, warehouse, monkeypatch, step):
+    publish_release(frame(spark, [row(2010)]), warehouse)
+    monkeypatch.setattr(build, step, failing_halfway(getattr(build, step)))
+    with pytest.raises(Exception, match="disk on fire"):
+        publish_release(frame(spark, RELEASE), warehouse)
+    assert stored(spark, warehouse, YEAR) == [2010]
+    assert values(read_export(spark, warehouse.export), YEAR) == [2010]
+    assert values(spark.table("view_covid_recovery"), YEAR) == [2010]
+
+
+@pytest.mark.parametrize("step", ["write_fact", "write_export"])
+def test_a_restart_finishes_a_first_load_that_died(spark, warehouse, tmp_path, monkeypatch, step):
+    (tmp_path / "release.xlsx").write_bytes(workbook(RELEASE))
+    monkeypatch.setattr(build, step, failing_halfway(getattr(build, step)))
+    with pytest.raises(Exception, match="disk on fire"):
+        if step == "write_fact":
+            build_from_workbooks(spark, str(tmp_path), warehouse)
+        else:
+            publish_release(frame(spark, RELEASE), warehouse)
+    assert set(values(resume_load(spark, warehouse), "status")) == {"PASS"}
+    assert stored(spark, warehouse, YEAR) == [2022, 2023, 2023, 2024]
+    assert read_export(spark, warehouse.export).count() == 4
+    assert spark.read.parquet(warehouse.published.validation).count() == 8
 
 
 def test_a_workbook_is_loaded_whole_or_not_at_all(spark, warehouse, tmp_path):
@@ -157,3 +196,37 @@ def test_merging_applies_each_winner_once_however_often_it_runs(spark, warehouse
     assert files_of(warehouse, 2022) == untouched
     unusable = spark.read.parquet(warehouse.report("unusable_revisions")).orderBy("revision_id")
     assert values(unusable, "reason") == ["bad_change_type", "bad_quarter", "subtotal"]
+
+
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0)])
+def test_a_feed_may_be_merged_in_parts_and_outlives_a_rebuild(spark, warehouse, order):
+    publish_release(frame(spark, RELEASE), warehouse)
+    parts = [
+        [revision(1, hour=1, year=2023, waiting=1), revision(2, hour=1, year=2024, waiting=2)],
+        [
+            revision(3, hour=2, year=2023, waiting=3),
+            revision(4, hour=2, year=2022, change="delete"),
+        ],
+        [
+            revision(5, hour=3, year=2024, change="delete"),
+            revision(6, hour=3, year=2022, waiting=6),
+        ],
+    ]
+    for part in order:
+        merge_revisions(frame(spark, parts[part], REVISIONS), warehouse)
+    expected = [(2022, 6), (2023, 3)]
+    assert values(spark.table("view_covid_recovery"), YEAR, "total_waiting") == expected
+
+    merged = files_of(warehouse)
+    resume_load(spark, warehouse)
+    assert files_of(warehouse) == merged
+    write_fact(fact(spark, [row(2010)]), warehouse.fact)
+    resume_load(spark, warehouse)
+    assert stored(spark, warehouse, YEAR, "waiting") == expected
+
+
+def test_a_reloaded_year_keeps_its_corrections_and_the_views_follow(spark, warehouse):
+    write_fact(fact(spark, RELEASE), warehouse.fact)
+    merge_revisions(frame(spark, [revision(1, hour=1, year=2024, waiting=1)], REVISIONS), warehouse)
+    reload_year(frame(spark, [row(2024), row(2024, hospital="New", waiting=70)]), warehouse, 2024)
+    assert values(spark.table("view_covid_recovery"), "total_waiting") == [10, 20, 71]

@@ -11,7 +11,9 @@ from waitscope.folders import store
 from waitscope.operators.checkpoints import work_table
 from waitscope.operators.cleaning import clean
 from waitscope.plans.background import background_steps
-from waitscope.plans.warehouse import Warehouse
+from waitscope.plans.warehouse import Load, Warehouse
+from waitscope.quality.validation import validate_fact
+from waitscope.schema import YEAR
 from waitscope.settings import DEFAULTS, Settings
 from waitscope.sources.fact_table import write_fact
 from waitscope.sources.interchange import read_export, write_export
@@ -35,17 +37,21 @@ def publish_release(
 ) -> LoadCounts:
     """Replace the warehouse's export and fact table by one release, and define the views.
 
-    A missing column, or an invalid row under ``settings.strict``, stops the job before either is
-    touched. The export is finished first, so ``resume_load`` can repair an interrupted load.
+    The release is cleaned once, into the table of a new load, and exported from there. Readers are
+    switched over only when both are whole. So a missing column, an invalid row under
+    ``settings.strict`` or a failed write leaves the published release as it was.
     """
-    fact = clean(raw, settings)
+    load, read, cleaned = warehouse.new_load(), Observation(), Observation()
+    fact = _counted(clean(raw, settings).hint("rebalance", YEAR), cleaned)
     with background_steps(raw.sparkSession) as start:
-        raw_rows = start(raw.count)
-        quarantine = start(quarantine_invalid_rows, raw, warehouse.quarantine, settings)
+        quarantine = start(quarantine_invalid_rows, _counted(raw, read), load.quarantine, settings)
         if settings.strict:
             quarantine.result()
-        clean_rows = _export(fact, warehouse)
-    return _load(fact, raw_rows.result(), clean_rows, warehouse, settings)
+        stored = write_fact(fact, load.fact)
+        start(write_export, stored, load.export)
+        loaded_rows = check_load(stored, cleaned.get["rows"], load, settings)
+    counts = LoadCounts(read.get["rows"], cleaned.get["rows"], loaded_rows)
+    return _published(raw.sparkSession, warehouse, load, counts, settings)
 
 
 def build_from_workbooks(
@@ -63,25 +69,32 @@ def build_from_workbooks(
     ).first()
     if refused:
         log.warning("refused %d workbooks; see %s", refused, warehouse.report("workbook_load_log"))
-    quarantine_invalid_rows(workbooks.rows(), warehouse.quarantine, settings)
 
-    clean_rows = _export(workbooks.accepted_fact(verdicts, settings), warehouse)
-    return _load(read_export(spark, warehouse.export), raw_rows, clean_rows, warehouse, settings)
+    load, cleaned = warehouse.new_load(), Observation()
+    quarantine_invalid_rows(workbooks.rows(), load.quarantine, settings)
+    write_export(_counted(workbooks.accepted_fact(verdicts, settings), cleaned), load.export)
+    stored = write_fact(read_export(spark, load.export), load.fact)
+    clean_rows = cleaned.get["rows"]
+    counts = LoadCounts(raw_rows, clean_rows, check_load(stored, clean_rows, load, settings))
+    return _published(spark, warehouse, load, counts, settings)
 
 
-def _export(fact: DataFrame, warehouse: Warehouse) -> int:
-    """Write the export, and count its rows on the way."""
-    written = Observation()
-    write_export(fact.observe(written, F.count("*").alias("rows")), warehouse.export)
-    return written.get["rows"]
+def check_load(stored: DataFrame, clean_rows: int, load: Load, settings: Settings) -> int:
+    """Store the post-load checks and return the table's row count. Raises if rows are missing."""
+    checks = store(validate_fact(stored, clean_rows, settings), load.validation)
+    loaded_rows = checks.filter("check_name = 'row_count'").first().observed
+    if loaded_rows != clean_rows:
+        raise IncompleteLoadError(f"{load.fact} holds {loaded_rows} rows instead of {clean_rows}")
+    return loaded_rows
 
 
-def _load(
-    fact: DataFrame, raw_rows: int, clean_rows: int, warehouse: Warehouse, settings: Settings
+def _counted(rows: DataFrame, observation: Observation) -> DataFrame:
+    return rows.observe(observation, F.count("*").alias("rows"))
+
+
+def _published(
+    spark: SparkSession, warehouse: Warehouse, load: Load, counts: LoadCounts, settings: Settings
 ) -> LoadCounts:
-    counts = LoadCounts(raw_rows, clean_rows, write_fact(fact, warehouse.fact).count())
-    if counts.loaded_rows != counts.clean_rows:
-        raise IncompleteLoadError(f"the table in {warehouse.fact} is not whole: {counts}")
-    warehouse.open(fact.sparkSession, settings)
-    log.info("published %s: %s", warehouse.root, counts)
+    warehouse.publish(spark, load, settings)
+    log.info("published %s: %s", load.root, counts)
     return counts

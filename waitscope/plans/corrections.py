@@ -1,14 +1,19 @@
-"""Changing part of a stored fact table, without rewriting the years that stay as they are."""
+"""Changing part of a stored fact table, without rewriting the years that stay as they are.
 
-from pyspark.sql import DataFrame
+Each change is recorded beside the table before it is made. The table is always the export with
+the recorded changes applied, so it can be rebuilt, and an interrupted change can be finished.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from waitscope.folders import store
+from waitscope.folders import is_finished, numbers_in, store
 from waitscope.operators.checkpoints import checkpoint_with
 from waitscope.operators.cleaning import clean
-from waitscope.plans.warehouse import Warehouse
+from waitscope.plans.warehouse import Load, Warehouse
 from waitscope.releases.revisions import (
+    USABLE_REVISION_SCHEMA,
     apply_revisions,
     latest_revisions,
     unusable_revisions,
@@ -16,7 +21,7 @@ from waitscope.releases.revisions import (
 )
 from waitscope.schema import FACT_SCHEMA, YEAR
 from waitscope.settings import DEFAULTS, Settings
-from waitscope.sources.fact_table import read_fact, rewrite_years
+from waitscope.sources.fact_table import read_fact, read_fact_if_any, rewrite_years
 
 # Files written before any merge lack the last column, which then reads as null.
 REVISED_FACT_SCHEMA = StructType([*FACT_SCHEMA, StructField("revision_id", LongType())])
@@ -25,24 +30,59 @@ REVISED_FACT_SCHEMA = StructType([*FACT_SCHEMA, StructField("revision_id", LongT
 def reload_year(
     raw: DataFrame, warehouse: Warehouse, year: int, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Replace one stored fiscal year by a release's rows for it, if any, and return the table."""
-    rewrite_years(clean(raw, settings), warehouse.fact, [year])
-    return read_fact(raw.sparkSession, warehouse.fact)
+    """Replace one stored fiscal year by a release's rows for it, if any, and return the table.
+
+    Corrections that were merged into that year are applied to its new rows.
+    """
+    spark, load = raw.sparkSession, warehouse.published
+    versions = f"{load.reloaded_years}/{year:d}"
+    version = max(numbers_in(spark, versions), default=0) + 1
+    rows = store(clean(raw, settings).filter(F.col(YEAR) == year), f"{versions}/{version}")
+    rewrite_years(_corrected(rows, load), load.fact, [year])
+    warehouse.publish(spark, load, settings)
+    return read_fact(spark, load.fact)
 
 
 def merge_revisions(
     feed: DataFrame, warehouse: Warehouse, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Apply the correction feed to the stored table, and return it with each row's ``revision_id``.
+    """Apply a correction feed to the stored table, and return it with each row's ``revision_id``.
 
-    Pass the whole feed since the release: winners are chosen within it, and applying it again
-    changes nothing. Messages that can't be applied go to the ``unusable_revisions`` report.
+    The feed competes with all corrections merged since the last full load, so it may come in parts,
+    in any order and more than once. Messages that can't be applied go to the ``unusable_revisions``
+    report.
     """
-    spark = feed.sparkSession
+    spark, load = feed.sparkSession, warehouse.published
+    stored = read_fact(spark, load.fact, REVISED_FACT_SCHEMA)
     store(unusable_revisions(feed, settings), warehouse.report("unusable_revisions"))
     winners, touched = checkpoint_with(
         latest_revisions(usable_revisions(feed, settings)), years=F.collect_set(YEAR)
     )
-    stored = read_fact(spark, warehouse.fact, REVISED_FACT_SCHEMA)
-    rewrite_years(apply_revisions(stored, winners), warehouse.fact, touched["years"])
-    return read_fact(spark, warehouse.fact, REVISED_FACT_SCHEMA)
+    winners.hint("rebalance", YEAR).write.mode("append").partitionBy(YEAR).parquet(load.corrections)
+    rewrite_years(_corrected(stored, load), load.fact, touched["years"])
+    warehouse.publish(spark, load, settings)
+    return read_fact(spark, load.fact, REVISED_FACT_SCHEMA)
+
+
+def with_later_changes(loaded: DataFrame, load: Load) -> DataFrame:
+    """What the table should hold now, given the rows with which it was loaded."""
+    spark = loaded.sparkSession
+    reloads = _latest_reloads(spark, load)
+    rows = loaded.filter(~F.col(YEAR).isin(*reloads))
+    for folder in reloads.values():
+        rows = rows.unionByName(read_fact(spark, folder))
+    return _corrected(rows, load)
+
+
+def _corrected(fact: DataFrame, load: Load) -> DataFrame:
+    merged = read_fact_if_any(fact.sparkSession, load.corrections, USABLE_REVISION_SCHEMA)
+    return apply_revisions(fact, latest_revisions(merged))
+
+
+def _latest_reloads(spark: SparkSession, load: Load) -> dict[int, str]:
+    return {
+        year: folder
+        for year in numbers_in(spark, load.reloaded_years)
+        for version in numbers_in(spark, f"{load.reloaded_years}/{year}")
+        if is_finished(spark, folder := f"{load.reloaded_years}/{year}/{version}")
+    }

@@ -1,8 +1,12 @@
 """The warehouse jobs, each run on the tables in ``data_dir`` into a new folder of its own."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from waitscope.analyses.views import measure_views
+from waitscope.analyses.views import measure_views, yearly_contents
+from waitscope.folders import store
 from waitscope.operators.checkpoints import work_folder
 from waitscope.plans import corrections
 from waitscope.plans.build import publish_release
@@ -27,6 +31,17 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return measure_views(spark)
 
 
+def catalog_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish each release in the catalog in turn, and show what a new session then reads there."""
+    warehouse = Warehouse(work_folder(spark, "warehouse"), f"waits_{uuid.uuid4().hex}")
+    releases = {"prior": prior_release, "new": current_release}
+    for name, release in releases.items():
+        publish_release(release(spark, data_dir), warehouse)
+        seen = yearly_contents(spark.newSession(), warehouse.database)
+        store(seen.select(F.lit(name).alias("release_name"), "*"), warehouse.report(name))
+    return spark.read.parquet(*map(warehouse.report, releases))
+
+
 def quarterly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the prior release, refresh it with the current one and show each quarter's change."""
     warehouse = _new_warehouse(spark)

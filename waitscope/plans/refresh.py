@@ -5,16 +5,15 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waitscope.errors import UnsafeFolderError
-from waitscope.folders import store
-from waitscope.operators.checkpoints import checkpoint
+from waitscope.errors import MissingFilesError, UnsafeFolderError
+from waitscope.folders import is_finished, store
 from waitscope.operators.cleaning import clean, require_raw_columns
 from waitscope.plans.background import background_steps
 from waitscope.plans.build import publish_release
 from waitscope.plans.warehouse import Warehouse
+from waitscope.quality.profiles import profile_drift, read_profile, store_profile
 from waitscope.quality.raw_profile import release_schema_check
-from waitscope.quality.validation import validate_fact
-from waitscope.releases.comparison import category_drift, compare_releases
+from waitscope.releases.comparison import anomaly_diff, category_drift, compare_releases
 from waitscope.schema import COUNTS, PERIOD
 from waitscope.settings import DEFAULTS, Settings
 from waitscope.sources.fact_table import read_fact, read_fact_if_any
@@ -26,38 +25,56 @@ def archive_release(raw: DataFrame, warehouse: Warehouse, name: str) -> DataFram
 
 
 def refresh_warehouse(
-    raw: DataFrame, warehouse: Warehouse, name: str, prior_name: str, settings: Settings = DEFAULTS
+    raw: DataFrame,
+    warehouse: Warehouse,
+    name: str,
+    prior_name: str | None = None,
+    settings: Settings = DEFAULTS,
+    file_checks: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
-    """Archive and publish a new release, and report on it against the archived ``prior_name``.
+    """Archive, profile and publish a release, and report on it against the archived ``prior_name``.
 
     Releases restate all history, so nothing of the old table is kept. A missing column stops the
-    job before anything is written; other findings don't. The reports are stored in the warehouse
-    and returned by name.
+    job before anything is written; other findings don't. The reports are stored under the release's
+    name and returned by title. ``anomaly_changes`` and ``period_changes`` compare the table before
+    and after; the other comparisons need a prior release. Rows that were read from files have lost
+    their headers, so pass the ``file_checks`` to be reported as their ``schema_check``.
     """
+    spark, raw = raw.sparkSession, require_raw_columns(raw)
     if name == prior_name:
         raise UnsafeFolderError(f"the new release needs a name other than {prior_name!r}")
-    spark, raw = raw.sparkSession, require_raw_columns(raw)
-    prior_raw = spark.read.parquet(warehouse.release(prior_name))
+    if prior_name and not is_finished(spark, warehouse.release(prior_name)):
+        raise MissingFilesError(f"no release named {prior_name!r} has been archived")
+    before = read_fact_if_any(spark, warehouse.fact)
     reports = {}
     with background_steps(spark) as start:
 
         def report(title: str, rows: DataFrame) -> None:
-            reports[title] = start(store, rows, warehouse.report(title))
-
-        report("schema_check", release_schema_check(raw))
-        report("category_drift", category_drift(prior_raw, raw))
-        archived = start(archive_release, raw, warehouse, name)
-        before = checkpoint(_period_totals(read_fact_if_any(spark, warehouse.fact), "before"))
-        reports["schema_check"].result()
+            reports[title] = start(store, rows, warehouse.report(f"{name}/{title}"))
+
+        raw = archive_release(raw, warehouse, name)
+        profile = start(store_profile, raw, warehouse.profile(name), settings)
+        report("schema_check", release_schema_check(raw) if file_checks is None else file_checks)
+        publish_release(raw, warehouse, settings)
+
+        after = read_fact(spark, warehouse.fact)
+        report("validation", spark.read.parquet(warehouse.published.validation))
+        report("anomaly_changes", anomaly_diff(before, after))
+        report("period_changes", _period_changes(before, after))
+        if prior_name:
+            prior_raw = spark.read.parquet(warehouse.release(prior_name))
+            prior_fact = clean(prior_raw, replace(settings, strict=False))
+            report("category_drift", category_drift(prior_raw, raw))
+            report("release_metrics", compare_releases(prior_fact, after))
+            if baseline := read_profile(spark, warehouse.profile(prior_name)):
+                report("profile_drift", profile_drift(baseline, profile.result()))
+    return {title: stored.result() for title, stored in reports.items()}
 
-        counts = publish_release(archived.result(), warehouse, settings)
 
-        fact = read_fact(spark, warehouse.fact)
-        prior_fact = clean(prior_raw, replace(settings, strict=False))
-        report("release_metrics", compare_releases(prior_fact, fact))
-        report("validation", validate_fact(fact, counts.clean_rows, settings))
-        report("period_changes", _before_and_after(before, _period_totals(fact, "after")))
-    return {title: stored.result() for title, stored in reports.items()}
+def _period_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    figures = (f"{name}_{moment}" for name in ("rows", *COUNTS) for moment in ("before", "after"))
+    periods = _period_totals(before, "before").join(_period_totals(after, "after"), PERIOD, "full")
+    return periods.fillna(0, ["rows_before", "rows_after"]).select(PERIOD, *figures)
 
 
 def _period_totals(fact: DataFrame, moment: str) -> DataFrame:
@@ -65,9 +82,3 @@ def _period_totals(fact: DataFrame, moment: str) -> DataFrame:
         F.count("*").alias(f"rows_{moment}"),
         *(F.sum(name).alias(f"{name}_{moment}") for name in COUNTS),
     )
-
-
-def _before_and_after(before: DataFrame, after: DataFrame) -> DataFrame:
-    figures = (f"{name}_{moment}" for name in ("rows", *COUNTS) for moment in ("before", "after"))
-    periods = before.join(after, PERIOD, "full").fillna(0, ["rows_before", "rows_after"])
-    return periods.select(PERIOD, *figures)

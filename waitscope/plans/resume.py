@@ -1,4 +1,4 @@
-"""Repairing a load that finished its CSV export but not its fact table."""
+"""Repairing a load that finished only one of its CSV export and its fact table."""
 
 import logging
 
@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 
 from waitscope.errors import IncompleteLoadError
 from waitscope.folders import is_finished
-from waitscope.functions.measures import count_where, volume_totals
+from waitscope.functions.measures import count_where, sum_or_zero, volume_totals
 from waitscope.functions.rounding import wide
-from waitscope.operators.checkpoints import checkpoint, checkpoint_with
-from waitscope.plans.warehouse import Warehouse
+from waitscope.operators.checkpoints import checkpoint_with
+from waitscope.plans.build import check_load
+from waitscope.plans.corrections import with_later_changes
+from waitscope.plans.warehouse import Load, Warehouse
 from waitscope.schema import RAW_COLUMNS, YEAR
 from waitscope.settings import DEFAULTS, Settings
 from waitscope.sources.fact_table import read_fact, write_fact
-from waitscope.sources.interchange import read_export
+from waitscope.sources.interchange import read_export, write_export
 
 log = logging.getLogger(__name__)
 
@@ -22,29 +24,46 @@ log = logging.getLogger(__name__)
 def resume_load(
     spark: SparkSession, warehouse: Warehouse, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Make the fact table equal the finished export, define the views and reconcile the two.
+    """Finish the latest load from whichever of its two copies is whole, and publish it.
 
-    The stored files alone show whether a reload is needed, and the release isn't cleaned again.
-    Returns each year's exported and stored rows. Corrections made to the table since the export
-    count as a difference, and must be applied again after a reload.
+    The stored files alone show what is needed, and the release isn't cleaned again. Returns each
+    year's exported and stored rows. Corrections and reloaded years are kept: they are applied to
+    the export before it is compared with the table or loaded into it.
     """
-    if not is_finished(spark, warehouse.export):
-        raise IncompleteLoadError(f"no finished export in {warehouse.export}; run the build again")
-    export = read_export(spark, warehouse.export)
-    exported = checkpoint(_yearly_digest(export, "exported"))
+    load = warehouse.last_started
+    if _was_found_short(spark, load):
+        raise IncompleteLoadError(f"{load.root} lost rows as it was written; run the build again")
+    if not is_finished(spark, load.export):
+        # Until a load is published, nothing but its own job has written to its table.
+        if load == warehouse.published or not is_finished(spark, load.fact):
+            raise IncompleteLoadError(f"no finished export in {load.export}; run the build again")
+        write_export(read_fact(spark, load.fact), load.export)
+    expected = with_later_changes(read_export(spark, load.export), load)
+    exported, total = checkpoint_with(
+        _yearly_digest(expected, "exported"), rows=sum_or_zero("exported_rows")
+    )
 
     differs = True
-    if is_finished(spark, warehouse.fact):
-        report, differs = _reconcile(exported, read_fact(spark, warehouse.fact))
+    if is_finished(spark, load.fact):
+        report, differs = _reconcile(exported, read_fact(spark, load.fact))
     if differs:
-        log.warning("the table in %s is incomplete; reloading it from the export", warehouse.fact)
-        report, differs = _reconcile(exported, write_fact(export, warehouse.fact))
+        log.warning("the table in %s is incomplete; reloading it from the export", load.fact)
+        report, differs = _reconcile(exported, write_fact(expected, load.fact))
     if differs:
-        raise IncompleteLoadError(f"the table in {warehouse.fact} still differs from its export")
-    warehouse.open(spark, settings)
+        raise IncompleteLoadError(f"the table in {load.fact} still differs from its export")
+    if not is_finished(spark, load.validation):
+        check_load(read_fact(spark, load.fact), total["rows"], load, settings)
+    warehouse.publish(spark, load, settings)
     return report
 
 
+def _was_found_short(spark: SparkSession, load: Load) -> bool:
+    """Whether the load failed its row count. An export made from such a table is short as well."""
+    failure = "check_name = 'row_count' AND status = 'FAIL'"
+    checked = is_finished(spark, load.validation)
+    return checked and not spark.read.parquet(load.validation).filter(failure).isEmpty()
+
+
 def _yearly_digest(fact: DataFrame, side: str) -> DataFrame:
     """Row counts, with a checksum that exposes an older table of the same size."""
     values = [part for name in RAW_COLUMNS for part in (F.col(name), F.col(name).isNull())]

@@ -1,18 +1,27 @@
-"""Where the jobs keep what they publish."""
+"""Where the jobs keep what they publish.
 
+Every full load goes into a new numbered folder, and is published by creating one empty file once it
+has been checked. So readers see the old release or the new one, never part of either, and a load
+that fails leaves the old one as it was.
+"""
+
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from waitscope.analyses.stored_views import store_in_catalog
 from waitscope.analyses.views import register_views
+from waitscope.folders import create_mark, numbers_in
 from waitscope.settings import DEFAULTS, Settings
 from waitscope.sources.fact_table import read_fact
 
 
 @dataclass(frozen=True)
-class Warehouse:
-    """The folders under one root, on storage that every executor can reach."""
+class Load:
+    """The folders of one full load, and of the changes made to it since."""
 
+    number: int
     root: str
 
     @property
@@ -22,24 +31,99 @@ class Warehouse:
 
     @property
     def export(self) -> str:
-        """The cleaned rows of the last full load, as CSV."""
+        """The cleaned rows as they were loaded, as CSV."""
         return f"{self.root}/export"
 
     @property
     def quarantine(self) -> str:
-        """The rows of the last full load that couldn't be typed."""
+        """The rows that couldn't be typed."""
         return f"{self.root}/quarantine"
 
+    @property
+    def validation(self) -> str:
+        """The post-load checks on the table as it was loaded."""
+        return f"{self.root}/validation"
+
+    @property
+    def corrections(self) -> str:
+        """The winners of every merge, deletes included."""
+        return f"{self.root}/corrections"
+
+    @property
+    def reloaded_years(self) -> str:
+        """A folder for each year that was reloaded from a later release."""
+        return f"{self.root}/reloaded_years"
+
+
+@dataclass(frozen=True)
+class Warehouse:
+    """The folders under one root, on storage that every executor can reach.
+
+    With a ``database``, jobs also keep the table and views under that name in Spark's catalog.
+    """
+
+    root: str
+    database: str | None = None
+
+    @property
+    def published(self) -> Load:
+        """The load that readers see."""
+        return self._load(max(self._numbers("published"), default=0))
+
+    @property
+    def last_started(self) -> Load:
+        """The latest load, which is not the published one if it stopped halfway."""
+        return self._load(max(self._numbers("loads"), default=0))
+
+    @property
+    def fact(self) -> str:
+        """The published fact table."""
+        return self.published.fact
+
+    @property
+    def export(self) -> str:
+        """The published load's CSV export."""
+        return self.published.export
+
+    @property
+    def quarantine(self) -> str:
+        """The published load's invalid rows."""
+        return self.published.quarantine
+
     def release(self, name: str) -> str:
-        """A raw release, kept as it was received."""
+        """The raw rows of a release."""
         return f"{self.root}/releases/{name}"
 
+    def profile(self, name: str) -> str:
+        """The profile of a raw release."""
+        return f"{self.root}/profiles/{name}"
+
     def report(self, name: str) -> str:
         """A report from the last job that made it."""
         return f"{self.root}/reports/{name}"
 
-    def open(self, spark: SparkSession, settings: Settings = DEFAULTS) -> DataFrame:
-        """Define the views on the fact table as it now stands, and return that table."""
+    def new_load(self) -> Load:
+        """Unused folders for the next load."""
+        return self._load(self.last_started.number + 1)
+
+    def publish(self, spark: SparkSession, load: Load, settings: Settings = DEFAULTS) -> None:
+        """Switch to a finished load, or take up a change to it, and define the views anew."""
+        create_mark(spark, f"{self.root}/published/{load.number}")
+        self.open(spark, settings)
+        if self.database:
+            store_in_catalog(spark, self.database, f"{self.root}/catalog", load.fact, settings)
+
+    def open(
+        self, spark: SparkSession, settings: Settings = DEFAULTS, years: Collection[int] = ()
+    ) -> DataFrame:
+        """Define the views in this session, for some ``years`` or all; return the whole table."""
         fact = read_fact(spark, self.fact)
-        register_views(fact, settings)
+        register_views(fact, settings, years)
         return fact
+
+    def _load(self, number: int) -> Load:
+        """Load 0 is a table that was written straight into the root."""
+        return Load(number, f"{self.root}/loads/{number}" if number else self.root)
+
+    def _numbers(self, folder: str) -> list[int]:
+        return numbers_in(SparkSession.active(), f"{self.root}/{folder}")

@@ -2,13 +2,22 @@
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from waitscope.functions.measures import sum_or_zero
 from waitscope.operators.cleaning import clean, row_rules
 from waitscope.operators.joins import join_on
 from waitscope.operators.reuse import shared
 from waitscope.operators.sequences import in_sequence
-from waitscope.schema import FACT_COLUMNS, LABELS, MEASURES, PERIOD
+from waitscope.schema import (
+    FACT_COLUMNS,
+    FACT_SCHEMA,
+    LABELS,
+    MEASURES,
+    PERIOD,
+    REVISION_SCHEMA,
+    YEAR,
+)
 from waitscope.settings import DEFAULTS, Settings
 
 CHANGE_TYPES = ("upsert", "delete")
@@ -17,6 +26,10 @@ IS_UPSERT = "change_type = 'upsert'"
 # Of two revisions of a key, the later in this order wins. Arrival plays no part.
 ISSUE_ORDER = ("issued_at", "revision_id")
 
+USABLE_REVISION_SCHEMA = StructType(
+    [*FACT_SCHEMA, *(REVISION_SCHEMA[name] for name in (*ISSUE_ORDER, "change_type"))]
+)
+
 # Times are compared in microseconds, so that the session's time zone plays no part.
 MICROSECONDS_PER_DAY = 86_400_000_000
 
@@ -42,9 +55,11 @@ def unusable_revisions(feed: DataFrame, settings: Settings = DEFAULTS) -> DataFr
 
 def latest_revisions(revisions: DataFrame) -> DataFrame:
     """The winning usable revision of each key; a hot key is reduced map-side."""
-    payload = [name for name in revisions.columns if name not in LABELS]
+    # The year adds nothing to the labels, but lets a filter on it reach the stored revisions.
+    key = (*LABELS, YEAR)
+    payload = [name for name in revisions.columns if name not in key]
     winner = F.max_by(F.struct(*payload), F.struct(*ISSUE_ORDER))
-    return revisions.groupBy(*LABELS).agg(winner.alias("winner")).select(*LABELS, "winner.*")
+    return revisions.groupBy(*key).agg(winner.alias("winner")).select(*key, "winner.*")
 
 
 def apply_revisions(fact: DataFrame, winners: DataFrame) -> DataFrame:
