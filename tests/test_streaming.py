@@ -1,20 +1,24 @@
 """The streaming jobs, stopped and restarted after every delivery."""
 
+import re
 from datetime import timedelta
 from functools import partial
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.builders import FEED_START, RAW, REVISIONS, fact, frame, revision, row, values, workbook
 from waitscope import Settings
 from waitscope.releases.revisions import usable_revisions
 from waitscope.schema import HOSPITAL, RAW_SCHEMA, REVISION_SCHEMA, YEAR
-from waitscope.sources.fact_table import read_fact, write_fact
+from waitscope.sources.fact_table import read_fact
 from waitscope.sources.workbooks import workbook_files
 from waitscope.streaming import corrections, release_rows, workbook_ingest
+from waitscope.streaming.batch_log import BatchLog
 from waitscope.streaming.running import StreamTarget, landing_stream, wait_for
 
 
@@ -65,7 +69,7 @@ def test_a_polling_job_stops_as_a_whole_when_one_of_its_queries_fails(spark, lan
 
 def test_running_waits_survive_a_restart(spark, deliver, target):
     def summary() -> list:
-        stored = spark.read.parquet(target.table("regional_waits"))
+        stored = release_rows.current_regional_waits(spark, target)
         return values(stored, "total_completed", "weighted_avg_p50")
 
     deliver(release_rows.stream_regional_waits, [row(authority=None, p50=10), row(p50=None)])
@@ -82,17 +86,33 @@ def test_a_late_upsert_does_not_revive_a_deleted_key(spark, deliver, target):
     assert sorted(values(corrections.current_figures(spark, target), "revision_id")) == [0, 9]
 
 
-def test_a_replayed_batch_restores_a_half_replaced_table(spark, target):
+def test_a_batch_rewrites_no_earlier_file_and_its_replay_finishes_it(spark, target):
     first, second = (
         usable_revisions(frame(spark, [revision(number, hour=1, hospital=number)], REVISIONS))
         for number in (1, 2)
     )
     corrections.upsert_revisions(first, 0, target)
-    corrections.upsert_revisions(second, 1, target)
-    # As if the job had died between dropping the old files and moving the new ones in.
-    write_fact(first.limit(0), target.table("latest_revisions"))
-    corrections.upsert_revisions(second, 1, target)
+    table = Path(target.table("latest_revisions"))
+    earlier = {path: path.stat().st_mtime_ns for path in table.rglob("*.parquet")}
+    # A made-up failure stops the first attempt while it writes.
+    with pytest.raises(Exception, match="disk on fire"):
+        dying = second.withColumn("waiting", F.raise_error("disk on fire").cast("long"))
+        corrections.upsert_revisions(dying, 1, target)
+    assert values(corrections.current_figures(spark, target), "revision_id") == [1]
+    for _ in range(2):
+        corrections.upsert_revisions(second, 1, target)
     assert sorted(values(corrections.current_figures(spark, target), "revision_id")) == [1, 2]
+    assert earlier == {path: path.stat().st_mtime_ns for path in earlier}
+
+
+def test_a_log_of_many_batches_is_read_from_few_runs(spark, tmp_path):
+    log = BatchLog(str(tmp_path), lambda rows: rows, fan_in=2)
+    for number in range(7):
+        log.add(spark.range(number, number + 1, numPartitions=1), number)
+    assert sorted(values(log.read(spark), "id")) == list(range(7))
+    runs = {Path(file).parent.name for file in log.read(spark).inputFiles()}
+    assert runs == {"0-3", "4-5", "6-6"}
+    assert sorted(values(log.runs(spark, last=2), "id")) == [0, 1, 2]
 
 
 def test_activity_counts_each_message_once_on_its_utc_day(spark, deliver, target, options):
@@ -103,7 +123,7 @@ def test_activity_counts_each_message_once_on_its_utc_day(spark, deliver, target
         [late, revision(2, hour=900, change="delete")],
         [late, revision(3, hour=0, delay_hours=24, change=None, year=None)],
     )
-    days = spark.read.parquet(target.table("revision_activity")).orderBy("window_start").toArrow()
+    days = corrections.current_activity(spark, target).orderBy("window_start").toArrow()
     assert [tuple(day.values()) for day in days.to_pylist()] == [
         (FEED_START, "North", 2, 0, 1, 0),
         (FEED_START + timedelta(days=37), "North", 1, 1, 0, 1),
@@ -112,7 +132,7 @@ def test_activity_counts_each_message_once_on_its_utc_day(spark, deliver, target
 
 def test_only_new_breaches_alert_and_only_once(spark, deliver, target):
     release = [row(p50=182, p90=None), row(hospital="Slow"), row(hospital="Slow", p50=200)]
-    published = corrections.waits_within_target(fact(spark, release))
+    published = corrections.store_waits_within_target(fact(spark, release), target.table("waits"))
     breach = revision(1, hour=1, p50=182.1, p90=400)
     deliver(
         partial(corrections.stream_breach_alerts, published=published),
@@ -125,6 +145,16 @@ def test_only_new_breaches_alert_and_only_once(spark, deliver, target):
     assert sorted(found) == [(1, True, False), (5, False, True)]
 
 
+def test_a_batch_reads_only_its_part_of_the_published_waits(spark, target, options, capsys):
+    options({"spark.sql.maxMetadataStringLength": "1000"})
+    release = fact(spark, [row(2022), row(2023)])
+    published = corrections.store_waits_within_target(release, target.table("waits"))
+    batch = usable_revisions(frame(spark, [revision(1, hour=1)], REVISIONS))
+    corrections.with_published_waits(batch, published).explain()
+    (scan,) = re.findall("FileScan.*", capsys.readouterr().out)
+    assert re.search(r"PartitionFilters: \[[^]]*= 20231", scan) and "EqualTo(bucket," in scan
+
+
 def test_identical_workbooks_load_once_across_batches_and_replays(spark, landing, target):
     first, second = workbook([row(hospital="A")] * 2), workbook([row(hospital="B")])
     # The last file is deliberately no workbook.
@@ -132,10 +162,20 @@ def test_identical_workbooks_load_once_across_batches_and_replays(spark, landing
         (landing / str(number)).mkdir()
         for place, content in enumerate(contents):
             (landing / f"{number}/upload ({place}).xlsx").write_bytes(content)
-        files = workbook_ingest.landing_workbooks(spark, str(landing))
-        wait_for(workbook_ingest.stream_workbook_ingest(files, target))
+        wait_for(workbook_ingest.stream_workbook_ingest(spark, str(landing), target))
     workbook_ingest.ingest_workbooks(workbook_files(spark, str(landing / "1")), 1, target)
 
     assert sorted(values(read_fact(spark, target.table("fact")), HOSPITAL)) == ["A", "A", "B"]
     statuses = sorted(values(spark.read.parquet(target.table("ledger")), "status"))
     assert statuses == ["loaded", "loaded", "repeated", "repeated", "unreadable"]
+
+
+def test_empty_and_oddly_named_workbooks_are_recorded_once(spark, landing, target):
+    (landing / "_x.xlsx").write_bytes(workbook([row()]))
+    (landing / "empty.xlsx").write_bytes(b"")
+    for _ in range(2):
+        wait_for(workbook_ingest.stream_workbook_ingest(spark, str(landing), target))
+    ledger = values(spark.read.parquet(target.table("ledger")), "path", "status")
+    found = sorted((Path(path).name, status) for path, status in ledger)
+    assert found == [("_x.xlsx", "loaded"), ("empty.xlsx", "unreadable")]
+    assert read_fact(spark, target.table("fact")).count() == 1

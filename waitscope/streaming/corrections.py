@@ -3,12 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from waitscope.folders import exists, is_finished, replacing, store
+from waitscope.folders import replacing, store
 from waitscope.functions.measures import count_where
 from waitscope.functions.text import strip
-from waitscope.operators.checkpoints import checkpoint, checkpoint_with
+from waitscope.operators.checkpoints import checkpoint_with
 from waitscope.operators.joins import salted_lookup
 from waitscope.releases.revisions import (
     IS_UPSERT,
@@ -16,23 +15,13 @@ from waitscope.releases.revisions import (
     latest_revisions,
     usable_revisions,
 )
-from waitscope.schema import (
-    AUTHORITY,
-    FACT_SCHEMA,
-    LABELS,
-    MEASURES,
-    P50,
-    P90,
-    REVISION_SCHEMA,
-    YEAR,
-)
+from waitscope.schema import AUTHORITY, LABELS, MEASURES, P50, P90, PERIOD
 from waitscope.settings import DEFAULTS, Settings
-from waitscope.sources.fact_table import read_fact_if_any, rewrite_years
+from waitscope.streaming.batch_log import BatchLog
 from waitscope.streaming.running import StreamTarget
 
-_LATEST_SCHEMA = StructType(
-    [*FACT_SCHEMA, *(REVISION_SCHEMA[name] for name in ("issued_at", "revision_id", "change_type"))]
-)
+_ACTIVITY_KEY = ("window_start", AUTHORITY)
+_KEY_BUCKETS = 1024
 
 
 def stream_latest_revisions(
@@ -53,28 +42,13 @@ def stream_latest_revisions(
 
 
 def upsert_revisions(batch: DataFrame, number: int, target: StreamTarget) -> None:
-    """Merge one batch of usable revisions into the years of the table that it touches.
-
-    The merged years are stored aside first. If a crash interrupts the swap, the replayed batch
-    takes them from there instead of merging with a half-replaced table.
-    """
-    spark = batch.sparkSession
-    table, pending = target.table("latest_revisions"), target.table("pending_revisions")
-    winners, touched = checkpoint_with(latest_revisions(batch), years=F.collect_set(YEAR))
-    if not touched["years"]:
-        return
-    staged = f"{pending}/batch={number}"
-    if not (is_finished(spark, pending) and exists(spark, staged)):
-        stored = read_fact_if_any(spark, table, _LATEST_SCHEMA)
-        rivals = stored.filter(F.col(YEAR).isin(*touched["years"])).unionByName(winners)
-        merged = latest_revisions(rivals).withColumn("batch", F.lit(number))
-        replacing(merged, pending).partitionBy("batch").parquet(pending)
-    rewrite_years(spark.read.schema(_LATEST_SCHEMA).parquet(staged), table, touched["years"])
+    """Add one batch's winners to the table. They meet the earlier ones when it is read."""
+    _winners(target).add(batch, number)
 
 
 def current_figures(spark: SparkSession, target: StreamTarget) -> DataFrame:
     """The corrected figure of every key in ``latest_revisions`` that isn't deleted."""
-    latest = read_fact_if_any(spark, target.table("latest_revisions"), _LATEST_SCHEMA)
+    latest = _winners(target).read(spark)
     return latest.filter(IS_UPSERT).select(*LABELS, *MEASURES, "revision_id", "issued_at")
 
 
@@ -109,20 +83,31 @@ def stream_revision_activity(
         .select(F.col("window.start").alias("window_start"), "*")
         .drop("window")
     )
-    return [target.keep_current("revision_activity", activity)]
+    return [target.keep_current("revision_activity", activity, _ACTIVITY_KEY)]
 
 
-def waits_within_target(fact: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The published waits of the keys that meet a target, for ``stream_breach_alerts``.
+def current_activity(spark: SparkSession, target: StreamTarget) -> DataFrame:
+    """The daily message counts per authority over all messages streamed so far."""
+    return target.current(spark, "revision_activity", _ACTIVITY_KEY)
 
-    Store the result once per release, since every batch reads it.
+
+def store_waits_within_target(
+    fact: DataFrame, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Store the published waits of the keys that meet a target, for ``stream_breach_alerts``.
+
+    Each quarter has a folder, sorted by a hash of the key, so a batch reads only the quarters and
+    the ranges that it has keys in. Do this once per release.
     """
     over = _over_target("published", settings)
-    return (
-        fact.groupBy(*LABELS)
+    waits = (
+        fact.groupBy(*LABELS, PERIOD)
         .agg(F.max(P50).alias("published_p50"), F.max(P90).alias("published_p90"))
         .filter(~over["p50"] | ~over["p90"])
+        .withColumn("bucket", _key_bucket())
     )
+    replacing(waits.orderBy(PERIOD, "bucket"), folder).partitionBy(PERIOD).parquet(folder)
+    return fact.sparkSession.read.schema(waits.schema).parquet(folder)
 
 
 def stream_breach_alerts(
@@ -136,7 +121,8 @@ def stream_breach_alerts(
     was_over, is_over = _over_target("published", settings), _over_target("revised", settings)
     suspects = (
         usable_revisions(feed.filter(IS_UPSERT), settings)
-        .selectExpr("revision_id", "issued_at", *LABELS, f"{P50} revised_p50", f"{P90} revised_p90")
+        .withColumnsRenamed({P50: "revised_p50", P90: "revised_p90"})
+        .select("revision_id", "issued_at", *LABELS, PERIOD, "revised_p50", "revised_p90")
         .filter(is_over["p50"] | is_over["p90"])
         .dropDuplicates(["revision_id"])
     )
@@ -145,7 +131,7 @@ def stream_breach_alerts(
 
     def write_alerts(batch: DataFrame, number: int) -> None:
         alerts = (
-            salted_lookup(checkpoint(batch), published, LABELS, spread_by="revision_id")
+            with_published_waits(batch, published)
             .select("revision_id", "issued_at", *LABELS, *waits, *breaches)
             .filter("p50_breach OR p90_breach")
         )
@@ -154,6 +140,23 @@ def stream_breach_alerts(
     return [target.for_each_batch("breach_alerts", suspects, write_alerts)]
 
 
+def with_published_waits(revisions: DataFrame, published: DataFrame) -> DataFrame:
+    """Join revisions to the stored waits of their keys, reading only where those keys can be."""
+    rows, seen = checkpoint_with(
+        revisions, periods=F.collect_set(PERIOD), buckets=F.collect_set(_key_bucket())
+    )
+    nearby = F.col(PERIOD).isin(seen["periods"]) & F.col("bucket").isin(seen["buckets"])
+    return salted_lookup(rows, published.filter(nearby).drop(PERIOD), LABELS, "revision_id")
+
+
+def _winners(target: StreamTarget) -> BatchLog:
+    return BatchLog(target.table("latest_revisions"), latest_revisions)
+
+
+def _key_bucket() -> Column:
+    return F.pmod(F.hash(*LABELS), _KEY_BUCKETS)
+
+
 def _over_target(side: str, settings: Settings) -> dict[str, Column]:
     return {
         "p50": F.col(f"{side}_p50") > settings.p50_target_days,

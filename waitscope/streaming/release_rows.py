@@ -1,6 +1,6 @@
 """Streams of raw release rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from waitscope.functions.measures import volume_totals, weighted_means, weighted_sums
@@ -34,4 +34,9 @@ def stream_regional_waits(
         .agg(*volume_totals(), *weighted_sums())
         .select(AUTHORITY, PERIOD, "total_waiting", "total_completed", *weighted_means())
     )
-    return [target.keep_current("regional_waits", waits)]
+    return [target.keep_current("regional_waits", waits, (AUTHORITY, PERIOD))]
+
+
+def current_regional_waits(spark: SparkSession, target: StreamTarget) -> DataFrame:
+    """Each authority's quarterly weighted waits over all rows streamed so far."""
+    return target.current(spark, "regional_waits", (AUTHORITY, PERIOD))

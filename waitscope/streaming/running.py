@@ -4,10 +4,12 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from waitscope.folders import replacing
+from waitscope.operators.checkpoints import checkpoint
+from waitscope.streaming.batch_log import BatchLog
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -54,20 +56,34 @@ class StreamTarget:
         writer = rows.writeStream.format("parquet").option("path", self.table(name))
         return self._start(rows.sparkSession, name, writer.partitionBy(*partition_by))
 
-    def keep_current(self, name: str, summary: DataFrame) -> StreamingQuery:
-        """Rewrite a table from an aggregate's state after every batch; a replay is harmless."""
-        folder = self.table(name)
-        writer = summary.writeStream.outputMode("complete").foreachBatch(
-            lambda rows, _: replacing(rows, folder).parquet(folder)
-        )
+    def keep_current(self, name: str, summary: DataFrame, keys: Sequence[str]) -> StreamingQuery:
+        """Store the groups of an aggregate that each batch changes. ``current`` reads them back."""
+        changes = self._changes(name, keys)
+
+        def write(rows: DataFrame, number: int) -> None:
+            # Even a replayed batch must be computed, as that is what updates the aggregate's state.
+            changes.add(checkpoint(rows).withColumn("batch", F.lit(number)), number)
+
+        writer = summary.writeStream.outputMode("update").foreachBatch(write)
         return self._start(summary.sparkSession, name, writer)
 
+    def current(self, spark: SparkSession, name: str, keys: Sequence[str]) -> DataFrame:
+        """The latest figures of every group in a table that ``keep_current`` writes."""
+        return self._changes(name, keys).read(spark).drop("batch")
+
     def for_each_batch(
         self, name: str, rows: DataFrame, write: Callable[[DataFrame, int], None]
     ) -> StreamingQuery:
         """Hand each batch and its number to ``write``, which may see one again after a crash."""
         return self._start(rows.sparkSession, name, rows.writeStream.foreachBatch(write))
 
+    def _changes(self, name: str, keys: Sequence[str]) -> BatchLog:
+        def latest(rows: DataFrame) -> DataFrame:
+            newest = F.max_by(F.struct(*rows.columns), "batch").alias("row")
+            return rows.groupBy(*keys).agg(newest).select("row.*")
+
+        return BatchLog(self.table(name), latest)
+
     def _start(self, spark: SparkSession, name: str, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         progress = f"{self.root}/progress/{name}"

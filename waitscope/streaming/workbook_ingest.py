@@ -1,64 +1,96 @@
 """Loading workbooks as they land, once each."""
 
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from waitscope.folders import exists, store
-from waitscope.operators.checkpoints import checkpoint
+from waitscope.folders import full_path, make_folder, store
+from waitscope.operators.checkpoints import checkpoint, checkpoint_with
 from waitscope.settings import DEFAULTS, Settings
 from waitscope.sources.fact_table import write_fact
-from waitscope.sources.workbooks import WORKBOOK_GLOB, Workbooks, decode_workbooks
+from waitscope.sources.file_access import list_files
+from waitscope.sources.workbooks import Workbooks, decode_workbooks
+from waitscope.streaming.batch_log import BatchLog
 from waitscope.streaming.running import StreamTarget
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
+# An upload can keep an old modification time, so no file is passed over for its age.
+_ANY_AGE = "36500d"
 
-def landing_workbooks(spark: SparkSession, folder: str) -> DataFrame:
-    """The workbooks that land anywhere under a folder, as a stream of files.
 
-    An upload can keep an old modification time, so no file is passed over for its age.
+def stream_workbook_ingest(
+    spark: SparkSession,
+    landing: str,
+    target: StreamTarget,
+    settings: Settings = DEFAULTS,
+    **options,
+) -> list[StreamingQuery]:
+    """Append the workbooks that land under a folder to ``fact``, and every verdict to ``ledger``.
+
+    A file with the bytes of one seen before is recorded as ``repeated``. ``options`` go to Spark's
+    file source; ``maxBytesPerTrigger`` defers the rest of a backlog to later batches.
+
+    That source is blind to empty files and to names that start with ``_`` or ``.``. The job looks
+    for those when it starts and after each batch, and feeds their paths into its own stream.
     """
-    return (
+    overlooked = target.table("overlooked")
+    _note_overlooked(spark, landing, overlooked)
+    visible = (
         spark.readStream.format("binaryFile")
         .schema(_FILE_SCHEMA)
-        .options(pathGlobFilter=WORKBOOK_GLOB, recursiveFileLookup=True, maxFileAge="36500d")
-        .load(folder)
+        .options(pathGlobFilter="*.[xX][lL][sS][xX]", recursiveFileLookup=True, **options)
+        .load(landing, maxFileAge=_ANY_AGE)
     )
+    noted = spark.readStream.load(overlooked, "parquet", "path string", maxFileAge=_ANY_AGE)
 
+    def ingest(batch: DataFrame, number: int) -> None:
+        ingest_workbooks(batch, number, target, settings)
+        _note_overlooked(spark, landing, overlooked)
 
-def stream_workbook_ingest(
-    files: DataFrame, target: StreamTarget, settings: Settings = DEFAULTS
-) -> list[StreamingQuery]:
-    """Append accepted workbooks to the table ``fact``, and every file's verdict to ``ledger``.
-
-    A file with the bytes of one seen before is recorded as ``repeated`` and not even decoded.
-    """
-    return [
-        target.for_each_batch(
-            "fact", files, lambda batch, number: ingest_workbooks(batch, number, target, settings)
-        )
-    ]
+    return [target.for_each_batch("fact", visible.select("path").union(noted), ingest)]
 
 
 def ingest_workbooks(
     files: DataFrame, number: int, target: StreamTarget, settings: Settings = DEFAULTS
 ) -> None:
-    """Load one batch. It writes only its own folders, so a replay replaces rather than repeats."""
-    spark, ledger = files.sparkSession, target.table("ledger")
-    arrivals = checkpoint(files.select("path", F.sha2("content", 256).alias("sha256")))
+    """Load one batch of paths, reading each file once.
+
+    It writes only its own folders, so a replay replaces rather than repeats. The hashes of earlier
+    files are kept sorted by their first digits, and only the ranges that could match are read.
+    """
+    bucket = F.conv(F.substring("sha256", 1, 3), 16, 10).cast("int")
+    records, seen = checkpoint_with(decode_workbooks(files), buckets=F.collect_set(bucket))
+    workbooks = Workbooks(records)
+    arrivals = workbooks.files.select("path", "sha256")
+
+    hashes = BatchLog(target.table("hashes"), lambda rows: rows.orderBy("bucket"))
     fresh = arrivals.groupBy("sha256").agg(F.min("path").alias("path"))
-    if exists(spark, ledger):
-        recorded = spark.read.schema("sha256 string, batch long").parquet(ledger)
-        seen = recorded.filter(F.col("batch") < number).select("sha256").distinct()
-        fresh = fresh.join(seen, "sha256", "anti")
+    if (earlier := hashes.runs(files.sparkSession, last=number - 1)) is not None:
+        fresh = fresh.join(earlier.filter(F.col("bucket").isin(seen["buckets"])), "sha256", "anti")
+    fresh = checkpoint(fresh)
 
-    workbooks = Workbooks(checkpoint(decode_workbooks(files.join(fresh, "path", "semi"))))
+    judged = fresh.join(workbooks.load_log(settings), "path")
     verdicts = store(
-        arrivals.join(workbooks.load_log(settings), "path", "left").fillna(
+        arrivals.join(judged, ["path", "sha256"], "left").fillna(
             {"status": "repeated", "loaded_rows": 0}
         ),
-        f"{ledger}/batch={number}",
+        f"{target.table('ledger')}/batch={number}",
     )
     fact = workbooks.accepted_fact(verdicts, settings)
     write_fact(fact, f"{target.table('fact')}/batch={number}")
+    hashes.add(fresh.select("sha256", bucket.alias("bucket")), number)
+
+
+def _note_overlooked(spark: SparkSession, landing: str, folder: str) -> None:
+    """Add to a table the paths, not yet in it, of the workbooks that Spark's source ignores."""
+    make_folder(spark, folder)
+    below_landing = pc.utf8_slice_codeunits(pc.field("path"), len(full_path(spark, landing)))
+    ignored = pc.match_substring_regex(below_landing, "/[_.]") | (pc.field("size_bytes") == 0)
+    paths = list_files(spark, landing, ".xlsx", recursive=True).filter(ignored).select(["path"])
+    if len(paths):
+        noted = spark.read.load(folder, "parquet", "path string")
+        new = spark.createDataFrame(paths).subtract(noted)
+        if not new.isEmpty():
+            new.write.mode("append").parquet(folder)
