@@ -32,6 +32,10 @@ def test_publish_refresh_correct_and_query(spark, tmp_path, capsys):
     output = tmp_path / "output"
     assert run("sql", "SELECT * FROM view_covid_recovery", "--output", output, *at) == 0
     assert sorted(values(spark.read.parquet(str(output)), "waiting_vs_baseline_pct")) == [-20, 20]
+    assert run("sql", "FROM view_covid_recovery", "--year=2022", "--output", output, *at) == 0
+    assert spark.read.parquet(str(output)).isEmpty()
+    assert run("log", "--output", output, *at[:2]) == 0
+    assert values(spark.read.parquet(str(output)), "release_name") == ["q1", "q2"]
     assert run("report", "headline_kpis", "--output", output, *at) == 0
     assert values(spark.read.parquet(str(output)), "total_waiting") == [50]
 
@@ -51,7 +55,7 @@ def test_fingerprint_build_reload_and_repair(spark, tmp_path):
     assert run("build", uploads, *at) == 0
     reload = ("reload-year", tmp_path / "new.parquet", 2024, "--format=parquet")
     assert stored("total_waiting", *reload, *at) == [7, 10]
-    assert stored("total_waiting", "resume", *at) == [10, 10]
+    assert stored("total_waiting", "resume", *at) == [7, 10]
 
 
 def test_a_stream_stops_once_it_has_caught_up(spark, tmp_path):
@@ -63,6 +67,19 @@ def test_a_stream_stops_once_it_has_caught_up(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "out/fact")).count() == 1
 
 
+def test_a_streams_current_table_can_be_read(spark, tmp_path, capsys):
+    (tmp_path / "in").mkdir()
+    for number, wait in enumerate((10, 23)):
+        pq.write_table(
+            pa.Table.from_pylist([row(p50=wait)], RAW), tmp_path / f"in/{number}.parquet"
+        )
+    job = ("regional-waits", "--target", tmp_path / "out")
+    assert run("stream", *job, "--landing", tmp_path / "in", "--batch-bytes=1") == 0
+    assert len(list((tmp_path / "out/regional_waits").glob("*/_SUCCESS"))) == 2
+    assert run("current", *job) == 0
+    assert "16.5" in capsys.readouterr().out
+
+
 def test_a_refused_job_says_why_and_fails(spark, tmp_path, capsys):
     assert run("resume", "--warehouse", tmp_path) == 1
     assert "no finished export" in capsys.readouterr().err

@@ -11,19 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from waitscope.catalog import FACT_REPORTS, run_report, table_queries
 from waitscope.errors import WaitscopeError
 from waitscope.folders import store
-from waitscope.plans.build import build_from_workbooks, publish_release
+from waitscope.plans.build import build_from_workbooks
 from waitscope.plans.corrections import merge_revisions, reload_year
-from waitscope.plans.refresh import archive_release, refresh_warehouse
+from waitscope.plans.delivery import deliver_release, delivery_log
 from waitscope.plans.resume import resume_load
 from waitscope.plans.warehouse import Warehouse
 from waitscope.quality.validation import control_totals
-from waitscope.schema import RAW_COLUMNS, RAW_SCHEMA, REVISION_SCHEMA, YEAR
+from waitscope.schema import RAW_SCHEMA, REVISION_SCHEMA, YEAR
 from waitscope.session import get_session
 from waitscope.settings import DEFAULTS, Settings
+from waitscope.sources.deliveries import FORMATS, open_delivery
 from waitscope.sources.fact_table import read_fact
-from waitscope.sources.manifest import files_in_folder, source_manifest
-from waitscope.sources.release_csv import read_release_csvs
-from waitscope.sources.workbooks import read_workbooks
+from waitscope.sources.manifest import folder_manifest
 from waitscope.streaming import corrections, release_rows, workbook_ingest
 from waitscope.streaming.running import StreamTarget, landing_stream, wait_for
 
@@ -37,6 +36,13 @@ _ROW_STREAMS = {
     "revision-activity": (corrections.stream_revision_activity, REVISION_SCHEMA),
 }
 
+# How to read the tables that a job keeps as a log of changes.
+_CURRENT_TABLES = {
+    "regional-waits": release_rows.current_regional_waits,
+    "latest-revisions": corrections.current_figures,
+    "revision-activity": corrections.current_activity,
+}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command, and show or store the table it produces. Returns the exit status."""
@@ -46,6 +52,8 @@ def main(argv: Sequence[str] | None = None) -> int:
             print(f"{name:34}{inspect.getdoc(query)}")
         return 0
 
+    if "warehouse" in args:
+        args.warehouse = Warehouse(args.warehouse, args.database)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("waitscope").setLevel(logging.INFO)
     try:
@@ -65,17 +73,17 @@ def _build(spark: SparkSession, args: Namespace) -> None:
     build_from_workbooks(spark, args.folder, args.warehouse, args.settings)
 
 
-def _publish(spark: SparkSession, args: Namespace) -> None:
-    """Publish a first release, and archive it under a name."""
-    raw = archive_release(_read_release(spark, args), args.warehouse, args.name)
-    publish_release(raw, args.warehouse, args.settings)
+def _publish(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Check a release's files and, if all are good, publish it in place of the last one."""
+    reports = deliver_release(
+        spark, args.source, args.warehouse, args.settings, args.name, args.prior, _formats(args)
+    )
+    return reports["validation"]
 
 
-def _refresh(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Replace the published release by a new one, and report on the change."""
-    raw = _read_release(spark, args)
-    reports = refresh_warehouse(raw, args.warehouse, args.name, args.prior, args.settings)
-    return reports["validation"]
+def _log(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List every delivery, published or refused, with what its checks found."""
+    return delivery_log(spark, args.warehouse).orderBy("run_number")
 
 
 def _resume(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -85,7 +93,8 @@ def _resume(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _reload_year(spark: SparkSession, args: Namespace) -> DataFrame:
     """Replace one fiscal year from a release, leaving the others untouched."""
-    stored = reload_year(_read_release(spark, args), args.warehouse, args.year, args.settings)
+    raw = open_delivery(spark, args.source, args.settings, _formats(args)).whole_release()
+    stored = reload_year(raw, args.warehouse, args.year, args.settings)
     return control_totals(stored, YEAR).orderBy(YEAR)
 
 
@@ -97,12 +106,12 @@ def _merge(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _manifest(spark: SparkSession, args: Namespace) -> DataFrame:
     """Fingerprint the files in a folder, and mark exact copies."""
-    return source_manifest(files_in_folder(spark, args.folder))
+    return folder_manifest(spark, args.folder)
 
 
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run SQL on the fact table and the five views."""
-    args.warehouse.open(spark, args.settings)
+    args.warehouse.open(spark, args.settings, args.year or ())
     return spark.sql(args.statement)
 
 
@@ -120,28 +129,35 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     """Start or resume a streaming job on the files that land in a folder."""
     target = StreamTarget(args.target, args.interval, args.partitions)
     if args.job == "workbooks":
-        job = workbook_ingest.stream_workbook_ingest
-        arrivals = workbook_ingest.landing_workbooks(spark, args.landing)
+        ingest = workbook_ingest.stream_workbook_ingest
+        wait_for(ingest(spark, args.landing, target, args.settings, **_source_options(args)))
     else:
         job, schema = _ROW_STREAMS[args.job]
-        arrivals = landing_stream(spark, args.landing, schema)
-    wait_for(job(arrivals, target, args.settings))
+        arrivals = landing_stream(spark, args.landing, schema, **_source_options(args))
+        wait_for(job(arrivals, target, args.settings))
+
+
+def _current(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Read a streaming job's table as it now stands."""
+    return _CURRENT_TABLES[args.job](spark, StreamTarget(args.target))
 
 
 def _alerts(spark: SparkSession, args: Namespace) -> None:
     """Watch landing corrections for breaches of targets that the warehouse's figures meet."""
     target = StreamTarget(args.target, args.interval, args.partitions)
-    met = corrections.waits_within_target(read_fact(spark, args.warehouse.fact), args.settings)
-    published = store(met, target.table("published_waits"))
-    feed = landing_stream(spark, args.landing, REVISION_SCHEMA)
+    published = corrections.store_waits_within_target(
+        read_fact(spark, args.warehouse.fact), target.table("published_waits"), args.settings
+    )
+    feed = landing_stream(spark, args.landing, REVISION_SCHEMA, **_source_options(args))
     wait_for(corrections.stream_breach_alerts(feed, target, published, args.settings))
 
 
-def _read_release(spark: SparkSession, args: Namespace) -> DataFrame:
-    if args.format == "parquet":
-        return spark.read.parquet(args.source)
-    read = read_workbooks if args.format == "xlsx" else read_release_csvs
-    return read(spark, args.source, args.warehouse.report("source_files")).select(*RAW_COLUMNS)
+def _formats(args: Namespace) -> Sequence[str]:
+    return [args.format] if args.format else FORMATS
+
+
+def _source_options(args: Namespace) -> dict[str, int]:
+    return {"maxBytesPerTrigger": args.batch_bytes} if args.batch_bytes else {}
 
 
 def _parser() -> ArgumentParser:
@@ -149,15 +165,17 @@ def _parser() -> ArgumentParser:
     settings.add_argument(
         "--settings", type=Settings.from_toml, default=DEFAULTS, help="TOML file of settings"
     )
-    warehouse.add_argument("--warehouse", type=Warehouse, required=True, help="its root folder")
+    warehouse.add_argument("--warehouse", required=True, help="its root folder")
+    warehouse.add_argument("--database", help="also keep the table and views here in the catalog")
     release.add_argument("source", help="file or folder that holds the raw release")
-    release.add_argument("--format", choices=("xlsx", "csv", "parquet"), default="xlsx")
+    release.add_argument("--format", choices=FORMATS, help="read only the files of this kind")
     table.add_argument("--output", help="store the whole result as Parquet in this folder")
     table.add_argument("--rows", type=int, default=20, help="rows to show without --output")
     stream.add_argument("--landing", required=True, help="folder in which files arrive")
     stream.add_argument("--target", required=True, help="folder for the job's tables and progress")
     stream.add_argument("--interval", help="poll this often, e.g. '5 minutes', instead of stopping")
     stream.add_argument("--partitions", type=int, help="of the job's state; fixed at first start")
+    stream.add_argument("--batch-bytes", type=int, help="defer files beyond this to later batches")
 
     parser = ArgumentParser(prog="waitscope", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -170,20 +188,26 @@ def _parser() -> ArgumentParser:
 
     job = (settings, warehouse)
     add("build", _build, *job).add_argument("folder")
-    add("publish", _publish, *job, release).add_argument("--name", required=True)
-    refresh = add("refresh", _refresh, *job, release, table)
-    refresh.add_argument("--name", required=True, help="name to archive the new release under")
-    refresh.add_argument("--prior", required=True, help="name of the release it replaces")
+    for name in ("publish", "refresh"):
+        publish = add(name, _publish, *job, release, table)
+        publish.add_argument("--name", help="name to archive the release under")
+        publish.add_argument("--prior", help="release to compare it with, if not the last one")
+    add("log", _log, warehouse, table)
     add("resume", _resume, *job, table)
     add("reload-year", _reload_year, *job, release, table).add_argument("year", type=int)
     add("merge", _merge, *job, table).add_argument("feed")
     add("manifest", _manifest, table).add_argument("folder")
-    add("sql", _sql, *job, table).add_argument("statement")
+    sql = add("sql", _sql, *job, table)
+    sql.add_argument("statement")
+    sql.add_argument("--year", type=int, action="append", help="read only this fiscal year's rows")
     add("report", _report, *job, table).add_argument("name", choices=FACT_REPORTS, metavar="name")
     query = add("query", _query, table)
     query.add_argument("name", choices=table_queries(), metavar="name")
     query.add_argument("--tables", required=True, help="folder of the input tables")
     streaming = add("stream", _stream, settings, stream)
     streaming.add_argument("job", choices=("workbooks", *_ROW_STREAMS))
+    current = add("current", _current, table)
+    current.add_argument("job", choices=_CURRENT_TABLES)
+    current.add_argument("--target", required=True, help="folder of the job's tables")
     add("alerts", _alerts, *job, stream)
     return parser
