@@ -9,14 +9,24 @@ from pyspark.sql import functions as F
 
 from tests.builders import CASES, fact, frame, row, values
 from tests.compare import assert_same_rows, run_sql
-from waitscope.models import queries
+from waitscope import clean
+from waitscope.models import peer_groups, queries
 from waitscope.models.breach import predict_target_breach
 from waitscope.models.case_wait import predict_case_wait
 from waitscope.models.forecast import forecast_backlog
 from waitscope.models.hospital_effects import hospital_wait_effects
 from waitscope.models.peer_groups import hospital_peer_groups
 from waitscope.operators import joins
-from waitscope.schema import AUTHORITY, HOSPITAL, HOSPITAL_KEY, P50, PERIOD, PROCEDURE, SERIES
+from waitscope.schema import (
+    AUTHORITY,
+    HOSPITAL,
+    HOSPITAL_KEY,
+    P50,
+    PERIOD,
+    PROCEDURE,
+    RAW_COLUMNS,
+    SERIES,
+)
 from waitscope.sources.tables import current_fact
 from waitscope.statements import expand
 
@@ -209,3 +219,18 @@ def test_few_distinct_profiles_each_get_a_group(spark, procedures):
     groups, distances = zip(*values(result, "peer_group", "distance"))
     assert groups[0] == groups[1] and set(groups) == set(range(len(set(procedures))))
     assert set(distances) == {0.0}
+
+
+def test_peer_groups_over_very_many_procedures(spark):
+    labels = ("'2023/24'", "'Q1'", "'North'", "id % 10", "id % 5 * 10000 + id div 10")
+    raw = spark.range(45_000).selectExpr(*labels, *["id % 3 + 5"] * 4).toDF(*RAW_COLUMNS)
+    groups = values(hospital_peer_groups(clean(raw)).orderBy(HOSPITAL), "peer_group")
+    assert sorted(set(groups)) == [0, 1, 2, 3, 4]
+
+
+def test_groups_that_start_empty_are_filled(spark, monkeypatch):
+    monkeypatch.setattr(peer_groups, "_HASHED_LENGTH", 1)
+    rows = [row(hospital=number, procedure=number % 3) for number in range(6)]
+    result = hospital_peer_groups(fact(spark, rows), groups=3).orderBy(HOSPITAL)
+    groups, distances = zip(*values(result, "peer_group", "distance"))
+    assert sorted(groups[:3]) == [0, 1, 2] and groups[:3] == groups[3:] and set(distances) == {0}

@@ -1,82 +1,128 @@
-"""Grouping hospitals by the mix of procedures they perform."""
+"""Grouping hospitals by the mix of procedures they perform.
+
+A profile is a row per procedure that the hospital does, and centres are a row per procedure, so
+there may be any number of procedures. K-means on short hashed profiles proposes the groups. Exact
+steps on the rows then fill any empty group and move hospitals until they have settled.
+"""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waitscope.errors import WaitscopeError
-from waitscope.operators.checkpoints import checkpoint, checkpoint_with
+from waitscope.functions.measures import count_where, sum_or_zero
+from waitscope.operators.checkpoints import checkpoint, checkpoint_with, work_table
+from waitscope.operators.joins import broadcast_if_small, join_on, with_group_figures
 from waitscope.operators.selection import having, named_procedures
 from waitscope.schema import HOSPITAL_KEY, PROCEDURE, YEAR
 from waitscope.settings import DEFAULTS, Settings
 
-# Profiles and centres have one entry per procedure. Code lists hold about a hundred.
-MAX_PROCEDURES = 20_000
-
-_MAX_STARTS = 20
+_HASHED_LENGTH = 512
+# A centre must be nearer by more than rounding could make it.
+_NEARER_BY = 1e-14
 
 
 def hospital_peer_groups(
-    fact: DataFrame, settings: Settings = DEFAULTS, groups: int = 5
+    fact: DataFrame, settings: Settings = DEFAULTS, groups: int = 5, settled_pct: int = 97
 ) -> DataFrame:
     """Split the hospitals of ``volume_year`` into ``groups`` by k-means on their procedure shares.
 
     ``distance`` is how far a hospital's shares lie from its group's mean: the larger it is, the
-    less its peers resemble it. There are fewer groups only if there are fewer distinct profiles.
+    less its peers resemble it. At least ``settled_pct`` of the hospitals have no nearer group.
+    There are fewer groups only if there are fewer distinct profiles.
     """
-    grouped = _with_peer_group(_profiles(fact, settings), groups)
-    # There is one centre per group.
-    centres = F.broadcast(
-        grouped.groupBy("peer_group").agg(
-            vector_to_array(Summarizer.mean(array_to_vector("profile"))).alias("centre")
-        )
-    )
-    squares = F.zip_with("profile", "centre", lambda share, mean: (share - mean) * (share - mean))
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    return grouped.join(centres, "peer_group").select(
-        *HOSPITAL_KEY, "total_completed", "peer_group", distance.alias("distance")
-    )
+    hospitals, shares = _profiles(fact, settings)
+    placed, groups = _proposed_groups(hospitals, shares, groups)
+    members = [sum_or_zero(_in(group, F.col("hospitals"))) for group in range(groups)]
+    while True:
+        sizes = tuple(placed.agg(*members).first())
+        measured = work_table(_with_distances(placed, shares, sizes))
+        if 0 in sizes and any(sizes):
+            moved = F.when(F.col("profile") == _least_typical(measured), sizes.index(0))
+        else:
+            moved = F.when(F.col("gain") > _NEARER_BY, F.col("nearest"))
+            restless = measured.filter(moved.isNotNull()).agg(sum_or_zero("hospitals")).first()[0]
+            if 100 * restless <= (100 - settled_pct) * sum(sizes):
+                return join_on(hospitals, measured, ["profile"]).select(
+                    *HOSPITAL_KEY, "total_completed", "peer_group", "distance"
+                )
+        regrouped = measured.withColumn("peer_group", F.coalesce(moved, "peer_group"))
+        placed = regrouped.select(placed.columns)
 
 
-def _profiles(fact: DataFrame, settings: Settings) -> DataFrame:
-    """Each hospital's ``profile``: its share of completions for each procedure on the code list."""
-    volumes = checkpoint(
+def _profiles(fact: DataFrame, settings: Settings) -> tuple[DataFrame, DataFrame]:
+    """Each hospital with the 128-bit digest of its ``profile``, and each profile's shares."""
+    volumes = (
         having(named_procedures(fact, settings), *HOSPITAL_KEY)
         .filter((F.col(YEAR) == settings.volume_year) & (F.col("completed") > 0))
         .groupBy(*HOSPITAL_KEY, PROCEDURE)
         .agg(F.sum("completed").alias("completed"))
     )
-    procedures = volumes.select(PROCEDURE).distinct().take(MAX_PROCEDURES + 1)
-    if len(procedures) > MAX_PROCEDURES:
-        raise WaitscopeError(f"can't build profiles over more than {MAX_PROCEDURES} procedures")
-    profile = F.transform(
-        F.lit(sorted(found[PROCEDURE] for found in procedures)).cast("array<string>"),
-        lambda name: F.coalesce(F.try_element_at("mix", name), F.lit(0)) / F.col("total_completed"),
+    summed = with_group_figures(volumes, HOSPITAL_KEY, F.sum("completed").alias("total_completed"))
+    shares = checkpoint(summed.withColumn("share", F.col("completed") / F.col("total_completed")))
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), PROCEDURE, "share")) for half in (0, 1))
+    hospitals = shares.groupBy(*HOSPITAL_KEY, "total_completed").agg(
+        F.concat_ws(":", *halves).alias("profile")
+    )
+    by_profile = join_on(shares, hospitals, HOSPITAL_KEY).select("profile", PROCEDURE, "share")
+    return hospitals, checkpoint(by_profile.distinct())
+
+
+def _proposed_groups(hospitals: DataFrame, shares: DataFrame, groups: int) -> tuple[DataFrame, int]:
+    """Each profile's ``hospitals`` and a first ``peer_group``, and how many groups there can be."""
+    hasher = FeatureHasher(numFeatures=_HASHED_LENGTH, inputCols=[PROCEDURE], outputCol="slot")
+    points, seen = checkpoint_with(
+        hasher.transform(shares)
+        .groupBy("profile")
+        .agg(Summarizer.sum(F.col("slot"), F.col("share")).alias("features"))
+        .join(hospitals.groupBy("profile").agg(F.count("*").alias("hospitals")), "profile"),
+        profiles=F.count("*"),
     )
+    if (groups := min(groups, seen["profiles"])) < 2:
+        return points.select("profile", "hospitals", F.lit(0).alias("peer_group")), 1
+    k_means = KMeans(k=groups, weightCol="hospitals", predictionCol="peer_group", tol=1e-3, seed=0)
+    return k_means.fit(points).transform(points).drop("features"), groups
+
+
+def _with_distances(placed: DataFrame, shares: DataFrame, sizes: tuple[int, ...]) -> DataFrame:
+    """Add the ``distance`` to the own centre, the ``nearest`` group, and the ``gain`` of a move."""
+    weighted = F.col("share") * F.col("hospitals")
+    means = [sum_or_zero(_in(group, weighted)) / max(size, 1) for group, size in enumerate(sizes)]
+    centre = [F.col("means")[group] for group in range(len(sizes))]
+    centres, whole = checkpoint_with(
+        join_on(shares, placed, ["profile"]).groupBy(PROCEDURE).agg(F.array(*means).alias("means")),
+        procedures=F.count("*"),
+        squares=F.array(*(sum_or_zero(mean * mean) for mean in centre)),
+        widths=F.array(*(count_where(mean > 0) for mean in centre)),
+    )
+
+    def squared_distance(mean: Column, square: float, width: int) -> Column:
+        """Over the profile's own procedures, plus over the centre's others if it has any."""
+        others = F.when(count_where(mean > 0) < width, square - F.sum(mean * mean))
+        return F.sum(F.pow(F.col("share") - mean, 2)) + F.greatest(others, F.lit(0.0))
+
+    squares = F.array(*map(squared_distance, centre, whole["squares"], whole["widths"]))
     return (
-        volumes.groupBy(*HOSPITAL_KEY)
-        .agg(
-            F.sum("completed").alias("total_completed"),
-            F.map_from_entries(F.collect_list(F.struct(PROCEDURE, "completed"))).alias("mix"),
+        join_on(shares, broadcast_if_small(centres, whole["procedures"]), [PROCEDURE])
+        .groupBy("profile")
+        .agg(squares.alias("squares"))
+        .join(placed, "profile")
+        .selectExpr(
+            *placed.columns,
+            "sqrt(squares[peer_group]) AS distance",
+            "int(array_position(squares, array_min(squares))) - 1 AS nearest",
+            "squares[peer_group] - array_min(squares) AS gain",
         )
-        .select(*HOSPITAL_KEY, "total_completed", profile.alias("profile"))
     )
 
 
-def _with_peer_group(hospitals: DataFrame, groups: int) -> DataFrame:
-    """Cluster the distinct profiles, weighted by how many hospitals have each."""
-    features = array_to_vector("profile").alias("features")
-    distinct, seen = checkpoint_with(hospitals.groupBy("profile").count(), profiles=F.count("*"))
-    groups = min(groups, seen["profiles"])
-    if groups < 2:
-        return hospitals.withColumn("peer_group", F.lit(0))
-
-    k_means = KMeans(k=groups, weightCol="count", predictionCol="peer_group", maxIter=100, tol=1e-3)
-    # An unlucky start can leave a group empty, and is then drawn again.
-    for seed in range(_MAX_STARTS):
-        model = k_means.setSeed(seed).fit(distinct.select(features, "count"))
-        if sum(size > 0 for size in model.summary.clusterSizes) == groups:
-            return model.transform(hospitals.select("*", features))
-    raise WaitscopeError(f"the hospitals are too alike to be split into {groups} groups")
+def _least_typical(measured: DataFrame) -> str:
+    """The profile furthest from its centre, of those whose group would not be left empty."""
+    furthest = F.max(F.struct("distance", "profile")).alias("furthest")
+    groups = measured.groupBy("peer_group").agg(furthest, F.count("*").alias("profiles"))
+    return groups.filter("profiles > 1").agg(F.max("furthest")["profile"]).first()[0]
+
+
+def _in(group: int, value: Column) -> Column:
+    return F.when(F.col("peer_group") == group, value)
