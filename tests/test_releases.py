@@ -1,5 +1,6 @@
 """Matching hospitals across releases, and corrections seen from any time zone."""
 
+import random
 from datetime import date
 
 from tests.builders import REVISIONS, fact, frame, revision, row, values
@@ -37,6 +38,35 @@ def test_entries_that_every_hospital_shares_pair_none_of_them(spark, monkeypatch
     assert pairs.count() == candidates[0].count() == 30
 
 
+def test_common_entries_leave_few_pairs_to_verify_and_lose_no_match(spark, monkeypatch):
+    chance = random.Random(0)
+    old, new = ([chance.choices(range(8), k=40) for _ in range(400)] for _ in range(2))
+    for kept in range(16, 26):
+        new[kept][:kept] = old[kept][:kept]
+
+    def release(prefix: str, histories: list[list[int]]) -> list[dict]:
+        return [
+            row(hospital=f"{prefix} {number}", procedure=place, waiting=figure)
+            for number, figures in enumerate(histories)
+            for place, figure in enumerate([*figures, 0, 0, 0, 0])
+        ]
+
+    probe, candidates = renames._candidates, []
+    monkeypatch.setattr(renames, "_PAIRS_PER_SALT", 500)
+    monkeypatch.setattr(
+        renames, "_candidates", lambda *args: candidates.append(probe(*args)) or candidates[0]
+    )
+    prior, current = fact(spark, release("Old", old)), fact(spark, release("New", new))
+    pairs = renames.renamed_hospitals(prior, current).collect()
+    assert sorted(pairs) == sorted(
+        ("North", f"Old {a}", f"New {b}", shared, 44)
+        for a, before in enumerate(old)
+        for b, after in enumerate(new)
+        if (shared := 4 + sum(map(int.__eq__, before, after))) >= 22
+    )
+    assert 5 <= len(pairs) <= candidates[0].count() <= 20
+
+
 def test_a_much_revised_key_keeps_one_unbroken_history(spark, many_partitions):
     changes = ["upsert", "upsert", "delete"]
     feed = [revision(number, hour=number // 2, change=changes[number % 3]) for number in range(200)]

@@ -1,6 +1,6 @@
 """Telling a renamed hospital from one that closed and another that opened."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waitscope.operators.checkpoints import checkpoint, checkpoint_with
@@ -13,6 +13,10 @@ from waitscope.schema import AUTHORITY, COUNTS, HOSPITAL, HOSPITAL_KEY, P50, PER
 _ENTRY = (PERIOD, PROCEDURE, *COUNTS, P50)
 _SAME_ENTRY = [AUTHORITY, *_ENTRY]
 _OLD_HOSPITAL = [AUTHORITY, "old_name"]
+_PAIR = [*_OLD_HOSPITAL, "new_name"]
+
+# An entry that pairs more hospitals than this is split among several tasks.
+_PAIRS_PER_SALT = 100_000
 
 
 def renamed_hospitals(prior: DataFrame, new: DataFrame, min_shared: int = 5) -> DataFrame:
@@ -24,13 +28,20 @@ def renamed_hospitals(prior: DataFrame, new: DataFrame, min_shared: int = 5) ->
     entries = _one_sided_histories(prior, new)
     old = entries.filter("NOT is_new").select(*_SAME_ENTRY, F.col(HOSPITAL).alias("old_name"))
     fresh = entries.filter("is_new").select(*_SAME_ENTRY, F.col(HOSPITAL).alias("new_name"))
-    return (
-        join_on(old, _candidates(old, fresh, min_shared), _OLD_HOSPITAL)
+    rated = _rated_entries(old, fresh, min_shared)
+    candidates = checkpoint(_candidates(rated.filter("probed"), fresh))
+    common = rated.filter("NOT probed").select(*_SAME_ENTRY, "old_name")
+    further_hits = (
+        join_on(candidates, common, _OLD_HOSPITAL)
         .join(fresh, [*_SAME_ENTRY, "new_name"], "semi")
-        .groupBy(*_OLD_HOSPITAL, "new_name", "old_entries", "needed")
-        .agg(F.count("*").alias("shared_entries"))
+        .withColumn("hits", F.lit(1))
+    )
+    return (
+        candidates.unionByName(further_hits.select(candidates.columns))
+        .groupBy(*_PAIR, "old_entries", "needed")
+        .agg(F.sum("hits").alias("shared_entries"))
         .filter("shared_entries >= needed")
-        .select(*_OLD_HOSPITAL, "new_name", "shared_entries", "old_entries")
+        .select(*_PAIR, "shared_entries", "old_entries")
     )
 
 
@@ -51,26 +62,40 @@ def _one_sided_histories(prior: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(old: DataFrame, fresh: DataFrame, min_shared: int) -> DataFrame:
-    """Every pair that could match, by prefix filtering (Chaudhuri, Ganti and Kaushik, 2006).
+def _rated_entries(old: DataFrame, fresh: DataFrame, min_shared: int) -> DataFrame:
+    """The old entries that any new hospital has, and which of them are to be ``probed``.
 
-    A match holds ``needed`` of the n old entries, so it holds one of any n - needed + 1 of them.
-    Probing with the rarest that many loses no match, and keeps an entry that most hospitals share
-    from pairing them all with one another.
+    A match holds ``needed`` of the n old entries, so it holds one of any n - needed + 1 of them
+    (Chaudhuri, Ganti and Kaushik, 2006). Probing with the rarest that many loses no match, and
+    keeps an entry that most hospitals share from pairing them all. Entries up to twice as common
+    cost little more, and each one probed raises the number of hits that a pair must have.
     """
     holders = fresh.groupBy(*_SAME_ENTRY).agg(F.count("*").alias("holders"))
     rated = join_on(old, holders, _SAME_ENTRY, "left").fillna(0, "holders")
     needed = F.greatest(F.ceil(F.col("group_size") / 2), F.lit(min_shared))
-    cutoffs = (
+    last_of_rarest = value_at("holders", F.col("group_size") - needed)
+    cutoff = 2 * last_of_rarest.over(Window.partitionBy(_OLD_HOSPITAL))
+    limits = (
         histogram(rated, _OLD_HOSPITAL, "holders")
-        .withColumn("needed", needed)
-        .groupBy(*_OLD_HOSPITAL, F.col("group_size").alias("old_entries"), "needed")
-        .agg(value_at("holders", F.col("group_size") - F.col("needed")).alias("cutoff"))
+        .withColumns({"needed": needed, "cutoff": cutoff})
+        .groupBy(*_OLD_HOSPITAL, F.col("group_size").alias("old_entries"), "needed", "cutoff")
+        .agg(F.expr("sum(if(holders > cutoff, frequency, 0)) AS unprobed"))
     )
+    held = join_on(rated.filter("holders > 0"), limits, _OLD_HOSPITAL)
+    return checkpoint(held.withColumn("probed", F.col("holders") <= F.col("cutoff")))
+
+
+def _candidates(probes: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The pairs with so many ``hits`` that their unprobed entries could make up the rest."""
+    salts = probes.groupBy(*_SAME_ENTRY).agg(
+        F.least(F.ceil(F.sum("holders") / _PAIRS_PER_SALT), F.count("*")).alias("salts")
+    )
+    one_salt, every_salt = "pmod(xxhash64(old_name), salts)", "explode(sequence(0, salts - 1))"
+    salted = join_on(probes, salts, _SAME_ENTRY).withColumn("salt", F.expr(one_salt))
+    copied = join_on(fresh, salts, _SAME_ENTRY).withColumn("salt", F.expr(every_salt))
     return (
-        join_on(rated, cutoffs, _OLD_HOSPITAL)
-        .filter("holders BETWEEN 1 AND cutoff")
-        .join(fresh, _SAME_ENTRY)
-        .select(*_OLD_HOSPITAL, "new_name", "old_entries", "needed")
-        .distinct()
+        salted.join(copied, [*_SAME_ENTRY, "salt"])
+        .groupBy(*_PAIR, "old_entries", "needed", "unprobed")
+        .agg(F.count("*").alias("hits"))
+        .filter("hits + unprobed >= needed")
     )
