@@ -21,6 +21,8 @@ def registry_faults(
     days_listed = F.datediff(F.lit(settings.extract_date), "listed_on")
     faults = {
         "repeated": F.col("count") > 1,
+        "no_patient": F.col("patient_id").isNull(),
+        "no_age": F.col("age_years").isNull(),
         "no_procedure": F.col(PROCEDURE).isNull(),
         "no_listing_date": F.col("listed_on").isNull(),
         "closed_before_listed": F.col("closed_on") < F.col("listed_on"),

@@ -3,6 +3,8 @@ SELECT
     health_authority, hospital_name,
     count(*) AS case_count,
     count(*) FILTER (copies > 1) AS repeated,
+    count(*) - count(patient_id) AS no_patient,
+    count(*) - count(age_years) AS no_age,
     count(*) - count(procedure_group) AS no_procedure,
     count(*) - count(listed_on) AS no_listing_date,
     count(*) FILTER (closed_on < listed_on) AS closed_before_listed,
