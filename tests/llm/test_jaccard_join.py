@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, words_of
+from waitscope.llm import jaccard_tiles
 from waitscope.llm.components import smallest_reachable
 from waitscope.llm.divide_skip import InvertedLists
 from waitscope.llm.jaccard_join import JoinRules, drop_near_duplicates, jaccard_join
@@ -66,7 +67,29 @@ def test_links_and_components_are_those_of_every_pair(spark, small_batches, rule
         texts.append(" ".join(words))
     texts += ODD_TEXTS * 2 + ["A b", "a\nB", "x y " * 5, "x y " * 9]
     chance.shuffle(texts)
-    assert joined(documents(spark, texts), rules) == every_pair(dict(enumerate(texts)), rules)
+    expected = every_pair(dict(enumerate(texts)), rules)
+    assert joined(documents(spark, texts), rules) == expected
+    uncounted = by_id(jaccard_join(documents(spark, texts), rules, count_links=False))
+    assert [row[:4] for row in uncounted] == [(*row[:3], None) for row in expected]
+
+
+def test_a_crowd_of_near_copies_is_grouped_without_searching_every_tile(spark, monkeypatch):
+    chance, found = random.Random(0), []
+    words = prose(chance, 80).split()
+    texts = [" ".join([*words, f"own{number}"]) for number in range(400)]
+    for start in range(0, 60, 3):
+        distant = [*words[:start], *prose(chance, 10).split(), *words[start + 10 :]]
+        texts += [" ".join([*distant, ending]) for ending in "xy"]
+
+    search = jaccard_tiles._searched
+    monkeypatch.setattr(
+        jaccard_tiles, "_searched", lambda *args: found.append(search(*args)) or found[-1]
+    )
+    rows = by_id(jaccard_join(documents(spark, texts), JoinRules(part_documents=8), False))
+    expected = every_pair(dict(enumerate(texts)))
+    assert [row.component_id for row in rows] == [row[2] for row in expected]
+    links_seen = sum(row.links for table in found for row in table.collect())
+    assert links_seen < sum(row[3] for row in expected) / 8
 
 
 def test_a_similarity_of_exactly_the_limit_links_even_for_very_long_texts(spark):

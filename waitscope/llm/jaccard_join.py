@@ -2,54 +2,35 @@
 
 1. Documents are placed in cells such that every similar pair shares one (``jaccard_cells``).
 2. Documents with the same set of shingles become one class, however many they are.
-3. A large cell is cut into parts, and each two parts make a tile of bounded size. In a tile every
-   class is a T-occurrence query on the inverted lists of the others (``divide_skip``). A pair is
-   judged only in the first cell that it shares, so it counts once.
-4. A tile returns each class's number of links and a spanning forest, never the pairs themselves.
-   The forests are merged into components.
+3. In each cell, every class is a T-occurrence query by DivideSkip (``jaccard_tiles``).
+4. The spanning forests that the cells return are merged into components.
 
 Nothing is sampled or capped. Shingles are told apart by 64-bit fingerprints.
 """
 
-from dataclasses import dataclass
-from functools import partial
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waitscope.llm.batches import map_groups, whole_text
+from waitscope.llm.batches import whole_text
 from waitscope.llm.components import smallest_reachable
-from waitscope.llm.divide_skip import InvertedLists
 from waitscope.llm.jaccard_cells import place_in_cells
-from waitscope.llm.words import shingle_sets
+from waitscope.llm.jaccard_tiles import JoinRules, all_links, components_only
 from waitscope.operators.checkpoints import checkpoint_with, work_table
 from waitscope.operators.joins import broadcast_if_small, salted_lookup
 
 
-@dataclass(frozen=True)
-class JoinRules:
-    """Two documents link if the intersection of their sets is this share of the union, or more."""
-
-    shingle_words: int = 5
-    min_similarity_pct: int = 75
-    # The size of a part of a cell. These two bound a task's memory and never change a result.
-    part_documents: int = 512
-    part_shingles: int = 400_000
-
-    def __post_init__(self) -> None:
-        if not 0 < self.min_similarity_pct <= 100:
-            raise ValueError("min_similarity_pct must be from 1 to 100")
-
-
-def jaccard_join(documents: DataFrame, rules: JoinRules = JoinRules()) -> DataFrame:
-    """For each ``doc_id``: its ``n_shingles``, ``n_links`` to other documents, and ``component_id``.
+def jaccard_join(
+    documents: DataFrame, rules: JoinRules = JoinRules(), count_links: bool = True
+) -> DataFrame:
+    """For each ``doc_id``: its ``n_shingles``, ``component_id`` and ``n_links`` to other documents.
 
     A document's set holds its distinct shingles of words, with A to Z in lower case; a text with
     fewer words than a shingle is one shingle. A null or blank text has an empty set and no links.
     The component id is the smallest id that links lead to, the document's own included.
 
+    Counting links takes time in proportion to their number. Without ``count_links`` that column is
+    null, and a large group of near copies costs little more than its size.
+
     Rows without an id are left out. Rows with the same id are one document, which has ``n_rows``
     of them; should their texts differ, the one with the greatest hash is compared.
     """
@@ -71,17 +52,10 @@ def jaccard_join(documents: DataFrame, rules: JoinRules = JoinRules()) -> DataFr
         )
         .select("set_digest", "first.*", "copies")
     )
-    linked = work_table(
-        map_groups(
-            _tiles(texts, classes, rules),
-            ["cell", "low_part", "high_part"],
-            partial(_search_tile, rules),
-            "doc_id long, links long, root long",
-        )
-    )
-    grouped = salted_lookup(hopeful, _class_figures(classes, linked), ["set_digest"], "doc_id")
-    alone = placed.filter(F.size("cells") == 0).selectExpr(
-        "*", "doc_id AS component_id", "0L AS n_links"
+    figures = _class_figures(texts, classes, rules, count_links)
+    grouped = salted_lookup(hopeful, figures, ["set_digest"], "doc_id")
+    alone = placed.filter(F.size("cells") == 0).withColumns(
+        {"component_id": F.col("doc_id"), "n_links": F.lit(0 if count_links else None)}
     )
     columns = "doc_id", "n_shingles", "component_id", "n_links", "n_rows"
     return grouped.unionByName(alone).select(*columns)
@@ -94,7 +68,7 @@ def drop_near_duplicates(documents: DataFrame, rules: JoinRules = JoinRules()) -
     same id, at most one stays.
     """
     surplus, seen = checkpoint_with(
-        jaccard_join(documents, rules)
+        jaccard_join(documents, rules, count_links=False)
         .filter("doc_id > component_id OR n_rows > 1")
         .selectExpr("doc_id", "doc_id = component_id AS one_stays"),
         ids=F.count("*"),
@@ -109,94 +83,17 @@ def drop_near_duplicates(documents: DataFrame, rules: JoinRules = JoinRules()) -
     return kept.select("row.*")
 
 
-def _tiles(texts: DataFrame, classes: DataFrame, rules: JoinRules) -> DataFrame:
-    """A row for each class in each of its tiles, with its text and the cells it has before this."""
-    seats = classes.select("doc_id", "version", "copies", "n_shingles", F.explode("cells").alias("cell"))
-    fill = F.greatest(F.count("*") / rules.part_documents, F.sum("n_shingles") / rules.part_shingles)
-    cells = seats.groupBy("cell").agg(
-        F.sum("n_shingles").alias("total"), F.least(F.ceil(fill), F.count("*")).alias("parts")
-    )
-    others = F.col("total") - F.col("n_shingles")
-    seated, seen = checkpoint_with(
-        salted_lookup(seats, cells, ["cell"], "doc_id")
-        # A class has no partner in a cell whose other members, even together, are too small.
-        .filter(100 * others >= rules.min_similarity_pct * F.col("n_shingles"))
-        .groupBy("doc_id", "version", "copies")
-        .agg(F.sort_array(F.collect_list(F.struct("cell", "parts"))).alias("seats")),
-        seats=F.sum(F.size("seats")),
-    )
-    return (
-        texts.join(broadcast_if_small(seated, seen["seats"] or 0), ["doc_id", "version"])
-        .dropDuplicates(["doc_id"])
-        .selectExpr("*", "posexplode(seats) AS (before, seat)")
-        .selectExpr("*", "pmod(xxhash64(doc_id), seat.parts) AS part")
-        .selectExpr("*", "explode(sequence(0, seat.parts - 1)) AS other_part")
-        .selectExpr(
-            "seat.cell",
-            "least(part, other_part) AS low_part",
-            "greatest(part, other_part) AS high_part",
-            "part <= other_part AS is_indexed",
-            "part >= other_part AS is_query",
-            "slice(seats.cell, 1, before) AS earlier_cells",
-            "seats[0].cell AS first_cell",
-            "doc_id",
-            "copies",
-            "text",
-        )
-    )
-
-
-def _search_tile(rules: JoinRules, tile: pa.Table) -> dict:
-    """Each linked class's links in this tile, and one class that stands for all it is joined to."""
-    tile = tile.sort_by([("is_query", "ascending"), ("first_cell", "descending")])
-    count, share = len(tile), rules.min_similarity_pct
-    shingles, holders = shingle_sets(tile["text"].combine_chunks(), rules.shingle_words)
-    index, sizes = InvertedLists(shingles, holders, count), np.bincount(holders)
-    is_indexed, copies = tile["is_indexed"].to_numpy(), tile["copies"].to_numpy()
-    earlier_cells = tile["earlier_cells"].to_pylist()
-    members = _members(earlier_cells)
-
-    links, roots = np.zeros(count, np.int64), np.arange(count)
-    for query in np.flatnonzero(tile["is_query"].to_numpy()).tolist():
-        size = int(sizes[query])
-        allowed = is_indexed & (100 * np.minimum(sizes, size) >= share * np.maximum(sizes, size))
-        allowed[query:] = False
-        for cell in earlier_cells[query]:
-            allowed[members[cell]] = False
-        if not allowed.any():
-            continue
-        required = -(-share * (size + sizes) // (100 + share))
-        found, overlaps = index.search(query, int(required[allowed].min()), allowed)
-        found = found[overlaps >= required[found]]
-        links[query] += copies[found].sum()
-        links[found] += copies[query]
-        merging = np.zeros(count, bool)
-        merging[roots[found]] = True
-        roots[merging[roots]] = query
-
-    ids, linked = tile["doc_id"].to_numpy(), links > 0
-    smallest = ids.copy()
-    np.minimum.at(smallest, roots, ids)
-    return {"doc_id": ids[linked], "links": links[linked], "root": smallest[roots[linked]]}
-
-
-def _members(cells_of: list[list[int]]) -> dict[int, np.ndarray]:
-    members: dict[int, list[int]] = {}
-    for row, cells in enumerate(cells_of):
-        for cell in cells:
-            members.setdefault(cell, []).append(row)
-    return {cell: np.array(rows) for cell, rows in members.items()}
-
-
-def _class_figures(classes: DataFrame, linked: DataFrame) -> DataFrame:
-    components = smallest_reachable(linked.select("doc_id", "root")).toDF("doc_id", "component")
-    links = linked.groupBy("doc_id").agg(F.sum("links").alias("links"))
-    return (
-        classes.join(components, "doc_id", "left")
-        .join(links, "doc_id", "left")
-        .selectExpr(
-            "set_digest",
-            "coalesce(component, doc_id) AS component_id",
-            "coalesce(links, 0) + copies - 1 AS n_links",
-        )
+def _class_figures(
+    texts: DataFrame, classes: DataFrame, rules: JoinRules, count_links: bool
+) -> DataFrame:
+    """The ``component_id`` and ``n_links`` that all documents with one ``set_digest`` have."""
+    if count_links:
+        linked = all_links(texts, classes, rules)
+        components = smallest_reachable(linked.drop("links"))
+        links = linked.groupBy("doc_id").agg(F.sum("links").alias("links"))
+        classes, n_links = classes.join(links, "doc_id", "left"), "zeroifnull(links) + copies - 1"
+    else:
+        components, n_links = components_only(texts, classes, rules), "bigint(NULL)"
+    return classes.join(components.toDF("doc_id", "component"), "doc_id", "left").selectExpr(
+        "set_digest", "coalesce(component, doc_id) AS component_id", f"{n_links} AS n_links"
     )
