@@ -9,30 +9,16 @@ The folder may be on any file system that both Spark and Arrow can reach.
 import uuid
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from waitscope.folders import resolve
-
-
-def full_path(spark: SparkSession, folder: str) -> str:
-    """The path with its file system spelled out, so that it means the same on every executor."""
-    return resolve(spark, folder)[1].toString()
+from waitscope.sources.file_access import create_file
 
 
 def new_file(folder: str, extension: str) -> tuple[str, pa.NativeFile]:
     """In a task, the name of a new file in the folder and a stream that writes it."""
     name = f"part-{TaskContext.get().partitionId():05}-{uuid.uuid4().hex}{extension}"
-    file_system, location = _locate(folder)
-    file_system.create_dir(location)
-    return name, file_system.open_output_stream(f"{location}/{name}", None, buffer_size=1 << 20)
-
-
-def open_file(path: str) -> pa.NativeFile:
-    """In a task, a seekable stream of a file."""
-    file_system, location = _locate(path)
-    return file_system.open_input_file(location)
+    return name, create_file(f"{folder}/{name}")
 
 
 def write_manifest(files: DataFrame, folder: str) -> DataFrame:
@@ -49,9 +35,3 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 def deal_files(files: DataFrame) -> DataFrame:
     """Spread rows that each stand for a whole file, and would be packed into one task by size."""
     return files.repartition(int(files.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-
-
-def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    if path.startswith("file:"):
-        return fs.LocalFileSystem(), "/" + path.removeprefix("file:").lstrip("/")
-    return fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))

@@ -12,12 +12,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waitscope.folders import full_path
 from waitscope.llm.arrays import Ragged
 from waitscope.llm.batches import arrow_schema, filling, limit_batches, share, whole_text
-from waitscope.llm.files import deal_files, full_path, new_file, open_file, read_manifest, write_manifest
+from waitscope.llm.files import deal_files, new_file, read_manifest, write_manifest
 from waitscope.llm.library_tokenizer import batch_encoder, load_tokenizer
 from waitscope.llm.seekable import TokenFileReader, TokenFileWriter
 from waitscope.operators.sequences import in_sequence
+from waitscope.sources.file_access import open_file
 
 _MANIFEST = "file string, part int, number int, n_tokens long, doc_ids array<long>"
 _DOCUMENTS = "doc_id long, start long, ids array<int>"

@@ -17,12 +17,14 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waitscope.folders import full_path
 from waitscope.llm import warc_records as records
 from waitscope.llm.batches import filling, stream_groups, stream_rows
-from waitscope.llm.files import deal_files, full_path, new_file, open_file, write_manifest
+from waitscope.llm.files import deal_files, new_file, write_manifest
 from waitscope.llm.warc_records import MalformedError, gzipped_record
 from waitscope.operators.checkpoints import checkpoint_with, work_table
 from waitscope.operators.joins import broadcast_if_small, salted_lookup
+from waitscope.sources.file_access import open_file
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_TYPE = "application/http; msgtype=response"
