@@ -31,13 +31,15 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     A document that this leaves without any content goes. Untouched rows stay exactly as they are.
     """
-    cut = remove_repeated_blocks(docs.select(F.struct("*").alias("row"), "doc_id", "text"))
+    all_but_text = F.struct("*").withField("text", F.lit("")).alias("row")
+    cut = remove_repeated_blocks(docs.select(all_but_text, "doc_id", "text"))
     untouched = F.col("n_removed_lines") == 0
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         length = F.when(untouched, F.col("row.n_chars")).otherwise(F.length("text"))
         row = row.withField("n_chars", length)
-    return cut.filter(untouched | F.col("text").rlike(r"\S")).select(row.alias("row")).select("row.*")
+    kept = cut.filter(untouched | F.col("text").rlike(r"\S"))
+    return kept.select(row.alias("row")).select("row.*")
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -18,6 +18,8 @@ from pyspark.sql.types import StructType
 
 _BATCH_OPTION = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 4 << 20
+# Rows that are judged one by one gain nothing from being worked on in larger slices than this.
+_SLICE_BYTES = 1 << 20
 
 T = TypeVar("T")
 
@@ -54,7 +56,8 @@ def with_computed(
     schema, result = arrow_schema(ddl), unused_name()
 
     def as_struct(*arrays: pa.Array) -> pa.Array:
-        return pa.RecordBatch.from_pydict(compute(*arrays), schema).to_struct_array()
+        parts = (_as_batch(compute(*part), schema).to_struct_array() for part in _slices(arrays))
+        return pa.concat_arrays(parts)
 
     # Otherwise a filter on the result would be given a second evaluation of its own.
     once = F.arrow_udf(as_struct, ddl).asNondeterministic()
@@ -70,7 +73,7 @@ def map_batches(
     schema = arrow_schema(ddl)
 
     def converted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (pa.RecordBatch.from_pydict(convert(batch), schema) for batch in batches)
+        return (_as_batch(convert(batch), schema) for batch in batches)
 
     return rows.mapInArrow(converted, ddl)
 
@@ -148,6 +151,18 @@ def in_blocks(rows: DataFrame, size: Column, block_size: int) -> Iterator[pa.Tab
         yield rows.filter(F.pmod(F.xxhash64(*rows.columns), blocks) == block).toArrow()
 
 
+def _slices(arrays: tuple[pa.Array, ...]) -> Iterator[list[pa.Array]]:
+    rows, size = len(arrays[0]), sum(array.nbytes for array in arrays)
+    step = math.ceil(rows / max(1, round(size / _SLICE_BYTES)))
+    return ([array.slice(start, step) for array in arrays] for start in range(0, rows, step))
+
+
+def _as_batch(columns: Mapping[str, Any], schema: pa.Schema) -> pa.RecordBatch:
+    # Spark reuses its Python workers, in which Arrow would hold on to the most it ever needed.
+    pa.default_memory_pool().release_unused()
+    return pa.RecordBatch.from_pydict(columns, schema)
+
+
 def _rough_size(record: dict) -> int:
     return sum(map(sys.getsizeof, record.values()))
 

@@ -25,6 +25,9 @@ from waitscope.llm.pieces import PieceEncoder, is_one_piece
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _BYTE_OF = dict(enumerate((byte for byte in range(256) if byte not in _PRINTABLE), start=0x100))
 
+# For the tokens of the pieces that a task has met lately.
+_MEMORY_BYTES = 12 << 20
+
 
 class ByteBpe:
     """A byte-level BPE tokenizer, read from a JSON file of the ``tokenizers`` library.
@@ -59,7 +62,7 @@ def encode_texts(documents: DataFrame, tokenizer: ByteBpe) -> DataFrame:
     No special token is added, but one spelled out in a text becomes its id. A null or empty text
     has no tokens. Each row is encoded by itself, and neither texts nor words have a length limit.
     """
-    encoder = share(documents.sparkSession, PieceEncoder(_WordWalker(tokenizer)))
+    encoder = share(documents.sparkSession, PieceEncoder(_WordWalker(tokenizer), _MEMORY_BYTES))
 
     def encode(texts: pa.Array) -> dict:
         return {"ids": encoder.value(texts).to_lists()}
