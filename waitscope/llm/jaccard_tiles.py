@@ -33,7 +33,7 @@ class JoinRules:
     shingle_words: int = 5
     min_similarity_pct: int = 75
     # The size of a part of a cell. These two bound a task's memory and never change a result.
-    part_documents: int = 512
+    part_documents: int = 128
     part_shingles: int = 400_000
 
     def __post_init__(self) -> None:
@@ -138,8 +138,12 @@ def _searched(texts: DataFrame, seats: DataFrame, partners: str, rules: JoinRule
             "text",
         )
     )
-    search, key = partial(_search_tile, rules), ["cell", "low_part", "high_part"]
-    return work_table(map_groups(tiles, key, search, "doc_id long, links long, root long"))
+    # A large cell's tiles are dealt to the tasks in turn, where a hash would pile several on one.
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    turn = F.expr("hash(cell) + high_part * (high_part + 1) div 2 + low_part")
+    dealt = tiles.withColumn("task", F.pmod(turn, tasks).cast("int")).repartitionById(tasks, "task")
+    search, key = partial(_search_tile, rules), ["task", "cell", "low_part", "high_part"]
+    return work_table(map_groups(dealt, key, search, "doc_id long, links long, root long"))
 
 
 def _search_tile(rules: JoinRules, tile: pa.Table) -> dict:
