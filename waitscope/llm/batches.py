@@ -4,7 +4,7 @@ import math
 import pickle
 import sys
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import groupby
 from operator import itemgetter
 from typing import Any, TypeVar
@@ -56,8 +56,8 @@ def with_computed(
     schema, result = arrow_schema(ddl), unused_name()
 
     def as_struct(*arrays: pa.Array) -> pa.Array:
-        parts = (_as_batch(compute(*part), schema).to_struct_array() for part in _slices(arrays))
-        return pa.concat_arrays(parts)
+        results = (_as_batch(compute(*part), schema) for part in _slices(arrays, _SLICE_BYTES))
+        return pa.concat_arrays(result.to_struct_array() for result in results)
 
     # Otherwise a filter on the result would be given a second evaluation of its own.
     once = F.arrow_udf(as_struct, ddl).asNondeterministic()
@@ -66,14 +66,18 @@ def with_computed(
 
 
 def map_batches(
-    rows: DataFrame, convert: Callable[[pa.RecordBatch], Mapping[str, Any]], ddl: str
+    rows: DataFrame,
+    convert: Callable[[pa.RecordBatch], Mapping[str, Any]],
+    ddl: str,
+    slice_bytes: float = math.inf,
 ) -> DataFrame:
-    """The rows, as many as it likes, that ``convert`` makes from each batch."""
+    """The rows, as many as it likes, that ``convert`` makes from each batch or slice of one."""
     limit_batches(rows.sparkSession)
     schema = arrow_schema(ddl)
 
     def converted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_as_batch(convert(batch), schema) for batch in batches)
+        parts = (part for batch in batches for (part,) in _slices([batch], slice_bytes))
+        return (_as_batch(convert(part), schema) for part in parts)
 
     return rows.mapInArrow(converted, ddl)
 
@@ -151,9 +155,9 @@ def in_blocks(rows: DataFrame, size: Column, block_size: int) -> Iterator[pa.Tab
         yield rows.filter(F.pmod(F.xxhash64(*rows.columns), blocks) == block).toArrow()
 
 
-def _slices(arrays: tuple[pa.Array, ...]) -> Iterator[list[pa.Array]]:
+def _slices(arrays: Sequence[T], slice_bytes: float) -> Iterator[list[T]]:
     rows, size = len(arrays[0]), sum(array.nbytes for array in arrays)
-    step = math.ceil(rows / max(1, round(size / _SLICE_BYTES)))
+    step = math.ceil(rows / max(1, round(size / slice_bytes)))
     return ([array.slice(start, step) for array in arrays] for start in range(0, rows, step))
 
 

@@ -9,6 +9,7 @@ The model is measured, and broadcast if it is small enough, so that scoring need
 larger one stays where it is and the probes travel to it. The scores are the same either way.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -24,8 +25,10 @@ from waitscope.llm.shards import by_shard, consult_shards, pack, shards_for, unp
 from waitscope.llm.words import fingerprints, followed_by
 from waitscope.operators.checkpoints import work_table
 
-BROADCAST_BYTES = 256 << 20
+BROADCAST_BYTES = 192 << 20
 _BYTES_PER_PART = 32 << 20
+# A task that holds the model takes its texts in smaller slices.
+_SCORING_BYTES = 2 << 20
 
 _END = np.uint64(0xE7D0F7E87E7D0F7F)
 _COUNT = np.dtype([("key", "<u8"), ("count", "<u4")])
@@ -92,56 +95,82 @@ def score_texts(
 
     A null or empty text is its end token alone. Rows with null or repeated ids are all scored.
     """
-    order, shards, totals = model.order, model.shards, model.totals
-
-    def ask(batch: pa.RecordBatch) -> tuple[tuple, np.ndarray, Ragged]:
-        ngrams, offsets = _ngrams(batch["text"], order)
-        keys, places = np.unique(ngrams, return_inverse=True)
-        numbers, key_offsets = by_shard(keys, shards)
-        note = batch["doc_id"].to_pylist(), offsets, places.astype(np.int32)
-        return note, numbers, Ragged(keys, key_offsets)
-
-    def conclude(note: tuple, findings: np.ndarray) -> dict:
-        doc_ids, offsets, places = note
-        return {"doc_id": doc_ids, **_scores(findings, places, offsets, order, totals, prior_count)}
-
+    scorer = _Scorer(model.order, model.shards, model.totals, prior_count)
     rows = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    scoring = _scored_in_place if totals.size <= broadcast_bytes else _scored_by_shuffle
-    return scoring(rows, model, ask, conclude)
+    scoring = _scored_in_place if model.totals.size <= broadcast_bytes else _scored_by_shuffle
+    return scoring(rows, model.table, scorer)
 
 
-def _scored_in_place(rows: DataFrame, model: NgramModel, ask, conclude) -> DataFrame:
+class _Scorer(NamedTuple):
+    """The steps of scoring a batch that come before and after its keys are looked up."""
+
+    order: int
+    shards: int
+    totals: Totals
+    prior_count: float
+
+    def keys_by_shard(self, keys: np.ndarray) -> tuple[np.ndarray, Ragged]:
+        numbers, offsets = by_shard(keys, self.shards)
+        return numbers, Ragged(keys, offsets)
+
+    def score(self, batch: pa.RecordBatch, look_up: Callable[[np.ndarray], np.ndarray]) -> dict:
+        """``look_up`` gives the findings for the batch's distinct keys, in ascending order."""
+        keys, offsets = _ngrams(batch["text"], self.order)
+        keys, places = np.unique(keys, return_inverse=True)
+        findings, totals = look_up(keys), self.totals
+
+        unigrams, places = np.split(places, offsets[-1:])
+        estimates = bloom.typical_count(findings["level"])
+        exact, counts = findings["word_count"][unigrams], estimates[unigrams]
+        base = (exact + 1) / (totals.n_tokens + totals.n_distinct + 1)
+        chance = (counts + 1) / (totals.quantised_tokens + totals.n_distinct + 1)
+        for length in range(2, self.order + 1):
+            ends = _ends_ngram(offsets, length)
+            ngrams, places = np.split(places, [len(ends)])
+            context, prior = counts[ends - 1], self.prior_count
+            # No n-gram is more frequent than its parts, which removes many of the filter's errors.
+            counts[ends] = np.minimum(estimates[ngrams], np.minimum(context, counts[ends]))
+            chance[ends] = (counts[ends] + prior * chance[ends]) / (context + prior)
+        return {
+            "doc_id": batch["doc_id"],
+            "n_tokens": np.diff(offsets),
+            "n_known": Ragged(exact > 0, offsets).sums(),
+            "base_score": Ragged(np.log10(base), offsets).sums(),
+            "score": Ragged(np.log10(np.minimum(chance, 1)), offsets).sums(),
+        }
+
+
+def _scored_in_place(rows: DataFrame, table: DataFrame, scorer: _Scorer) -> DataFrame:
     # Broadcast in parts, so that this process holds only one part at a time.
-    count = model.totals.size // _BYTES_PER_PART + 1
+    count = scorer.totals.size // _BYTES_PER_PART + 1
     parts = []
     for part in range(count):
-        shards = model.table.filter(F.col("shard") % count == part).toArrow().to_pylist()
+        shards = table.filter(F.col("shard") % count == part).toArrow().to_pylist()
         parts.append(rows.sparkSession.sparkContext.broadcast({s["shard"]: s for s in shards}))
 
-    def score(batch: pa.RecordBatch) -> dict:
-        note, numbers, keys = ask(batch)
-        findings = [
-            _look_up(parts[number % count].value.get(number), shard_keys)
-            for number, shard_keys in zip(numbers, np.split(keys.values, keys.offsets[1:-1]))
-        ]
-        return conclude(note, np.concatenate(findings))
+    def look_up(keys: np.ndarray) -> np.ndarray:
+        numbers, (_, offsets) = scorer.keys_by_shard(keys)
+        shards = (parts[number % count].value.get(number) for number in numbers)
+        return np.concatenate(list(map(_look_up, shards, np.split(keys, offsets[1:-1]))))
 
-    return map_batches(rows, score, _SCORES)
+    return map_batches(rows, lambda batch: scorer.score(batch, look_up), _SCORES, _SCORING_BYTES)
 
 
-def _scored_by_shuffle(rows: DataFrame, model: NgramModel, ask, conclude) -> DataFrame:
-    def asking(batch: pa.RecordBatch) -> tuple[tuple, np.ndarray, pa.Array]:
-        note, numbers, keys = ask(batch)
-        return note, numbers, pack(keys)
+def _scored_by_shuffle(rows: DataFrame, table: DataFrame, scorer: _Scorer) -> DataFrame:
+    def ask(batch: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray, pa.Array]:
+        keys, _ = np.unique(_ngrams(batch["text"], scorer.order)[0], return_counts=True)
+        numbers, questions = scorer.keys_by_shard(keys)
+        # The texts are half the size of their keys' places, so those are worked out again.
+        return batch, numbers, pack(questions)
 
-    def answering(questions: pa.Table, shard: dict | None) -> pa.Array:
+    def answer(questions: pa.Table, shard: dict | None) -> pa.Array:
         keys, offsets = unpack(questions["data"].combine_chunks(), np.uint64)
         return pack(Ragged(_look_up(shard, keys), offsets))
 
-    def concluding(note: tuple, answers: pa.Array) -> dict:
-        return conclude(note, unpack(answers, _FINDING).values)
+    def conclude(batch: pa.RecordBatch, answers: pa.Array) -> dict:
+        return scorer.score(batch, lambda keys: unpack(answers, _FINDING).values)
 
-    return consult_shards(rows, asking, answering, concluding, _SCORES, model.table)
+    return consult_shards(rows, ask, answer, conclude, _SCORES, table)
 
 
 def _ngrams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -196,32 +225,3 @@ def _look_up(shard: dict | None, keys: np.ndarray) -> np.ndarray:
         places = np.minimum(np.searchsorted(words, keys), len(words) - 1)
         findings["word_count"] = np.where(words[places] == keys, counts[places], 0)
     return findings
-
-
-def _scores(
-    findings: np.ndarray,
-    places: np.ndarray,
-    offsets: np.ndarray,
-    order: int,
-    totals: Totals,
-    prior_count: float,
-) -> dict:
-    """The figures of each text. ``places`` says where each key of ``_ngrams`` has its finding."""
-    unigrams, places = np.split(places, offsets[-1:])
-    estimates = bloom.typical_count(findings["level"])
-    exact, counts = findings["word_count"][unigrams], estimates[unigrams]
-    base = (exact + 1) / (totals.n_tokens + totals.n_distinct + 1)
-    chance = (counts + 1) / (totals.quantised_tokens + totals.n_distinct + 1)
-    for length in range(2, order + 1):
-        ends = _ends_ngram(offsets, length)
-        ngrams, places = np.split(places, [len(ends)])
-        context = counts[ends - 1]
-        # No n-gram is more frequent than its parts, which removes many of the filter's errors.
-        counts[ends] = np.minimum(estimates[ngrams], np.minimum(context, counts[ends]))
-        chance[ends] = (counts[ends] + prior_count * chance[ends]) / (context + prior_count)
-    return {
-        "n_tokens": np.diff(offsets),
-        "n_known": Ragged(exact > 0, offsets).sums(),
-        "base_score": Ragged(np.log10(base), offsets).sums(),
-        "score": Ragged(np.log10(np.minimum(chance, 1)), offsets).sums(),
-    }

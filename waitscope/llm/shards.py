@@ -1,8 +1,9 @@
 """Exchanging per-word data between batches of documents and shards of a space of 64-bit keys.
 
 A row per word or shingle would cost several times the corpus in shuffle. Here each batch first
-combines its equal keys, so no key is hot however common it is, and then sends one packed row to each
-shard. The number of shards grows with the corpus, which keeps every shard about the same size.
+combines its equal keys, so a key counts once per batch however common it is, and then sends one
+packed row to each shard. The number of shards grows with the corpus, which keeps every shard about
+the same size as long as there are no more than a few million batches.
 """
 
 import math
@@ -12,6 +13,7 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -80,7 +82,7 @@ def consult_shards(
     def asking(batch: pa.RecordBatch) -> dict:
         note, shards, questions = ask(batch)
         number = batch["row"][0].as_py()
-        note = pa.array([pickle.dumps(note)], questions.type)
+        note = pa.array([zstandard.compress(pickle.dumps(note))], questions.type)
         return {
             # The note travels as the only question to a negative shard of the batch's own.
             "shard": np.append(~number, shards),
@@ -98,7 +100,7 @@ def consult_shards(
 
     def concluding(group: pa.Table) -> Mapping[str, Any]:
         messages = group.sort_by("shard")["data"].combine_chunks()
-        return conclude(pickle.loads(messages[0].as_py()), messages[1:])
+        return conclude(pickle.loads(zstandard.decompress(messages[0].as_py())), messages[1:])
 
     # In a fixed order, a task that is run again after a loss forms the very same batches.
     ordered = documents.sortWithinPartitions(*documents.columns)
