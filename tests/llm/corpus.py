@@ -34,7 +34,9 @@ def prose(chance: random.Random, words: int, letters: str = "abcdefgh") -> str:
     return " ".join("".join(chance.choices(letters, k=chance.randint(2, 7))) for _ in range(words))
 
 
-def documents(spark: SparkSession, texts: list, ids: list | None = None, /, **more: list) -> DataFrame:
+def documents(
+    spark: SparkSession, texts: list, ids: list | None = None, /, **more: list
+) -> DataFrame:
     """A table of the texts over three partitions, numbered from 0 unless ids are given."""
     columns = {
         "doc_id": pa.array(range(len(texts)) if ids is None else ids, pa.int64()),

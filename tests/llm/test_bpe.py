@@ -88,7 +88,11 @@ def test_odd_ids_decode_as_in_the_library(spark, tokenizer, library):
 def test_repeated_rows_clashing_columns_and_empty_tables(spark, tokenizer):
     rows = documents(spark, ["a"] * 3, [None, 1, 1], ids=["x"] * 3)
     encoded = encode_texts(rows, tokenizer)
-    assert [tuple(row) for row in by_id(encoded)] == [(None, "a", [64]), (1, "a", [64]), (1, "a", [64])]
+    assert [tuple(row) for row in by_id(encoded)] == [
+        (None, "a", [64]),
+        (1, "a", [64]),
+        (1, "a", [64]),
+    ]
     assert decode_ids(encode_texts(documents(spark, []), tokenizer), tokenizer).collect() == []
 
 

@@ -17,7 +17,9 @@ def table_distance(pattern, text) -> int:
     for symbol in text:
         before, column = column, [0]
         for row, wanted in enumerate(pattern):
-            column.append(min(before[row] + (symbol != wanted), before[row + 1] + 1, column[-1] + 1))
+            column.append(
+                min(before[row] + (symbol != wanted), before[row + 1] + 1, column[-1] + 1)
+            )
         best = min(best, column[-1])
     return best
 
@@ -45,7 +47,8 @@ def test_leaks_are_those_of_brute_force(spark, small_batches, edits_pct, block_b
         planted = list(chance.choice(patterns))
         for _ in range(chance.randint(0, 9)):
             place = chance.randrange(len(planted) + 1)
-            planted[place : place + chance.randint(0, 1)] = chance.choices("abz", k=chance.randint(0, 1))
+            taken = chance.randint(0, 1)
+            planted[place : place + taken] = chance.choices("abz", k=chance.randint(0, 1))
         before, after = (chance.choices("abcde", k=chance.choice([0, 30])) for _ in range(2))
         texts.append(before + planted + after)
 
@@ -69,7 +72,8 @@ def test_case_punctuation_and_line_breaks_cost_nothing(spark):
 
 
 def test_a_short_item_counts_only_as_a_whole_document(spark):
-    assert leaks(spark, ["Yes, please!", "oh yes please", "no"], ["yes please"]) == [[(0, 0)], [], []]
+    texts = ["Yes, please!", "oh yes please", "no"]
+    assert leaks(spark, texts, ["yes please"]) == [[(0, 0)], [], []]
 
 
 def test_an_item_is_found_at_the_end_of_a_very_long_text(spark):
@@ -79,7 +83,9 @@ def test_an_item_is_found_at_the_end_of_a_very_long_text(spark):
 
 def test_odd_rows_on_both_sides(spark):
     item = "one two three four five six"
-    rows = documents(spark, [item, item, item, None], [None, 1, 1, 2], leaks=["x"] * 4, row=["y"] * 4)
+    rows = documents(
+        spark, [item, item, item, None], [None, 1, 1, 2], leaks=["x"] * 4, row=["y"] * 4
+    )
     odd_items = items(spark, [item, item, item, None, "", "?!"], [5, 5, None, 6, 7, 8])
     found = [[tuple(leak) for leak in row.leaks] for row in by_id(find_leaks(rows, odd_items))]
     assert found == [[(0, None), (0, 5)]] * 3 + [[]]

@@ -37,9 +37,13 @@ def joined(rows, rules: JoinRules = JoinRules()) -> list[tuple]:
 
 
 @settings(deadline=None)
-@given(st.lists(st.sets(st.integers(0, 25), min_size=1), min_size=2, max_size=25), st.integers(1, 12))
+@given(
+    st.lists(st.sets(st.integers(0, 25), min_size=1), min_size=2, max_size=25), st.integers(1, 12)
+)
 def test_divide_skip_finds_all_who_reach_the_threshold(sets, threshold):
-    pairs = np.array(sorted((shingle, doc) for doc, shingles in enumerate(sets) for shingle in shingles))
+    pairs = np.array(
+        sorted((shingle, doc) for doc, shingles in enumerate(sets) for shingle in shingles)
+    )
     index = InvertedLists(pairs[:, 0], pairs[:, 1], len(sets))
     for query, shingles in enumerate(sets):
         overlaps = {doc: len(shingles & other) for doc, other in enumerate(sets) if doc != query}
@@ -54,7 +58,9 @@ def test_components_of_a_shuffled_path_and_a_star(spark):
     assert found == dict.fromkeys(range(1, 20), 0) | dict.fromkeys([*range(101, 400), 500], 100)
 
 
-@pytest.mark.parametrize("rules", [JoinRules(), JoinRules(2, 50, part_documents=7, part_shingles=500)])
+@pytest.mark.parametrize(
+    "rules", [JoinRules(), JoinRules(2, 50, part_documents=7, part_shingles=500)]
+)
 def test_links_and_components_are_those_of_every_pair(spark, small_batches, rules):
     chance = random.Random(rules.shingle_words)
     boilerplate = prose(chance, 30)
@@ -63,7 +69,8 @@ def test_links_and_components_are_those_of_every_pair(spark, small_batches, rule
         words = chance.choice(texts[-25:] + texts[:40:8]).split()
         for _ in range(chance.randint(0, 2)):
             place = chance.randrange(len(words) + 1)
-            words[place : place + chance.randint(0, 2)] = prose(chance, chance.randint(0, 2)).split()
+            inserted = prose(chance, chance.randint(0, 2)).split()
+            words[place : place + chance.randint(0, 2)] = inserted
         texts.append(" ".join(words))
     texts += ODD_TEXTS * 2 + ["A b", "a\nB", "x y " * 5, "x y " * 9]
     chance.shuffle(texts)
@@ -95,12 +102,24 @@ def test_a_crowd_of_near_copies_is_grouped_without_searching_every_tile(spark, m
 def test_a_similarity_of_exactly_the_limit_links_even_for_very_long_texts(spark):
     words = [str(n) for n in range(80_004)]
     texts = [" ".join(words), " ".join(words[:60_004]), " ".join(words[20_001:])]
-    assert joined(documents(spark, texts)) == [(0, 80_000, 0, 1), (1, 60_000, 0, 1), (2, 59_999, 2, 0)]
+    assert joined(documents(spark, texts)) == [
+        (0, 80_000, 0, 1),
+        (1, 60_000, 0, 1),
+        (2, 59_999, 2, 0),
+    ]
 
 
 def test_one_row_of_each_group_stays_despite_odd_ids_and_clashing_columns(spark):
     text = prose(random.Random(0), 60)
-    rows = [(None, text), (1, text), (1, text), (2, f"{text} more"), (3, None), (4, None), (5, "other")]
+    rows = [
+        (None, text),
+        (1, text),
+        (1, text),
+        (2, f"{text} more"),
+        (3, None),
+        (4, None),
+        (5, "other"),
+    ]
     ids, texts = zip(*rows)
     extra = {name: ["e"] * len(rows) for name in ("row", "version", "component_id")}
     kept = by_id(drop_near_duplicates(documents(spark, texts, ids, **extra)))

@@ -55,7 +55,13 @@ def test_short_lines_go_only_as_part_of_a_block(spark):
         "0123456789\nbetween\n9876543210",
     ]
     result = by_id(remove_repeated_blocks(documents(spark, texts)))
-    assert [row.text for row in result] == [texts[0], "mine\nmine too", texts[2], "exactly twenty", texts[4]]
+    assert [row.text for row in result] == [
+        texts[0],
+        "mine\nmine too",
+        texts[2],
+        "exactly twenty",
+        texts[4],
+    ]
     assert [row.n_removed_lines for row in result] == [0, 4, 0, 2, 0]
     assert [row.n_removed_chars + len(row.text) for row in result] == list(map(len, texts))
 
@@ -71,12 +77,24 @@ def test_odd_texts_are_left_alone(spark):
 
 
 def test_null_and_repeated_ids_and_clashing_columns(spark):
-    rows = [(None, OTHER), (1, LONG), (1, LONG), (2, f"{LONG}\n{OTHER}"), (2, f"x\n{LONG}"), (3, LONG), (3, LONG)]
+    rows = [
+        (None, OTHER),
+        (1, LONG),
+        (1, LONG),
+        (2, f"{LONG}\n{OTHER}"),
+        (2, f"x\n{LONG}"),
+        (3, LONG),
+        (3, LONG),
+    ]
     ids, texts = zip(*rows)
     extra = {name: ["e"] * len(rows) for name in ("version", "repeated", "n_removed_lines")}
     result = remove_repeated_blocks(documents(spark, texts, ids, **extra)).collect()
     assert sorted((row.doc_id or 0, row.text, row.n_removed_lines) for row in result) == [
-        (0, OTHER, 0), (1, LONG, 0), (1, LONG, 0), (2, OTHER, 1), (2, "x", 1), (3, "", 1), (3, "", 1),
+        (0, OTHER, 0),
+        *[(1, LONG, 0)] * 2,
+        (2, OTHER, 1),
+        (2, "x", 1),
+        *[(3, "", 1)] * 2,
     ]
     assert {(row.version, row.repeated) for row in result} == {("e", "e")}
 

@@ -25,9 +25,8 @@ def ngrams(text: str | None, order: int) -> list[list[tuple]]:
 
 def exact_scores(training: list, texts: list, order: int, prior: float) -> list[tuple]:
     counts = Counter(gram for text in training for grams in ngrams(text, order) for gram in grams)
-    typical = Counter(
-        {g: math.sqrt(2 ** (c.bit_length() - 1) * (2 ** c.bit_length() - 1)) for g, c in counts.items()}
-    )
+    powers = {gram: 2 ** count.bit_length() for gram, count in counts.items()}
+    typical = Counter({gram: math.sqrt(top / 2 * (top - 1)) for gram, top in powers.items()})
     words = [gram for gram in counts if len(gram) == 1]
     total, rough = (round(sum(table[word] for word in words)) for table in (counts, typical))
     scores = []
@@ -56,14 +55,17 @@ def test_the_filter_never_undercounts_and_seldom_overcounts():
 
 
 @pytest.mark.parametrize("order", [1, 2, 3])
-def test_scores_follow_exact_counts_whether_or_not_the_model_is_broadcast(spark, small_batches, order):
+def test_scores_follow_exact_counts_whether_or_not_the_model_is_broadcast(
+    spark, small_batches, order
+):
     chance = random.Random(order)
     training = [prose(chance, chance.randint(1, 200), "aB") for _ in range(40)] + ODD_TEXTS * 2
     texts = training[::3] + ODD_TEXTS + [prose(chance, 30_000, "abc")]
     model = fit_ngram_model(documents(spark, training), order)
     scored = by_id(score_texts(documents(spark, texts), model, prior_count=50))
 
-    for row, (*counts, base, score) in zip(scored, exact_scores(training, texts, order, 50), strict=True):
+    expected = exact_scores(training, texts, order, 50)
+    for row, (*counts, base, score) in zip(scored, expected, strict=True):
         assert [row.n_tokens, row.n_known] == counts
         assert row.base_score == pytest.approx(base)
         assert row.score == pytest.approx(score, rel=0.02, abs=0.7)

@@ -54,8 +54,8 @@ def test_the_model_beats_the_unigram_baseline_on_held_out_texts(spark, sample_ta
 def test_leaks_are_the_documents_that_hold_an_item(spark, sample_tables, corpus):
     items = pq.read_table(f"{sample_tables}/benchmark.parquet")["text"].to_pylist()
     expected = [any(item in doc["text"] for item in items) for doc in corpus]
-    assert [row.contaminated for row in by_id(queries.benchmark_leaks(spark, sample_tables))] == expected
-    assert any(expected)
+    rows = by_id(queries.benchmark_leaks(spark, sample_tables))
+    assert [row.contaminated for row in rows] == expected and any(expected)
 
 
 def test_bpe_digests_are_the_librarys(spark, sample_tables, corpus):

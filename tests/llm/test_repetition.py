@@ -18,7 +18,12 @@ def covered(words: list[str], length: int) -> set[int]:
     """The positions in windows of that length that occur twice."""
     windows = [tuple(words[start : start + length]) for start in range(len(words) - length + 1)]
     counts = Counter(windows)
-    return {start + n for start, window in enumerate(windows) if counts[window] > 1 for n in range(length)}
+    return {
+        start + n
+        for start, window in enumerate(windows)
+        if counts[window] > 1
+        for n in range(length)
+    }
 
 
 def numbered(count: int, start: int = 0) -> str:
@@ -54,7 +59,9 @@ def test_figures_are_those_of_brute_force(spark, small_batches):
         assert [place for span in row.repeat_spans for place in range(*span)] == sorted(repeated)
         assert row.n_repeat_words == len(repeated)
         assert row.repeat_chars == sum(len(words[place]) for place in repeated)
-        assert row.longest_repeat == max((n for n in range(len(words)) if covered(words, n)), default=0)
+        assert row.longest_repeat == max(
+            (n for n in range(len(words)) if covered(words, n)), default=0
+        )
 
 
 def test_a_value_on_a_limit_passes_and_the_next_one_fails(spark):
@@ -76,7 +83,9 @@ def test_a_value_on_a_limit_passes_and_the_next_one_fails(spark):
 
 def test_very_long_texts_are_measured_whole(spark):
     half = prose(random.Random(1), 60_000)
-    twice, stutter = by_id(measure_repetition(documents(spark, [f"{half} {half}", "la " * 100_000])))
+    twice, stutter = by_id(
+        measure_repetition(documents(spark, [f"{half} {half}", "la " * 100_000]))
+    )
     assert (twice.longest_repeat, twice.n_repeat_words) == (60_000, 120_000)
     assert (stutter.longest_repeat, stutter.n_repeat_words) == (99_999, 100_000)
 

@@ -16,7 +16,8 @@ def test_batches_that_are_formed_again_meet_their_answers(spark, small_batches):
     assert [row.component_id for row in by_id(jaccard_join(flaky(rows)))] == [*range(20)] * 3
     model = fit_ngram_model(flaky(rows))
     assert model.totals.n_tokens == 60 * 82
-    assert by_id(score_texts(flaky(rows), model, broadcast_bytes=0)) == by_id(score_texts(rows, model))
+    shuffled = score_texts(flaky(rows), model, broadcast_bytes=0)
+    assert by_id(shuffled) == by_id(score_texts(rows, model))
 
 
 def test_the_files_of_a_failed_attempt_are_not_in_the_manifest(spark, small_batches, tmp_path):

@@ -29,7 +29,9 @@ def file_of_ten_documents() -> bytearray:
 
 
 def test_a_plain_decompressor_reads_the_bare_tokens():
-    stream = zstandard.ZstdDecompressor().stream_reader(file_of_ten_documents(), read_across_frames=True)
+    stream = zstandard.ZstdDecompressor().stream_reader(
+        file_of_ten_documents(), read_across_frames=True
+    )
     assert stream.read() == TOKENS.astype("<u2").tobytes()
 
 
@@ -53,7 +55,8 @@ def test_a_cut_off_file_is_refused(size):
 def test_round_trip_over_many_files(spark, many_partitions, small_batches, tmp_path, name, end_id):
     chance = random.Random(0)
     bits = [*" \n\t\u00a0\u0301,.'sSdéΣ1日-", "The", "'LL", "<|endoftext|>"]
-    texts = ODD_TEXTS + ["".join(chance.choices(bits, k=40)) for _ in range(400)] + [prose(chance, 40_000)]
+    texts = ODD_TEXTS + ["".join(chance.choices(bits, k=40)) for _ in range(400)]
+    texts.append(prose(chance, 40_000))
     ids = chance.sample(range(-500, 5000), len(texts))
     folder, path = str(tmp_path / "token files"), tokenizer_file(name)
     manifest = write_token_files(documents(spark, texts, ids), folder, path, end_id, 100, 2000)
@@ -61,7 +64,9 @@ def test_round_trip_over_many_files(spark, many_partitions, small_batches, tmp_p
 
     library = Tokenizer.from_file(path)
     ordered = sorted(zip(ids, texts))
-    tokens = [library.encode(text or "", add_special_tokens=False).ids + [end_id] for _, text in ordered]
+    tokens = [
+        library.encode(text or "", add_special_tokens=False).ids + [end_id] for _, text in ordered
+    ]
     expected = list(zip(sorted(ids), itertools.accumulate(map(len, tokens), initial=0), tokens))
     assert [tuple(row) for row in by_id(read_token_files(spark, folder))] == expected
 

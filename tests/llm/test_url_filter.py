@@ -18,7 +18,9 @@ def judge(spark, urls, rules, **options) -> list[tuple]:
 
 def test_hosts_paths_and_precedence(spark):
     cases = {
-        "https://WWW.Example.COM/en/A?b#c": ("www.example.com", "/en/A", "www.example.com/en/", "allow"),
+        "a://WWW.Example.COM/en/A?b#c": (
+            "www.example.com", "/en/A", "www.example.com/en/", "allow"
+        ),
         "http://m.example.com/en/": ("m.example.com", "/en/", "example.com/en/", "block"),
         "http://example.com/en": ("example.com", "/en", "com/", "allow"),
         "http://badexample.com/en/": ("badexample.com", "/en/", "com/", "allow"),
@@ -35,8 +37,12 @@ def test_hosts_paths_and_precedence(spark):
 @pytest.mark.parametrize("block_bytes", [10**9, 30_000])
 def test_the_winner_is_that_of_trying_every_rule(spark, block_bytes):
     chance = random.Random(0)
-    hosts = [".".join(labels) for n in (1, 2, 3) for labels in itertools.product(["a", "ba"], repeat=n)]
-    paths = [""] + ["/" + "".join(rest) for n in range(4) for rest in itertools.product("x/", repeat=n)]
+    hosts = [
+        ".".join(labels) for n in (1, 2, 3) for labels in itertools.product(["a", "ba"], repeat=n)
+    ]
+    paths = [""] + [
+        "/" + "".join(rest) for n in range(4) for rest in itertools.product("x/", repeat=n)
+    ]
     rules = [tuple(map(chance.choice, (hosts, paths, ["allow", "block"]))) for _ in range(40)]
     pages = list(itertools.product(hosts, paths))
 
@@ -64,7 +70,9 @@ def test_a_very_long_url(spark):
 
 
 def test_clashing_columns_and_empty_tables(spark):
-    pages = spark.createDataFrame([(None, "http://a/", 1, 2)], "page_id long, url string, host int, rule int")
+    pages = spark.createDataFrame(
+        [(None, "http://a/", 1, 2)], "page_id long, url string, host int, rule int"
+    )
     rules = spark.createDataFrame([("a", "/", "block", "x")], ["host", "path", "verdict", "url"])
     assert tuple(judge_urls(pages, rules).first()) == (None, "http://a/", "a", "a/", "/", "block")
     assert judge(spark, [], URL_RULES) == []

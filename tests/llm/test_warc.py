@@ -28,7 +28,9 @@ def segment(origin: str, number: int, block: bytes, total: int | None = None) ->
     if number == 1:
         return record(block, Type="resource", Record_ID=origin, Segment_Number=1)
     last = {} if total is None else {"Segment_Total_Length": total}
-    return record(block, Type="continuation", Segment_Origin_ID=origin, Segment_Number=number, **last)
+    return record(
+        block, Type="continuation", Segment_Origin_ID=origin, Segment_Number=number, **last
+    )
 
 
 def read_files(spark, folder, contents: list[bytes]):
@@ -44,7 +46,9 @@ def test_chunk_extensions_and_trailers_are_dropped():
     assert http_payload(b"HTTP/1.1 200 OK\r\n\r\n" + body) == body
 
 
-@pytest.mark.parametrize("body", [b"", b"5\r\nabc", b"1\r\nab\r\n0\r\n\r\n", b"x\r\n", b"f" * 40 + b"\r\n"])
+@pytest.mark.parametrize(
+    "body", [b"", b"5\r\nabc", b"1\r\nab\r\n0\r\n\r\n", b"x\r\n", b"f" * 40 + b"\r\n"]
+)
 def test_bad_chunk_framing_is_refused(body):
     with pytest.raises(MalformedError):
         http_payload(HTTP_HEAD + body)
@@ -52,9 +56,12 @@ def test_bad_chunk_framing_is_refused(body):
 
 def test_round_trip_with_segments_in_different_files(spark, many_partitions, tmp_path):
     chance = random.Random(0)
-    htmls = ODD_TEXTS + [prose(chance, chance.randint(1, 300)) for _ in range(20)] + [prose(chance, 8000)]
+    htmls = ODD_TEXTS + [prose(chance, chance.randint(1, 300)) for _ in range(20)]
+    htmls.append(prose(chance, 8000))
     htmls += chance.choices(htmls, k=30)
-    pages = spark.createDataFrame([(n, f"http://a/{n}", html) for n, html in enumerate(htmls)], PAGES)
+    pages = spark.createDataFrame(
+        [(n, f"http://a/{n}", html) for n, html in enumerate(htmls)], PAGES
+    )
     archives = write_warc(pages, str(tmp_path), TINY)
     assert archives.count() > 20
 
@@ -62,7 +69,9 @@ def test_round_trip_with_segments_in_different_files(spark, many_partitions, tmp
     payloads = [(html or "").encode() for html in htmls]
     last = {payload: n for n, payload in enumerate(payloads)}
     stored = [(row.url, row.payload, row.fault) for row in by_id(found, "page_id")]
-    assert stored == [(f"http://a/{n}", p if last[p] == n else None, None) for n, p in enumerate(payloads)]
+    assert stored == [
+        (f"http://a/{n}", p if last[p] == n else None, None) for n, p in enumerate(payloads)
+    ]
 
     columns = "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
     assert [tuple(row) for row in by_id(resolve_revisits(found).select(*columns), "page_id")] == [
@@ -92,7 +101,9 @@ def test_faults_are_reported_and_spoil_no_other_record(spark, tmp_path):
         record(b"", Type="revisit", Record_ID="orphan", Refers_To="nobody"),
     ]
     cut_off = record(b"ok", Type="resource", Record_ID="before") + record(b"lost" * 9)[:-20]
-    found = read_files(spark, tmp_path, [b"".join(first), gzip.compress(b"".join(second)), cut_off, b""])
+    found = read_files(
+        spark, tmp_path, [b"".join(first), gzip.compress(b"".join(second)), cut_off, b""]
+    )
     assert {row.record_id: row.fault or row.payload for row in found.collect()} == {
         "whole": b"abcdef",
         "gap": "missing segment",
@@ -105,16 +116,25 @@ def test_faults_are_reported_and_spoil_no_other_record(spark, tmp_path):
         "before": b"ok",
         None: "damaged file: record is cut off",
     }
-    assert resolve_revisits(found).filter("record_id = 'orphan'").first().fault == "response is missing"
+    orphan = resolve_revisits(found).filter("record_id = 'orphan'").first()
+    assert orphan.fault == "response is missing"
 
 
 def test_nulls_repeated_rows_small_payloads_and_clashing_columns(spark, tmp_path):
     html = "x" * 500
-    rows = [(None, None, html), (3, "a b\r\nX: y", html), (3, "a b\r\nX: y", html), (4, "", "s"), (5, "c", "s")]
+    rows = [
+        (None, None, html),
+        (3, "a b\r\nX: y", html),
+        (3, "a b\r\nX: y", html),
+        (4, "", "s"),
+        (5, "c", "s"),
+    ]
     pages = spark.createDataFrame(rows, PAGES).selectExpr("*", "1 AS payload", "2 AS original")
     layout = ArchiveLayout(segment_bytes=200, min_revisit_bytes=2)
     found = resolve_revisits(read_warc(write_warc(pages, str(tmp_path), layout)))
-    pages = found.filter("record_type != 'warcinfo'").select("page_id", "url", "refers_to", "payload_bytes")
+    pages = found.filter("record_type != 'warcinfo'").select(
+        "page_id", "url", "refers_to", "payload_bytes"
+    )
     assert [tuple(row) for row in by_id(pages, "page_id")] == [
         (None, None, 3, 500),
         (3, "a%20b%0D%0AX:%20y", None, 500),

@@ -21,7 +21,7 @@ _PREFIX_ONLY = -1
 
 
 class TokenAutomaton:
-    """Compiled from a vocabulary and its merges, each of which must make a new token of old ones."""
+    """Compiled from a vocabulary and its merges, each of which must make a new token."""
 
     def __init__(self, vocabulary: Mapping[str, int], merges: Sequence[Sequence[str]]) -> None:
         size = max(vocabulary.values(), default=-1) + 1

@@ -42,7 +42,9 @@ class ByteBpe:
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
         model = config["model"]
         self.vocabulary = model["vocab"]
-        self.merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
+        self.merges = [
+            pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]
+        ]
         self.added = {token["content"]: token["id"] for token in config["added_tokens"]}
 
     def arc_labels(self) -> Ragged:

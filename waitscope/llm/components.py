@@ -13,7 +13,7 @@ from waitscope.operators.joins import join_on, salted_lookup
 
 
 def smallest_reachable(edges: DataFrame) -> DataFrame:
-    """``node`` and ``component`` for each node of the two-column edges that reaches a smaller one."""
+    """From two-column edges, each ``node`` that reaches a smaller one, and its ``component``."""
     links = edges.select(
         F.greatest(*edges.columns).alias("child"), F.least(*edges.columns).alias("parent")
     ).filter("child > parent")

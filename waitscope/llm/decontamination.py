@@ -1,8 +1,9 @@
 """Finding test items in training documents, even after a few edits.
 
 An item that may have k edits is cut into k + 1 pieces, so by the pigeonhole principle any match
-holds one of them unchanged. Tasks look for the pieces by rolling hash and work out the edit distance
-only around a hit. The items are broadcast in bounded blocks, and documents are never shuffled.
+holds one of them unchanged. Tasks look for the pieces by rolling hash and work out the edit
+distance only around a hit. The items are broadcast in bounded blocks, and documents are never
+shuffled.
 
 Edits are counted in terms: runs of letters and digits in lower case, and single characters of the
 scripts that are written without spaces. So case, punctuation and line breaks cost nothing.
@@ -100,7 +101,8 @@ class _PieceIndex:
         hashes = (sums[origin + end] - sums[origin + start]) * scales[origin + start]
 
         order = np.argsort(hashes)
-        self._hashes, self._piece_items, self._piece_starts = hashes[order], item[order], start[order]
+        self._hashes = hashes[order]
+        self._piece_items, self._piece_starts = item[order], start[order]
         self._piece_lengths = np.unique(end - start).tolist()
         # Most windows are ruled out by their hash's leading bits, without a binary search.
         sieve_bits = (16 * len(hashes) + 1).bit_length()
@@ -160,5 +162,7 @@ def _terms(texts: pa.Array) -> Ragged:
 
 def _rolling_sums(terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Arrays such that ``(sums[j] - sums[i]) * scales[i]`` is a hash of ``terms[i:j]``."""
-    powers, scales = (np.full(len(terms) + 1, b, np.uint64).cumprod() for b in (_BASE, _INVERSE_BASE))
+    powers, scales = (
+        np.full(len(terms) + 1, b, np.uint64).cumprod() for b in (_BASE, _INVERSE_BASE)
+    )
     return np.append(np.uint64(0), np.cumsum(terms * powers[:-1])), scales

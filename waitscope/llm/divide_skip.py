@@ -1,8 +1,8 @@
 """T-occurrence search by DivideSkip (Li, Lu and Lu, 2008): who is on at least T of a query's lists?
 
 The query's longest lists are set aside. The short ones are merged with a heap that skips ahead to
-the next document that could be on enough of them, and what it finds is looked up in the long ones by
-binary search.
+the next document that could be on enough of them, and what it finds is looked up in the long ones
+by binary search.
 
 Near copies share nearly all their shingles, so two things keep their lists small. Shingles with the
 same holders form one list with a weight, and a list is stored as runs of consecutive documents.
@@ -41,7 +41,7 @@ class InvertedLists:
             offsets_of(np.bincount(members, minlength=documents)),
         )
 
-        # All lists end to end: a document is on a list if an odd number of bounds is at or below it.
+        # All lists end to end: a document is on one if an odd number of bounds is at or below it.
         self._stride = documents + 1
         entries = lists * self._stride + members
         opens = np.diff(entries, prepend=-2) > 1

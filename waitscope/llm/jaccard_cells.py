@@ -24,7 +24,7 @@ _PLACEMENTS = "doc_id long, version long, n_shingles long, set_digest binary, ce
 
 
 def place_in_cells(documents: DataFrame, shingle_words: int, min_similarity_pct: int) -> DataFrame:
-    """For each row of ``doc_id``, ``version`` and ``text``: its set's size and digest, and its cells."""
+    """For each ``doc_id``, ``version`` and ``text``: its set's size and digest, and its cells."""
     shards = shards_for(documents)
 
     def ask(batch: pa.RecordBatch) -> tuple[tuple, np.ndarray, pa.Array]:

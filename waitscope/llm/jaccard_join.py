@@ -22,7 +22,7 @@ from waitscope.operators.joins import broadcast_if_small, salted_lookup
 def jaccard_join(
     documents: DataFrame, rules: JoinRules = JoinRules(), count_links: bool = True
 ) -> DataFrame:
-    """For each ``doc_id``: its ``n_shingles``, ``component_id`` and ``n_links`` to other documents.
+    """For each ``doc_id``: its ``n_shingles``, ``component_id`` and ``n_links`` to others.
 
     A document's set holds its distinct shingles of words, with A to Z in lower case; a text with
     fewer words than a shingle is one shingle. A null or blank text has an empty set and no links.
@@ -35,7 +35,9 @@ def jaccard_join(
     of them; should their texts differ, the one with the greatest hash is compared.
     """
     texts = documents.filter("doc_id IS NOT NULL").select(
-        F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"), whole_text().alias("text")
+        F.col("doc_id").cast("long"),
+        F.xxhash64("text").alias("version"),
+        whole_text().alias("text"),
     )
     placements = place_in_cells(texts, rules.shingle_words, rules.min_similarity_pct)
     placed = work_table(
@@ -75,7 +77,9 @@ def drop_near_duplicates(documents: DataFrame, rules: JoinRules = JoinRules()) -
         repeated=F.count_if("one_stays"),
     )
     surplus = broadcast_if_small(surplus, seen["ids"])
-    rows = documents.select("doc_id", F.xxhash64("text").alias("version"), F.struct("*").alias("row"))
+    rows = documents.select(
+        "doc_id", F.xxhash64("text").alias("version"), F.struct("*").alias("row")
+    )
     kept = rows.join(surplus, "doc_id", "left_anti").select("row")
     if seen["repeated"]:
         repeated = rows.join(surplus.filter("one_stays"), "doc_id", "left_semi").groupBy("doc_id")

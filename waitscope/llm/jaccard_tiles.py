@@ -23,7 +23,9 @@ from waitscope.operators.joins import broadcast_if_small, salted_lookup
 
 # The parts that a part is tiled with: all of them, or itself and its neighbours in a binary tree.
 _EVERY_PART = "sequence(0, parts - 1)"
-_NEIGHBOURS = "filter(array_distinct(array(part, part div 2, 2 * part, 2 * part + 1)), p -> p < parts)"
+_NEIGHBOURS = (
+    "filter(array_distinct(array(part, part div 2, 2 * part, 2 * part + 1)), p -> p < parts)"
+)
 
 
 @dataclass(frozen=True)

@@ -57,9 +57,9 @@ def fit_language_model(
     """Fit a network with ``units`` per direction to the ``text`` and ``lang`` of a sample.
 
     The sample has at most ``sample_rows`` rows, shared equally among the languages, and of each an
-    excerpt of at most ``excerpt_bytes`` from anywhere in the text. It is drawn by hash, so the model
-    does not depend on order or partitioning. Rows without a ``lang`` or without a letter teach
-    nothing, and repeated rows count once. With no rows left the model knows no language.
+    excerpt of at most ``excerpt_bytes`` from anywhere in the text. It is drawn by hash, so the
+    model does not depend on order or partitioning. Rows without a ``lang`` or without a letter
+    teach nothing, and repeated rows count once. With no rows left the model knows no language.
     """
     sample = _sample(labelled, sample_rows, excerpt_bytes, seed)
     languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)

@@ -1,9 +1,9 @@
 """Deleting from each document the blocks of lines that an earlier document already has.
 
 Only hashes of lines are compared. A rare line pairs each of its holders with its first holder, so
-there are fewer pairs than lines, and each pair is aligned by patience diff. A line with many holders
-would make its first holder everyone's partner. It needs no partner to be known as a repeat, so it
-pairs no documents, and runs of such lines are deleted from all but their first holder.
+there are fewer pairs than lines, and each pair is aligned by patience diff. A line with many
+holders would make its first holder everyone's partner. It needs no partner to be known as a repeat,
+so it pairs no documents, and runs of such lines are deleted from all but their first holder.
 """
 
 from collections.abc import Iterator
@@ -25,7 +25,7 @@ _DOCUMENT = ["doc_id", "version"]
 def remove_repeated_blocks(
     documents: DataFrame, min_block_chars: int = 20, max_rare_holders: int = 100
 ) -> DataFrame:
-    """Delete repeated blocks from ``text``, and add the ``n_removed_lines`` and ``n_removed_chars``.
+    """Delete repeated blocks from ``text``, and add ``n_removed_lines`` and ``n_removed_chars``.
 
     A document is earlier if its ``doc_id`` is smaller. Lines are compared without the white space
     around them. Blank lines are not compared or counted, and go or stay with the line before them.
@@ -33,9 +33,9 @@ def remove_repeated_blocks(
     is rare if at most ``max_rare_holders`` documents have it. The first holder of a line keeps it,
     and repeats within one text are left alone.
 
-    Every row is returned; a text that loses all its lines becomes empty. A null text stays null, and
-    a row without an id neither loses lines nor causes others to. Rows with the same id take nothing
-    from each other, and repeated rows get the same result.
+    Every row is returned; a text that loses all its lines becomes empty. A null text stays null,
+    and a row without an id neither loses lines nor causes others to. Rows with the same id take
+    nothing from each other, and repeated rows get the same result.
     """
     outlines = work_table(_outlines(documents))
     sources = work_table(_sources(outlines, max_rare_holders))
@@ -63,7 +63,8 @@ def _outlines(documents: DataFrame) -> DataFrame:
     trimmed = F.transform(_lines(), lambda line: F.btrim(line, F.lit(" \t\n\v\f\r")))
     return (
         documents.filter("doc_id IS NOT NULL AND text IS NOT NULL")
-        .select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"), trimmed.alias("lines"))
+        .withColumn("doc_id", F.col("doc_id").cast("long"))
+        .select("doc_id", F.xxhash64("text").alias("version"), trimmed.alias("lines"))
         .select(
             *_DOCUMENT,
             F.transform("lines", lambda line: F.xxhash64(line)).alias("hashes"),
@@ -126,7 +127,8 @@ def _blocks(lines: list[int], common: set[int], partners: Iterator[dict]) -> Ite
 def _rewritten(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
     doc_id, version, repeated, text = (unused_name() for _ in range(4))
     same = (F.col("doc_id") == F.col(doc_id)) & (F.xxhash64("text") == F.col(version))
-    kept = F.array_join(F.zip_with(_lines(), repeated, lambda line, gone: F.when(~gone, line)), "\n")
+    kept_lines = F.zip_with(_lines(), repeated, lambda line, gone: F.when(~gone, line))
+    kept = F.array_join(kept_lines, "\n")
     gone_lines = F.array_size(F.array_remove(repeated, False))
     return (
         documents.join(verdicts.toDF(doc_id, version, repeated), same, "left")

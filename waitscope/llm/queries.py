@@ -1,4 +1,4 @@
-"""Ready-made queries: each applies one operator, as it would run in production, to a whole table."""
+"""Ready-made queries: each applies one operator, with its usual settings, to a whole table."""
 
 import zlib
 
@@ -78,7 +78,9 @@ def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     tokenizer = tokenizer_file("word_bpe_49k.json")
     write_token_files(read_table(spark, data_dir, "documents"), folder, tokenizer, end_id=2)
     stored = with_computed(read_token_files(spark, folder), _crc32, "ids_crc32 long", F.col("ids"))
-    return stored.select("doc_id", "start", F.size("ids").cast("long").alias("n_tokens"), "ids_crc32")
+    return stored.select(
+        "doc_id", "start", F.size("ids").cast("long").alias("n_tokens"), "ids_crc32"
+    )
 
 
 def repetition_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,9 +110,8 @@ def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages to web archives, and read back what kind of record and payload each has."""
     archives = write_warc(read_table(spark, data_dir, "pages"), work_folder(spark, "archives"))
     found = resolve_revisits(read_warc(archives)).filter("NOT record_type <=> 'warcinfo'")
-    return found.select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "n_segments", "fault"
-    )
+    columns = "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    return found.select(*columns, "n_segments", "fault")
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

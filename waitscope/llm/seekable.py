@@ -58,7 +58,8 @@ class TokenFileWriter:
         packed = zstandard.ZstdCompressor(write_checksum=True).compress(index)
         self._write_frame(_skippable(_INDEX_MAGIC, packed), b"")
         footer = struct.pack(_FOOTER, len(self._frames), _WITH_CHECKSUMS, _FOOTER_MAGIC)
-        self._sink.write(_skippable(_TABLE_MAGIC, np.array(self._frames, _FRAME).tobytes() + footer))
+        table = np.array(self._frames, _FRAME).tobytes()
+        self._sink.write(_skippable(_TABLE_MAGIC, table + footer))
 
     def _write_frame(self, frame: bytes, plain: bytes) -> None:
         self._sink.write(frame)

@@ -72,8 +72,9 @@ def consult_shards(
     """Send each batch's questions to their shards and bring the answers back, in two shuffles.
 
     - ``ask(batch)`` returns a note to itself, ascending shard numbers, and a question for each.
-    - ``answer(questions, content)`` gets a shard's questions as ``batch`` and ``data``, by ascending
-      batch, and its row of ``contents`` if it has one. It returns an answer to each question.
+    - ``answer(questions, content)`` gets a shard's questions as ``batch`` and ``data``, by
+      ascending batch, and its row of ``contents`` if it has one. It returns an answer to each
+      question.
     - ``conclude(note, answers)`` gets a batch's answers in the order asked, and makes result rows.
 
     A batch's number is that of its first row, in a numbering of all rows.
@@ -104,7 +105,8 @@ def consult_shards(
 
     # In a fixed order, a task that is run again after a loss forms the very same batches.
     ordered = documents.sortWithinPartitions(*documents.columns)
-    asked = map_batches(ordered.withColumn("row", F.monotonically_increasing_id()), asking, _MESSAGES)
+    numbered = ordered.withColumn("row", F.monotonically_increasing_id())
+    asked = map_batches(numbered, asking, _MESSAGES)
     if contents is not None:
         asked = asked.unionByName(contents, allowMissingColumns=True)
     answered = map_groups(asked, ["shard"], answering, _MESSAGES)

@@ -11,10 +11,11 @@ from waitscope.llm.arrays import Ragged, changes, runs
 def maximal_repeats(texts: Ragged) -> tuple[np.ndarray, np.ndarray]:
     """The start and length of every repeated stretch that lies within no longer repeated stretch.
 
-    The suffixes that begin with the same n symbols form an interval of the suffix array whose common
-    prefixes are all at least n. The deepest interval around a suffix gives the longest repeat that
-    starts there; it is maximal unless the repeat at the position before reaches just as far.
-    Occurrences may overlap. Starts are positions in ``texts.values``; starts and ends both ascend.
+    The suffixes that begin with the same n symbols form an interval of the suffix array whose
+    common prefixes are all at least n. The deepest interval around a suffix gives the longest
+    repeat that starts there; it is maximal unless the repeat at the position before reaches just as
+    far. Occurrences may overlap. Starts are positions in ``texts.values``; starts and ends both
+    ascend.
     """
     order, common = sorted_suffixes(texts)
     depth = np.empty(len(order), np.int64)

@@ -1,8 +1,8 @@
 """A tokenized corpus as compressed files from which single documents can be read.
 
 The texts are sorted by id with one range shuffle, and each task tokenizes its range and streams it
-into files of the format in ``seekable``. A reader asks the manifest which files hold the documents it
-wants, and decompresses only their frames.
+into files of the format in ``seekable``. A reader asks the manifest which files hold the documents
+it wants, and decompresses only their frames.
 """
 
 from collections.abc import Iterator
@@ -85,9 +85,9 @@ def read_token_files(
 ) -> DataFrame:
     """``doc_id``, ``start`` and ``ids`` of all documents, or of those whose ``doc_id`` is wanted.
 
-    ``start`` counts the tokens of all documents before it in the folder. A wanted id that is null or
-    not stored gives no row, and one that is wanted twice gives its document once. A frame that is
-    read and does not match its checksum fails the job.
+    ``start`` counts the tokens of all documents before it in the folder. A wanted id that is null
+    or not stored gives no row, and one that is wanted twice gives its document once. A frame that
+    is read and does not match its checksum fails the job.
     """
     source, schema = full_path(spark, folder), arrow_schema(_DOCUMENTS)
     manifest = read_manifest(spark, source)

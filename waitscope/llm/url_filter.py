@@ -65,7 +65,7 @@ class RuleTrie:
 def judge_urls(
     pages: DataFrame, rules: DataFrame, default: str = ALLOW, block_bytes: int = RULE_BLOCK_BYTES
 ) -> DataFrame:
-    """Add the ``host`` and ``path`` of each row's ``url``, the deciding ``rule`` and its ``verdict``.
+    """Add the ``host`` and ``path`` of each ``url``, the deciding ``rule`` and its ``verdict``.
 
     The host runs from the first ``://`` to a ``/``, ``?`` or ``#``, with A to Z in lower case; the
     path runs on to a ``?`` or ``#``. Both are empty for a URL that is null or has no ``://``.

@@ -59,14 +59,14 @@ class ArchiveLayout:
 
 
 def write_warc(pages: DataFrame, folder: str, layout: ArchiveLayout = ArchiveLayout()) -> DataFrame:
-    """Write a record for each row of ``page_id``, ``url`` and ``html``; return each file's ``path``.
-
-    The payload is the html in UTF-8, empty if it is null. Of pages with equal payloads, the one with
-    the largest id is a response and the others are revisits of it; a null id ranks lowest. A long
-    response is written in segments, which may run on into the next file. A null id or url is left
-    out of the record, and spaces and control characters in a url are percent-encoded. A repeated
-    row gives a repeated record, and no rows give no files. A folder that was written before is
-    refused.
+    """Write a record for each ``page_id``, ``url`` and ``html``; return each file's ``path``.
+
+    The payload is the html in UTF-8, empty if it is null. Of pages with equal payloads, the one
+    with the largest id is a response and the others are revisits of it; a null id ranks lowest. A
+    long response is written in segments, which may run on into the next file. A null id or url is
+    left out of the record, and spaces and control characters in a url are percent-encoded. A
+    repeated row gives a repeated record, and no rows give no files. A folder that was written
+    before is refused.
     """
     target = full_path(pages.sparkSession, folder)
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -123,7 +123,9 @@ def resolve_revisits(found: DataFrame) -> DataFrame:
         .groupBy(F.col("record_id").alias("refers_to_id"))
         .agg(F.max(F.struct("page_id", "payload_bytes", "payload_digest")).alias("response"))
     )
-    traced = salted_lookup(stored.filter(is_revisit), responses, ["refers_to_id"], "record_id", "left")
+    traced = salted_lookup(
+        stored.filter(is_revisit), responses, ["refers_to_id"], "record_id", "left"
+    )
     revisits = traced.withColumns(
         {
             "refers_to": F.col("response.page_id"),
@@ -132,7 +134,8 @@ def resolve_revisits(found: DataFrame) -> DataFrame:
             "fault": F.when(F.col("response").isNull(), "response is missing"),
         }
     )
-    return revisits.drop("response").unionByName(stored.filter(~is_revisit), allowMissingColumns=True)
+    others = stored.filter(~is_revisit)
+    return revisits.drop("response").unionByName(others, allowMissingColumns=True)
 
 
 def _with_originals(pages: DataFrame, min_bytes: int) -> DataFrame:
@@ -144,7 +147,9 @@ def _with_originals(pages: DataFrame, min_bytes: int) -> DataFrame:
         payload.alias("payload"),
         F.unhex(F.sha2(payload, 256)).alias("content"),
     )
-    candidates = work_table(keyed.filter(F.length("payload") >= min_bytes).select("page_id", "content"))
+    candidates = work_table(
+        keyed.filter(F.length("payload") >= min_bytes).select("page_id", "content")
+    )
     originals = (
         candidates.groupBy("content")
         .agg(F.max("page_id").alias("original"), F.count("*").alias("copies"))
@@ -180,7 +185,8 @@ def _page_records(page: dict, date: str, layout: ArchiveLayout) -> Iterator[byte
         yield gzipped_record(fields, records.HTTP_HEAD)
         return
 
-    block, size = records.chunked_response(page["payload"], layout.chunk_bytes), layout.segment_bytes
+    block = records.chunked_response(page["payload"], layout.chunk_bytes)
+    size = layout.segment_bytes
     fields["WARC-Segment-Number"] = 1 if len(block) > size else None
     yield gzipped_record(fields, block[:size])
     for number, start in enumerate(range(size, len(block), size), start=2):

@@ -28,8 +28,8 @@ class MalformedError(ValueError):
 def gzipped_record(fields: Mapping[str, object], block: bytes) -> bytes:
     """A record as a gzip member of its own. Fields whose value is None are left out."""
     head = "".join(f"{name}: {value}\r\n" for name, value in fields.items() if value is not None)
-    record = f"WARC/1.1\r\n{head}Content-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
-    return zlib.compress(record, level=1, wbits=31)
+    start = f"WARC/1.1\r\n{head}Content-Length: {len(block)}\r\n\r\n"
+    return zlib.compress(start.encode() + block + b"\r\n\r\n", level=1, wbits=31)
 
 
 def read_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
