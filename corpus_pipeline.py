@@ -1,8 +1,8 @@
 """From raw documents to training tokens: filter by language, deduplicate, decontaminate, encode.
 
 Each stage takes what the one before it kept, and its result is stored as Parquet in the folder that
-``spark.checkpoint.dir`` names, so a lost executor costs part of one stage at most. All stages but the
-last return the columns they were given. An empty table passes through every stage.
+``spark.checkpoint.dir`` names, so a lost executor costs part of one stage at most. All stages but
+the last return the columns they were given. An empty table passes through every stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,7 +48,7 @@ def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the ``benchmark`` table. Null and empty texts stay."""
+    """Drop the documents that hold an item of ``benchmark``. Null and empty texts stay."""
     return decontaminate(spread(docs), read_table(spark, sf_dir, "benchmark"))
 
 
@@ -68,7 +68,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the ``documents`` table of a folder through all stages, and return the last one's rows."""
+    """Take a folder's ``documents`` through all stages, and return the last one's rows."""
     folder = work_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
