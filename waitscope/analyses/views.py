@@ -25,6 +25,12 @@ ANALYSIS_VIEWS = {
 }
 
 
+def view_definitions(fact: DataFrame, settings: Settings = DEFAULTS) -> dict[str, DataFrame]:
+    """The fact rows and the five analyses of them, by the name of their view."""
+    views = {name: analysis(fact, settings) for name, analysis in ANALYSIS_VIEWS.items()}
+    return {FACT_VIEW: fact, **views}
+
+
 def register_views(
     fact: DataFrame, settings: Settings = DEFAULTS, years: Collection[int] = ()
 ) -> None:
@@ -34,8 +40,7 @@ def register_views(
     outlier views then skip the other years' files, as they do under a filter on
     ``fiscal_year_start``.
     """
-    views = {name: analysis(fact, settings) for name, analysis in ANALYSIS_VIEWS.items()}
-    for name, rows in {FACT_VIEW: fact, **views}.items():
+    for name, rows in view_definitions(fact, settings).items():
         (rows.filter(F.col(YEAR).isin(*years)) if years else rows).createOrReplaceTempView(name)
 
 

@@ -48,10 +48,10 @@ def publish_release(
         if settings.strict:
             quarantine.result()
         stored = write_fact(fact, load.fact)
-        start(write_export, stored, load.export)
-        loaded_rows = check_load(stored, cleaned.get["rows"], load, settings)
-    counts = LoadCounts(read.get["rows"], cleaned.get["rows"], loaded_rows)
-    return _published(raw.sparkSession, warehouse, load, counts, settings)
+        exported = start(write_export, stored, load.export)
+        checked = start(check_load, stored, cleaned.get["rows"], load, settings)
+        warehouse.publish(raw.sparkSession, load, settings, after=[quarantine, exported, checked])
+    return _reported(load, LoadCounts(read.get["rows"], cleaned.get["rows"], checked.result()))
 
 
 def build_from_workbooks(
@@ -71,12 +71,15 @@ def build_from_workbooks(
         log.warning("refused %d workbooks; see %s", refused, warehouse.report("workbook_load_log"))
 
     load, cleaned = warehouse.new_load(), Observation()
-    quarantine_invalid_rows(workbooks.rows(), load.quarantine, settings)
-    write_export(_counted(workbooks.accepted_fact(verdicts, settings), cleaned), load.export)
-    stored = write_fact(read_export(spark, load.export), load.fact)
-    clean_rows = cleaned.get["rows"]
-    counts = LoadCounts(raw_rows, clean_rows, check_load(stored, clean_rows, load, settings))
-    return _published(spark, warehouse, load, counts, settings)
+    with background_steps(spark) as start:
+        quarantine = start(quarantine_invalid_rows, workbooks.rows(), load.quarantine, settings)
+        if settings.strict:
+            quarantine.result()
+        write_export(_counted(workbooks.accepted_fact(verdicts, settings), cleaned), load.export)
+        stored = write_fact(read_export(spark, load.export), load.fact)
+        checked = start(check_load, stored, cleaned.get["rows"], load, settings)
+        warehouse.publish(spark, load, settings, after=[quarantine, checked])
+    return _reported(load, LoadCounts(raw_rows, cleaned.get["rows"], checked.result()))
 
 
 def check_load(stored: DataFrame, clean_rows: int, load: Load, settings: Settings) -> int:
@@ -92,9 +95,6 @@ def _counted(rows: DataFrame, observation: Observation) -> DataFrame:
     return rows.observe(observation, F.count("*").alias("rows"))
 
 
-def _published(
-    spark: SparkSession, warehouse: Warehouse, load: Load, counts: LoadCounts, settings: Settings
-) -> LoadCounts:
-    warehouse.publish(spark, load, settings)
+def _reported(load: Load, counts: LoadCounts) -> LoadCounts:
     log.info("published %s: %s", load.root, counts)
     return counts

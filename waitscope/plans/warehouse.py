@@ -5,13 +5,14 @@ has been checked. So readers see the old release or the new one, never part of e
 that fails leaves the old one as it was.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
+from concurrent.futures import Future
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from waitscope.analyses.stored_views import store_in_catalog
-from waitscope.analyses.views import register_views
+from waitscope.analyses.views import register_views, view_definitions
 from waitscope.folders import create_mark, numbers_in
 from waitscope.settings import DEFAULTS, Settings
 from waitscope.sources.fact_table import read_fact
@@ -106,10 +107,23 @@ class Warehouse:
         """Unused folders for the next load."""
         return self._load(self.last_started.number + 1)
 
-    def publish(self, spark: SparkSession, load: Load, settings: Settings = DEFAULTS) -> None:
-        """Switch to a finished load, or take up a change to it, and define the views anew."""
+    def publish(
+        self,
+        spark: SparkSession,
+        load: Load,
+        settings: Settings = DEFAULTS,
+        after: Iterable[Future] = (),
+    ) -> None:
+        """Switch to a load, or take up a change to it, and define the views anew.
+
+        The views are prepared at once, but nothing changes until the steps in ``after`` succeed.
+        """
+        views = view_definitions(read_fact(spark, load.fact), settings)
+        for step in after:
+            step.result()
         create_mark(spark, f"{self.root}/published/{load.number}")
-        self.open(spark, settings)
+        for name, rows in views.items():
+            rows.createOrReplaceTempView(name)
         if self.database:
             store_in_catalog(spark, self.database, f"{self.root}/catalog", load.fact, settings)
 
