@@ -3,12 +3,14 @@
 import math
 import random
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, words_of
-from waitscope.llm import bloom
+from waitscope.llm import bloom, lm_scoring
+from waitscope.llm.arrays import Ragged, offsets_of
 from waitscope.llm.lm_scoring import fit_ngram_model, score_texts
 
 END = " "
@@ -48,9 +50,11 @@ def test_the_filter_never_undercounts_and_seldom_overcounts():
     keys, strangers = chance.integers(2**64, size=(2, 50_000), dtype=np.uint64)
     levels = bloom.quantise(chance.zipf(1.8, len(keys)))
     words = bloom.build_filter(keys, levels)
-    excess = bloom.read_levels(words, keys) - levels
+    filters = Ragged(words, offsets_of([len(words)]))
+    read = partial(bloom.read_levels, filters, np.zeros_like(levels))
+    excess = read(keys) - levels
     assert excess.min() == 0 and (excess > 0).mean() < 0.03
-    assert (bloom.read_levels(words, strangers) > 0).mean() < 0.03
+    assert (read(strangers) > 0).mean() < 0.03
     assert bloom.quantise(np.array([1, 2, 3, 4, 7, 8])).tolist() == [1, 2, 2, 3, 3, 4]
 
 
@@ -72,6 +76,14 @@ def test_scores_follow_exact_counts_whether_or_not_the_model_is_broadcast(
     assert by_id(score_texts(documents(spark, texts), model, 50, broadcast_bytes=0)) == scored
 
 
+def test_a_model_broadcast_in_many_parts_gives_the_same_scores(spark, monkeypatch):
+    rows = documents(spark, [prose(random.Random(seed), 12) for seed in range(5)])
+    model = fit_ngram_model(rows.filter("doc_id < 2"))
+    whole = by_id(score_texts(rows, model))
+    monkeypatch.setattr(lm_scoring, "_BYTES_PER_PART", model.totals.size // 4)
+    assert by_id(score_texts(rows, model)) == whole
+
+
 def test_word_order_counts_for_the_model_but_not_for_the_baseline(spark):
     model = fit_ngram_model(documents(spark, ["the cat sat on the mat"] * 500))
     fluent, jumbled = by_id(score_texts(documents(spark, ["the cat sat", "sat cat the"]), model))

@@ -8,7 +8,7 @@ All the bits of an event lie in one 64-bit word, so a probe is one memory access
 
 import numpy as np
 
-from waitscope.llm.arrays import mix, ranges
+from waitscope.llm.arrays import Ragged, mix, ranges
 
 BITS_PER_EVENT = 10
 _BITS_SET = 5
@@ -30,27 +30,29 @@ def build_filter(keys: np.ndarray, levels: np.ndarray) -> np.ndarray:
     """The words of a filter that holds the keys, sized for their number of events."""
     words = np.zeros(int(levels.sum()) * BITS_PER_EVENT // 64 + 1, np.uint64)
     steps = ranges(np.ones(len(keys), np.int64), levels).astype(np.uint64)
-    np.bitwise_or.at(words, *_locate(np.repeat(keys, levels), steps, len(words)))
+    np.bitwise_or.at(words, *_locate(np.repeat(keys, levels), steps, np.uint64(len(words))))
     return words
 
 
-def read_levels(words: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """The level of each key, by repeated membership probes."""
+def read_levels(filters: Ragged, chosen: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """The level of each key in the filter that is ``chosen`` for it, by repeated probes."""
+    starts, sizes = filters.offsets[:-1], filters.lengths.astype(np.uint64)
     levels = np.zeros(len(keys), np.uint8)
     present = np.arange(len(keys))
     for level in range(1, _MOST_LEVELS + 1):
-        places, masks = _locate(keys[present], np.array([level], np.uint64), len(words))
-        present = present[words[places] & masks == masks]
+        own = chosen[present]
+        places, masks = _locate(keys[present], np.array([level], np.uint64), sizes[own])
+        present = present[filters.values[starts[own] + places] & masks == masks]
         if not len(present):
             break
         levels[present] = level
     return levels
 
 
-def _locate(keys: np.ndarray, levels: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The word, and the bits in it, of each event."""
+def _locate(keys: np.ndarray, levels: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The word, and the bits in it, of each event in a filter of so many words."""
     hashes = mix(keys + levels * np.uint64(0x9E3779B97F4A7C15))
     masks = np.zeros(len(keys), np.uint64)
     for bit in range(_BITS_SET):
         masks |= np.uint64(1) << (hashes >> np.uint64(6 * bit) & np.uint64(63))
-    return ((hashes >> np.uint64(32)) * np.uint64(size) >> np.uint64(32)).astype(np.intp), masks
+    return ((hashes >> np.uint64(32)) * sizes >> np.uint64(32)).astype(np.intp), masks

@@ -19,14 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waitscope.llm import bloom
-from waitscope.llm.arrays import Ragged, ranges, runs
-from waitscope.llm.batches import map_batches, map_groups, whole_text
-from waitscope.llm.shards import by_shard, consult_shards, pack, shards_for, unpack
+from waitscope.llm.arrays import Ragged, offsets_of, ranges, runs
+from waitscope.llm.batches import map_batches, map_groups, share, whole_text
+from waitscope.llm.shards import by_shard, consult_shards, pack, shard_of, shards_for, unpack
 from waitscope.llm.words import fingerprints, followed_by
 from waitscope.operators.checkpoints import work_table
 
 BROADCAST_BYTES = 192 << 20
-_BYTES_PER_PART = 32 << 20
+_BYTES_PER_PART = 16 << 20
 # A task that holds the model takes its texts in smaller slices.
 _SCORING_BYTES = 2 << 20
 
@@ -109,10 +109,6 @@ class _Scorer(NamedTuple):
     totals: Totals
     prior_count: float
 
-    def keys_by_shard(self, keys: np.ndarray) -> tuple[np.ndarray, Ragged]:
-        numbers, offsets = by_shard(keys, self.shards)
-        return numbers, Ragged(keys, offsets)
-
     def score(self, batch: pa.RecordBatch, look_up: Callable[[np.ndarray], np.ndarray]) -> dict:
         """``look_up`` gives the findings for the batch's distinct keys, in ascending order."""
         keys, offsets = _ngrams(batch["text"], self.order)
@@ -140,18 +136,41 @@ class _Scorer(NamedTuple):
         }
 
 
+class _Shards:
+    """Consecutive shards of a model, from their stored rows; None stands for an empty one."""
+
+    def __init__(self, rows: list[dict | None]) -> None:
+        filters = [np.frombuffer(row["filter"] if row else bytes(8), np.uint64) for row in rows]
+        self._filters = Ragged(np.concatenate(filters), offsets_of(list(map(len, filters))))
+        # No word's key is even, so the first entry matches nothing that has a count.
+        words, counts = [np.zeros(1, np.uint64)], [np.zeros(1, np.uint8)]
+        for row in filter(lambda row: row and row["n_distinct"], rows):
+            words.append(np.frombuffer(row["words"], np.uint64))
+            width = len(row["counts"]) // row["n_distinct"]
+            counts.append(np.frombuffer(row["counts"], f"u{width}"))
+        self._words, self._counts = np.concatenate(words), np.concatenate(counts)
+
+    def look_up(self, shards: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """Each key's level in its shard's filter, and its exact count if it is a known word."""
+        places = np.searchsorted(self._words, keys, "right") - 1
+        exact = np.where(self._words[places] == keys, self._counts[places], 0)
+        return np.rec.fromarrays([bloom.read_levels(self._filters, shards, keys), exact], _FINDING)
+
+
 def _scored_in_place(rows: DataFrame, table: DataFrame, scorer: _Scorer) -> DataFrame:
     # Broadcast in parts, so that this process holds only one part at a time.
-    count = scorer.totals.size // _BYTES_PER_PART + 1
-    parts = []
-    for part in range(count):
-        shards = table.filter(F.col("shard") % count == part).toArrow().to_pylist()
-        parts.append(rows.sparkSession.sparkContext.broadcast({s["shard"]: s for s in shards}))
+    per_part = -(-scorer.shards // (scorer.totals.size // _BYTES_PER_PART + 1))
+    firsts, parts = range(0, scorer.shards, per_part), []
+    for first in firsts:
+        stored = table.filter(F.col("shard").between(first, first + per_part - 1)).toArrow()
+        found = {shard["shard"] - first: shard for shard in stored.to_pylist()}
+        parts.append(share(rows.sparkSession, _Shards([found.get(n) for n in range(per_part)])))
 
     def look_up(keys: np.ndarray) -> np.ndarray:
-        numbers, (_, offsets) = scorer.keys_by_shard(keys)
-        shards = (parts[number % count].value.get(number) for number in numbers)
-        return np.concatenate(list(map(_look_up, shards, np.split(keys, offsets[1:-1]))))
+        numbers = shard_of(keys, scorer.shards)
+        cuts = np.searchsorted(numbers, firsts[1:])
+        asked = zip(parts, np.split(numbers % per_part, cuts), np.split(keys, cuts))
+        return np.concatenate([part.value.look_up(*question) for part, *question in asked])
 
     return map_batches(rows, lambda batch: scorer.score(batch, look_up), _SCORES, _SCORING_BYTES)
 
@@ -159,13 +178,13 @@ def _scored_in_place(rows: DataFrame, table: DataFrame, scorer: _Scorer) -> Data
 def _scored_by_shuffle(rows: DataFrame, table: DataFrame, scorer: _Scorer) -> DataFrame:
     def ask(batch: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray, pa.Array]:
         keys, _ = np.unique(_ngrams(batch["text"], scorer.order)[0], return_counts=True)
-        numbers, questions = scorer.keys_by_shard(keys)
+        numbers, offsets = by_shard(keys, scorer.shards)
         # The texts are half the size of their keys' places, so those are worked out again.
-        return batch, numbers, pack(questions)
+        return batch, numbers, pack(Ragged(keys, offsets))
 
     def answer(questions: pa.Table, shard: dict | None) -> pa.Array:
         keys, offsets = unpack(questions["data"].combine_chunks(), np.uint64)
-        return pack(Ragged(_look_up(shard, keys), offsets))
+        return pack(Ragged(_Shards([shard]).look_up(np.zeros(len(keys), int), keys), offsets))
 
     def conclude(batch: pa.RecordBatch, answers: pa.Array) -> dict:
         return scorer.score(batch, lambda keys: unpack(answers, _FINDING).values)
@@ -213,15 +232,3 @@ def _build_shard(group: pa.Table) -> dict:
         "quantised_tokens": bloom.typical_count(levels[is_word]).sum(),
     }
     return {name: [value] for name, value in (data | figures).items()}
-
-
-def _look_up(shard: dict | None, keys: np.ndarray) -> np.ndarray:
-    """Each key's level in the filter, and its exact count if it is a known word."""
-    findings = np.zeros(len(keys), _FINDING)
-    if shard is not None:
-        findings["level"] = bloom.read_levels(np.frombuffer(shard["filter"], np.uint64), keys)
-    if shard is not None and len(words := np.frombuffer(shard["words"], np.uint64)):
-        counts = np.frombuffer(shard["counts"], f"u{len(shard['counts']) // len(words)}")
-        places = np.minimum(np.searchsorted(words, keys), len(words) - 1)
-        findings["word_count"] = np.where(words[places] == keys, counts[places], 0)
-    return findings

@@ -31,11 +31,16 @@ def shards_for(documents: DataFrame, keys_per_word: int = 1) -> int:
     return max(_FEWEST_SHARDS, math.ceil(size * keys_per_word / _TEXT_BYTES_PER_SHARD))
 
 
+def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
+    """Which of so many equal ranges of the key space each key is in."""
+    return ((keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
+
+
 def by_shard(sorted_keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """The shards, equal ranges of the key space, that have any of the keys, and their offsets."""
-    shard = (sorted_keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
-    starts, lengths = runs(shard)
-    return shard[starts].astype(np.int64), offsets_of(lengths)
+    """The shards that have any of the keys, and the offsets of their keys."""
+    numbers = shard_of(sorted_keys, shards)
+    starts, lengths = runs(numbers)
+    return numbers[starts], offsets_of(lengths)
 
 
 def pack(records: Ragged) -> pa.Array:
