@@ -65,7 +65,7 @@ def _digests(shingles: np.ndarray, rows: np.ndarray, count: int) -> list[bytes]:
     return [pair.tobytes() for pair in sums.T]
 
 
-def _describe_shared(asked: pa.Table, _: None) -> pa.Array:
+def _describe_shared(asked: pa.Table, _: pa.Table) -> pa.Array:
     """Tell each batch the number of holders and the cell of its shingles that have several."""
     questions = unpack(asked["data"].combine_chunks(), _QUESTION)
     records, askers = questions.values, questions.row_numbers()

@@ -15,12 +15,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waitscope.llm import bloom
 from waitscope.llm.arrays import Ragged, offsets_of, ranges, runs
-from waitscope.llm.batches import map_batches, map_groups, share, whole_text
+from waitscope.llm.batches import map_batches, map_groups, whole_text
 from waitscope.llm.shards import by_shard, consult_shards, pack, shard_of, shards_for, unpack
 from waitscope.llm.words import fingerprints, followed_by
 from waitscope.operators.checkpoints import work_table
@@ -136,41 +137,58 @@ class _Scorer(NamedTuple):
         }
 
 
-class _Shards:
-    """Consecutive shards of a model, from their stored rows; None stands for an empty one."""
+class _Shards(NamedTuple):
+    """Consecutive shards of a model: their filters end to end, and their words in order."""
 
-    def __init__(self, rows: list[dict | None]) -> None:
-        filters = [np.frombuffer(row["filter"] if row else bytes(8), np.uint64) for row in rows]
-        self._filters = Ragged(np.concatenate(filters), offsets_of(list(map(len, filters))))
+    filters: np.ndarray
+    filter_offsets: np.ndarray
+    words: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def of(cls, stored: pa.Table, numbers: range) -> "_Shards":
+        """From the stored rows of these shards. One without a row has an empty filter."""
+        filters = dict.fromkeys(numbers, np.zeros(1, np.uint64))
         # No word's key is even, so the first entry matches nothing that has a count.
         words, counts = [np.zeros(1, np.uint64)], [np.zeros(1, np.uint8)]
-        for row in filter(lambda row: row and row["n_distinct"], rows):
-            words.append(np.frombuffer(row["words"], np.uint64))
-            width = len(row["counts"]) // row["n_distinct"]
-            counts.append(np.frombuffer(row["counts"], f"u{width}"))
-        self._words, self._counts = np.concatenate(words), np.concatenate(counts)
+        for row in np.argsort(stored["shard"]).tolist():
+            bits, keys, tallies = (
+                stored[c][row].as_buffer() for c in ("filter", "words", "counts")
+            )
+            filters[stored["shard"][row].as_py()] = np.frombuffer(bits, np.uint64)
+            if len(keys):
+                words.append(np.frombuffer(keys, np.uint64))
+                counts.append(np.frombuffer(tallies, f"u{len(tallies) // len(words[-1])}"))
+        bits = list(filters.values())
+        offsets = offsets_of(list(map(len, bits)))
+        return cls(np.concatenate(bits), offsets, np.concatenate(words), np.concatenate(counts))
 
     def look_up(self, shards: np.ndarray, keys: np.ndarray) -> np.ndarray:
         """Each key's level in its shard's filter, and its exact count if it is a known word."""
-        places = np.searchsorted(self._words, keys, "right") - 1
-        exact = np.where(self._words[places] == keys, self._counts[places], 0)
-        return np.rec.fromarrays([bloom.read_levels(self._filters, shards, keys), exact], _FINDING)
+        levels = bloom.read_levels(Ragged(self.filters, self.filter_offsets), shards, keys)
+        places = np.searchsorted(self.words, keys, "right") - 1
+        exact = np.where(self.words[places] == keys, self.counts[places], 0)
+        return np.rec.fromarrays([levels, exact], _FINDING)
 
 
 def _scored_in_place(rows: DataFrame, table: DataFrame, scorer: _Scorer) -> DataFrame:
-    # Broadcast in parts, so that this process holds only one part at a time.
     per_part = -(-scorer.shards // (scorer.totals.size // _BYTES_PER_PART + 1))
-    firsts, parts = range(0, scorer.shards, per_part), []
-    for first in firsts:
+    firsts = range(0, scorer.shards, per_part)
+
+    def broadcast_part(first: int) -> Broadcast:
+        """As bare arrays, which are written out without a copy. Only one part is held at a time."""
         stored = table.filter(F.col("shard").between(first, first + per_part - 1)).toArrow()
-        found = {shard["shard"] - first: shard for shard in stored.to_pylist()}
-        parts.append(share(rows.sparkSession, _Shards([found.get(n) for n in range(per_part)])))
+        part = _Shards.of(stored, range(first, first + per_part))
+        return rows.sparkSession.sparkContext.broadcast(tuple(part))
+
+    parts = list(map(broadcast_part, firsts))
 
     def look_up(keys: np.ndarray) -> np.ndarray:
         numbers = shard_of(keys, scorer.shards)
         cuts = np.searchsorted(numbers, firsts[1:])
-        asked = zip(parts, np.split(numbers % per_part, cuts), np.split(keys, cuts))
-        return np.concatenate([part.value.look_up(*question) for part, *question in asked])
+        held = (_Shards(*part.value) for part in parts)
+        found = map(_Shards.look_up, held, np.split(numbers % per_part, cuts), np.split(keys, cuts))
+        return np.concatenate(list(found))
 
     return map_batches(rows, lambda batch: scorer.score(batch, look_up), _SCORES, _SCORING_BYTES)
 
@@ -182,9 +200,11 @@ def _scored_by_shuffle(rows: DataFrame, table: DataFrame, scorer: _Scorer) -> Da
         # The texts are half the size of their keys' places, so those are worked out again.
         return batch, numbers, pack(Ragged(keys, offsets))
 
-    def answer(questions: pa.Table, shard: dict | None) -> pa.Array:
+    def answer(questions: pa.Table, stored: pa.Table) -> pa.Array:
         keys, offsets = unpack(questions["data"].combine_chunks(), np.uint64)
-        return pack(Ragged(_Shards([shard]).look_up(np.zeros(len(keys), int), keys), offsets))
+        number = questions["shard"][0].as_py()
+        shard = _Shards.of(stored, range(number, number + 1))
+        return pack(Ragged(shard.look_up(np.zeros(len(keys), int), keys), offsets))
 
     def conclude(batch: pa.RecordBatch, answers: pa.Array) -> dict:
         return scorer.score(batch, lambda keys: unpack(answers, _FINDING).values)

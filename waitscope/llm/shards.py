@@ -69,7 +69,7 @@ def unpack(binaries: pa.Array, dtype: np.dtype) -> Ragged:
 def consult_shards(
     documents: DataFrame,
     ask: Callable[[pa.RecordBatch], tuple[Any, np.ndarray, pa.Array]],
-    answer: Callable[[pa.Table, dict | None], pa.Array],
+    answer: Callable[[pa.Table, pa.Table], pa.Array],
     conclude: Callable[[Any, pa.Array], Mapping[str, Any]],
     ddl: str,
     contents: DataFrame | None = None,
@@ -78,8 +78,7 @@ def consult_shards(
 
     - ``ask(batch)`` returns a note to itself, ascending shard numbers, and a question for each.
     - ``answer(questions, content)`` gets a shard's questions as ``batch`` and ``data``, by
-      ascending batch, and its row of ``contents`` if it has one. It returns an answer to each
-      question.
+      ascending batch, and its rows of ``contents``. It returns an answer to each question.
     - ``conclude(note, answers)`` gets a batch's answers in the order asked, and makes result rows.
 
     A batch's number is that of its first row, in a numbering of all rows.
@@ -100,8 +99,7 @@ def consult_shards(
         questions = group.filter(group["batch"].is_valid()).sort_by("batch")
         answers = questions["data"]
         if len(questions) and questions["shard"][0].as_py() >= 0:
-            content = group.filter(group["batch"].is_null()).to_pylist()
-            answers = answer(questions, content[0] if content else None)
+            answers = answer(questions, group.filter(group["batch"].is_null()))
         return {"shard": questions["shard"], "batch": questions["batch"], "data": answers}
 
     def concluding(group: pa.Table) -> Mapping[str, Any]:
