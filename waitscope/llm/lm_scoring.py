@@ -3,7 +3,8 @@
 A text's tokens are its words, with A to Z in lower case, and one end token. Every n-gram of the
 training texts is counted, none pruned, in one shuffle of per-batch counts. Each shard of the key
 space builds its part of the filter, and keeps its words' exact counts for a unigram baseline.
-Words and n-grams are told apart by 63-bit fingerprints.
+Words are told apart by 63-bit fingerprints. Longer n-grams go by 32 bits within their shard, which
+confuses them a hundred times less often than the filter errs, and keeps the shuffles small.
 
 The model is measured, and broadcast if it is small enough, so that scoring needs no shuffle. A
 larger one stays where it is and the probes travel to it. The scores are the same either way.
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waitscope.llm import bloom
-from waitscope.llm.arrays import Ragged, offsets_of, ranges, runs
+from waitscope.llm.arrays import Ragged, changes, offsets_of, ranges, runs
 from waitscope.llm.batches import map_batches, map_groups, whole_text
 from waitscope.llm.shards import by_shard, consult_shards, pack, shard_of, shards_for, unpack
 from waitscope.llm.words import fingerprints, followed_by
@@ -69,9 +70,10 @@ def fit_ngram_model(documents: DataFrame, order: int = 2) -> NgramModel:
     shards = shards_for(documents, max(1, order - 1))
 
     def count(batch: pa.RecordBatch) -> dict:
-        keys, counts = np.unique(_ngrams(batch["text"], order)[0], return_counts=True)
+        keys, counts = np.unique(_ngrams(batch["text"], order, shards)[0], return_counts=True)
         numbers, offsets = by_shard(keys, shards)
-        records = np.rec.fromarrays([keys, counts], _COUNT)
+        sent = _sending_order(keys, shards)
+        records = np.rec.fromarrays([keys[sent], counts[sent]], _COUNT)
         return {"shard": numbers, "counts": pack(Ragged(records, offsets))}
 
     texts = documents.select(whole_text().alias("text"))
@@ -112,7 +114,7 @@ class _Scorer(NamedTuple):
 
     def score(self, batch: pa.RecordBatch, look_up: Callable[[np.ndarray], np.ndarray]) -> dict:
         """``look_up`` gives the findings for the batch's distinct keys, in ascending order."""
-        keys, offsets = _ngrams(batch["text"], self.order)
+        keys, offsets = _ngrams(batch["text"], self.order, self.shards)
         keys, places = np.unique(keys, return_inverse=True)
         findings, totals = look_up(keys), self.totals
 
@@ -195,10 +197,11 @@ def _scored_in_place(rows: DataFrame, table: DataFrame, scorer: _Scorer) -> Data
 
 def _scored_by_shuffle(rows: DataFrame, table: DataFrame, scorer: _Scorer) -> DataFrame:
     def ask(batch: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray, pa.Array]:
-        keys, _ = np.unique(_ngrams(batch["text"], scorer.order)[0], return_counts=True)
+        keys = np.sort(_ngrams(batch["text"], scorer.order, scorer.shards)[0])
+        keys = keys[changes(keys)]
         numbers, offsets = by_shard(keys, scorer.shards)
         # The texts are half the size of their keys' places, so those are worked out again.
-        return batch, numbers, pack(Ragged(keys, offsets))
+        return batch, numbers, pack(Ragged(keys[_sending_order(keys, scorer.shards)], offsets))
 
     def answer(questions: pa.Table, stored: pa.Table) -> pa.Array:
         keys, offsets = unpack(questions["data"].combine_chunks(), np.uint64)
@@ -207,12 +210,26 @@ def _scored_by_shuffle(rows: DataFrame, table: DataFrame, scorer: _Scorer) -> Da
         return pack(Ragged(shard.look_up(np.zeros(len(keys), int), keys), offsets))
 
     def conclude(batch: pa.RecordBatch, answers: pa.Array) -> dict:
-        return scorer.score(batch, lambda keys: unpack(answers, _FINDING).values)
+        def look_up(keys: np.ndarray) -> np.ndarray:
+            findings = np.empty(len(keys), _FINDING)
+            findings[_sending_order(keys, scorer.shards)] = unpack(answers, _FINDING).values
+            return findings
+
+        return scorer.score(batch, look_up)
 
     return consult_shards(rows, ask, answer, conclude, _SCORES, table)
 
 
-def _ngrams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
+def _sending_order(keys: np.ndarray, shards: int) -> np.ndarray:
+    """By shard, and there the words last, so that the bytes the others leave empty compress."""
+    return np.argsort(2 * shard_of(keys, shards) + _is_word(keys), kind="stable")
+
+
+def _is_word(keys: np.ndarray) -> np.ndarray:
+    return (keys & np.uint64(1)).astype(bool)
+
+
+def _ngrams(texts: pa.Array, order: int, shards: int) -> tuple[np.ndarray, np.ndarray]:
     """The keys of all unigrams, then of all bigrams and so on, and each text's token offsets.
 
     An end token stands before a text's first word. A key is odd if it is a unigram's.
@@ -221,9 +238,10 @@ def _ngrams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     ngrams = tokens = np.insert(words, offsets[1:], _END)
     offsets = offsets + np.arange(len(offsets))
     keys = [tokens | np.uint64(1)]
+    spare_bits = np.uint64(max(1, 32 - shards.bit_length()))
     for length in range(2, order + 1):
         ngrams = followed_by(np.roll(ngrams, 1), tokens)
-        keys.append(ngrams[_ends_ngram(offsets, length)] & ~np.uint64(1))
+        keys.append(ngrams[_ends_ngram(offsets, length)] >> spare_bits << spare_bits)
     return np.concatenate(keys), offsets
 
 
@@ -238,7 +256,7 @@ def _build_shard(group: pa.Table) -> dict:
     keys = records["key"][order]
     starts, _ = runs(keys)
     keys, counts = keys[starts], np.add.reduceat(records["count"][order], starts, dtype=np.int64)
-    levels, is_word = bloom.quantise(counts), (keys & np.uint64(1)).astype(bool)
+    levels, is_word = bloom.quantise(counts), _is_word(keys)
     data = {
         "filter": bloom.build_filter(keys, levels).tobytes(),
         "words": keys[is_word].tobytes(),
