@@ -86,6 +86,11 @@ def test_the_top_few_are_picked_before_the_shuffle(spark, odd_tables, final_plan
     assert re.search(r"WindowGroupLimit .*Partial", final_plan(query(spark, odd_tables)))
 
 
+def test_outliers_are_scored_once_after_their_sort(stored, final_plan):
+    above, _, below = final_plan(hospital_outliers(stored)).partition("rangepartitioning")
+    assert "z_score_p50" in above and below and "z_score_p50" not in below
+
+
 def test_a_view_reads_only_the_columns_it_needs(stored, options, final_plan):
     options({"spark.sql.maxMetadataStringLength": "1000"})
     plan = final_plan(ANALYSIS_VIEWS["view_covid_recovery"](stored))

@@ -53,26 +53,27 @@ def hospital_outliers(fact: DataFrame, settings: Settings = DEFAULTS) -> DataFra
 
     The flag tests the rounded z. A lone hospital, or one among equal peers, has no score.
     """
-    most_unusual_first = F.abs(F.coalesce("z_score_p50", F.lit(0.0))).desc()
-    return (
-        with_peer_scores(hospital_waits(fact, settings), settings)
-        .select(
-            *_ROW,
-            "total_waiting",
-            "total_completed",
-            "hospital_p50",
-            "hospital_p90",
-            "provincial_avg_p50",
-            "provincial_std_p50",
-            "provincial_avg_p90",
-            "reporting_hospital_count",
-            "deviation_from_avg_pct",
-            "z_score_p50",
-            "outlier_flag",
-            "outlier_direction",
-        )
-        # Breaking ties lets the sort spread even a huge group of equal scores over many tasks.
-        .orderBy(PERIOD, PROCEDURE, most_unusual_first, *HOSPITAL_KEY)
+    # Peers share one deviation, so their offsets sort them as their scores would. Scoring can then
+    # follow the sort, which reads its input twice and would carry every score through its shuffle.
+    distance = F.abs(F.coalesce(F.col("offset").cast("double"), _rough("deviation", 100), F.lit(0)))
+    # Breaking ties lets the sort spread even a huge group of equal waits over many tasks.
+    ordered = _with_peer_figures(hospital_waits(fact, settings)).orderBy(
+        PERIOD, PROCEDURE, distance.desc(), *HOSPITAL_KEY
+    )
+    return _scored(ordered, settings).select(
+        *_ROW,
+        "total_waiting",
+        "total_completed",
+        "hospital_p50",
+        "hospital_p90",
+        "provincial_avg_p50",
+        "provincial_std_p50",
+        "provincial_avg_p90",
+        "reporting_hospital_count",
+        "deviation_from_avg_pct",
+        "z_score_p50",
+        "outlier_flag",
+        "outlier_direction",
     )
 
 
@@ -159,7 +160,12 @@ def waits_in_tenths() -> dict[str, Column]:
 
 
 def with_peer_scores(waits: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Add peer statistics, z-score and verdict to rows like those of ``hospital_waits``.
+    """Add peer statistics, z-score and verdict to rows like those of ``hospital_waits``."""
+    return _scored(_with_peer_figures(waits), settings)
+
+
+def _with_peer_figures(waits: DataFrame) -> DataFrame:
+    """Add what each row's peers have in common, and how far the row is from them.
 
     With n peers whose medians sum to S and whose squares sum to Q, the ``spread`` nQ - S^2 and a
     row's ``offset`` nx - S are whole numbers, from which every figure follows exactly.
@@ -179,35 +185,34 @@ def with_peer_scores(waits: DataFrame, settings: Settings = DEFAULTS) -> DataFra
         _mean_days(p50).alias("provincial_avg_p50"),
         _mean_days(F.when(p50.isNotNull(), p90)).alias("provincial_avg_p90"),
     )
+    offset = F.col("reporting_hospital_count") * whole - F.col("peer_total")
+    return compared.withColumn("offset", offset)
 
-    def rough(unit: str, scale: int) -> Column:
-        return F.rint(F.try_divide(p50 - F.col("rough.mean"), f"rough.{unit}") * scale)
 
+def _scored(compared: DataFrame, settings: Settings) -> DataFrame:
     peers, offset, z = F.col("reporting_hospital_count"), F.col("offset"), F.col("z_score_p50")
     deviation = rounded_root([F.col("spread")], [peers, peers - 1])
     per_mille = rounded_ratio(wide(offset) * 1000, F.col("peer_total"))
     size = rounded_root([offset, offset, (peers - 1) * 10_000], [peers, F.col("spread")])
     hundredths = F.signum(offset).cast("long") * size
-    return (
-        compared.withColumn("offset", peers * whole - F.col("peer_total"))
-        .withColumns(
-            {
-                "hospital_p50": p50 / 10,
-                "hospital_p90": p90 / 10,
-                "provincial_std_p50": F.coalesce(F.rint("rough.deviation"), deviation) / 10,
-                "deviation_from_avg_pct": F.coalesce(per_mille, rough("mean", 1000)) / 10,
-                "z_score_p50": F.coalesce(hundredths, rough("deviation", 100)) / 100,
-            }
-        )
-        .withColumns(
-            {
-                "outlier_flag": F.abs(z) > settings.outlier_z,
-                "outlier_direction": outlier_direction(
-                    z > settings.outlier_z, z < -settings.outlier_z
-                ),
-            }
-        )
-    )
+    scores = {
+        "hospital_p50": F.col("p50_tenths") / 10,
+        "hospital_p90": F.col("p90_tenths") / 10,
+        "provincial_std_p50": F.coalesce(F.rint("rough.deviation"), deviation) / 10,
+        "deviation_from_avg_pct": F.coalesce(per_mille, _rough("mean", 1000)) / 10,
+        "z_score_p50": F.coalesce(hundredths, _rough("deviation", 100)) / 100,
+    }
+    verdicts = {
+        "outlier_flag": F.abs(z) > settings.outlier_z,
+        "outlier_direction": outlier_direction(z > settings.outlier_z, z < -settings.outlier_z),
+    }
+    return compared.withColumns(scores).withColumns(verdicts)
+
+
+def _rough(unit: str, scale: int) -> Column:
+    """A row's distance from its group's ``rough`` mean, in whole parts of one of its figures."""
+    distance = F.col("p50_tenths") - F.col("rough.mean")
+    return F.rint(F.try_divide(distance, f"rough.{unit}") * scale)
 
 
 def _exact_sum(waits: Column) -> Column:
