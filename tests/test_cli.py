@@ -2,6 +2,7 @@
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from tests.builders import RAW, REVISIONS, revision, row, values, workbook
 from waitscope.cli import main
@@ -12,7 +13,19 @@ def run(*words) -> int:
     return main([str(word) for word in words])
 
 
-def test_publish_refresh_correct_and_query(spark, tmp_path, capsys):
+@pytest.fixture
+def stored(spark, tmp_path_factory):
+    """Run a command with ``--output``, and return one column of what it stored."""
+
+    def run_and_read(column: str, *words) -> list:
+        output = tmp_path_factory.mktemp("command") / "output"
+        assert run(*words, "--output", output) == 0
+        return values(spark.read.parquet(str(output)), column)
+
+    return run_and_read
+
+
+def test_publish_refresh_correct_and_query(spark, tmp_path, capsys, stored):
     (tmp_path / "q1.xlsx").write_bytes(workbook([row()]))
     lines = [RELEASE_HEADERS, row().values(), row(quarter="Q2", waiting=30).values()]
     (tmp_path / "q2.csv").write_text("\n".join(map(",".join, lines)))
@@ -29,33 +42,35 @@ def test_publish_refresh_correct_and_query(spark, tmp_path, capsys):
     assert values(spark.read.parquet(str(tmp_path / "watch/breach_alerts")), "revision_id") == [1]
     assert run("merge", tmp_path / "feed", *at) == 0
 
-    output = tmp_path / "output"
-    assert run("sql", "SELECT * FROM view_covid_recovery", "--output", output, *at) == 0
-    assert sorted(values(spark.read.parquet(str(output)), "waiting_vs_baseline_pct")) == [-20, 20]
-    assert run("sql", "FROM view_covid_recovery", "--year=2022", "--output", output, *at) == 0
-    assert spark.read.parquet(str(output)).isEmpty()
-    assert run("log", "--output", output, *at[:2]) == 0
-    assert values(spark.read.parquet(str(output)), "release_name") == ["q1", "q2"]
-    assert run("report", "headline_kpis", "--output", output, *at) == 0
-    assert values(spark.read.parquet(str(output)), "total_waiting") == [50]
+    recovery = ("waiting_vs_baseline_pct", "sql", "SELECT * FROM view_covid_recovery", *at)
+    assert sorted(stored(*recovery)) == [-20, 20]
+    assert stored(*recovery, "--year=2022") == []
+    assert stored("release_name", "log", *at[:2]) == ["q1", "q2"]
+    assert stored("total_waiting", "report", "headline_kpis", *at) == [50]
 
 
-def test_fingerprint_build_reload_and_repair(spark, tmp_path):
-    uploads, output = tmp_path / "uploads", tmp_path / "output"
+def test_fingerprint_build_reload_and_repair(tmp_path, stored):
+    uploads = tmp_path / "uploads"
     uploads.mkdir()
     (uploads / "a.xlsx").write_bytes(workbook([row(2023), row(2024)]))
     pq.write_table(pa.Table.from_pylist([row(2024, waiting=7)], RAW), tmp_path / "new.parquet")
     at = ("--warehouse", tmp_path / "warehouse")
 
-    def stored(column: str, *words) -> list:
-        assert run(*words, "--output", output) == 0
-        return sorted(values(spark.read.parquet(str(output)), column))
-
     assert stored("file_name", "manifest", uploads) == ["a.xlsx"]
     assert run("build", uploads, *at) == 0
     reload = ("reload-year", tmp_path / "new.parquet", 2024, "--format=parquet")
-    assert stored("total_waiting", *reload, *at) == [7, 10]
-    assert stored("total_waiting", "resume", *at) == [7, 10]
+    assert sorted(stored("total_waiting", *reload, *at)) == [7, 10]
+    assert sorted(stored("total_waiting", "resume", *at)) == [7, 10]
+
+
+def test_an_earlier_output_is_never_replaced(spark, tmp_path, capsys):
+    (tmp_path / "a.xlsx").write_bytes(workbook([row()]))
+    command = ("manifest", tmp_path / "a.xlsx", "--output", tmp_path / "output")
+    assert run(*command) == 0
+    files = set((tmp_path / "output").iterdir())
+    assert run(*command) == 1
+    assert "exists already" in capsys.readouterr().err
+    assert set((tmp_path / "output").iterdir()) == files
 
 
 def test_a_stream_stops_once_it_has_caught_up(spark, tmp_path):

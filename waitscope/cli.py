@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from waitscope.catalog import FACT_REPORTS, run_report, table_queries
 from waitscope.errors import WaitscopeError
-from waitscope.folders import store
+from waitscope.folders import require_unused, store_new
 from waitscope.plans.build import build_from_workbooks
 from waitscope.plans.corrections import merge_revisions, reload_year
 from waitscope.plans.delivery import deliver_release, delivery_log
@@ -57,9 +57,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("waitscope").setLevel(logging.INFO)
     try:
-        result = args.run(get_session(), args)
+        spark = get_session()
+        if getattr(args, "output", None):
+            require_unused(spark, args.output)
+        result = args.run(spark, args)
         if result is not None and args.output:
-            store(result, args.output)
+            store_new(result, args.output)
         elif result is not None:
             result.show(args.rows, truncate=40)
     except WaitscopeError as error:
@@ -169,7 +172,7 @@ def _parser() -> ArgumentParser:
     warehouse.add_argument("--database", help="also keep the table and views here in the catalog")
     release.add_argument("source", help="file or folder that holds the raw release")
     release.add_argument("--format", choices=FORMATS, help="read only the files of this kind")
-    table.add_argument("--output", help="store the whole result as Parquet in this folder")
+    table.add_argument("--output", help="store the whole result as Parquet in this new folder")
     table.add_argument("--rows", type=int, default=20, help="rows to show without --output")
     stream.add_argument("--landing", required=True, help="folder in which files arrive")
     stream.add_argument("--target", required=True, help="folder for the job's tables and progress")

@@ -45,6 +45,12 @@ def create_mark(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def require_unused(spark: SparkSession, folder: str) -> None:
+    """Raise if there is anything at the path, whoever put it there."""
+    if exists(spark, folder):
+        raise UnsafeFolderError(f"{folder} exists already; name a new folder")
+
+
 def claim(spark: SparkSession, folder: str) -> None:
     """Raise unless the folder is new, empty or an earlier output of this library.
 
@@ -75,6 +81,12 @@ def store(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def store_new(rows: DataFrame, folder: str) -> DataFrame:
+    """Write the rows as Parquet to a folder that must not exist yet, and return them as stored."""
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def resolve(spark: SparkSession, path: str) -> tuple:
     """The Hadoop file system and full path of a location; PySpark has no API of its own for it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

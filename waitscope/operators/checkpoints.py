@@ -7,7 +7,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from waitscope.errors import UnsafeFolderError
-from waitscope.folders import store
+from waitscope.folders import store_new
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -30,7 +30,7 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 
 def work_table(rows: DataFrame) -> DataFrame:
     """Like ``checkpoint``, but as Parquet, so that later reads can skip columns and rows."""
-    return store(rows, work_folder(rows.sparkSession, "table"))
+    return store_new(rows, work_folder(rows.sparkSession, "table"))
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
