@@ -84,6 +84,18 @@ def test_a_model_broadcast_in_many_parts_gives_the_same_scores(spark, monkeypatc
     assert by_id(score_texts(rows, model)) == whole
 
 
+@pytest.mark.parametrize("shards", [1, 3, 5_000_000])
+def test_any_number_of_shards_tells_the_ngrams_apart(spark, monkeypatch, shards):
+    monkeypatch.setattr(lm_scoring, "shards_for", lambda documents, keys_per_word: shards)
+    texts = [prose(random.Random(seed), 100, "ab") for seed in range(3)] + [None]
+    model = fit_ngram_model(documents(spark, texts[:2]))
+    scored = by_id(score_texts(documents(spark, texts), model, 50, broadcast_bytes=0))
+    expected = exact_scores(texts[:2], texts, 2, 50)
+    for row, (*exact, score) in zip(scored, expected, strict=True):
+        assert [row.n_tokens, row.n_known, row.base_score] == pytest.approx(exact)
+        assert row.score == pytest.approx(score, rel=0.02)
+
+
 def test_word_order_counts_for_the_model_but_not_for_the_baseline(spark):
     model = fit_ngram_model(documents(spark, ["the cat sat on the mat"] * 500))
     fluent, jumbled = by_id(score_texts(documents(spark, ["the cat sat", "sat cat the"]), model))
