@@ -7,6 +7,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
+from waitscope.llm import line_dedup
 from waitscope.llm.line_dedup import remove_repeated_blocks
 from waitscope.llm.patience import align, common_blocks
 
@@ -72,6 +73,24 @@ def test_very_long_documents_with_many_partners(spark):
     assert deduplicated(spark, texts) == lines[:300] + ["\n".join(lines[300:]), "new"]
 
 
+def test_abridging_partners_changes_no_result(spark, monkeypatch):
+    chance = random.Random(0)
+    lines = [prose(chance, 2) for _ in range(25)]
+    texts = ["\n".join(chance.choices(lines, k=length)) for length in range(120, 0, -3)]
+    whole = deduplicated(spark, texts)
+    monkeypatch.setattr(line_dedup, "_ABRIDGE_LINES", 0)
+    assert deduplicated(spark, texts) == whole != texts
+
+
+def test_a_long_partner_sends_its_many_borrowers_only_what_they_share(spark):
+    lines = [f"This is the line with number {n}." for n in range(5000)]
+    texts = ["\n".join(lines), *(f"{line}\nown {n}" for n, line in enumerate(lines[1:2001]))]
+    outlines = line_dedup._outlines(documents(spark, texts))
+    sent = line_dedup._partner_outlines(line_dedup._sources(outlines, 100), outlines).collect()
+    assert [len(row.hashes) for row in sent] == [3] * 2000
+    assert deduplicated(spark, texts) == [texts[0], *(f"own {n}" for n in range(2000))]
+
+
 def test_odd_texts_are_left_alone(spark):
     assert deduplicated(spark, ODD_TEXTS) == ODD_TEXTS
 

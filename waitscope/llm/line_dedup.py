@@ -4,6 +4,9 @@ Only hashes of lines are compared. A rare line pairs each of its holders with it
 there are fewer pairs than lines, and each pair is aligned by patience diff. A line with many
 holders would make its first holder everyone's partner. It needs no partner to be known as a repeat,
 so it pairs no documents, and runs of such lines are deleted from all but their first holder.
+
+A long document may be the partner of many short ones. It sends each of them only the lines that
+they share, so a pair costs about as much as its shorter member.
 """
 
 from collections.abc import Iterator
@@ -20,6 +23,10 @@ from waitscope.operators.joins import salted_lookup
 
 # The text's hash tells apart rows that share an id.
 _DOCUMENT = ["doc_id", "version"]
+_PARTNER = ["partner", "partner_version"]
+
+# A partner with this many more lines than a document is abridged for it, which changes no result.
+_ABRIDGE_LINES = 1000
 
 
 def remove_repeated_blocks(
@@ -40,11 +47,8 @@ def remove_repeated_blocks(
     outlines = work_table(_outlines(documents))
     sources = work_table(_sources(outlines, max_rare_holders))
     own = sources.select(*_DOCUMENT, "common").join(outlines, _DOCUMENT)
-    earlier = sources.select(*_DOCUMENT, F.explode("partners").alias("partner")).join(
-        outlines.select(F.col("doc_id").alias("partner"), "hashes"), "partner"
-    )
     verdicts = stream_groups(
-        own.unionByName(earlier, allowMissingColumns=True),
+        own.unionByName(_partner_outlines(sources, outlines), allowMissingColumns=True),
         _DOCUMENT,
         "partner",
         partial(_repeated_lines, min_block_chars),
@@ -77,7 +81,8 @@ def _outlines(documents: DataFrame) -> DataFrame:
 def _sources(outlines: DataFrame, max_rare_holders: int) -> DataFrame:
     """Per document with earlier lines: the first holders of the rare ones, and the common ones."""
     lines = F.array_except("hashes", F.array(F.xxhash64(F.lit(""))))
-    holders = outlines.select(*_DOCUMENT, F.explode(lines).alias("line"))
+    measured = outlines.withColumn("n_lines", F.size("hashes"))
+    holders = measured.select(*_DOCUMENT, "n_lines", F.explode(lines).alias("line"))
     shared = (
         holders.groupBy("line")
         .agg(F.min("doc_id").alias("first_holder"), F.count("*").alias("holders"))
@@ -87,7 +92,7 @@ def _sources(outlines: DataFrame, max_rare_holders: int) -> DataFrame:
     return (
         salted_lookup(holders, shared, ["line"], "doc_id")
         .filter("doc_id > first_holder")
-        .groupBy(*_DOCUMENT)
+        .groupBy(*_DOCUMENT, "n_lines")
         .agg(
             F.collect_set(F.when(is_rare, F.col("first_holder"))).alias("partners"),
             F.collect_set(F.when(~is_rare, F.col("line"))).alias("common"),
@@ -95,6 +100,47 @@ def _sources(outlines: DataFrame, max_rare_holders: int) -> DataFrame:
     )
 
 
+def _partner_outlines(sources: DataFrame, outlines: DataFrame) -> DataFrame:
+    """For each document and each of its partners, the partner's ``hashes``, whole or abridged."""
+    pairs = sources.select(*_DOCUMENT, "n_lines", F.explode("partners").alias("partner"))
+    partners = outlines.select(*_DOCUMENT, "hashes", F.size("hashes")).toDF(
+        *_PARTNER, "hashes", "partner_lines"
+    )
+    far_longer = F.col("partner_lines") > F.col("n_lines") + _ABRIDGE_LINES
+    whole = pairs.join(partners, "partner").filter(~far_longer)
+
+    long = partners.filter(F.col("partner_lines") > _ABRIDGE_LINES)
+    pair = [*_DOCUMENT, *_PARTNER, "partner_lines"]
+    places = long.select(*_PARTNER, F.posexplode("hashes").alias("place", "line"))
+    abridged = (
+        pairs.join(long.drop("hashes"), "partner")
+        .filter(far_longer)
+        .join(outlines, _DOCUMENT)
+        .select(*pair, F.explode(F.array_distinct("hashes")).alias("line"))
+        .join(places, [*_PARTNER, "line"])
+        .groupBy(*pair)
+        .agg(F.sort_array(F.collect_list(F.struct("place", "line"))).alias("shared"))
+        .withColumn("hashes", _with_gaps(F.col("shared"), F.col("partner_lines")))
+    )
+    columns = [*_DOCUMENT, "partner", "hashes"]
+    return whole.select(columns).union(abridged.select(columns))
+
+
+def _with_gaps(shared: Column, n_lines: Column) -> Column:
+    """The ``shared`` lines of a text in order, with one null for each stretch of other lines."""
+    gap = F.array(F.lit(None).cast("long"))
+
+    def gap_between(place: Column, next_place: Column) -> Column:
+        return F.slice(gap, 1, (next_place > place + 1).cast("int"))
+
+    def after_its_gap(entry: Column, number: Column) -> Column:
+        previous = F.coalesce(F.get(shared, number - 1)["place"], F.lit(-1))
+        return F.array_append(gap_between(previous, entry["place"]), entry["line"])
+
+    last = F.element_at(shared, -1)["place"]
+    return F.concat(F.flatten(F.transform(shared, after_its_gap)), gap_between(last, n_lines))
+
+
 def _repeated_lines(min_block_chars: int, outlines: Iterator[dict]) -> Iterator[dict]:
     """Mark the lines to delete, given a document's own outline and then those of its partners."""
     own = next(outlines)
