@@ -155,9 +155,12 @@ def _outliers(fact: str, settings: Settings) -> str:
     peers, limit = f"procedure_group, {YEAR}, period_sort_key", f"{float(settings.outlier_z)!r}D"
     distance = "(n * x - total)"
     z = _root(f"{_wide(distance)} * {distance}", "(n - 1) * 10000", "spread", "n")
+    # The totals are sealed as in ``operators.reuse``, so hospitals and peers share one shuffle.
     return f"""
         WITH hospitals AS (
-            SELECT *, {_exact("p50")} AS x, if(p50 IS NULL, NULL, p90) AS peer_p90
+            SELECT
+                {row}, p50, p90, {_exact("p50")} AS x, if(p50 IS NULL, NULL, p90) AS peer_p90,
+                inline(array(struct(total_waiting, total_completed)))
             FROM ({_waits(fact, settings, row)})
         ), peers AS (
             SELECT

@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -15,13 +16,17 @@ from waitscope.plans.warehouse import Load, Warehouse
 from waitscope.quality.validation import validate_fact
 from waitscope.schema import YEAR
 from waitscope.settings import DEFAULTS, Settings
+from waitscope.sources import interchange
 from waitscope.sources.fact_table import write_fact
-from waitscope.sources.interchange import read_export, write_export
+from waitscope.sources.interchange import read_export
 from waitscope.sources.quarantine import quarantine_invalid_rows
 from waitscope.sources.workbooks import Workbooks, decode_workbooks, workbook_files
 
 log = logging.getLogger(__name__)
 
+# A warehouse keeps every load's export, and as plain text each is some twenty times its table.
+write_export = partial(interchange.write_export, compressed=True)
+
 
 @dataclass(frozen=True)
 class LoadCounts:

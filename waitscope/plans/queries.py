@@ -16,6 +16,7 @@ from waitscope.quality.validation import control_totals
 from waitscope.schema import AUTHORITY, PERIOD
 from waitscope.settings import DEFAULTS
 from waitscope.sources.fact_table import write_fact
+from waitscope.sources.splits import reading_session
 from waitscope.sources.tables import (
     current_fact,
     current_release,
@@ -37,7 +38,7 @@ def catalog_views(spark: SparkSession, data_dir: str) -> DataFrame:
     releases = {"prior": prior_release, "new": current_release}
     for name, release in releases.items():
         publish_release(release(spark, data_dir), warehouse)
-        seen = yearly_contents(spark.newSession(), warehouse.database)
+        seen = yearly_contents(reading_session(spark), warehouse.database)
         store(seen.select(F.lit(name).alias("release_name"), "*"), warehouse.report(name))
     return spark.read.parquet(*map(warehouse.report, releases))
 

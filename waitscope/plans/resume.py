@@ -10,13 +10,13 @@ from waitscope.folders import is_finished
 from waitscope.functions.measures import count_where, sum_or_zero, volume_totals
 from waitscope.functions.rounding import wide
 from waitscope.operators.checkpoints import checkpoint_with
-from waitscope.plans.build import check_load
+from waitscope.plans.build import check_load, write_export
 from waitscope.plans.corrections import with_later_changes
 from waitscope.plans.warehouse import Load, Warehouse
 from waitscope.schema import RAW_COLUMNS, YEAR
 from waitscope.settings import DEFAULTS, Settings
 from waitscope.sources.fact_table import read_fact, write_fact
-from waitscope.sources.interchange import read_export, write_export
+from waitscope.sources.interchange import read_export
 
 log = logging.getLogger(__name__)
 

@@ -18,10 +18,17 @@ _DIALECT = {
 # Quoted line breaks make a file unsplittable, so this keeps each near 128 MB for its readers.
 _RECORDS_PER_FILE = 1_000_000
 
+# Labels repeat from line to line, so even the fastest level saves most of the space.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
-def write_export(fact: DataFrame, folder: str) -> None:
-    """Replace the export in the folder. Null is written as nothing and empty text as ``""``."""
-    replacing(fact, folder).options(**_DIALECT, maxRecordsPerFile=_RECORDS_PER_FILE).csv(folder)
+
+def write_export(fact: DataFrame, folder: str, compressed: bool = False) -> None:
+    """Replace the export in the folder. Null is written as nothing and empty text as ``""``.
+
+    A ``compressed`` export holds the same text in ``.csv.gz`` files. ``read_export`` reads both.
+    """
+    options = _DIALECT | (_GZIP if compressed else {})
+    replacing(fact, folder).options(**options, maxRecordsPerFile=_RECORDS_PER_FILE).csv(folder)
 
 
 def read_export(
