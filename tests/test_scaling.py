@@ -4,9 +4,11 @@ import gzip
 from pathlib import Path
 
 from tests.builders import frame, row, values
+from waitscope.plans import build
 from waitscope.plans.build import publish_release
 from waitscope.plans.warehouse import Warehouse
 from waitscope.schema import FACT_COLUMNS, HOSPITAL
+from waitscope.sources.fact_table import write_fact
 from waitscope.sources.interchange import read_export
 from waitscope.sources.splits import reading_session
 
@@ -34,3 +36,14 @@ def test_a_reading_session_keeps_the_callers_options_and_smaller_splits(spark, o
     session = reading_session(spark)
     assert session.conf.get("spark.sql.files.maxPartitionBytes") == str(2 << 20)
     assert session.conf.get("spark.sql.shuffle.partitions") == "3"
+
+
+def test_a_release_reaches_its_table_without_a_shuffle(spark, tmp_path, monkeypatch, capsys):
+    def explained(rows, folder):
+        rows.explain()
+        return write_fact(rows, folder)
+
+    monkeypatch.setattr(build, "write_fact", explained)
+    counts = publish_release(frame(spark, [row(2022), row(2023)]), Warehouse(str(tmp_path)))
+    plan = capsys.readouterr().out
+    assert counts.loaded_rows == 2 and "Physical Plan" in plan and "Exchange" not in plan

@@ -3,6 +3,10 @@
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from waitscope.errors import UnsafeFolderError
+from waitscope.session import using_options
+
+# A task that meets more values than this sorts the rest of its rows.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "48"}
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -75,6 +79,15 @@ def replacing(rows: DataFrame, folder: str, partitions: str = "static") -> DataF
     return rows.write.mode("overwrite").option("partitionOverwriteMode", partitions)
 
 
+def write_by(spark: SparkSession, writer: DataFrameWriter, column: str, folder: str) -> None:
+    """Write Parquet with a subfolder for each of a column's few values.
+
+    A task keeps a file open per value, rather than holding all its rows to sort them by value.
+    """
+    with using_options(spark, _OPEN_FILES):
+        writer.partitionBy(column).parquet(folder)
+
+
 def store(rows: DataFrame, folder: str) -> DataFrame:
     """Write the rows as Parquet in place of earlier ones, and return them as stored."""
     replacing(rows, folder).parquet(folder)

@@ -14,7 +14,6 @@ from waitscope.operators.cleaning import clean
 from waitscope.plans.background import background_steps
 from waitscope.plans.warehouse import Load, Warehouse
 from waitscope.quality.validation import validate_fact
-from waitscope.schema import YEAR
 from waitscope.settings import DEFAULTS, Settings
 from waitscope.sources import interchange
 from waitscope.sources.fact_table import write_fact
@@ -47,7 +46,7 @@ def publish_release(
     ``settings.strict`` or a failed write leaves the published release as it was.
     """
     load, read, cleaned = warehouse.new_load(), Observation(), Observation()
-    fact = _counted(clean(raw, settings).hint("rebalance", YEAR), cleaned)
+    fact = _counted(clean(raw, settings), cleaned)
     with background_steps(raw.sparkSession) as start:
         quarantine = start(quarantine_invalid_rows, _counted(raw, read), load.quarantine, settings)
         if settings.strict:

@@ -1,6 +1,7 @@
 """A Spark session with the options that suit these jobs."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -36,3 +37,16 @@ def get_session(options: Mapping[str, str] | None = None) -> SparkSession:
         if key not in chosen and not configured.contains(key):
             spark.conf.set(key, value)
     return spark
+
+
+@contextmanager
+def using_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
+    """Set session options for the length of a block."""
+    usual = {key: spark.conf.get(key) for key in options}
+    try:
+        for key, value in options.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in usual.items():
+            spark.conf.set(key, value)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from waitscope.folders import exists, replacing
+from waitscope.folders import exists, replacing, write_by
 from waitscope.schema import FACT_SCHEMA, YEAR
 
 
@@ -30,7 +30,7 @@ def read_fact_if_any(
 
 def write_fact(fact: DataFrame, folder: str) -> DataFrame:
     """Replace the whole table, so that no earlier year survives, and return it as stored."""
-    replacing(fact, folder).partitionBy(YEAR).parquet(folder)
+    write_by(fact.sparkSession, replacing(fact, folder), YEAR, folder)
     return read_fact(fact.sparkSession, folder)
 
 
