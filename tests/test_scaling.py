@@ -3,14 +3,19 @@
 import gzip
 from pathlib import Path
 
+import pytest
+
 from tests.builders import frame, row, values
+from tests.workload import BULKY_ROWS, bulky_releases, run_narrow
 from waitscope.plans import build
 from waitscope.plans.build import publish_release
 from waitscope.plans.warehouse import Warehouse
+from waitscope.releases.queries import restatement_by_period
 from waitscope.schema import FACT_COLUMNS, HOSPITAL
 from waitscope.sources.fact_table import write_fact
 from waitscope.sources.interchange import read_export
 from waitscope.sources.splits import reading_session
+from waitscope.sources.tables import current_release
 
 
 def test_a_load_keeps_its_export_as_compressed_csv(spark, tmp_path):
@@ -47,3 +52,24 @@ def test_a_release_reaches_its_table_without_a_shuffle(spark, tmp_path, monkeypa
     counts = publish_release(frame(spark, [row(2022), row(2023)]), Warehouse(str(tmp_path)))
     plan = capsys.readouterr().out
     assert counts.loaded_rows == 2 and "Physical Plan" in plan and "Exchange" not in plan
+
+
+@pytest.fixture(scope="module")
+def bulky(tmp_path_factory) -> str:
+    return bulky_releases(tmp_path_factory.mktemp("bulky"))
+
+
+def test_restatements_are_found_a_small_split_at_a_time(spark, bulky):
+    (period,), tasks = run_narrow(spark, lambda session: restatement_by_period(session, bulky))
+    assert period.revised_keys == period.net_waiting_change == BULKY_ROWS
+    assert tasks >= 6
+
+
+def test_reading_in_small_splits_leaves_the_session_as_it_was(spark, bulky):
+    before = spark.conf.getAll
+    release = current_release(spark, bulky)
+    assert release.sparkSession is spark and release.count() == BULKY_ROWS
+    assert spark.conf.getAll == before
+    assert spark.sql("SHOW VIEWS IN global_temp LIKE 'waitscope*'").isEmpty()
+    release.createOrReplaceTempView("bulky_release")
+    assert spark.table("bulky_release").count() == BULKY_ROWS

@@ -1,5 +1,6 @@
 """Output folders on any file system that Spark can reach."""
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from waitscope.errors import UnsafeFolderError
@@ -20,6 +21,15 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
+def fits_in(spark: SparkSession, path: str, size_bytes: int) -> bool:
+    """Whether a file or folder is known to be this small. A pattern or a changing folder isn't."""
+    file_system, location = resolve(spark, path)
+    try:
+        return file_system.getContentSummary(location).getLength() <= size_bytes
+    except Py4JJavaError:
+        return False
+
+
 def full_path(spark: SparkSession, path: str) -> str:
     """The path with its file system spelled out, so that it means the same on every executor."""
     return resolve(spark, path)[1].toString()

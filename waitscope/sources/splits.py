@@ -6,8 +6,13 @@ opens the files. So they are opened in a session of their own, and the caller's
 """
 
 import re
+import uuid
+from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from waitscope.folders import fits_in
 
 SPLIT_BYTES = 8 << 20
 
@@ -15,6 +20,25 @@ SPLIT_BYTES = 8 << 20
 _OPEN_COST_BYTES = 64 << 10
 
 
+def read_packed(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """A Parquet table of raw or fact rows, in splits of ``SPLIT_BYTES`` or one row group."""
+
+    def read(session: SparkSession) -> DataFrame:
+        return session.read.load(path, "parquet", schema)
+
+    return read(spark) if fits_in(spark, path, SPLIT_BYTES) else in_small_splits(spark, read)
+
+
+def in_small_splits(spark: SparkSession, read: Callable[[SparkSession], DataFrame]) -> DataFrame:
+    """The table or stream that ``read`` opens in a ``reading_session``, as a frame of ``spark``."""
+    name = f"waitscope_{uuid.uuid4().hex}"
+    read(reading_session(spark)).createGlobalTempView(name)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        spark.catalog.dropGlobalTempView(name)
+
+
 def reading_session(spark: SparkSession) -> SparkSession:
     """A new session with the same options, except that its splits are ``SPLIT_BYTES`` at most."""
     session = spark.newSession()

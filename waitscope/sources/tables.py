@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from waitscope.operators.cleaning import clean
+from waitscope.sources.splits import read_packed
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -12,12 +13,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def current_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw rows of the current release."""
-    return read_table(spark, data_dir, "wait_release")
+    return read_packed(spark, f"{data_dir}/wait_release.parquet")
 
 
 def prior_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw rows of the release before it."""
-    return read_table(spark, data_dir, "prior_release")
+    return read_packed(spark, f"{data_dir}/prior_release.parquet")
 
 
 def current_fact(spark: SparkSession, data_dir: str) -> DataFrame:
