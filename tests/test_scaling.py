@@ -4,12 +4,14 @@ import gzip
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.builders import frame, row, values
-from tests.workload import BULKY_ROWS, bulky_releases, run_narrow
+from tests.builders import fact, frame, row, values
+from tests.workload import BULKY_ROWS, bulky_releases, run_narrow, shuffled_rows
 from waitscope.plans import build
 from waitscope.plans.build import publish_release
 from waitscope.plans.warehouse import Warehouse
+from waitscope.quality.validation import validate_fact
 from waitscope.releases.queries import restatement_by_period
 from waitscope.schema import FACT_COLUMNS, HOSPITAL
 from waitscope.sources.fact_table import write_fact
@@ -73,3 +75,19 @@ def test_reading_in_small_splits_leaves_the_session_as_it_was(spark, bulky):
     assert spark.sql("SHOW VIEWS IN global_temp LIKE 'waitscope*'").isEmpty()
     release.createOrReplaceTempView("bulky_release")
     assert spark.table("bulky_release").count() == BULKY_ROWS
+
+
+def test_validation_shuffles_one_row_per_series_and_year(spark):
+    rows = [row(quarter=f"Q{q}", hospital=n) for n in range(50) for q in (1, 2, 2, 3, 4, 4, 4)]
+    checks = validate_fact(fact(spark, rows).repartition(2, F.length(HOSPITAL)).cache(), len(rows))
+    assert dict(values(checks, "check_name", "observed"))["duplicate_keys"] == 100
+    assert shuffled_rows(checks) == 50
+    spark.catalog.clearCache()
+
+
+def test_validation_tells_unusual_quarter_labels_apart(spark):
+    labels = ["Q1", "Q2", "Q2", "Q5", "Q6", "Q6", "", None, None]
+    rows = fact(spark, [row(hospital=label) for label in labels])
+    checks = validate_fact(rows.withColumns({"quarter": F.col(HOSPITAL), HOSPITAL: F.lit("A")}), 9)
+    observed = dict(values(checks, "check_name", "observed"))
+    assert (observed["row_count"], observed["duplicate_keys"]) == (9, 3)

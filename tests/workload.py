@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from tests.builders import RAW, row
+from waitscope.session import using_options
 
 BULKY_ROWS = 2000
 
@@ -46,3 +47,17 @@ def run_narrow(spark: SparkSession, query: Callable[[SparkSession], DataFrame])
         return query(narrow_session(spark)).collect(), widest_stage(spark, group)
     finally:
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+def shuffled_rows(result: DataFrame) -> int:
+    """Run a query, with adaptive execution off, and count the rows of its largest shuffle."""
+
+    def largest(node) -> int:
+        written = node.metrics().get("shuffleRecordsWritten")
+        below = (largest(node.children().apply(n)) for n in range(node.children().size()))
+        return max([written.get().value() if written.isDefined() else 0, *below])
+
+    with using_options(result.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        rows = result.select("*")
+        rows.collect()
+    return largest(rows._jdf.queryExecution().executedPlan())

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waitscope.functions.measures import count_where, sum_or_zero, volume_totals
-from waitscope.operators.cleaning import clean, subtotal_rows
+from waitscope.operators.cleaning import QUARTERS, clean, subtotal_rows
 from waitscope.operators.joins import join_on
 from waitscope.operators.levels import aggregate_into_rows
 from waitscope.operators.reuse import shared
@@ -30,12 +30,16 @@ def validate_fact(stored: DataFrame, clean_rows: int, settings: Settings = DEFAU
         "unaligned_percentiles": F.col(P50).isNull() != F.col(P90).isNull(),
         "anomalous_rows": F.col("anomalous_percentile"),
     }
-    keys = stored.groupBy(*LABELS).agg(
-        *(count_where(test).alias(name) for name, test in row_tests.items())
+    # A series' four quarters share one shuffled row. Any other quarter label gets a row of its own.
+    quarter = F.col("quarter")
+    is_odd = quarter.isNull() | ~quarter.isin(*QUARTERS)
+    key_sizes = {**{name: quarter == name for name in QUARTERS}, "odd_quarter": is_odd}
+    keys = stored.groupBy("fiscal_year", *SERIES, F.when(is_odd, quarter)).agg(
+        *(count_where(test).alias(name) for name, test in (row_tests | key_sizes).items())
     )
     observed = {
         **{name: sum_or_zero(name) for name in row_tests},
-        "duplicate_keys": count_where(F.col("row_count") > 1),
+        "duplicate_keys": sum(count_where(F.col(name) > 1) for name in key_sizes),
         "fiscal_years": F.count_distinct("fiscal_year"),
     }
     expected = {
