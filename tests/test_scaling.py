@@ -12,7 +12,7 @@ from waitscope.plans import build
 from waitscope.plans.build import publish_release
 from waitscope.plans.warehouse import Warehouse
 from waitscope.quality.validation import validate_fact
-from waitscope.releases.queries import restatement_by_period
+from waitscope.releases.queries import release_changes, restatement_by_period
 from waitscope.schema import FACT_COLUMNS, HOSPITAL
 from waitscope.sources.fact_table import write_fact
 from waitscope.sources.interchange import read_export
@@ -91,3 +91,9 @@ def test_validation_tells_unusual_quarter_labels_apart(spark):
     checks = validate_fact(rows.withColumns({"quarter": F.col(HOSPITAL), HOSPITAL: F.lit("A")}), 9)
     observed = dict(values(checks, "check_name", "observed"))
     assert (observed["row_count"], observed["duplicate_keys"]) == (9, 3)
+
+
+def test_changes_are_found_a_small_split_at_a_time(spark, bulky):
+    changes, tasks = run_narrow(spark, lambda session: release_changes(session, bulky))
+    assert [(key.change, key.new_waiting) for key in changes] == [("revised", 11)] * BULKY_ROWS
+    assert tasks >= 6
