@@ -6,13 +6,14 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import fact, frame, row, values
+from tests.builders import REVISIONS, fact, frame, revision, row, values
 from tests.workload import BULKY_ROWS, bulky_releases, run_narrow, shuffled_rows
 from waitscope.plans import build
 from waitscope.plans.build import publish_release
 from waitscope.plans.warehouse import Warehouse
 from waitscope.quality.validation import validate_fact
 from waitscope.releases.queries import release_changes, restatement_by_period
+from waitscope.releases.revisions import apply_revisions, latest_revisions, usable_revisions
 from waitscope.schema import FACT_COLUMNS, HOSPITAL
 from waitscope.sources.fact_table import write_fact
 from waitscope.sources.interchange import read_export
@@ -97,3 +98,20 @@ def test_changes_are_found_a_small_split_at_a_time(spark, bulky):
     changes, tasks = run_narrow(spark, lambda session: release_changes(session, bulky))
     assert [(key.change, key.new_waiting) for key in changes] == [("revised", 11)] * BULKY_ROWS
     assert tasks >= 6
+
+
+def test_a_merge_shuffles_only_the_rows_that_may_be_revised(spark, many_partitions):
+    table = fact(spark, [row(hospital=name) for name in (*range(500), 7, 8, None)])
+    feed = [revision(1, 1, hospital=7, waiting=1), revision(2, 1, "delete", hospital=None)]
+    winners = latest_revisions(usable_revisions(frame(spark, feed, REVISIONS)))
+    merged = apply_revisions(table, winners)
+    expected = [(str(n), 1 if n == 7 else 10) for n in (*range(500), 8)]
+    assert sorted(values(merged, HOSPITAL, "waiting")) == sorted(expected)
+    assert shuffled_rows(merged) < 10
+
+
+def test_a_key_that_only_hashes_like_a_revised_one_stays(spark):
+    table = fact(spark, [row(authority=None, hospital="A"), row(authority="A", hospital=None)])
+    feed = frame(spark, [revision(1, 1, "delete", authority="A", hospital=None)], REVISIONS)
+    merged = apply_revisions(table, latest_revisions(usable_revisions(feed)))
+    assert values(merged, HOSPITAL) == ["A"]

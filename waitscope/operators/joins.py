@@ -13,6 +13,9 @@ BROADCAST_ROW_LIMIT = 200_000
 
 _SALTS = 1024
 
+# A sieve has at most this many blocks of this many 64-bit words: 8 MB, whatever it is built from.
+_SIEVE_BLOCKS, _SIEVE_WORDS = 1 << 17, 8
+
 
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -30,6 +33,26 @@ def join_on(
     return left.join(right.withColumnsRenamed(twins), F.expr(condition), how).drop(*twins.values())
 
 
+def sieve(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split rows, without a shuffle, into those whose key may be among ``others`` and the rest.
+
+    Only the first part need be joined. Each key of ``others`` sets one bit of a broadcast bitmap,
+    so no match is ever missed; the fuller the bitmap, the more rows reach the join in vain. The
+    keys must have the same types on both sides. A null equals a null.
+    """
+    code = F.xxhash64(*keys)
+    bit = F.pmod(code, 64).cast("int")
+    word = F.pmod(F.shiftright(code, 6), _SIEVE_WORDS).cast("int")
+    block = F.pmod(F.shiftright(code, 32), _SIEVE_BLOCKS)
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    words = (F.bit_or(F.when(word == n, mask).otherwise(0)) for n in range(_SIEVE_WORDS))
+    bitmap = others.groupBy(block.alias("_block")).agg(F.array(*words).alias("_words"))
+
+    probed = rows.withColumn("_block", block).join(F.broadcast(bitmap), "_block", "left")
+    is_set = F.getbit(F.get("_words", word), bit).eqNullSafe(1)
+    return probed.filter(is_set).select(rows.columns), probed.filter(~is_set).select(rows.columns)
+
+
 def salted_lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:

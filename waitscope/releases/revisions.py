@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from waitscope.functions.measures import sum_or_zero
 from waitscope.operators.cleaning import clean, row_rules
-from waitscope.operators.joins import join_on
+from waitscope.operators.joins import join_on, sieve
 from waitscope.operators.reuse import shared
 from waitscope.operators.sequences import in_sequence
 from waitscope.schema import (
@@ -67,7 +67,9 @@ def apply_revisions(fact: DataFrame, winners: DataFrame) -> DataFrame:
 
     ``revision_id`` names the upsert behind a row, and is null on rows as first published.
     """
-    untouched = join_on(fact, winners.select(*LABELS), LABELS, "anti")
+    keys = winners.select(*LABELS)
+    doubtful, clear = sieve(fact, keys, LABELS)
+    untouched = clear.unionByName(join_on(doubtful, keys, LABELS, "anti"))
     upserts = winners.filter(IS_UPSERT).select(*FACT_COLUMNS, "revision_id")
     return untouched.unionByName(upserts, allowMissingColumns=True)
 

@@ -43,6 +43,6 @@ def rewrite_years(fact: DataFrame, folder: str, years: Collection[int]) -> None:
     """
     written = Observation()
     rows = fact.filter(F.col(YEAR).isin(*years)).observe(written, F.collect_set(YEAR).alias(YEAR))
-    replacing(rows, folder, partitions="dynamic").partitionBy(YEAR).parquet(folder)
+    write_by(fact.sparkSession, replacing(rows, folder, partitions="dynamic"), YEAR, folder)
     for emptied in set(years) - set(written.get[YEAR]):
         fact.drop(YEAR).limit(0).write.mode("overwrite").parquet(f"{folder}/{YEAR}={emptied:d}")
