@@ -19,6 +19,7 @@ from waitscope.sources.fact_table import write_fact
 from waitscope.sources.interchange import read_export
 from waitscope.sources.splits import reading_session
 from waitscope.sources.tables import current_release
+from waitscope.streaming.corrections import store_waits_within_target, with_published_waits
 
 
 def test_a_load_keeps_its_export_as_compressed_csv(spark, tmp_path):
@@ -115,3 +116,14 @@ def test_a_key_that_only_hashes_like_a_revised_one_stays(spark):
     feed = frame(spark, [revision(1, 1, "delete", authority="A", hospital=None)], REVISIONS)
     merged = apply_revisions(table, latest_revisions(usable_revisions(feed)))
     assert values(merged, HOSPITAL) == ["A"]
+
+
+def test_alerts_shuffle_only_the_published_waits_that_a_batch_needs(
+    spark, tmp_path, many_partitions
+):
+    table = fact(spark, [row(hospital=n) for n in range(5000)])
+    published = store_waits_within_target(table, str(tmp_path / "published"))
+    feed = frame(spark, [revision(n, 1, hospital=n) for n in range(200)], REVISIONS)
+    found = with_published_waits(usable_revisions(feed), published)
+    assert sorted(values(found, "revision_id", "published_p50")) == [(n, 50) for n in range(200)]
+    assert shuffled_rows(found) < 210

@@ -8,7 +8,7 @@ from waitscope.folders import replacing, store
 from waitscope.functions.measures import count_where
 from waitscope.functions.text import strip
 from waitscope.operators.checkpoints import checkpoint_with
-from waitscope.operators.joins import salted_lookup
+from waitscope.operators.joins import salted_lookup, sieve
 from waitscope.releases.revisions import (
     IS_UPSERT,
     MICROSECONDS_PER_DAY,
@@ -146,7 +146,9 @@ def with_published_waits(revisions: DataFrame, published: DataFrame) -> DataFram
         revisions, periods=F.collect_set(PERIOD), buckets=F.collect_set(_key_bucket())
     )
     nearby = F.col(PERIOD).isin(seen["periods"]) & F.col("bucket").isin(seen["buckets"])
-    return salted_lookup(rows, published.filter(nearby).drop(PERIOD), LABELS, "revision_id")
+    # A large batch has keys in every range, and a stream's few partitions can't sort them all.
+    wanted, _ = sieve(published.filter(nearby).drop(PERIOD), rows, LABELS)
+    return salted_lookup(rows, wanted, LABELS, "revision_id")
 
 
 def _winners(target: StreamTarget) -> BatchLog:
