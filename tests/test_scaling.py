@@ -7,14 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import REVISIONS, fact, frame, revision, row, values
-from tests.workload import BULKY_ROWS, bulky_releases, run_narrow, shuffled_rows
+from tests.workload import BULKY_ROWS, bulky_releases, run_narrow, shuffled_rows, watch_open_files
 from waitscope.plans import build
 from waitscope.plans.build import publish_release
 from waitscope.plans.warehouse import Warehouse
 from waitscope.quality.validation import validate_fact
 from waitscope.releases.queries import release_changes, restatement_by_period
 from waitscope.releases.revisions import apply_revisions, latest_revisions, usable_revisions
-from waitscope.schema import FACT_COLUMNS, HOSPITAL
+from waitscope.schema import FACT_COLUMNS, HOSPITAL, YEAR
 from waitscope.sources.fact_table import write_fact
 from waitscope.sources.interchange import read_export
 from waitscope.sources.splits import reading_session
@@ -127,3 +127,13 @@ def test_alerts_shuffle_only_the_published_waits_that_a_batch_needs(
     found = with_published_waits(usable_revisions(feed), published)
     assert sorted(values(found, "revision_id", "published_p50")) == [(n, 50) for n in range(200)]
     assert shuffled_rows(found) < 210
+
+
+@pytest.mark.parametrize("years", [range(2009, 2025), range(1960, 2025)])
+def test_a_table_is_written_to_all_its_years_at_once(spark, tmp_path, monkeypatch, years):
+    open_files = watch_open_files(spark, monkeypatch)
+    rows = fact(spark, map(row, [*years, *years])).coalesce(1)
+    stored = write_fact(rows, str(tmp_path / "fact"))
+    assert sorted(values(stored, YEAR)) == sorted([*years, *years])
+    assert open_files["fact"] > 16
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"

@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tests.builders import RAW, row
 from waitscope.session import using_options
@@ -61,3 +61,15 @@ def shuffled_rows(result: DataFrame) -> int:
         rows = result.select("*")
         rows.collect()
     return largest(rows._jdf.queryExecution().executedPlan())
+
+
+def watch_open_files(spark: SparkSession, monkeypatch) -> dict[str, int]:
+    """From now on, by folder name: how many files a task may write at once. At 0 it must sort."""
+    allowed, write = {}, DataFrameWriter.parquet
+
+    def watched(writer: DataFrameWriter, path: str) -> None:
+        allowed[Path(path).name] = int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters"))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    return allowed
