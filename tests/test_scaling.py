@@ -10,6 +10,7 @@ from tests.builders import REVISIONS, fact, frame, revision, row, values
 from tests.workload import BULKY_ROWS, bulky_releases, run_narrow, shuffled_rows, watch_open_files
 from waitscope.plans import build
 from waitscope.plans.build import publish_release
+from waitscope.plans.corrections import reload_year
 from waitscope.plans.warehouse import Warehouse
 from waitscope.quality.validation import validate_fact
 from waitscope.releases.queries import release_changes, restatement_by_period
@@ -137,3 +138,12 @@ def test_a_table_is_written_to_all_its_years_at_once(spark, tmp_path, monkeypatc
     assert sorted(values(stored, YEAR)) == sorted([*years, *years])
     assert open_files["fact"] > 16
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_a_year_is_reloaded_without_sorting_its_rows(spark, tmp_path, monkeypatch):
+    warehouse = Warehouse(str(tmp_path))
+    write_fact(fact(spark, [row(2023), row(2024)]), warehouse.fact)
+    open_files = watch_open_files(spark, monkeypatch)
+    stored = reload_year(frame(spark, [row(2024, waiting=7)] * 2), warehouse, 2024)
+    assert sorted(values(stored, YEAR, "waiting")) == [(2023, 10), (2024, 7), (2024, 7)]
+    assert open_files["fact"] > 16
