@@ -16,10 +16,10 @@ from waitscope.quality.validation import validate_fact
 from waitscope.releases.queries import release_changes, restatement_by_period
 from waitscope.releases.revisions import apply_revisions, latest_revisions, usable_revisions
 from waitscope.schema import FACT_COLUMNS, HOSPITAL, YEAR
-from waitscope.sources.fact_table import write_fact
+from waitscope.sources.fact_table import read_fact, write_fact
 from waitscope.sources.interchange import read_export
 from waitscope.sources.splits import reading_session
-from waitscope.sources.tables import current_release
+from waitscope.sources.tables import current_fact, current_release
 from waitscope.streaming.corrections import store_waits_within_target, with_published_waits
 
 
@@ -147,3 +147,11 @@ def test_a_year_is_reloaded_without_sorting_its_rows(spark, tmp_path, monkeypatc
     stored = reload_year(frame(spark, [row(2024, waiting=7)] * 2), warehouse, 2024)
     assert sorted(values(stored, YEAR, "waiting")) == [(2023, 10), (2024, 7), (2024, 7)]
     assert open_files["fact"] > 16
+
+
+def test_a_stored_table_is_checked_a_small_split_at_a_time(spark, bulky, tmp_path, options):
+    options({"spark.sql.parquet.compression.codec": "none"})
+    write_fact(current_fact(spark, bulky), folder := str(tmp_path / "fact"))
+    checks, tasks = run_narrow(spark, lambda session: validate_fact(read_fact(session, folder), 0))
+    assert {check.check_name: check.observed for check in checks}["row_count"] == BULKY_ROWS
+    assert tasks >= 3

@@ -12,11 +12,12 @@ from pyspark.sql.types import StructType
 
 from waitscope.folders import exists, replacing, write_by
 from waitscope.schema import FACT_SCHEMA, YEAR
+from waitscope.sources.splits import read_packed
 
 
 def read_fact(spark: SparkSession, folder: str, schema: StructType = FACT_SCHEMA) -> DataFrame:
     """The table's rows, with their columns in the schema's order."""
-    return spark.read.schema(schema).parquet(folder).selectExpr(*schema.names)
+    return read_packed(spark, folder, schema).selectExpr(*schema.names)
 
 
 def read_fact_if_any(
