@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import REVISIONS, fact, frame, revision, row, values
 from tests.workload import BULKY_ROWS, bulky_releases, run_narrow, shuffled_rows, watch_open_files
+from waitscope.analyses.queries import queue_flow
 from waitscope.plans import build
 from waitscope.plans.build import publish_release
 from waitscope.plans.corrections import reload_year
@@ -155,3 +156,9 @@ def test_a_stored_table_is_checked_a_small_split_at_a_time(spark, bulky, tmp_pat
     checks, tasks = run_narrow(spark, lambda session: validate_fact(read_fact(session, folder), 0))
     assert {check.check_name: check.observed for check in checks}["row_count"] == BULKY_ROWS
     assert tasks >= 3
+
+
+def test_queues_are_summed_a_small_split_at_a_time(spark, bulky):
+    queues, tasks = run_narrow(spark, lambda session: queue_flow(session, bulky))
+    assert [queue.waiting for queue in queues] == [11] * BULKY_ROWS
+    assert tasks >= 3
