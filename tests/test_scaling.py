@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import REVISIONS, fact, frame, revision, row, values
 from tests.workload import BULKY_ROWS, bulky_releases, run_narrow, shuffled_rows, watch_open_files
+from waitscope.analyses.dashboard import hospital_scorecard
 from waitscope.analyses.queries import queue_flow
 from waitscope.plans import build
 from waitscope.plans.build import publish_release
@@ -162,3 +163,12 @@ def test_queues_are_summed_a_small_split_at_a_time(spark, bulky):
     queues, tasks = run_narrow(spark, lambda session: queue_flow(session, bulky))
     assert [queue.waiting for queue in queues] == [11] * BULKY_ROWS
     assert tasks >= 3
+
+
+def test_a_scorecard_pools_the_rows_without_a_wait(spark, tmp_path):
+    unpublished = [row(quarter="Q4", procedure=n, p50=None) for n in ("Hip", *range(199))]
+    table = fact(spark, [row(quarter="Q4", p50=200), *unpublished]).coalesce(1)
+    scorecard = hospital_scorecard(write_fact(table, str(tmp_path / "fact")))
+    figures = ("total_completed", "year_end_waiting", "weighted_avg_p50", "breach_count")
+    assert values(scorecard, *figures) == [(2010, 2010, 200, 1)]
+    assert shuffled_rows(scorecard) == 2

@@ -108,13 +108,18 @@ def dashboard_rollups(fact: DataFrame, settings: Settings = DEFAULTS) -> DataFra
 
 def hospital_scorecard(fact: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One line per hospital and year: volumes, waits, breaches, outlier flags and regional rank."""
-    # Keys without a reportable row have no median, so they add volume but are nobody's peer.
+    # Rows that aren't reportable add volume but are nobody's peer, so each hospital's are pooled
+    # into one key a year before they are shuffled.
+    reportable = F.col("reportable")
+    pool = {PROCEDURE: None, "quarter": None, PERIOD: 0}
     keys = (
-        fact.groupBy(*LABELS, YEAR, PERIOD)
+        fact.withColumn("reportable", is_reportable(settings))
+        .withColumns({name: F.when(reportable, F.col(name)).otherwise(pool[name]) for name in pool})
+        .groupBy(*LABELS, YEAR, PERIOD)
         .agg(
             F.sum("completed").alias("total_completed"),
             F.sum(F.when(F.col("quarter_number") == 4, F.col("waiting"))).alias("year_end_waiting"),
-            *weighted_sums(where=is_reportable(settings)),
+            *weighted_sums(where=reportable),
         )
         .withColumns(waits_in_tenths())
     )
