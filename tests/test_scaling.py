@@ -7,7 +7,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import REVISIONS, fact, frame, revision, row, values
-from tests.workload import BULKY_ROWS, bulky_releases, run_narrow, shuffled_rows, watch_open_files
+from tests.workload import (
+    BULKY_ROWS,
+    bulky_releases,
+    narrow_session,
+    run_narrow,
+    shuffled_rows,
+    watch_open_files,
+    widest_stage,
+)
 from waitscope.analyses.dashboard import hospital_scorecard
 from waitscope.analyses.queries import queue_flow
 from waitscope.plans import build
@@ -17,12 +25,14 @@ from waitscope.plans.warehouse import Warehouse
 from waitscope.quality.validation import validate_fact
 from waitscope.releases.queries import release_changes, restatement_by_period
 from waitscope.releases.revisions import apply_revisions, latest_revisions, usable_revisions
-from waitscope.schema import FACT_COLUMNS, HOSPITAL, YEAR
+from waitscope.schema import FACT_COLUMNS, HOSPITAL, RAW_SCHEMA, YEAR
 from waitscope.sources.fact_table import read_fact, write_fact
 from waitscope.sources.interchange import read_export
 from waitscope.sources.splits import reading_session
 from waitscope.sources.tables import current_fact, current_release
 from waitscope.streaming.corrections import store_waits_within_target, with_published_waits
+from waitscope.streaming.release_rows import stream_clean_release
+from waitscope.streaming.running import StreamTarget, landing_stream, wait_for
 
 
 def test_a_load_keeps_its_export_as_compressed_csv(spark, tmp_path):
@@ -172,3 +182,11 @@ def test_a_scorecard_pools_the_rows_without_a_wait(spark, tmp_path):
     figures = ("total_completed", "year_end_waiting", "weighted_avg_p50", "breach_count")
     assert values(scorecard, *figures) == [(2010, 2010, 200, 1)]
     assert shuffled_rows(scorecard) == 2
+
+
+def test_a_large_batch_is_cleaned_a_small_split_at_a_time(spark, bulky, tmp_path):
+    target = StreamTarget(str(tmp_path))
+    jobs = stream_clean_release(landing_stream(narrow_session(spark), bulky, RAW_SCHEMA), target)
+    wait_for(jobs)
+    assert read_fact(spark, target.table("fact")).count() == 2 * BULKY_ROWS
+    assert widest_stage(spark, jobs[0].runId) >= 5

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from waitscope.operators.checkpoints import checkpoint
+from waitscope.sources.splits import in_small_splits
 from waitscope.streaming.batch_log import BatchLog
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -19,8 +20,12 @@ def landing_stream(spark: SparkSession, folder: str, schema: StructType, **optio
 
     ``options`` go to Spark's file source; ``maxBytesPerTrigger`` cuts a backlog into batches.
     """
-    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, **options)
-    return reader.parquet(folder)
+
+    def read(session: SparkSession) -> DataFrame:
+        reader = session.readStream.schema(schema).options(recursiveFileLookup=True, **options)
+        return reader.parquet(folder)
+
+    return in_small_splits(spark, read)
 
 
 def wait_for(queries: Sequence[StreamingQuery]) -> None:
