@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import REVISIONS, fact, frame, revision, row, values
+from tests.builders import REVISIONS, fact, frame, revision, row, values, workbook
 from tests.workload import (
     BULKY_ROWS,
     bulky_releases,
@@ -33,6 +33,7 @@ from waitscope.sources.tables import current_fact, current_release
 from waitscope.streaming.corrections import store_waits_within_target, with_published_waits
 from waitscope.streaming.release_rows import stream_clean_release
 from waitscope.streaming.running import StreamTarget, landing_stream, wait_for
+from waitscope.streaming.workbook_ingest import stream_workbook_ingest
 
 
 def test_a_load_keeps_its_export_as_compressed_csv(spark, tmp_path):
@@ -190,3 +191,14 @@ def test_a_large_batch_is_cleaned_a_small_split_at_a_time(spark, bulky, tmp_path
     wait_for(jobs)
     assert read_fact(spark, target.table("fact")).count() == 2 * BULKY_ROWS
     assert widest_stage(spark, jobs[0].runId) >= 5
+
+
+def test_small_workbooks_do_not_take_a_task_each(spark, tmp_path):
+    files = 40 + 4 * spark.sparkContext.defaultParallelism
+    (landing := tmp_path / "landing").mkdir()
+    for number in range(files):
+        (landing / f"{number}.xlsx").write_bytes(workbook([row(hospital=number)]))
+    target = StreamTarget(str(tmp_path / "target"))
+    wait_for(jobs := stream_workbook_ingest(spark, str(landing), target))
+    assert read_fact(spark, target.table("fact")).count() == files
+    assert widest_stage(spark, jobs[0].runId) < files / 2

@@ -45,9 +45,12 @@ def reading_session(spark: SparkSession) -> SparkSession:
     for key, value in spark.conf.getAll.items():
         if spark.conf.isModifiable(key) or not key.startswith("spark."):
             session.conf.set(key, value)
+    cores = spark.sparkContext.defaultParallelism
     limits = {
         "spark.sql.files.maxPartitionBytes": SPLIT_BYTES,
         "spark.sql.files.openCostInBytes": _OPEN_COST_BYTES,
+        # Otherwise each file of a stream's batch is looked up by a task of its own.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
     }
     for key, limit in limits.items():
         session.conf.set(key, min(limit, _amount(spark.conf.get(key))))

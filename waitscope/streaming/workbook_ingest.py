@@ -10,6 +10,7 @@ from waitscope.operators.checkpoints import checkpoint, checkpoint_with
 from waitscope.settings import DEFAULTS, Settings
 from waitscope.sources.fact_table import write_fact
 from waitscope.sources.file_access import list_files
+from waitscope.sources.splits import in_small_splits
 from waitscope.sources.workbooks import Workbooks, decode_workbooks
 from waitscope.streaming.batch_log import BatchLog
 from waitscope.streaming.running import StreamTarget
@@ -37,12 +38,16 @@ def stream_workbook_ingest(
     """
     overlooked = target.table("overlooked")
     _note_overlooked(spark, landing, overlooked)
-    visible = (
-        spark.readStream.format("binaryFile")
-        .schema(_FILE_SCHEMA)
-        .options(pathGlobFilter="*.[xX][lL][sS][xX]", recursiveFileLookup=True, **options)
-        .load(landing, maxFileAge=_ANY_AGE)
-    )
+
+    def landed(session: SparkSession) -> DataFrame:
+        return (
+            session.readStream.format("binaryFile")
+            .schema(_FILE_SCHEMA)
+            .options(pathGlobFilter="*.[xX][lL][sS][xX]", recursiveFileLookup=True, **options)
+            .load(landing, maxFileAge=_ANY_AGE)
+        )
+
+    visible = in_small_splits(spark, landed)
     noted = spark.readStream.load(overlooked, "parquet", "path string", maxFileAge=_ANY_AGE)
 
     def ingest(batch: DataFrame, number: int) -> None:
