@@ -12,12 +12,14 @@ from tests.workload import (
     bulky_releases,
     narrow_session,
     run_narrow,
+    shuffle_widths,
     shuffled_rows,
     watch_open_files,
     widest_stage,
 )
 from waitscope.analyses.dashboard import hospital_scorecard
 from waitscope.analyses.queries import queue_flow
+from waitscope.operators.shuffles import in_wide_shuffles
 from waitscope.plans import build
 from waitscope.plans.build import publish_release
 from waitscope.plans.corrections import reload_year
@@ -115,6 +117,43 @@ def test_changes_are_found_a_small_split_at_a_time(spark, bulky):
     assert tasks >= 6
 
 
+def test_changes_are_found_in_a_shuffle_as_wide_as_the_releases(spark, bulky):
+    changes, widths = shuffle_widths(spark, lambda session: release_changes(session, bulky))
+    figures = [(key.change, key.prior_waiting, key.new_waiting) for key in changes]
+    assert figures == [("revised", 10, 11)] * BULKY_ROWS
+    assert widths == [6]
+
+
+def test_restatements_are_found_in_a_shuffle_as_wide_as_the_releases(spark, bulky):
+    (period,), widths = shuffle_widths(spark, lambda session: restatement_by_period(session, bulky))
+    assert period.revised_keys == period.net_waiting_change == BULKY_ROWS
+    assert widths[0] == 6
+
+
+@pytest.mark.parametrize("initial", [None, "2"])
+def test_widening_a_shuffle_leaves_the_session_as_it_was(spark, initial):
+    def counts(session):
+        if initial:
+            session.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", initial)
+            session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+            session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1")
+            session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1")
+        before, numbers = session.conf.getAll, session.range(200, numPartitions=4)
+        result = in_wide_shuffles(numbers.groupBy(F.expr("id % 100 AS key")).count(), numbers)
+        assert result.sparkSession is session and session.conf.getAll == before
+        return result
+
+    rows, widths = shuffle_widths(spark, counts)
+    assert sorted(rows) == [(key, 2) for key in range(100)]
+    assert widths == [4]
+
+
+def test_a_shuffle_that_is_wide_enough_is_not_run_early(spark):
+    numbers = spark.range(200, numPartitions=int(spark.conf.get("spark.sql.shuffle.partitions")))
+    result = numbers.distinct()
+    assert in_wide_shuffles(result, numbers) is result
+
+
 def test_a_merge_shuffles_only_the_rows_that_may_be_revised(spark, many_partitions):
     table = fact(spark, [row(hospital=name) for name in (*range(500), 7, 8, None)])
     feed = [revision(1, 1, hospital=7, waiting=1), revision(2, 1, "delete", hospital=None)]

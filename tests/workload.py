@@ -1,7 +1,8 @@
 """Seeing how Spark divides a job."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import pyarrow as pa
@@ -39,16 +40,36 @@ def widest_stage(spark: SparkSession, group: str) -> int:
     return max(stage.numTasks for stage in stages if stage)
 
 
-def run_narrow(spark: SparkSession, query: Callable[[SparkSession], DataFrame]) -> tuple[list, int]:
-    """A query's rows in a ``narrow_session``, and the most tasks in any of its stages."""
+@contextmanager
+def job_group(spark: SparkSession) -> Iterator[str]:
+    """The name of a new group that holds the jobs of a block."""
     group = uuid.uuid4().hex
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
     try:
-        return query(narrow_session(spark)).collect(), widest_stage(spark, group)
+        yield group
     finally:
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
 
 
+def run_narrow(spark: SparkSession, query: Callable[[SparkSession], DataFrame]) -> tuple[list, int]:
+    """A query's rows in a ``narrow_session``, and the most tasks in any of its stages."""
+    with job_group(spark) as group:
+        return query(narrow_session(spark)).collect(), widest_stage(spark, group)
+
+
+def shuffle_widths(
+    spark: SparkSession, query: Callable[[SparkSession], DataFrame]
+) -> tuple[list, list[int]]:
+    """A query's rows in a ``narrow_session``, and how many tasks read each shuffle, in order."""
+    session, tracker = narrow_session(spark), spark.sparkContext.statusTracker()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    with job_group(spark) as group:
+        rows = query(session).collect()
+    jobs = map(tracker.getJobInfo, sorted(tracker.getJobIdsForGroup(group)))
+    readers = (max(job.stageIds) for job in jobs if len(job.stageIds) > 1)
+    return rows, [tracker.getStageInfo(stage).numTasks for stage in readers]
+
+
 def shuffled_rows(result: DataFrame) -> int:
     """Run a query, with adaptive execution off, and count the rows of its largest shuffle."""
 

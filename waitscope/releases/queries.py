@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from waitscope.folders import store
 from waitscope.operators.checkpoints import work_folder
+from waitscope.operators.shuffles import in_wide_shuffles
 from waitscope.releases import comparison, renames, revisions
 from waitscope.sources.tables import (
     current_fact,
@@ -27,17 +28,20 @@ def category_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anomaly_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Anomalous rows that are new, gone or altered since the prior release."""
-    return comparison.anomaly_diff(*_both_facts(spark, data_dir))
+    facts = _both_facts(spark, data_dir)
+    return in_wide_shuffles(comparison.anomaly_diff(*facts), *facts)
 
 
 def release_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every key added, removed or revised, with old and new figures."""
-    return comparison.release_changes(*_both_facts(spark, data_dir))
+    facts = _both_facts(spark, data_dir)
+    return in_wide_shuffles(comparison.release_changes(*facts), *facts)
 
 
 def restatement_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each past quarter was revised."""
-    return comparison.restatement_by_period(*_both_facts(spark, data_dir))
+    facts = _both_facts(spark, data_dir)
+    return in_wide_shuffles(comparison.restatement_by_period(*facts), *facts)
 
 
 def compliance_flips(spark: SparkSession, data_dir: str) -> DataFrame:
