@@ -18,7 +18,7 @@ from tests.workload import (
     widest_stage,
 )
 from waitscope.analyses.dashboard import hospital_scorecard
-from waitscope.analyses.queries import queue_flow
+from waitscope.analyses.queries import queue_flow, wait_spikes
 from waitscope.operators.shuffles import in_wide_shuffles
 from waitscope.plans import build
 from waitscope.plans.build import publish_release
@@ -215,6 +215,16 @@ def test_queues_are_summed_a_small_split_at_a_time(spark, bulky):
     assert tasks >= 3
 
 
+def test_queues_are_summed_and_followed_in_shuffles_as_wide_as_the_release(spark, bulky):
+    queues, widths = shuffle_widths(spark, lambda session: queue_flow(session, bulky))
+    assert [(queue.waiting, queue.net_additions) for queue in queues] == [(11, None)] * BULKY_ROWS
+    assert widths == [3, 3]
+
+
+def test_spikes_are_sought_in_shuffles_as_wide_as_the_release(spark, bulky):
+    assert shuffle_widths(spark, lambda session: wait_spikes(session, bulky)) == ([], [3, 3])
+
+
 def test_a_scorecard_pools_the_rows_without_a_wait(spark, tmp_path):
     unpublished = [row(quarter="Q4", procedure=n, p50=None) for n in ("Hip", *range(199))]
     table = fact(spark, [row(quarter="Q4", p50=200), *unpublished]).coalesce(1)

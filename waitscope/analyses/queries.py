@@ -18,6 +18,7 @@ from waitscope.analyses import (
 from waitscope.folders import store
 from waitscope.operators.checkpoints import work_folder
 from waitscope.operators.cleaning import clean
+from waitscope.operators.shuffles import in_wide_shuffles
 from waitscope.sources.fact_table import write_fact
 from waitscope.sources.tables import current_fact, read_table
 
@@ -158,12 +159,14 @@ def clipped_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wait_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarters in which a median wait jumped against its own preceding year."""
-    return series.wait_spikes(current_fact(spark, data_dir))
+    fact = current_fact(spark, data_dir)
+    return in_wide_shuffles(series.wait_spikes(fact), fact)
 
 
 def queue_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net demand on every list, and the time it would take to clear."""
-    return series.queue_flow(current_fact(spark, data_dir))
+    fact = current_fact(spark, data_dir)
+    return in_wide_shuffles(series.queue_flow(fact), fact)
 
 
 def headline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
